@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.operators.ranking import preview
 from ledgervane.period import BOOKS_CLOSED_AT
+from ledgervane.plans.catalog import job
 from ledgervane.plans.loads import invoices
 from ledgervane.plans.loads.gazetteer import store_gazetteer, zip_areas
 from ledgervane.plans.loads.orders import store_order_lines
@@ -169,6 +170,7 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     return functools.reduce(DataFrame.union, counts)
 
 
+@job
 def procurement_full_run(
     spark: SparkSession,
     data_dir: str,
@@ -181,6 +183,7 @@ def procurement_full_run(
     return BatchRun(BatchInputs.read(spark, data_dir, landing_dir), output_dir, now, run_id).complete()
 
 
+@job
 def restart_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BOOKS_CLOSED_AT
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.functions.times import add_years, moment
 from ledgervane.period import BOOKS_CLOSED_AT
+from ledgervane.plans.catalog import job
 from ledgervane.sources.inputs import read_input
 
 
@@ -18,6 +19,7 @@ def last_years_loads(load_log: DataFrame, now: datetime) -> DataFrame:
     return recent.withColumn("target_table", F.upper("target_table"))
 
 
+@job
 def load_history(
     spark: SparkSession, data_dir: str, target_table: str = "po_monthly", now: datetime = BOOKS_CLOSED_AT
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def load_history(
     )
 
 
+@job
 def load_audit(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED_AT) -> DataFrame:
     """Count the distinct files, and all rows, loaded into each table during the last year."""
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.errors import BadInputError, MissingInputError
 from ledgervane.functions.parsing import parse_double
+from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.staging import GAZETTEER_PATH
 from ledgervane.schemas import GAZETTEER_COLUMNS
 from ledgervane.session import cached
@@ -45,6 +46,7 @@ def zip_areas(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+@job
 def load_zip_areas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str = GAZETTEER_PATH
 ) -> DataFrame:

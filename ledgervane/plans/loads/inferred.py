@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgervane.errors import MissingInputError
+from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.staging import ORDER_WILDCARD, monthly_order_files
 from ledgervane.schemas import schema_of
 from ledgervane.session import checkpoint, side_by_side
@@ -33,6 +34,7 @@ def store_inferred_table(files: DataFrame, dialect: Dialect, warehouse: Warehous
     return rows
 
 
+@job
 def load_inferred_table(
     spark: SparkSession,
     data_dir: str,
@@ -49,6 +51,7 @@ def load_inferred_table(
     return store_inferred_table(landed.where(by_wildcard(wildcard)), dialect, Warehouse(spark, output_dir), table)
 
 
+@job
 def infer_po_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe the columns of all monthly order files, and create an empty table that has them."""
     files = latest_listings(monthly_order_files(read_input(spark, data_dir, "po_files")))

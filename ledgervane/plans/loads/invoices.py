@@ -14,6 +14,7 @@ from ledgervane.functions.times import moment
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import preview, top_per_group
 from ledgervane.period import SECOND_HALF_START
+from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.staging import invoice_exports
 from ledgervane.schemas import INVOICE_COLUMNS, MONEY, WHOLE_NUMBER, FileColumn
 from ledgervane.session import cached, side_by_side
@@ -112,6 +113,7 @@ def lowest_transactions(view: DataFrame) -> DataFrame:
     return preview(view.select(*PREVIEW_COLUMNS).dropna(subset=["supplier_transaction_id"]))
 
 
+@job
 def load_invoice_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, backlog_until: datetime = SECOND_HALF_START
 ) -> DataFrame:
@@ -121,6 +123,7 @@ def load_invoice_documents(
     return append_documents(files, warehouse).select(*VERSION, F.sha2("file_text", 256).alias("doc_sha256"))
 
 
+@job
 def supplier_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the transactions in every version of every export, and report its size."""
     view = publish_transactions_view(distinct_versions(invoice_exports(read_input(spark, data_dir, "invoice_files"))))
@@ -128,17 +131,20 @@ def supplier_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
+@job
 def supplier_transactions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the ten lowest ids in the raw exports, as a first check that they parse."""
     documents = distinct_versions(invoice_exports(read_input(spark, data_dir, "invoice_files")))
     return lowest_transactions(transactions(documents, VIEW_COLUMNS))
 
 
+@job
 def load_supplier_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the latest well-formed version of each export into the typed invoice table."""
     return store_invoices(read_input(spark, data_dir, "invoice_files"), Warehouse(spark, output_dir))
 
 
+@job
 def flatten_invoice_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per element of every record, so that unknown and repeated ones can be queried."""
     records = read_records(current_documents(read_input(spark, data_dir, "invoice_files")), RECORD_TAG)
@@ -179,6 +185,7 @@ def field_quality(documents: DataFrame) -> DataFrame:
     )
 
 
+@job
 def invoice_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per invoice field, how many values safe parsing silently turns into null."""
     return field_quality(current_documents(read_input(spark, data_dir, "invoice_files")))

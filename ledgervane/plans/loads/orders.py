@@ -14,6 +14,7 @@ from ledgervane.functions.times import moment
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.period import BOOKS_CLOSED_AT
+from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.staging import monthly_order_files
 from ledgervane.schemas import CENTS, CENTS_TOTAL, ORDER_LINE_COLUMNS, names_of
 from ledgervane.session import side_by_side
@@ -59,6 +60,7 @@ def store_order_lines(files: DataFrame, warehouse: Warehouse, now: datetime, val
     return lines
 
 
+@job
 def load_po_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BOOKS_CLOSED_AT
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def load_po_lines(
     return lines.select(*LOADED_COLUMNS)
 
 
+@job
 def po_load_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BOOKS_CLOSED_AT
 ) -> DataFrame:
@@ -76,6 +79,7 @@ def po_load_history(
     return warehouse.table("order_load_history").read()
 
 
+@job
 def po_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the records that the tolerant load skips, as written and with the reason."""
     files = latest_listings(monthly_order_files(read_input(spark, data_dir, "po_files")))
@@ -83,6 +87,7 @@ def po_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | No
     return Warehouse(spark, output_dir).table("rejected_order_records").replace(rejects)
 
 
+@job
 def load_po_files_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each monthly file all or nothing. Files with a bad record go to `refused_order_files`."""
     warehouse = Warehouse(spark, output_dir)
@@ -95,6 +100,7 @@ def load_po_files_strict(spark: SparkSession, data_dir: str, output_dir: str | N
     return lines.select(*LOADED_COLUMNS)
 
 
+@job
 def po_line_amounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order lines, add the column `po_amount` to the stored table, and fill it."""
     table = Warehouse(spark, output_dir).table("po_lines")
@@ -103,6 +109,7 @@ def po_line_amounts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.update({"po_amount": fitted(line_amount(), CENTS)})
 
 
+@job
 def po_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each monthly file's header differs from the expected columns."""
     headers = read_headers(monthly_order_files(read_input(spark, data_dir, "po_files")), CSV)
@@ -145,6 +152,7 @@ def revised_orders(order_files: DataFrame) -> DataFrame:
     )
 
 
+@job
 def po_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which orders a corrected monthly file changes."""
     return revised_orders(monthly_order_files(read_input(spark, data_dir, "po_files")))

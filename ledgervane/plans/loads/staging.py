@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgervane.operators.joins import split_join
+from ledgervane.plans.catalog import job
 from ledgervane.sources.inputs import read_input
 from ledgervane.sources.landing import LISTING, by_name, by_pattern, by_prefix, by_wildcard
 
@@ -45,6 +46,7 @@ def selected_paths(landing_tables: Mapping[str, DataFrame], selectors: Mapping[s
     return paths.select(F.explode(met).alias("selector"), "*")
 
 
+@job
 def select_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which landed files a load would pick by pattern, exact name, wildcard or prefix."""
     selectors = {
@@ -71,6 +73,7 @@ def pending_versions(files: DataFrame, load_log: DataFrame, target_table: str) -
     return split_join(pending, outcomes, ["file_path"], "left").select(*LISTING, reason.alias("reason"))
 
 
+@job
 def pending_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan an incremental load: the invoice exports that the load log does not show as loaded."""
     exports = invoice_exports(read_input(spark, data_dir, "invoice_files"))

@@ -11,6 +11,7 @@ from ledgervane.functions.money import or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.running import running_sum, with_running
 from ledgervane.period import BOOKS_CLOSED_ON
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, latest_invoice_versions
 from ledgervane.schemas import MONEY_TOTAL
 from ledgervane.sources.inputs import read_input
@@ -52,12 +53,14 @@ def statements(transactions: DataFrame) -> DataFrame:
     return numbered.select(TRANSACTION_ID, "supplier_id", "transaction_date", "entry_no", "transaction_amount", balance)
 
 
+@job
 def payables_aging(spark: SparkSession, data_dir: str, reporting_day: date = BOOKS_CLOSED_ON) -> DataFrame:
     """Sort each supplier's unpaid balances by how long they are overdue."""
     suppliers = read_input(spark, data_dir, "supplier_master")
     return aging(latest_invoice_versions(spark, data_dir), suppliers, reporting_day)
 
 
+@job
 def supplier_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce account statements with the balance after every invoice, credit note and payment."""
     return statements(latest_invoice_versions(spark, data_dir))

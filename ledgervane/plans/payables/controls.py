@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.running import running_sum, with_running
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import (
     CREDIT_NOTE,
     INVOICE,
@@ -75,16 +76,19 @@ def monetary_unit_sample(invoices: DataFrame, interval: int = SAMPLING_INTERVAL)
     )
 
 
+@job
 def invoice_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the current supplier transactions, and list each broken rule."""
     return broken_rules(latest_invoice_versions(spark, data_dir), read_input(spark, data_dir, "supplier_master"))
 
 
+@job
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the invoices that were entered again under a new transaction id."""
     return double_entries(current_invoices(read_input(spark, data_dir, "invoice_ledger")))
 
 
+@job
 def invoice_audit_sample(spark: SparkSession, data_dir: str, interval: int = SAMPLING_INTERVAL) -> DataFrame:
     """Draw a repeatable audit sample in which an invoice's chance grows with its amount."""
     return monetary_unit_sample(current_invoices(read_input(spark, data_dir, "invoice_ledger")), interval)

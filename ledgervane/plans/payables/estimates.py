@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgervane.functions.times import month_start
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.reconciliation import reconciled_ledger
 from ledgervane.schemas import CENTS
 from ledgervane.sources.inputs import read_input
@@ -60,11 +61,13 @@ def variance_quantiles(reconciled: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct orders, suppliers and items per month and over all time."""
     return distinct_counts(read_input(spark, data_dir, "po_lines"))
 
 
+@job
 def approx_variance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate monthly quantiles of invoice differences, to set thresholds for review."""
     return variance_quantiles(reconciled_ledger(spark, data_dir))

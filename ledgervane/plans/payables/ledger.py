@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import greatest_per_group, preview
+from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.invoices import PREVIEW_COLUMNS, current_documents, transactions
 from ledgervane.sinks.tables import CHANGE_KIND, StoredTable
 from ledgervane.sinks.warehouse import Warehouse
@@ -42,11 +43,13 @@ def merge_newer_edits(target: StoredTable, landed: DataFrame) -> None:
     target.merge(changes.where(F.col(CHANGE_KIND).isNotNull()), [TRANSACTION_ID])
 
 
+@job
 def latest_invoice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the appended ledger to the current version of each transaction."""
     return current_transactions(read_input(spark, data_dir, "invoice_ledger"))
 
 
+@job
 def upsert_landed_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the landed XML transactions into `current_transactions`, which starts from the ledger."""
     target = Warehouse(spark, output_dir).table("current_transactions")
@@ -57,6 +60,7 @@ def upsert_landed_invoices(spark: SparkSession, data_dir: str, output_dir: str |
     return merged.withColumn("merge_action", F.coalesce(CHANGE_KIND, F.lit("kept"))).drop(CHANGE_KIND)
 
 
+@job
 def invoice_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the ten loaded transactions with the lowest ids."""
     return preview(read_input(spark, data_dir, "invoice_ledger").select(*PREVIEW_COLUMNS))

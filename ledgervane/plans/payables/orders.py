@@ -12,6 +12,7 @@ from ledgervane.functions.times import month_start
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.running import lower_median, with_rank
 from ledgervane.period import FISCAL_YEAR
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import CREDIT_NOTE, INVOICE, current_transactions
 from ledgervane.plans.payables.reconciliation import ORDER, of_known_orders
 from ledgervane.schemas import CENTS_TOTAL, ORDER_LINE_COLUMNS, names_of
@@ -138,22 +139,26 @@ def scorecard(orders: DataFrame) -> DataFrame:
     return ranked.join(medians, "supplier_id").select(*totals.columns, median, "over_billing_rank")
 
 
+@job
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile whole orders, including those never invoiced and bills for unknown orders."""
     return reconcile_orders(read_input(spark, data_dir, "invoice_ledger"), read_input(spark, data_dir, "po_lines"))
 
 
+@job
 def uninvoiced_receipts(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR) -> DataFrame:
     """Work out each month end's accrual per supplier for goods received but not yet invoiced."""
     ledger, lines = read_input(spark, data_dir, "invoice_ledger"), read_input(spark, data_dir, "po_lines")
     return month_end_accruals(ledger, lines, year)
 
 
+@job
 def supplier_variance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank suppliers by how much they bill beyond the goods received."""
     return scorecard(order_reconciliation(spark, data_dir))
 
 
+@job
 def largest_overbillings(spark: SparkSession, data_dir: str, per_month: int = 10) -> DataFrame:
     """List each month's most over-billed orders for review."""
     over_billed = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.functions.money import or_zero
 from ledgervane.operators.running import running_max, running_sum, with_running
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
 from ledgervane.plans.payables.orders import order_reconciliation
 from ledgervane.schemas import MONEY
@@ -128,6 +129,7 @@ def _tiling(first_day: int, length: int) -> list[dict[str, int]]:
     return blocks
 
 
+@job
 def match_orphan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest an uninvoiced purchase order for each current invoice that names none."""
     orphans = current_invoices(read_input(spark, data_dir, "invoice_ledger")).where(F.col("purchase_order_id").isNull())

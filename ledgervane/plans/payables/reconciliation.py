@@ -18,6 +18,7 @@ from ledgervane.functions.times import moment
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import preview
 from ledgervane.period import BOOKS_CLOSED_AT, LAST_QUARTER_START
+from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.invoices import store_invoices
 from ledgervane.plans.loads.orders import store_order_lines
 from ledgervane.schemas import CENTS
@@ -107,11 +108,13 @@ def largest_order_ids(reconciled: DataFrame) -> DataFrame:
     return preview(shown, F.abs(F.col("purchase_order_id").cast("decimal(19,0)")).desc_nulls_last())
 
 
+@job
 def reconcile_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare each invoice with the value of the goods received on its order, and store the result."""
     return Warehouse(spark, output_dir).table("reconciliation").replace(reconciled_ledger(spark, data_dir))
 
 
+@job
 def reconcile_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BOOKS_CLOSED_AT
 ) -> DataFrame:
@@ -126,6 +129,7 @@ def reconcile_from_files(
     return warehouse.table("reconciliation").replace(reconcile(invoices, lines))
 
 
+@job
 def refresh_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline_at: datetime = LAST_QUARTER_START
 ) -> DataFrame:
@@ -142,6 +146,7 @@ def refresh_reconciliation(
     return snapshot.read(with_change_kind=True).drop("exact_amount").fillna({CHANGE_KIND: "same"})
 
 
+@job
 def reconciliation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the ten reconciled invoices with the largest purchase order ids by magnitude."""
     return largest_order_ids(reconciled_ledger(spark, data_dir))

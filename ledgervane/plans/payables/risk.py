@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.money import or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.period import LAST_QUARTER_START
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.orders import BILLED_STATUSES, is_short, reconcile_orders
 from ledgervane.plans.payables.reconciliation import ORDER
 from ledgervane.session import checkpoint
@@ -91,6 +92,7 @@ def _rate(base_rates: list[float]) -> Column:
     return F.get(F.lit(base_rates), "signs")
 
 
+@job
 def overbilling_risk_model(spark: SparkSession, data_dir: str, train_before: date = TRAINING_ENDS_ON) -> DataFrame:
     """Learn from the orders placed before a day which of the later ones are likely to be over-billed."""
     ledger, lines = read_input(spark, data_dir, "invoice_ledger"), read_input(spark, data_dir, "po_lines")

@@ -9,6 +9,7 @@ from ledgervane.functions.money import line_amount
 from ledgervane.functions.times import month_start
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.running import lower_median
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.orders import distinct_lines, is_short
 from ledgervane.schemas import CENTS_TOTAL
 from ledgervane.session import checkpoint
@@ -62,11 +63,13 @@ def price_outliers(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def monthly_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ordered and received value by supplier and month, with subtotals and a grand total."""
     return spend_totals(read_input(spark, data_dir, "po_lines"))
 
 
+@job
 def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lines priced far from what the supplier usually asks, a common cause of false differences."""
     return price_outliers(read_input(spark, data_dir, "po_lines"))

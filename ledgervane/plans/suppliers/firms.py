@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.postal import digits_only
 from ledgervane.operators.components import with_component
 from ledgervane.operators.joins import split_join
+from ledgervane.plans.catalog import job
 from ledgervane.sources.inputs import read_input
 
 IDENTIFYING_COLUMNS = ("bankaccountnumber", "phonenumber")
@@ -30,6 +31,7 @@ def firm_groups(suppliers: DataFrame) -> DataFrame:
     return split_join(members, sizes, ["component"]).withColumnRenamed("component", "group_id")
 
 
+@job
 def duplicate_supplier_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the supplier ids that are linked through shared bank accounts or phone numbers."""
     return firm_groups(read_input(spark, data_dir, "supplier_master"))

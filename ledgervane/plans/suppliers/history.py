@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.postal import zip5_or_null
 from ledgervane.operators.joins import as_of_join, split_join
 from ledgervane.operators.ranking import greatest_per_group
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
 from ledgervane.plans.suppliers.zips import POSTAL_CODE
 from ledgervane.sinks.tables import CHANGE_KIND, DELETE
@@ -60,6 +61,7 @@ def with_zip_at_date(invoices: DataFrame, periods: DataFrame) -> DataFrame:
     return split_join(placed, latest, ["supplier_id"], "left").withColumn("moved_since", moved)
 
 
+@job
 def sync_suppliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring `synced_suppliers` up to the supplier master, and list the changes that this took.
 
@@ -77,11 +79,13 @@ def sync_suppliers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return changes
 
 
+@job
 def supplier_zip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the repeated supplier exports into a history of each supplier's ZIP."""
     return zip_periods(read_input(spark, data_dir, "supplier_exports"))
 
 
+@job
 def invoice_zip_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each invoice at the ZIP that its supplier had then, exposing those a later address misplaces."""
     invoices = current_invoices(read_input(spark, data_dir, "invoice_ledger"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.operators.kmeans import with_centre
 from ledgervane.operators.ranking import top_per_group
+from ledgervane.plans.catalog import job
 from ledgervane.plans.suppliers.zips import read_supplier_positions
 
 REGIONS = 8
@@ -21,6 +22,7 @@ def regions_of(positions: DataFrame, regions: int = REGIONS) -> DataFrame:
     return clustered.select("zip", region_id.alias("region_id"), "centre_lat", "centre_lon")
 
 
+@job
 def supplier_regions(spark: SparkSession, data_dir: str, regions: int = REGIONS) -> DataFrame:
     """Cluster the supplier ZIPs into geographic regions."""
     return regions_of(read_supplier_positions(spark, data_dir), regions)

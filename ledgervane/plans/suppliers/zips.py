@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.geo import on_the_globe
 from ledgervane.functions.postal import ZIP_LENGTH, digits_only, pad_zip, zip5, zip5_or_null
 from ledgervane.operators.joins import split_join
+from ledgervane.plans.catalog import job
 from ledgervane.sinks.warehouse import publish_view
 from ledgervane.sources.inputs import read_input
 
@@ -72,21 +73,25 @@ def code_quality(suppliers: DataFrame, area_centroids: DataFrame) -> DataFrame:
     )
 
 
+@job
 def supplier_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the distinct five-digit ZIPs behind the suppliers' postal codes."""
     return publish_view(distinct_zips(read_input(spark, data_dir, "supplier_master")), "supplier_zips")
 
 
+@job
 def supplier_zip5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view that maps each supplier row to a five-digit ZIP."""
     return publish_view(zip_per_supplier_row(read_input(spark, data_dir, "supplier_master")), "supplier_zip5")
 
 
+@job
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view that gives each gazetteer area a five-character ZIP and its centroid."""
     return publish_view(read_centroids(spark, data_dir), "zip_centroids")
 
 
+@job
 def postal_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which supplier postal codes can be placed on the map, and why the others cannot."""
     return code_quality(read_input(spark, data_dir, "supplier_master"), read_centroids(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgervane.operators.joins import split_join
+from ledgervane.plans.catalog import job
 from ledgervane.plans.weather.readings import HIGHEST_HIGH, LOWEST_HIGH, STATION_DAY, station_daily_highs
 from ledgervane.plans.weather.stations import station_positions
 from ledgervane.session import checkpoint
@@ -128,6 +129,7 @@ def imputed_highs(highs: DataFrame, stations: DataFrame) -> DataFrame:
     return estimated.select(*STATION_DAY, "held_out", "actual_high", "estimated_high")
 
 
+@job
 def impute_missing_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to fill the gaps in the daily highs, and test the estimates on readings held out."""
     return imputed_highs(station_daily_highs(spark, data_dir), read_input(spark, data_dir, "weather_stations"))

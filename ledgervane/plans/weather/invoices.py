@@ -11,6 +11,7 @@ from ledgervane.functions.times import moment, month_start
 from ledgervane.operators.joins import as_of_join, split_join
 from ledgervane.operators.ranking import preview, top_per_group
 from ledgervane.period import SECOND_HALF_START
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
 from ledgervane.plans.payables.reconciliation import ORDER, TRANSACTION, reconciled_ledger
 from ledgervane.plans.suppliers.zips import zip_per_supplier_row
@@ -124,16 +125,19 @@ def with_recent_high(invoices: DataFrame, places: DataFrame, highs: DataFrame, m
     return matched.withColumns({name: F.when(is_recent, F.col(name)) for name in ("wx_date", "high_temp")})
 
 
+@job
 def invoice_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each reconciled invoice with that day's high at the station nearest its supplier."""
     return store_final_table(read_final_rows(spark, data_dir), Warehouse(spark, output_dir))
 
 
+@job
 def invoice_weather_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the ten final rows with the lowest purchase order ids, without storing anything."""
     return preview(read_final_rows(spark, data_dir))
 
 
+@job
 def backfill_invoice_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, published_at: datetime = SECOND_HALF_START
 ) -> DataFrame:
@@ -153,12 +157,14 @@ def backfill_invoice_weather(
     return table.read()
 
 
+@job
 def invoice_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for each transaction whether it reaches the final table, and where it drops out."""
     tables = [read_input(spark, data_dir, name) for name in ("invoice_ledger", "po_lines", "supplier_master")]
     return loss_reasons(*tables, read_station_map(spark, data_dir), read_reported_highs(spark, data_dir))
 
 
+@job
 def invoice_weather_asof(spark: SparkSession, data_dir: str, most_days: int = 7) -> DataFrame:
     """Give every current invoice the most recent high of its supplier's station, up to a week old."""
     invoices = current_invoices(read_input(spark, data_dir, "invoice_ledger"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgervane.operators.columns import first_present
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import greatest_per_group
+from ledgervane.plans.catalog import job
 from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.inputs import read_input
@@ -114,21 +115,25 @@ def merge_feed(table: StoredTable, feed: DataFrame) -> None:
     table.merge(_last_received(known.unionByName(arrived)), STATION_DAY)
 
 
+@job
 def station_daily_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one trusted high per station and day, with corrections replacing earlier readings."""
     return trusted_highs(read_input(spark, data_dir, "weather_daily"))
 
 
+@job
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of days on which a station has no usable high."""
     return gaps(read_input(spark, data_dir, "weather_daily"))
 
 
+@job
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the daily highs that lie far from the station's recent weather."""
     return spikes(station_daily_highs(spark, data_dir))
 
 
+@job
 def merge_weather_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed with one measure per row into `daily_weather`, which has a column per measure."""
     table = Warehouse(spark, output_dir).table("daily_weather")

@@ -13,6 +13,7 @@ from ledgervane.operators.joins import split_join
 from ledgervane.operators.linkage import with_cluster
 from ledgervane.operators.spatial import SpatialIndex, by_distance
 from ledgervane.period import YEAR_START
+from ledgervane.plans.catalog import job
 from ledgervane.plans.suppliers.zips import read_centroids, read_supplier_positions, zip_positions
 from ledgervane.plans.weather.readings import is_plausible
 from ledgervane.session import side_by_side
@@ -103,23 +104,27 @@ def sites(stations: DataFrame, step_km: float = SITE_STEP_KM) -> DataFrame:
     return split_join(members, named, ["cluster"]).drop("cluster")
 
 
+@job
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the weather station nearest to each supplier ZIP."""
     return publish_view(read_station_map(spark, data_dir), "nearest_station")
 
 
+@job
 def rank_stations_by_distance(spark: SparkSession, data_dir: str, count: int = RANKED_STATIONS) -> DataFrame:
     """Rank the nearest stations of every ZIP area, whether or not it has a supplier."""
     positions = zip_positions(read_centroids(spark, data_dir))
     return ranked_stations(positions, read_input(spark, data_dir, "weather_stations"), count)
 
 
+@job
 def approx_nearest_station(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
     """Give every ZIP area a station at most 1 + `tolerance` times as far as the nearest, for less work."""
     index = station_index(read_input(spark, data_dir, "weather_stations"))
     return index.nearly_nearest(zip_positions(read_centroids(spark, data_dir)), "zip", tolerance).drop("place")
 
 
+@job
 def refresh_nearest_station(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, opened_since: date = YEAR_START
 ) -> DataFrame:
@@ -141,12 +146,14 @@ def refresh_nearest_station(
     return table.read().join(previous, "zip", "left").withColumn("reassigned", reassigned)
 
 
+@job
 def stations_within_radius(spark: SparkSession, data_dir: str, radius_km: float = COVERAGE_RADIUS_KM) -> DataFrame:
     """Measure how well each supplier ZIP is covered by the stations around it."""
     stations, daily = read_input(spark, data_dir, "weather_stations"), read_input(spark, data_dir, "weather_daily")
     return coverage(read_supplier_positions(spark, data_dir), stations, daily, radius_km)
 
 
+@job
 def station_sites(spark: SparkSession, data_dir: str, step_km: float = SITE_STEP_KM) -> DataFrame:
     """Group stations that stand together, or were moved in short steps, into sites."""
     return sites(read_input(spark, data_dir, "weather_stations"), step_km)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.functions.money import or_zero
 from ledgervane.operators.joins import split_join
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.reconciliation import ORDER, of_known_orders
 from ledgervane.plans.weather.invoices import home_stations, read_supplier_stations
 from ledgervane.plans.weather.readings import trusted_highs
@@ -55,6 +56,7 @@ def transit_weather(lines: DataFrame, places: DataFrame, daily: DataFrame) -> Da
     )
 
 
+@job
 def order_transit_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the weather at the supplier between placing an order and receiving its goods."""
     lines, daily = read_input(spark, data_dir, "po_lines"), read_input(spark, data_dir, "weather_daily")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.regression import least_squares
+from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.reconciliation import reconciled_ledger
 from ledgervane.plans.weather.invoices import join_weather, read_supplier_stations
 from ledgervane.plans.weather.readings import is_plausible, read_reported_highs
@@ -75,16 +76,19 @@ def correlations(observations: DataFrame) -> DataFrame:
     )
 
 
+@job
 def variance_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare invoice differences across five-degree bands of the day's high."""
     return by_band(_read_observations(spark, data_dir))
 
 
+@job
 def variance_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each supplier whether invoice differences move with the temperature."""
     return correlations(_read_observations(spark, data_dir))
 
 
+@job
 def variance_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how invoice differences depend on the day's high, allowing for the size of the order."""
     with_amount = _read_observations(spark, data_dir).where(F.col("amount_excluding_tax").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.spatial import SpatialIndex
+from ledgervane.plans.catalog import job
 from ledgervane.plans.suppliers.zips import read_supplier_positions, zip_per_supplier_row
 from ledgervane.plans.weather.readings import metric_highs, read_reported_highs, station_daily_highs
 from ledgervane.plans.weather.stations import RANKED_STATIONS, ranked_stations, read_station_map, station_positions
@@ -61,12 +62,14 @@ def nearest_reported_highs(zip_days: DataFrame, positions: DataFrame, stations:
     return found.select(*asked.columns, "station_id", "distance_km", "high_temp")
 
 
+@job
 def zip_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily highs of each supplier ZIP, taken from its nearest station."""
     highs = read_reported_highs(spark, data_dir)
     return store_zip_weather(read_station_map(spark, data_dir), highs, Warehouse(spark, output_dir))
 
 
+@job
 def zip_weather_from_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +82,7 @@ def zip_weather_from_metrics(
     return store_zip_weather(read_station_map(spark, data_dir), highs, Warehouse(spark, output_dir))
 
 
+@job
 def weather_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check which dates the suppliers' weather covers, and with how many rows, without building it."""
     per_station = read_reported_highs(spark, data_dir).groupBy("station_id").agg(*_date_range(), F.count("*").alias("n"))
@@ -89,12 +93,14 @@ def weather_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def zip_high_interpolated(spark: SparkSession, data_dir: str, count: int = RANKED_STATIONS) -> DataFrame:
     """Estimate each supplier ZIP's daily high from its nearest stations, weighted by distance."""
     positions, stations = read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations")
     return interpolated_highs(ranked_stations(positions, stations, count), station_daily_highs(spark, data_dir))
 
 
+@job
 def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each supplier ZIP and transaction day, take the high of the nearest station that reported."""
     days = read_input(spark, data_dir, "invoice_ledger").select("supplier_id", "transaction_date").dropna().distinct()
