@@ -18,7 +18,7 @@ def on_the_globe(lat: Column, lon: Column) -> Column:
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The great-circle distance; null if a coordinate is."""
     north, east = F.sin(F.radians(lat2 - lat1) / 2), F.sin(F.radians(lon2 - lon1) / 2)
-    half_chord = F.sqrt(north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east)
+    half_chord = F.sqrt(north**2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east**2)
     # Between antipodes, floating-point error can push the half chord just past 1.
     return F.nanvl(F.asin(half_chord), F.asin(F.signum(half_chord))) * (2 * EARTH_RADIUS_KM)
 

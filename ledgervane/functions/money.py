@@ -6,9 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-
-def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0))
+from ledgervane.functions.numbers import or_zero
 
 
 def fitted(amount: Column, decimal_type: DecimalType) -> Column:

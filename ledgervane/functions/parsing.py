@@ -13,29 +13,22 @@ from pyspark.sql.types import DataType, DecimalType
 from ledgervane.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIMESTAMP, WHOLE_NUMBER
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"^{_MANTISSA}\z"
 _NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
+_MODEST_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
+_VANISHING_NUMBER = rf"^(?:{_MANTISSA}[eE]-0*+[0-9]{{5,}}|(?=[^1-9]*[eE]){_MANTISSA}[eE][+-]?[0-9]++)\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _ISO_DAY = _YEAR + r"-[0-9]{2}-[0-9]{2}"
 _ISO_DATE = rf"^{_ISO_DAY}\z"
 _US_DATE = rf"^([0-9][0-9]?)/([0-9][0-9]?)/({_YEAR})\z"
 _TIMESTAMP = "^" + _ISO_DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,7})?\z"
 
-# No decimal type tells a smaller magnitude from zero, or holds a larger one.
-_SMALLEST_DECIMAL, _LARGEST_DECIMAL = 1e-40, 1e39
-
 
 def parse_decimal(text: Column, decimal_type: DecimalType) -> Column:
     """A number rounded to the type's scale, halves away from zero."""
     type_name = decimal_type.simpleString()
-    exact = text.try_cast(type_name)
-    # An extreme exponent is settled by magnitude, as the cast would spell out all of its digits.
-    magnitude = F.abs(parse_double(text))
-    return (
-        F.when(text.rlike(_PLAIN_NUMBER), exact)
-        .when(magnitude < _SMALLEST_DECIMAL, F.lit(0).cast(type_name))
-        .when(magnitude < _LARGEST_DECIMAL, exact)
-    )
+    # The cast spells out every digit, so it is spared extreme exponents. Those give zero or overflow.
+    exact = F.when(text.rlike(_MODEST_NUMBER), text).try_cast(type_name)
+    return F.coalesce(exact, F.when(text.rlike(_VANISHING_NUMBER), F.lit(0).cast(type_name)))
 
 
 def parse_double(text: Column) -> Column:

@@ -25,7 +25,10 @@ def with_unit_vector(points: DataFrame) -> DataFrame:
 
 
 def box_aggregates() -> list[Column]:
-    """A group's `population`, its box's `low` and `high` corners, and one `sample` of its points."""
+    """A group's `population`, its box's `low` and `high` corners, and one `sample` of its points.
+
+    The sample of a group is also the sample of the subgroup that it falls in.
+    """
     draw = F.xxhash64("lat", "lon")
     return [
         F.count("*").alias("population"),
@@ -50,6 +53,10 @@ class Box(NamedTuple):
     def of_group(cls, prefix: str = "") -> Box:
         return cls(_corner(f"{prefix}low."), _corner(f"{prefix}high."))
 
+    def distance(self, other: Box) -> Column:
+        """The distance between two points."""
+        return _length(own - others for own, others in zip(self.low, other.low))
+
     def least_distance(self, other: Box) -> Column:
         """No point of this box is nearer than this to a point of the other."""
         return _length(
@@ -70,4 +77,4 @@ def _corner(prefix: str) -> list[Column]:
 
 def _length(vector: Iterable[Column]) -> Column:
     x, y, z = vector
-    return F.sqrt(x * x + y * y + z * z)
+    return F.sqrt(x**2 + y**2 + z**2)

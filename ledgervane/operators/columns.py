@@ -38,7 +38,7 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return conformed(spark.range(0).select(), schema).limit(0)
+    return conformed(spark.range(0).select(), schema).where(F.lit(False))
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

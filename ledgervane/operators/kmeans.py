@@ -65,7 +65,7 @@ def _settled(placed: DataFrame, centres: list[Vector], clusters: int) -> list[Ve
 def _assigned(placed: DataFrame, centres: list[Vector]) -> DataFrame:
     def distance_to(centre: Vector) -> Column:
         corner = [F.lit(coordinate) for coordinate in centre]
-        return Box.of_point().greatest_distance(Box(corner, corner))
+        return Box.of_point().distance(Box(corner, corner))
 
     return (
         placed.withColumn("distances", F.array(*map(distance_to, centres)))

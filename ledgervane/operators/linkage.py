@@ -44,7 +44,7 @@ def with_cluster(points: DataFrame, radius_km: float, sparse_up_to: int = SPARSE
 def _cube_links(spots: DataFrame, side: float, radius_km: float, sparse_up_to: int) -> DataFrame:
     limit = chord_of(radius_km)
     may_link = Box.of_group("one_").least_distance(Box.of_group("other_")) <= limit + SLACK
-    do_link = Box.of_point("one_sample.").greatest_distance(Box.of_point("other_sample.")) < limit - SLACK
+    do_link = Box.of_point("one_sample.").distance(Box.of_point("other_sample.")) < limit - SLACK
     is_sparse = F.least("one_population", "other_population") <= sparse_up_to
 
     spots = spots.withColumn("part", _part(side))

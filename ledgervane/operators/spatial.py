@@ -9,9 +9,10 @@ cluster only makes the grids deeper, and a remote origin needs no second attempt
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgervane.functions.geo import chord_of, haversine_km
@@ -23,18 +24,25 @@ from ledgervane.session import checkpoint
 # The cells of the last level are 7 cm wide.
 LEVELS = 14
 CROWDED_ABOVE = 48
-BROADCAST_ROWS = 300_000
+BROADCAST_ROWS = 500_000
 
-# A cell's number is its parent's followed by four bits, so no two levels share a number.
-_TOP_CELLS = range(32, 64)
-_BITS_PER_LEVEL = 4
+# A cell's number holds the column and the row of its corner on the last level's grid, and its level.
+_STEPS_PER_TOP_CELL = 4 ** (LEVELS - 1)
+_COLUMN_UNIT, _ROW_UNIT = 2**32, 2**4
+_FIRST_CELL = 2**62
+_TOP_COLUMNS, _TOP_ROWS = 8, 4
+_TOP_CELLS = [
+    _FIRST_CELL + (column * _COLUMN_UNIT + row * _ROW_UNIT) * _STEPS_PER_TOP_CELL
+    for column in range(_TOP_COLUMNS)
+    for row in range(_TOP_ROWS)
+]
 
 
 class SpatialIndex:
     """Targets (`target_id`, `lat`, `lon`) prepared for searching. All coordinates must be in range.
 
     With `within`, an origin only finds targets that equal it in those columns, such as the day.
-    The grids are broadcast if at most `broadcast_rows` targets were counted, and shuffled otherwise.
+    The grids are broadcast if they can have at most `broadcast_rows` cells, and shuffled otherwise.
     """
 
     def __init__(
@@ -48,9 +56,10 @@ class SpatialIndex:
         self._target_id = target_id
         self._within = list(within)
         self._details = [name for name in targets.columns if name not in (*within, "lat", "lon")]
-        self._targets = checkpoint(targets.withColumn("_finest", _finest_cell()))
-        self._depth, target_count = self._measure(crowded_above)
-        self._is_small = target_count <= broadcast_rows
+        self._targets = checkpoint(with_unit_vector(targets).withColumn("_corner", _finest_corner()))
+        self._depth, self.size = self._measure(crowded_above)
+        self._is_small = self.size * self._depth <= broadcast_rows
+        self._cells = self._occupied_cells()
 
     def nearest(self, origins: DataFrame, key: str, count: int = 1) -> DataFrame:
         """The `count` nearest targets of each `key`, with their `distance_km` and `place`.
@@ -76,33 +85,27 @@ class SpatialIndex:
         and join the result to this one: a cluster inside the circle then costs a row, not a row per
         target.
         """
-        origin = [*self._within, key, "lat", "lon"]
-        point, box, limit = Box.of_point(), Box.of_group(), chord_of(radius_km)
+        origin, point, limit = self._origin_columns(key), Box.of_point(), chord_of(radius_km)
+        # A cell wholly inside is settled. It rides along under its negated number, which joins nothing.
         is_settled = F.col("_parent") < 0
-        frontier = self._start(origins, origin)
+        onward = (
+            F.when(is_settled, F.col("_parent"))
+            .when(point.greatest_distance(Box.of_group()) < limit - SLACK, -F.col("cell"))
+            .when(point.least_distance(Box.of_group()) <= limit + SLACK, F.col("cell"))
+        )
+        frontier = self._start(origins, key)
         for level in range(self._depth):
-            # A cell wholly inside is settled: it rides along under its negated number, which joins nothing.
-            onward = (
-                F.when(is_settled, F.col("_parent"))
-                .when(point.greatest_distance(box) < limit - SLACK, -F.col("cell"))
-                .when(point.least_distance(box) <= limit + SLACK, F.col("cell"))
-            )
             cells = self._open(frontier, level, "left")
-            frontier = cells.select(*origin, *AXES, onward.alias("_parent")).dropna(subset=["_parent"])
+            frontier = cells.select(*origin, *AXES, onward.alias("_parent")).where(F.col("_parent").isNotNull())
 
+        spots = self._targets.select(*self._within, "lat", "lon", "_corner").distinct()
         found = checkpoint(
-            self._pair(frontier, self._spots(), "left")
+            self._pair(frontier, spots, "left")
             .where(is_settled | (F.col("distance_km") <= radius_km))
             .select(*self._within, key, _patch(F.abs("_parent"), F.col("_spot")).alias("patch"))
             .distinct()
         )
-        # One position of a key may have taken a whole cell of which another took only parts.
-        cell, is_spot = F.col("patch.cell"), F.col("patch.spot").isNotNull()
-        ancestors = [F.shiftright(cell, _BITS_PER_LEVEL * steps) for steps in range(1, self._depth)]
-        enclosing = found.withColumn("cell", F.explode(F.array(F.when(is_spot, cell), *ancestors)))
-        whole = found.where(~is_spot).select(*self._within, key, cell)
-        nested = split_join(enclosing, whole, whole.columns, "left_semi")
-        return split_join(found, nested, found.columns, "left_anti")
+        return self._outermost(found, [*self._within, key])
 
     def patch_members(self) -> DataFrame:
         """Each target once for every `patch` that holds it."""
@@ -111,17 +114,39 @@ class SpatialIndex:
         patches.append(_patch(_cell_at(self._depth - 1), F.struct("lat", "lon")))
         return self._targets.select(*self._within, *self._details, F.explode(F.array(*patches)).alias("patch"))
 
+    def _measure(self, crowded_above: int) -> tuple[int, int]:
+        """The number of levels after which no crowded cell can be cut further, and the number of targets."""
+        is_crowded = (F.count("*") > crowded_above) & (F.min("_corner") < F.max("_corner"))
+        cells = self._by_cell(LEVELS).agg(F.count("*").alias("targets"), is_crowded.alias("is_crowded"))
+        depth = F.max(F.when(F.col("is_crowded"), F.col("level") + 2))
+        levels, memberships = cells.agg(depth, F.sum("targets")).first()
+        return levels or 1, (memberships or 0) // LEVELS
+
+    def _occupied_cells(self) -> DataFrame:
+        """The cells of all levels, each with its box and `_parent`. A top cell hangs from its corner's level -1."""
+        parents = F.array(F.col("cell") - 1, *[_cell_at(level, "cell") for level in range(self._depth - 1)])
+        return self._by_cell(self._depth).agg(*box_aggregates()).withColumn("_parent", F.get(parents, "level"))
+
+    def _by_cell(self, levels: int) -> GroupedData:
+        cells = F.posexplode(F.array(*map(_cell_at, range(levels)))).alias("level", "cell")
+        return self._targets.select("*", cells).groupBy(*self._within, "level", "cell")
+
     def _search(self, origins: DataFrame, key: str, count: int, is_promising: Column) -> DataFrame:
-        origin, point = [*self._within, key, "lat", "lon"], Box.of_point()
-        bounds = {
-            "_gap": point.least_distance(Box.of_group()),
-            "_across": point.greatest_distance(Box.of_group()),
-            "_to_sample": point.greatest_distance(Box.of_point("sample.")),
-        }
-        frontier, reach = self._start(origins, origin), _reach(origin, count)
+        origin, point = self._origin_columns(key), Box.of_point()
+        bounds = [
+            point.least_distance(Box.of_group()).alias("_gap"),
+            point.distance(Box.of_point("sample.")).alias("_to_sample"),
+            F.when(F.col("population") >= count, point.greatest_distance(Box.of_group())).alias("_across"),
+        ]
+        frontier, reach = self._start(origins, key).withColumn("_reach", F.lit(math.inf)), _reach(origin, count)
         for level in range(self._depth):
-            cells = self._open(frontier, level).withColumns(bounds).withColumn("_reach", reach)
-            frontier = cells.where(is_promising).select(*origin, *AXES, F.col("cell").alias("_parent"))
+            frontier = (
+                self._open(frontier, level)
+                .select(*origin, *AXES, "_reach", F.col("cell").alias("_parent"), *bounds)
+                .where(F.col("_gap") <= F.col("_reach") + SLACK)
+                .withColumn("_reach", reach)
+                .where(is_promising)
+            )
 
         # Of the targets on one spot, only those with the lowest ids can win.
         contenders = top_per_group(self._targets, [*self._within, "lat", "lon"], [self._target_id], count)
@@ -130,34 +155,19 @@ class SpatialIndex:
             pairs = pairs.groupBy(*self._within, key, *self._details).agg(F.min("distance_km").alias("distance_km"))
         return top_per_group(pairs, [*self._within, key], by_distance(self._target_id), count)
 
-    def _measure(self, crowded_above: int) -> tuple[int, int]:
-        """The number of levels after which no cell holds too many spots, and the number of targets."""
-        spots = self._targets.groupBy("lat", "lon", "_finest").agg(F.count("*").alias("targets"))
-        levels = (
-            spots.select("targets", F.posexplode(F.array(*map(_cell_at, range(LEVELS)))).alias("level", "cell"))
-            .groupBy("level", "cell")
-            .agg(F.count("*").alias("spots"), F.sum("targets").alias("targets"))
-            .groupBy("level")
-            .agg(F.max("spots").alias("most_spots"), F.sum("targets").alias("targets"))
-        )
-        crowded_levels, targets = levels.agg(F.count_if(F.col("most_spots") > crowded_above), F.max("targets")).first()
-        return min(crowded_levels + 1, LEVELS), targets or 0
-
-    def _spots(self) -> DataFrame:
-        return self._targets.select(*self._within, "lat", "lon", "_finest").distinct()
+    def _origin_columns(self, key: str) -> list[str]:
+        return ["_hash", *self._within, key, "lat", "lon"]
 
-    def _start(self, origins: DataFrame, origin: Sequence[str]) -> DataFrame:
-        """Each distinct origin with every top cell."""
+    def _start(self, origins: DataFrame, key: str) -> DataFrame:
+        """Each distinct origin above every top cell, partitioned so that no window shuffles it again."""
+        distinct = origins.select(*self._within, key, "lat", "lon").distinct().withColumn("_hash", F.xxhash64("*"))
         # Origins are few bytes for the work they cause, so they must not be coalesced by size.
-        partitions = int(origins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = origins.select(*origin).distinct().repartition(partitions, *reversed(origin))
-        top_cells = F.lit(list(_TOP_CELLS)).cast("array<bigint>")
-        return with_unit_vector(spread).withColumn("_parent", F.explode(top_cells))
+        spread = distinct.repartition(int(origins.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_hash")
+        return with_unit_vector(spread).withColumn("_parent", F.explode(F.lit([cell - 1 for cell in _TOP_CELLS])))
 
     def _open(self, frontier: DataFrame, level: int, how: str = "inner") -> DataFrame:
-        """Join the frontier to the occupied cells of `level` under it, each with its box."""
-        cell_keys = [*self._within, _cell_at(max(level - 1, 0)).alias("_parent"), _cell_at(level).alias("cell")]
-        return self._join(frontier, with_unit_vector(self._targets).groupBy(*cell_keys).agg(*box_aggregates()), how)
+        """Join the frontier to the cells of `level` under it. All levels share one broadcast."""
+        return self._join(frontier, self._cells if self._is_small else self._cells.where(F.col("level") == level), how)
 
     def _pair(self, frontier: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:
         """Join the last frontier to the targets in its cells, and add `distance_km`."""
@@ -171,6 +181,14 @@ class SpatialIndex:
             return frontier.join(F.broadcast(children), keys, how)
         return split_join(frontier, children, keys, how)
 
+    def _outermost(self, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop the parts of a cell that another position of the same key has taken whole."""
+        is_spot, own_level = F.col("patch.spot").isNotNull(), F.col("patch.cell") % _ROW_UNIT
+        around = [F.when(is_spot | (own_level > level), _cell_at(level, "patch.cell")) for level in range(self._depth)]
+        whole = patches.where(~is_spot).select(*keys, "patch.cell")
+        nested = split_join(patches.withColumn("cell", F.explode(F.array(*around))), whole, whole.columns, "left_semi")
+        return split_join(patches, nested, patches.columns, "left_anti")
+
 
 def by_distance(target_id: str) -> list[Column]:
     """Nearest first, then by id. Distances that agree to a micrometre count as equal."""
@@ -178,30 +196,26 @@ def by_distance(target_id: str) -> list[Column]:
 
 
 def _reach(origin: Sequence[str], count: int) -> Column:
-    """A distance within which an origin's cells are sure to hold `count` targets."""
+    """A distance within which an origin is sure to have `count` targets: the last one known, or less."""
     cells = Window.partitionBy(*origin)
     if count == 1:
         return F.min("_to_sample").over(cells)
     cells = cells.orderBy("_to_sample").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    across_one_cell = F.min(F.when(F.col("population") >= count, F.col("_across")))
-    return F.least(F.nth_value("_to_sample", count).over(cells), across_one_cell.over(cells), F.lit(float("inf")))
-
+    return F.least("_reach", F.nth_value("_to_sample", count).over(cells), F.min("_across").over(cells))
 
-def _finest_cell() -> Column:
-    finest_bits = 2 * (LEVELS - 1)
 
+def _finest_corner() -> Column:
     def step(degrees: Column, top_cells: int) -> Column:
-        return F.least(F.floor(degrees * (2**finest_bits / 45)), F.lit((top_cells << finest_bits) - 1))
+        return F.least(F.floor(degrees * (_STEPS_PER_TOP_CELL / 45)), F.lit(top_cells * _STEPS_PER_TOP_CELL - 1))
 
-    column, row = step(F.col("lon") + 180, 8), step(F.col("lat") + 90, 4)
-    cell = F.shiftright(column, finest_bits) * 4 + F.shiftright(row, finest_bits) + _TOP_CELLS.start
-    for bits in range(finest_bits - 2, -1, -2):
-        cell = cell * 16 + F.shiftright(column, bits) % 4 * 4 + F.shiftright(row, bits) % 4
-    return cell
+    column, row = step(F.col("lon") + 180, _TOP_COLUMNS), step(F.col("lat") + 90, _TOP_ROWS)
+    return column * _COLUMN_UNIT + row * _ROW_UNIT + _FIRST_CELL
 
 
-def _cell_at(level: int) -> Column:
-    return F.shiftright("_finest", _BITS_PER_LEVEL * (LEVELS - 1 - level))
+def _cell_at(level: int, corner: str = "_corner") -> Column:
+    """The cell of `level` that holds a corner, or a cell of a later level."""
+    finer_bits = (_STEPS_PER_TOP_CELL // 4**level - 1) * (_COLUMN_UNIT + _ROW_UNIT) + _ROW_UNIT - 1
+    return F.col(corner).bitwiseAND(~finer_bits) + level
 
 
 def _patch(cell: Column, spot: Column) -> Column:

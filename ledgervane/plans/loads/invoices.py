@@ -16,12 +16,12 @@ from ledgervane.operators.ranking import preview, top_per_group
 from ledgervane.period import SECOND_HALF_START
 from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.staging import invoice_exports
-from ledgervane.schemas import INVOICE_COLUMNS, MONEY, WHOLE_NUMBER, FileColumn
+from ledgervane.schemas import INVOICE_COLUMNS, MONEY, WHOLE_NUMBER, FileColumn, names_of
 from ledgervane.session import cached, side_by_side
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.inputs import read_input
 from ledgervane.sources.landing import LISTING, VERSION, distinct_versions, latest_versions, of_versions
-from ledgervane.sources.records import ParsedFiles, is_record, is_unreadable, with_typed_columns
+from ledgervane.sources.records import ParsedFiles, is_record, is_unreadable, with_positions, with_typed_columns
 from ledgervane.sources.xml_documents import read_records, xml_error
 
 log = logging.getLogger(__name__)
@@ -40,13 +40,17 @@ def _is_transaction() -> Column:
     return F.array_contains("names", "SupplierTransactionID")
 
 
-def _typed_transactions(documents: DataFrame, columns: Sequence[FileColumn]) -> DataFrame:
-    return with_typed_columns(read_records(documents, RECORD_TAG).where(_is_transaction()), columns)
+def _transaction_records(documents: DataFrame) -> DataFrame:
+    return read_records(documents, RECORD_TAG).where(_is_transaction())
+
+
+def _typed(records: DataFrame, columns: Sequence[FileColumn] = INVOICE_COLUMNS) -> DataFrame:
+    return with_typed_columns(with_positions(records, columns), columns)
 
 
 def transactions(documents: DataFrame, columns: Sequence[FileColumn] = INVOICE_COLUMNS) -> DataFrame:
     """One safely parsed row per transaction in `documents`, repeats included."""
-    return _typed_transactions(documents, columns).select("typed.*")
+    return _typed(_transaction_records(documents), columns).select("typed.*")
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def current_documents(files: DataFrame) -> DataFrame:
 def parsed_invoice_exports(exports: DataFrame) -> Iterator[ParsedFiles]:
     """Parse every version a single time; the rows are those of each path's latest well-formed one."""
     records = read_records(distinct_versions(exports), RECORD_TAG).where(_is_transaction() | ~is_record())
-    with cached(with_typed_columns(records, INVOICE_COLUMNS).select(*LISTING, "record_no", "error", "typed")) as parsed:
+    with cached(_typed(records).select(*LISTING, "record_no", "error", "typed")) as parsed:
         current = latest_versions(parsed.where(~is_record() & F.col("error").isNull()))
         yield ParsedFiles(
             rows=of_versions(parsed.where(is_record()), current).select("file_path", "typed.*"),
@@ -126,9 +130,9 @@ def load_invoice_documents(
 @job
 def supplier_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the transactions in every version of every export, and report its size."""
-    view = publish_transactions_view(distinct_versions(invoice_exports(read_input(spark, data_dir, "invoice_files"))))
-    log.info("The view supplier_transactions has %d rows", view.count())
-    return view
+    documents = distinct_versions(invoice_exports(read_input(spark, data_dir, "invoice_files")))
+    log.info("The view supplier_transactions has %d rows", _transaction_records(documents).count())
+    return publish_transactions_view(documents)
 
 
 @job
@@ -159,30 +163,28 @@ def flatten_invoice_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_quality(documents: DataFrame) -> DataFrame:
     """Per invoice column, the transactions in which it is absent, empty, invalid, valid or repeated."""
-
-    def finding(column: FileColumn) -> Column:
-        text = F.col("raw")[column.name]
-        state = F.when(text.isNull(), "absent").when(text == "", "empty").when(is_unreadable(column), "invalid")
-        occurrences = F.size("names") - F.size(F.array_remove("names", column.label))
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            state.otherwise("valid").alias("state"),
-            (occurrences > 1).alias("repeated"),
-        )
-
-    records = _typed_transactions(documents, INVOICE_COLUMNS)
-    findings = records.select(F.inline(F.array(*map(finding, INVOICE_COLUMNS))))
-    # A row without a state for each column keeps the report complete when there are no records.
-    every_column = documents.sparkSession.tvf.explode(F.lit([column.name for column in INVOICE_COLUMNS]))
-    states = ("absent", "empty", "invalid", "valid")
-    return (
-        findings.unionByName(every_column.toDF("column_name"), allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            *[F.count_if(F.col("state") == state).alias(f"{state}_count") for state in states],
-            F.count_if("repeated").alias("repeated_count"),
-        )
+    names, labels = F.col("names"), F.lit([column.label for column in INVOICE_COLUMNS])
+    later_names = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
+    records = _typed(_transaction_records(documents)).select(
+        F.array(*[F.col("raw")[column.name] == "" for column in INVOICE_COLUMNS]).alias("are_empty"),
+        F.array(*map(is_unreadable, INVOICE_COLUMNS)).alias("are_unreadable"),
+        later_names.alias("repeated_names"),
+    )
+    place, is_empty = F.col("place"), F.col("is_empty")
+    findings = {
+        "absent_count": is_empty.isNull(),
+        "empty_count": is_empty,
+        "invalid_count": ~is_empty & F.get("are_unreadable", place),
+        "valid_count": ~is_empty & ~F.get("are_unreadable", place),
+        "repeated_count": F.array_contains("repeated_names", F.get(labels, place)),
+    }
+    counts = (
+        records.select("*", F.posexplode("are_empty").alias("place", "is_empty"))
+        .groupBy(place)
+        .agg(*[F.count_if(finding).alias(name) for name, finding in findings.items()])
     )
+    every_column = documents.sparkSession.tvf.posexplode(F.lit(names_of(INVOICE_COLUMNS))).toDF("place", "column_name")
+    return every_column.join(counts, "place", "left").drop("place").fillna(0)
 
 
 @job

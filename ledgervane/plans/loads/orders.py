@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgervane.functions.money import fitted, line_amount, or_zero
+from ledgervane.functions.money import fitted, line_amount
+from ledgervane.functions.numbers import or_zero
 from ledgervane.functions.times import moment
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
@@ -19,7 +20,7 @@ from ledgervane.plans.loads.staging import monthly_order_files
 from ledgervane.schemas import CENTS, CENTS_TOTAL, ORDER_LINE_COLUMNS, names_of
 from ledgervane.session import side_by_side
 from ledgervane.sinks.warehouse import Warehouse
-from ledgervane.sources.delimited import CSV, check_records, parsed_once, read_headers, read_records, sort_out
+from ledgervane.sources.delimited import CSV, parsed_once, read_checked, read_headers, sort_out
 from ledgervane.sources.inputs import read_input
 from ledgervane.sources.landing import VERSION, latest_listings, of_versions
 from ledgervane.sources.records import ParsedFiles
@@ -83,7 +84,7 @@ def po_load_history(
 def po_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the records that the tolerant load skips, as written and with the reason."""
     files = latest_listings(monthly_order_files(read_input(spark, data_dir, "po_files")))
-    rejects = sort_out(check_records(read_records(files, CSV), ORDER_LINE_COLUMNS)).rejects
+    rejects = sort_out(read_checked(files, CSV, ORDER_LINE_COLUMNS)).rejects
     return Warehouse(spark, output_dir).table("rejected_order_records").replace(rejects)
 
 
@@ -131,10 +132,9 @@ def revised_orders(order_files: DataFrame) -> DataFrame:
         .where(F.col("versions") == 2)
         .select(*VERSION, (F.col("place") == 1).alias("is_new"))
     )
-    records = read_records(of_versions(order_files, compared), CSV)
+    parsed = sort_out(read_checked(of_versions(order_files, compared), CSV, ORDER_LINE_COLUMNS))
     orders = (
-        sort_out(check_records(records, ORDER_LINE_COLUMNS))
-        .rows.select(*VERSION, "typed.*")
+        parsed.rows.select(*VERSION, "typed.*")
         .groupBy(*VERSION, "purchase_order_id", "supplier_id")
         .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("amount"))
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgervane.functions.money import or_zero
+from ledgervane.functions.numbers import or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.running import running_sum, with_running
 from ledgervane.period import BOOKS_CLOSED_ON

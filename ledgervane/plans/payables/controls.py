@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgervane.operators.columns import with_costly_columns
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.running import running_sum, with_running
@@ -17,6 +18,7 @@ from ledgervane.plans.payables.ledger import (
     latest_invoice_versions,
 )
 from ledgervane.schemas import MONEY_TOTAL
+from ledgervane.session import checkpoint
 from ledgervane.sources.inputs import read_input
 
 SAMPLING_INTERVAL = 100_000
@@ -46,7 +48,11 @@ def double_entries(invoices: DataFrame) -> DataFrame:
     """The invoices that repeat the number of an earlier one from their supplier, notation aside."""
     same_number = ["supplier_id", "number_key"]
     number_key = F.upper(F.regexp_replace("supplier_invoice_number", "[^A-Za-z0-9]+", ""))
-    numbered = invoices.withColumn("number_key", number_key).where(F.col("number_key") != "")
+    numbered = checkpoint(
+        with_costly_columns(invoices, {"number_key": number_key})
+        .where(F.col("number_key") != "")
+        .select(TRANSACTION_ID, *same_number, "transaction_date", "amount_excluding_tax")
+    )
     originals = top_per_group(numbered, same_number, [F.asc_nulls_last("transaction_date"), TRANSACTION_ID], 1).select(
         *same_number,
         F.col(TRANSACTION_ID).alias("original_transaction_id"),

@@ -15,8 +15,8 @@ from ledgervane.sources.inputs import read_input
 
 TRANSACTION_ID = "supplier_transaction_id"
 
-# The values of transaction_type_id.
-INVOICE, CREDIT_NOTE, PAYMENT = 1, 2, 3
+# The values of transaction_type_id that bill an order; a payment is 3.
+INVOICE, CREDIT_NOTE = 1, 2
 
 # What makes one version of a transaction later than another.
 VERSION_ORDER = ["last_edited_when", "loaded_at"]

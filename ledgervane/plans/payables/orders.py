@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgervane.functions.money import line_amount, or_zero
+from ledgervane.functions.money import line_amount
+from ledgervane.functions.numbers import or_zero
 from ledgervane.functions.times import month_start
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.running import lower_median, with_rank

@@ -15,7 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgervane.functions.money import or_zero
+from ledgervane.functions.numbers import or_zero
 from ledgervane.operators.running import running_max, running_sum, with_running
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices

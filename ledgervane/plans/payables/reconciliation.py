@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgervane.functions.money import fitted, line_amount, or_zero
+from ledgervane.functions.money import fitted, line_amount
+from ledgervane.functions.numbers import or_zero
 from ledgervane.functions.times import moment
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import preview
@@ -71,25 +72,29 @@ def reconciled_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_input(spark, data_dir, "invoice_ledger"), read_input(spark, data_dir, "po_lines"))
 
 
+def _last_load(rows: DataFrame) -> str | None:
+    return rows.agg(F.max("loaded_at").cast("string")).first()[0]
+
+
+def _orders_loaded_since(rows: DataFrame, time: str | None) -> DataFrame:
+    recent = rows.where(F.col("loaded_at") >= F.lit(time).cast("timestamp_ntz")) if time else rows
+    return recent.select(*ORDER)
+
+
 def refresh(snapshot: StoredTable, ledger: DataFrame, lines: DataFrame) -> None:
     """Bring `snapshot` up to date, recomputing only the orders with rows loaded since its last write.
 
     The snapshot notes the latest `loaded_at` that it has read from each table. Rows of exactly that
     time are read again, since more of them may have come; recomputing an order twice does no harm.
     """
-    sources = {"ledger_read_until": ledger, "lines_read_until": lines}
-    latest = [rows.select(F.col("loaded_at").alias(note)) for note, rows in sources.items()]
-    marks = latest[0].unionByName(latest[1], allowMissingColumns=True)
-    target = snapshot.noting(**marks.agg(*[F.max(note).cast("string").alias(note) for note in sources]).first().asDict())
+    target = snapshot.noting(ledger_read_until=_last_load(ledger), lines_read_until=_last_load(lines))
     if not snapshot.exists():
         target.replace(compare(invoice_groups(ledger), order_totals(lines)))
         return
 
-    def arrivals(note: str) -> DataFrame:
-        rows, mark = sources[note], snapshot.note(note)
-        return (rows.where(F.col("loaded_at") >= F.lit(mark).cast("timestamp_ntz")) if mark else rows).select(*ORDER)
-
-    touched = checkpoint(DataFrame.union(*map(arrivals, sources)).distinct())
+    newly_billed = _orders_loaded_since(ledger, snapshot.note("ledger_read_until"))
+    newly_received = _orders_loaded_since(lines, snapshot.note("lines_read_until"))
+    touched = checkpoint(newly_billed.union(newly_received).distinct())
     ledger, lines, stored = (split_join(rows, touched, ORDER, "left_semi") for rows in (ledger, lines, snapshot.read()))
     earlier = stored.select(*INVOICE_GROUP, F.col("po_total_amount").alias("earlier_total"))
     fresh = compare(invoice_groups(ledger), order_totals(lines))

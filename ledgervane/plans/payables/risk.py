@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgervane.functions.money import or_zero
+from ledgervane.functions.numbers import clamped, or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.period import LAST_QUARTER_START
 from ledgervane.plans.catalog import job
@@ -45,7 +45,7 @@ class RiskModel(NamedTuple):
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `risk` to orders that have `supplier_id` and `signs`."""
         rate = _rate(self.base_rates)
-        risk = F.greatest(F.lit(0.0), F.least(F.lit(1.0), rate + or_zero("effect") * rate * (1 - rate)))
+        risk = clamped(rate + or_zero("effect") * rate * (1 - rate), 0.0, 1.0)
         with_effect = split_join(orders, self.supplier_effects, ["supplier_id"], "left")
         return with_effect.select(*orders.columns, risk.alias("risk"))
 

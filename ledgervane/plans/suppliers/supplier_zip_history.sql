@@ -3,7 +3,8 @@ WITH exported AS (
     FROM supplier_exports
     WHERE supplierid IS NOT NULL
 ), zips AS (
-    SELECT supplier_id, export_date, max(right('0000' || array_to_string(digits[:5], ''), 5)) FILTER (len(digits) > 0) AS zip
+    SELECT supplier_id, export_date,
+           max(right('0000' || array_to_string(digits[:5], ''), 5)) FILTER (len(digits) > 0) AS zip
     FROM exported
     GROUP BY ALL
 ), numbered AS (

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgervane.functions.numbers import clamped
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.catalog import job
 from ledgervane.plans.weather.readings import HIGHEST_HIGH, LOWEST_HIGH, STATION_DAY, station_daily_highs
@@ -121,7 +122,7 @@ def _fitted_correction(days: DataFrame) -> Column:
 def imputed_highs(highs: DataFrame, stations: DataFrame) -> DataFrame:
     """An `estimated_high` for each day in a gap and for each held-out day, which has its `actual_high` too."""
     days = checkpoint(with_features(station_calendar(highs), stations))
-    estimate = F.greatest(F.lit(LOWEST_HIGH), F.least(F.lit(HIGHEST_HIGH), F.col("baseline") + _fitted_correction(days)))
+    estimate = clamped(F.col("baseline") + _fitted_correction(days), LOWEST_HIGH, HIGHEST_HIGH)
     estimated = days.where(F.col("known").isNull()).withColumn("estimated_high", estimate)
     errors = [F.sqrt(F.avg((F.col(name) - F.col("actual_high")) ** 2)) for name in ("estimated_high", "baseline")]
     figures = estimated.agg(F.count_if("held_out"), *errors).first()

@@ -1,4 +1,5 @@
-SELECT supplier_transaction_id, supplier_id, transaction_date, zip, home.station_id, observation_date AS wx_date, high_temp
+SELECT supplier_transaction_id, supplier_id, transaction_date, zip, home.station_id,
+       observation_date AS wx_date, high_temp
 FROM {{current_invoices}}
 LEFT JOIN {{home_stations}} AS home USING (supplier_id)
 LEFT JOIN {{station_daily_highs}} AS high

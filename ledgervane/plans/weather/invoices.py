@@ -169,4 +169,5 @@ def invoice_weather_asof(spark: SparkSession, data_dir: str, most_days: int = 7)
     """Give every current invoice the most recent high of its supplier's station, up to a week old."""
     invoices = current_invoices(read_input(spark, data_dir, "invoice_ledger"))
     places, highs = read_supplier_stations(spark, data_dir), station_daily_highs(spark, data_dir)
-    return with_recent_high(invoices.select(TRANSACTION_ID, "supplier_id", "transaction_date"), places, highs, most_days)
+    dated = invoices.select(TRANSACTION_ID, "supplier_id", "transaction_date")
+    return with_recent_high(dated, places, highs, most_days)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgervane.functions.money import or_zero
+from ledgervane.functions.numbers import or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.reconciliation import ORDER, of_known_orders

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgervane.functions.numbers import clamped
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.regression import least_squares
 from ledgervane.plans.catalog import job
@@ -64,13 +65,12 @@ def correlations(observations: DataFrame) -> DataFrame:
     x, y = (F.col(name) - F.col(f"mean_{name}") for name in values)
     is_defined = F.bool_and("both_vary") & (F.sum("weight") >= FEWEST_ROWS_TO_CORRELATE)
     correlation = F.try_divide(_total(x * y), F.sqrt(_total(x * x) * _total(y * y)))
-    within_limits = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     return (
         split_join(points, centres, ["supplier_id"])
         .groupBy("supplier_id")
         .agg(
             F.sum("weight").alias("row_count"),
-            F.when(is_defined, within_limits).alias("correlation"),
+            F.when(is_defined, clamped(correlation, -1.0, 1.0)).alias("correlation"),
             F.when(is_defined, F.try_divide(_total(x * y), _total(x * x))).alias("slope"),
         )
     )

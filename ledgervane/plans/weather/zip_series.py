@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgervane.functions.numbers import clamped, or_zero
 from ledgervane.operators.joins import split_join
+from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.spatial import SpatialIndex
 from ledgervane.plans.catalog import job
 from ledgervane.plans.suppliers.zips import read_supplier_positions, zip_per_supplier_row
@@ -15,6 +17,8 @@ from ledgervane.session import checkpoint, side_by_side
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.inputs import read_input
 
+SHORTLIST = 8
+
 
 def zip_highs(station_map: DataFrame, highs: DataFrame) -> DataFrame:
     """Every reported high once for each supplier ZIP that its station serves. Readings are not shuffled."""
@@ -36,7 +40,7 @@ def interpolated_highs(ranked: DataFrame, highs: DataFrame) -> DataFrame:
     weight, high = F.col("weight"), F.col("high_temp").cast("double")
     weights = ranked.select("zip", "station_id", F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"))
     # Floating-point error must not carry the mean outside the highs that it was taken from.
-    mean = F.least(F.max(high), F.greatest(F.min(high), F.sum(weight * high) / F.sum(weight)))
+    mean = clamped(F.sum(weight * high) / F.sum(weight), F.min(high), F.max(high))
     return (
         split_join(highs, weights, ["station_id"])
         .groupBy("zip", F.col("observation_date").alias("wx_date"))
@@ -44,22 +48,35 @@ def interpolated_highs(ranked: DataFrame, highs: DataFrame) -> DataFrame:
     )
 
 
-def nearest_reported_highs(zip_days: DataFrame, positions: DataFrame, stations: DataFrame, highs: DataFrame) -> DataFrame:
+def nearest_reported_highs(
+    zip_days: DataFrame, positions: DataFrame, stations: DataFrame, highs: DataFrame, shortlist: int = SHORTLIST
+) -> DataFrame:
     """For each distinct `zip` and `wx_date`, the trusted high of the nearest station that has one.
 
-    ZIPs without a position give no row, and none does if no station is usable.
+    Nearly every day is answered by one of the `shortlist` nearest stations that ever report. Only
+    the days left over are searched for among all of that day's stations. ZIPs without a position
+    give no row, and none does if no station is usable.
     """
-    usable = station_positions(stations)
-    reports = split_join(highs.withColumnRenamed("observation_date", "wx_date"), usable, ["station_id"])
-    origins = split_join(zip_days.distinct(), positions.distinct(), ["zip"]).where(usable.exists())
-    index, origins = side_by_side(
+    usable, keys = station_positions(stations), ["zip", "wx_date"]
+    located = split_join(zip_days.distinct(), positions.select("zip").distinct(), ["zip"], "left_semi")
+    asked, reports = side_by_side(
         highs.sparkSession,
-        lambda: SpatialIndex(reports.select(*usable.columns, "wx_date", "high_temp"), "station_id", within=["wx_date"]),
-        lambda: checkpoint(origins),
+        lambda: checkpoint(located.where(usable.exists())),
+        lambda: checkpoint(highs.select("station_id", F.col("observation_date").alias("wx_date"), "high_temp")),
     )
-    asked = origins.select("zip", "wx_date").distinct()
-    found = asked.join(index.nearest(origins, "zip"), asked.columns, "left")
-    return found.select(*asked.columns, "station_id", "distance_km", "high_temp")
+    reporters = split_join(usable, reports.select("station_id").distinct(), ["station_id"], "left_semi")
+    shortlisted = split_join(asked, SpatialIndex(reporters, "station_id").nearest(positions, "zip", shortlist), ["zip"])
+    answers = top_per_group(split_join(shortlisted, reports, ["station_id", "wx_date"]), keys, ["place"], 1)
+    found = checkpoint(asked.join(answers, keys, "left").select(*keys, "station_id", "distance_km", "high_temp"))
+
+    is_answered = F.col("station_id").isNotNull()
+    left_over = found.where(~is_answered).select(*keys)
+    others = split_join(reports, left_over.select("wx_date").distinct(), ["wx_date"], "left_semi")
+    if others.isEmpty():
+        return found
+    by_day = SpatialIndex(split_join(others, usable, ["station_id"]), "station_id", within=["wx_date"])
+    farther = by_day.nearest(split_join(left_over, positions.distinct(), ["zip"]), "zip").drop("place")
+    return found.where(is_answered).unionByName(left_over.join(farther, keys, "left"))
 
 
 @job
@@ -85,11 +102,12 @@ def zip_weather_from_metrics(
 @job
 def weather_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check which dates the suppliers' weather covers, and with how many rows, without building it."""
-    per_station = read_reported_highs(spark, data_dir).groupBy("station_id").agg(*_date_range(), F.count("*").alias("n"))
+    highs = read_reported_highs(spark, data_dir)
+    per_station = highs.groupBy("station_id").agg(*_date_range(), F.count("*").alias("readings"))
     return per_station.join(F.broadcast(read_station_map(spark, data_dir)), "station_id").agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        or_zero(F.sum("readings")).alias("row_count"),
     )
 
 

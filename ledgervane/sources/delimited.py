@@ -18,7 +18,14 @@ from ledgervane.operators.ranking import top_per_group
 from ledgervane.schemas import FileColumn
 from ledgervane.session import cached
 from ledgervane.sources.landing import LISTING, VERSION
-from ledgervane.sources.records import ParsedFiles, field_text, is_record, is_unreadable, with_typed_columns
+from ledgervane.sources.records import (
+    ParsedFiles,
+    field_text,
+    is_record,
+    is_unreadable,
+    with_positions,
+    with_typed_columns,
+)
 
 # The field values that stand for null, once trimmed of spaces.
 NULL_TOKENS = ("", "\\N", "NULL")
@@ -72,13 +79,7 @@ def read_records(files: DataFrame, dialect: Dialect, records_per_piece: int = RE
     `names` is the file's header in lower case, `texts` the trimmed fields with null tokens resolved,
     and `record_text` the record as written. The header is record 0; empty lines are no records.
     """
-    pieces = with_costly_columns(_pieces(files, dialect, records_per_piece), {"names": _names(dialect)})
-    in_piece = F.regexp_extract_all("piece", F.lit(rf"\G{dialect.record_pattern}"))
-    records = pieces.select(*LISTING, "piece_no", "names", F.posexplode_outer(in_piece).alias("pos", "record_text"))
-    record_no = F.col("piece_no").cast("bigint") * records_per_piece + F.coalesce("pos", F.lit(0))
-    texts = F.transform(_fields(F.col("record_text"), dialect), lambda text: F.when(~text.isin(*NULL_TOKENS), text))
-    numbered = records.select(*LISTING, record_no.alias("record_no"), "record_text", "names")
-    return with_costly_columns(numbered, {"texts": texts})
+    return _records(_pieces(files, dialect, records_per_piece), dialect)
 
 
 def _with_header(files: DataFrame, dialect: Dialect) -> DataFrame:
@@ -94,14 +95,25 @@ def _names(dialect: Dialect) -> Column:
 
 
 def _pieces(files: DataFrame, dialect: Dialect, records_per_piece: int) -> DataFrame:
-    """Each version as runs of whole records, every run with the file's `header`."""
+    """Each version as runs of whole records, every run with the header's `names`."""
     text = F.col("file_text")
     runs = F.regexp_extract_all(text, F.lit(rf"\G(?:{dialect.record_pattern}){{1,{records_per_piece}}}+"), 0)
     line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     pieces = F.when((line_breaks >= records_per_piece) & (F.col("header") != ""), runs).otherwise(F.array(text))
     cut = _with_header(files, dialect).select(*LISTING, "header", F.posexplode(pieces).alias("piece_no", "piece"))
     # One shuffle both drops repeated listings and spreads the pieces of a large file.
-    return top_per_group(cut, [*VERSION, "piece_no"], ["size_bytes"], 1).drop("place")
+    distinct = top_per_group(cut, [*VERSION, "piece_no"], ["size_bytes"], 1)
+    first_record_no = F.col("piece_no").cast("bigint") * records_per_piece
+    return distinct.select(*LISTING, _names(dialect).alias("names"), first_record_no.alias("first_record_no"), "piece")
+
+
+def _records(pieces: DataFrame, dialect: Dialect) -> DataFrame:
+    in_piece = F.regexp_extract_all("piece", F.lit(rf"\G{dialect.record_pattern}"))
+    record_no = F.col("first_record_no") + F.coalesce("place", F.lit(0))
+    texts = F.transform(_fields(F.col("record_text"), dialect), lambda text: F.when(~text.isin(*NULL_TOKENS), text))
+    records = pieces.select("*", F.posexplode_outer(in_piece).alias("place", "record_text"))
+    numbered = records.withColumn("record_no", record_no).drop("piece", "first_record_no", "place")
+    return with_costly_columns(numbered, {"texts": texts})
 
 
 def _fields(record: Column, dialect: Dialect) -> Column:
@@ -120,8 +132,8 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_enclosed, F.trim(inside)).otherwise(field)
 
 
-def check_records(records: DataFrame, columns: Sequence[FileColumn]) -> DataFrame:
-    """Parse records into `typed` by header name, and give a `reason` for each that cannot load.
+def read_checked(files: DataFrame, dialect: Dialect, columns: Sequence[FileColumn]) -> DataFrame:
+    """Parse the records into `typed` by header name, and give a `reason` for each that cannot load.
 
     Columns that a file lacks are null; those that it has beyond `columns` go to `extra_columns`.
     """
@@ -134,15 +146,17 @@ def check_records(records: DataFrame, columns: Sequence[FileColumn]) -> DataFram
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
     extra_names = F.array_except("names", F.lit(["", *[column.label for column in columns]]))
+    # What follows from the header is worked out per piece, and not per record.
+    pieces = with_positions(_pieces(files, dialect, RECORDS_PER_PIECE), columns).withColumn("extra_names", extra_names)
     return (
-        with_typed_columns(records, columns)
+        with_typed_columns(_records(pieces, dialect), columns)
         .withColumn("bad_column", bad_column)
         .withColumn("reason", F.when(is_record(), reason))
         .select(
             *LISTING,
             "record_no",
             "typed",
-            F.map_from_arrays(extra_names, F.transform(extra_names, field_text)).alias("extra_columns"),
+            F.map_from_arrays("extra_names", F.transform("extra_names", field_text)).alias("extra_columns"),
             "reason",
             "bad_column",
             F.when(F.col("reason").isNotNull(), F.col("record_text")).alias("record_text"),
@@ -169,5 +183,5 @@ def sort_out(checked: DataFrame) -> ParsedFiles:
 @contextmanager
 def parsed_once(files: DataFrame, dialect: Dialect, columns: Sequence[FileColumn]) -> Iterator[ParsedFiles]:
     """Parse `files` a single time for a block that stores rows, rejects and counts."""
-    with cached(check_records(read_records(files, dialect), columns)) as checked:
+    with cached(read_checked(files, dialect, columns)) as checked:
         yield sort_out(checked)

@@ -30,14 +30,23 @@ def is_record() -> Column:
     return F.col("record_no") > 0
 
 
-def field_text(name: str | Column) -> Column:
+def _position(name: str | Column) -> Column:
+    return (F.array_position("names", name) - 1).cast("int")
+
+
+def field_text(name: Column) -> Column:
     """The text of a record's first field of this name, or null if it has none."""
-    return F.get("texts", (F.array_position("names", name) - 1).cast("int"))
+    return F.get("texts", _position(name))
+
+
+def with_positions(rows: DataFrame, columns: Sequence[FileColumn]) -> DataFrame:
+    """Add `positions`, which says where each of `columns` first occurs among `names`."""
+    return rows.withColumn("positions", F.array(*[_position(column.label) for column in columns]))
 
 
 def with_typed_columns(records: DataFrame, columns: Sequence[FileColumn]) -> DataFrame:
-    """Add the structs `raw` and `typed`: the text of each of `columns`, and its parsed value."""
-    raw = F.struct(*[field_text(column.label).alias(column.name) for column in columns])
+    """Add to records with `positions` the structs `raw` and `typed`: each column's text and its value."""
+    raw = F.struct(*[F.get("texts", F.get("positions", at)).alias(column.name) for at, column in enumerate(columns)])
     typed = F.struct(*[parse_as(F.col("raw")[column.name], column.data_type).alias(column.name) for column in columns])
     return with_costly_columns(with_costly_columns(records, {"raw": raw}), {"typed": typed})
 

@@ -3,108 +3,138 @@
 This is the one reader that calls Python, in Arrow batches. Spark's `from_xml` takes some ill-formed
 documents for whole, forgets the order of elements, and gives markup where an element has children.
 The standard library's parser only splits documents into names and texts; Spark does all the rest.
-
-The task functions are nested and self-contained, so executors need not have this package installed.
 """
 
 from __future__ import annotations
 
+import itertools
+import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgervane.sources.landing import LISTING
 
-# A document is parsed in slices of this size, and each slice's records are passed on at once.
-SLICE_BYTES = 1 << 20
-
-_RECORDS = (
-    "file_path string, modified_at timestamp_ntz, size_bytes bigint, "
-    "record_no bigint, names array<string>, texts array<string>, error string"
-)
-_WHITESPACE = " \t\r\n"
-
+# Tasks carry these functions with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _checker() -> Callable[[pa.Buffer], str | None]:
-    def first_error(document: pa.Buffer) -> str | None:
-        # The text has been decoded already, so an encoding that it declares no longer applies.
-        try:
-            expat.ParserCreate("utf-8").Parse(document, True)
-        except expat.ExpatError as error:
-            return str(error)
-        return None
+# A larger document is cut into pieces of about this size, which are parsed by different tasks.
+PIECE_BYTES = 1 << 20
 
-    return first_error
+_PIECE = "file_text string, piece_no int, records_before bigint, error string"
+_RECORD = "record_no bigint, names array<string>, texts array<string>, error string"
+# The text has been decoded already, so an encoding that a document declares no longer applies.
+_ENCODING = "utf-8"
+_WHITESPACE = " \t\r\n"
 
 
 def xml_error(text: Column | str) -> Column:
     """Why `text` is not a well-formed XML document, or null if it is one."""
-    first_error = _checker()
-
-    @F.arrow_udf("string")
-    def check_xml(documents: pa.Array) -> pa.Array:
-        return pa.array([first_error(document.as_buffer()) for document in documents], pa.string())
-
-    return check_xml(text)
+    return F.arrow_udf(_check_documents, "string")(text)
 
 
-def read_records(documents: DataFrame, record_tag: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def read_records(documents: DataFrame, record_tag: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The records of landed `documents`: those children of the root that are named `record_tag`.
 
     `names` are a record's child elements as written, and `texts` their own character data, trimmed.
     An ill-formed document gives no records, and an `error` in its row 0.
     """
-    first_error = _checker()
-
-    def own_text(element: Element) -> str:
-        text = element.text or ""
-        if len(element):
-            text += "".join(child.tail or "" for child in element)
-        return text.strip(_WHITESPACE)
-
-    def records_by_slice(document: pa.Buffer) -> Iterator[list[Element]]:
-        builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
-        parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
-        parser.CharacterDataHandler, parser.buffer_text = builder.data, True
-        holder = builder.start("holder", {})
-        for start in range(0, len(document), slice_bytes):
-            is_last = start + slice_bytes >= len(document)
-            parser.Parse(document[start : start + slice_bytes], is_last)
-            for root in holder:
-                closed = root[:] if is_last else root[:-1]
-                del root[: len(closed)]
-                yield [child for child in closed if child.tag == record_tag]
-
-    def to_batch(listings: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-        places, numbers, names, texts, errors = zip(*rows)
-        return (
-            listings.take(list(places))
-            .append_column("record_no", pa.array(numbers, pa.int64()))
-            .append_column("names", pa.array(names, pa.list_(pa.string())))
-            .append_column("texts", pa.array(texts, pa.list_(pa.string())))
-            .append_column("error", pa.array(errors, pa.string()))
-        )
-
-    def shred(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    documents, is_large = documents.select(*LISTING, "file_text"), F.col("size_bytes") > piece_bytes
+    cut = partial(_pieces, record_tag=record_tag, piece_bytes=piece_bytes)
+    large = _expand(documents.where(is_large), cut, _PIECE, batch_rows=8).hint("rebalance", "file_path", "piece_no")
+    small = documents.where(~is_large).withColumns({"piece_no": F.lit(0), "records_before": F.lit(0)})
+    pieces = small.unionByName(large, allowMissingColumns=True)
+    return _expand(pieces, partial(_records, record_tag=record_tag), _RECORD, batch_rows=2_000)
+
+
+def _expand(texts: DataFrame, rows_of: Callable[..., Iterator[tuple]], columns: str, batch_rows: int) -> DataFrame:
+    """Each listing with every row of `columns` that `rows_of` makes from its text and further columns."""
+    made = StructType.fromDDL(columns)
+    made_schema = to_arrow_schema(made)
+
+    def made_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        further = batch.drop_columns([*LISTING, "file_text"]).to_pylist()
+        for place, text in enumerate(batch["file_text"]):
+            for row in rows_of(text.as_buffer(), **further[place]):
+                yield place, *row
+
+    def parse_xml(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            listings, rows, pending_bytes = batch.drop_columns("file_text"), [], 0
-            for place, text in enumerate(batch["file_text"]):
-                document, record_no = text.as_buffer(), 0
-                error = first_error(document)
-                rows.append((place, 0, [], [], error))
-                for records in () if error else records_by_slice(document):
-                    for record_no, record in enumerate(records, record_no + 1):
-                        names, texts = [field.tag for field in record], list(map(own_text, record))
-                        rows.append((place, record_no, names, texts, None))
-                    pending_bytes += min(len(document), slice_bytes)
-                    if rows and pending_bytes >= slice_bytes:
-                        yield to_batch(listings, rows)
-                        rows, pending_bytes = [], 0
-            if rows:
-                yield to_batch(listings, rows)
-
-    return documents.select(*LISTING, "file_text").mapInArrow(shred, _RECORDS)
+            for rows in itertools.batched(made_rows(batch), batch_rows):
+                places, *values = zip(*rows)
+                listings = batch.select(LISTING).take(list(places))
+                arrays = map(pa.array, values, made_schema.types)
+                yield pa.record_batch([*listings.columns, *arrays], [*LISTING, *made_schema.names])
+
+    return texts.mapInArrow(parse_xml, StructType([*texts.select(*LISTING).schema, *made]).toNullable())
+
+
+def _parse_error(parser: expat.XMLParserType, document: pa.Buffer) -> str | None:
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError as error:
+        return str(error)
+    return None
+
+
+def _check_documents(documents: pa.Array) -> pa.Array:
+    return pa.array([_parse_error(expat.ParserCreate(_ENCODING), text.as_buffer()) for text in documents], pa.string())
+
+
+def _pieces(document: pa.Buffer, record_tag: str, piece_bytes: int) -> Iterator[tuple]:
+    """A document as smaller ones, which share its prolog and divide its root's children among them."""
+    parser, starts, root, depth, records = expat.ParserCreate(_ENCODING), [], "", 0, 0
+
+    def opened(name: str, _: dict) -> None:
+        nonlocal root, depth, records
+        depth += 1
+        if depth == 1:
+            root = name
+        elif depth == 2:
+            if not starts or parser.CurrentByteIndex >= starts[-1][0] + piece_bytes:
+                starts.append((parser.CurrentByteIndex, records))
+            records += name == record_tag
+
+    def closed(_: str) -> None:
+        nonlocal depth
+        depth -= 1
+
+    parser.StartElementHandler, parser.EndElementHandler = opened, closed
+    error = _parse_error(parser, document)
+    if error or not starts:
+        yield f"<{root}/>", 0, 0, error
+        return
+    prolog = document[: starts[0][0]]
+    for piece_no, ((start, records_before), (end, _)) in enumerate(itertools.pairwise([*starts, (None, None)])):
+        closing = f"</{root}>".encode() if end else b""
+        yield b"".join([prolog, document[start:end], closing]), piece_no, records_before, None
+
+
+def _records(
+    piece: pa.Buffer, piece_no: int, records_before: int, error: str | None, record_tag: str
+) -> Iterator[tuple]:
+    # ElementTree's own parser would rewrite prefixed names, and refuse undeclared prefixes.
+    builder, parser = TreeBuilder(), expat.ParserCreate(_ENCODING)
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler, parser.buffer_text = builder.data, True
+    error = error or _parse_error(parser, piece)
+    if piece_no == 0 or error:
+        yield 0, [], [], error
+    records = [] if error else [child for child in builder.close() if child.tag == record_tag]
+    for record_no, record in enumerate(records, records_before + 1):
+        yield record_no, [field.tag for field in record], list(map(_own_text, record)), None
+
+
+def _own_text(element: Element) -> str:
+    text = element.text or ""
+    if len(element):
+        text += "".join(child.tail or "" for child in element)
+    return text.strip(_WHITESPACE)

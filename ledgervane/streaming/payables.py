@@ -90,11 +90,11 @@ def follow_reconciliation(
     touched are reconciled again from those. The table has the extra key column `exact_amount`.
     """
     result, parts = warehouse.table("live_reconciliation"), warehouse.table("live_reconciliation_parts")
-    invoices = ledger.select(*TRANSACTION, "amount_excluding_tax", F.lit(True).alias("is_invoice"))
-    receipts = lines.select(*ORDER, "received_outers", "expected_unit_price_per_outer", F.lit(False).alias("is_invoice"))
+    invoices = ledger.select(*TRANSACTION, "amount_excluding_tax", F.lit("invoice").alias("side"))
+    receipts = lines.select(*ORDER, "received_outers", "expected_unit_price_per_outer", F.lit("line").alias("side"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        is_invoice = F.col("is_invoice")
+        is_invoice = F.col("side") == "invoice"
         groups, totals = invoice_groups(batch.where(is_invoice)), order_totals(batch.where(~is_invoice))
         append_once(parts, groups.unionByName(totals, allowMissingColumns=True), batch_id)
         touched = split_join(parts.read(), batch.select(*ORDER).distinct(), ORDER, "left_semi")

@@ -17,7 +17,8 @@ from tests.support import arrow_table, listing
 
 NAN = float("nan")
 
-POSTAL_CODES = ["00501", " 501 ", "00501-1234", "501-1234", "90210", "99999", "12345", "77777", "N/A", "", " ", "\t", "٥٠١"]
+POSTAL_CODES = ["00501", " 501 ", "00501-1234", "501-1234", "90210", "99999", "12345", "77777"]
+POSTAL_CODES += ["N/A", "", " ", "\t", "٥٠١"]
 CENTROIDS = {
     "00501": [(40.0, -73.0), (40.3, -73.0)],
     " 501": [(40.0, -73.0)],
@@ -49,11 +50,17 @@ STATIONS = [
     ("\t1", "1"),
     (None, ""),
 ]
-TEXTS = ["plain", " padded ", 'a "b", c', "two\nlines", "two\r\nlines", "end\r", "back\\slash\\", "\\N", "NULL", "null", ""]
+TEXTS = ["plain", " padded ", 'a "b", c', "two\nlines", "two\r\nlines", "end\r", "back\\slash\\"]
+TEXTS += ["\\N", "NULL", "null", ""]
 LONG_TEXTS = ["\ttab\t", "Füllstoff 箱 😀", "x" * 63, "x" * 64, "x" * 5000, "x" * 4999 + "y"]
-NUMBER_TEXTS = ["2.5", "-2.5", "+3", "007", ".5", "1.", "1.25E1", "0E99", "1e-99", "1E19", "1E400", "1,200", "NaN", "$5", "x"]
-DATE_TEXTS = ["6/3/2024", "06/03/2024", "2024-02-30", "2024-6-3", "2024", "13/1/2024", "2024-06-03 10:00:00", "0000-01-01"]
-TIME_TEXTS = ["2024-03-10 02:30:00", "2024-06-03 10:00:00.1234567", "2024-06-03 24:00:00", "2024-06-03T10:00:00", "2024-06-03"]
+NUMBER_TEXTS = ["2.5", "-2.5", "+3", "007", ".5", "1.", "1.25E1", "0E99", "1e-99", "1E19", "1E400"]
+NUMBER_TEXTS += ["1,200", "NaN", "$5", "x"]
+DATE_TEXTS = ["6/3/2024", "06/03/2024"]
+DATE_TEXTS += ["2024-02-30", "2024-6-3", "2024", "13/1/2024", "2024-06-03 10:00:00", "0000-01-01"]
+TIME_TEXTS = ["2024-03-10 02:30:00", "2024-06-03 10:00:00.1234567"]
+TIME_TEXTS += ["2024-06-03 24:00:00", "2024-06-03T10:00:00", "2024-06-03"]
+AMOUNTS = [Decimal(text) for text in ("0", "0.005", "-0.005", "10", "10.0049", "95", "100", "105", "60000")]
+ARRIVALS = [datetime(2024, 3, 10, 2, 30), datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 5)]
 
 
 class _Draw(random.Random):
@@ -66,10 +73,10 @@ class _Draw(random.Random):
         return self.maybe(rare, 0.3) if self.random() < 0.15 else start + timedelta(self.randrange(9))
 
     def arrival(self):
-        return self.choice([datetime(2024, 3, 10, 2, 30), datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 5)])
+        return self.choice(ARRIVALS)
 
     def money(self):
-        return self.maybe([Decimal(text) for text in ("0", "0.005", "-0.005", "10", "10.0049", "95", "100", "105", "60000")])
+        return self.maybe(AMOUNTS)
 
     def with_repeats(self, rows):
         return self.sample(rows + self.sample(rows, len(rows) // 5), len(rows) + len(rows) // 5)
@@ -142,9 +149,9 @@ def _suppliers(draw: _Draw) -> list[tuple]:
 def _daily(draw: _Draw) -> list[tuple]:
     highs = [0.0, -0.1, -0.04, 0.05, 1.15, 2.25, -2.25, 5.0, 4.99, 20.0, 60.0, -90.0, 60.01, -999.9, NAN, None]
     return [
-        (f"S{station}", date(2024, 5, 1) + timedelta(day), 50.0, draw.choice(highs), draw.choice(highs), None, draw.arrival())
+        (f"S{station}", day, 50.0, draw.choice(highs), draw.choice(highs), None, draw.arrival())
         for station in range(len(STATIONS) + 1)
-        for day in range(75 if station != 1 else 0)
+        for day in [date(2024, 5, 1) + timedelta(offset) for offset in range(75 if station != 1 else 0)]
         for _ in range(draw.choice([0, 1, 1, 1, 2, 3]))
     ]
 
@@ -161,7 +168,8 @@ def _field_text(draw: _Draw, type_name: str, odd_share: float) -> str:
 def _order_file(draw: _Draw) -> str:
     columns = [(column.label, column.data_type.simpleString()) for column in ORDER_LINE_COLUMNS]
     if draw.random() < 0.6:
-        columns = draw.sample([*columns, ("Weight.Kg", "bigint"), ("", "string"), ("SUPPLIERID", "date")], draw.randint(1, 13))
+        extras = [("Weight.Kg", "bigint"), ("", "string"), ("SUPPLIERID", "date")]
+        columns = draw.sample(columns + extras, draw.randint(1, 13))
 
     def written(text: str) -> str:
         text = draw.choice([text, text, f" {text} "])
@@ -172,7 +180,8 @@ def _order_file(draw: _Draw) -> str:
         fields = [_field_text(draw, type_name, 0.08) for _, type_name in columns]
         return draw.choice([fields] * 12 + [fields[:-1], [*fields, ""], []])
 
-    records = [[draw.choice([label, label.upper()]) for label, _ in columns], *[record() for _ in range(draw.randrange(25))]]
+    header = [draw.choice([label, label.upper()]) for label, _ in columns]
+    records = [header, *[record() for _ in range(draw.randrange(25))]]
     line_end = draw.choice(["\n", "\r\n"])
     text = line_end.join(",".join(map(written, fields)) for fields in records)
     return draw.choice(["", "", "\ufeff", line_end]) + text + draw.choice(["", line_end, line_end * 2])
@@ -181,7 +190,8 @@ def _order_file(draw: _Draw) -> str:
 def _invoice_export(draw: _Draw) -> str:
     def element(name: str, type_name: str) -> str:
         text = _field_text(draw, type_name, 0.2)
-        odd = [f"\n  {text}\t", f"<![CDATA[{text}]]>", f"{text[:1]}<!-- c -->{text[1:]}", f"<b>9</b>{text}", "&#49;&amp;"]
+        odd = [f"\n  {text}\t", f"<![CDATA[{text}]]>", f"{text[:1]}<!-- c -->{text[1:]}"]
+        odd += [f"<b>9</b>{text}", "&#49;&amp;"]
         attribute = draw.choice(["", "", ' keyed="hand"'])
         return f"<{name}{attribute}>{draw.choice([text] * 15 + odd)}</{name}>"
 
@@ -200,12 +210,16 @@ def _invoice_export(draw: _Draw) -> str:
 def _landed(draw: _Draw, paths: list[str], make_text) -> list[dict]:
     times = [datetime(2024, 3, 10, 2, 30), datetime(2024, 7, 1), datetime(2024, 11, 3, 1, 30)]
     versions = [(path, time) for path in paths for time in draw.sample(times, draw.randint(1, 3))]
-    return draw.with_repeats([listing(path, draw.choice([make_text(draw)] * 14 + [""]), time) for path, time in versions])
+    listings = [listing(path, draw.choice([make_text(draw)] * 14 + [""]), time) for path, time in versions]
+    return draw.with_repeats(listings)
 
 
 def _gazetteer_file() -> dict:
     areas = [(geoid or "\\N", lat, lon) for geoid, positions in CENTROIDS.items() for lat, lon in positions]
-    records = [f'{lon}  \t{lat}\t{geoid}\t2.5\tNULL\t"\t1e1\t{place % 3 or ""}' for place, (geoid, lat, lon) in enumerate(areas)]
+    records = [
+        f'{lon}  \t{lat}\t{geoid}\t2.5\tNULL\t"\t1e1\t{place % 3 or ""}'
+        for place, (geoid, lat, lon) in enumerate(areas)
+    ]
     header = "INTPTLONG  \tintptlat\tGEOID\tALAND\tAWATER\tNOTE\tALAND_SQMI\tAWATER_SQMI"
     return listing("gazetteer/zcta_2021.txt", "\r\n".join([header, "", *records]))
 
@@ -214,9 +228,12 @@ def generate(seed: int) -> dict[str, list]:
     draw = _Draw(seed)
     sites = ["a", "b 100%", "c #1", "Süd+Ost", "e", "f", "g", "h"]
     invoice_paths = [f"invoices/{site}/Supplier Transactions XML.xml" for site in sites]
-    invoice_files = _landed(draw, [*invoice_paths, invoice_paths[0] + ".bak", invoice_paths[0].lower()], _invoice_export)
+    stray_invoice_paths = [invoice_paths[0] + ".bak", invoice_paths[0].lower()]
+    invoice_files = _landed(draw, invoice_paths + stray_invoice_paths, _invoice_export)
     stray_order_paths = ["po_monthly/old/a.csv", "po_monthly/a.CSV", "po_monthly_old/a.csv", "po_monthly/a.csv\n"]
     export_days = [date(2023, 12, 31), date(2024, 5, 30), date(2024, 6, 30), date(2024, 9, 30)]
+    exported_ids, feed_days = [*range(1, 12), 40], [date(2024, 7, day) for day in range(11, 18)]
+    audit_limits = [datetime(2024, 2, 1), datetime(2025, 2, 1)]
     metrics, values = ["TMAX", "tmax", " TMAX", "TMIN", "Prcp", "SNOW"], [1.0, 2.0, NAN, None, -999.9]
     return {
         "invoice_files": invoice_files,
@@ -226,24 +243,24 @@ def generate(seed: int) -> dict[str, list]:
         "invoice_ledger": _ledger(draw),
         "supplier_master": _suppliers(draw),
         "supplier_exports": [
-            (draw.maybe([*range(1, 12), 40]), draw.choice(export_days), "Acme", draw.maybe([30]), draw.maybe(POSTAL_CODES))
+            (draw.maybe(exported_ids), draw.choice(export_days), "Acme", draw.maybe([30]), draw.maybe(POSTAL_CODES))
             for _ in range(70)
         ],
-        "zip_gazetteer": [(geoid, 1, 1, 1.0, 1.0, *position) for geoid, found in CENTROIDS.items() for position in found],
+        "zip_gazetteer": [(geoid, 1, 1, 1.0, 1.0, *point) for geoid, points in CENTROIDS.items() for point in points],
         "weather_stations": [
             (f"S{place}", None, lat, lon, None, draw.maybe([date(2023, 12, 31), date(2024, 1, 1)], 0.2))
             for place, (lat, lon) in enumerate(STATIONS)
         ],
         "weather_daily": _daily(draw),
         "weather_metrics": [
-            (f"S{draw.randrange(9)}", date(2024, 7, draw.randint(11, 17)), draw.choice(metrics), draw.choice(values), draw.arrival())
+            (f"S{draw.randrange(9)}", draw.choice(feed_days), draw.choice(metrics), draw.choice(values), draw.arrival())
             for _ in range(400)
         ],
         "load_log": [
             (
                 file["file_path"],
                 draw.choice(["SUPPLIER_TRANSACTIONS_RAW", "supplier_transactions_raw", "po_monthly", " PO_MONTHLY"]),
-                draw.choice([datetime(2024, 2, 1), datetime(2025, 2, 1)]) + timedelta(microseconds=draw.choice([-1, 0, 1])),
+                draw.choice(audit_limits) + timedelta(microseconds=draw.choice([-1, 0, 1])),
                 draw.maybe([file["size_bytes"]] * 3 + [1]),
                 draw.maybe([file["modified_at"]]),
                 draw.maybe([1, 5], 0.5),

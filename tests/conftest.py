@@ -1,10 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from ledgervane.session import build_session
 from ledgervane.sinks.warehouse import Warehouse
+from ledgervane.sources.database import Database
 from tests import awkward_tables
 from tests.support import settings
 
@@ -72,3 +74,10 @@ def as_if_large(spark):
     }
     with settings(spark, values):
         yield
+
+
+@pytest.fixture
+def database(spark):
+    """An empty Derby database in the memory of Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

@@ -3,12 +3,14 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from ledgervane.plans.loads import invoices
 from ledgervane.plans.payables.ledger import upsert_landed_invoices
 from ledgervane.schemas import INVOICE_COLUMNS, schema_of
 from ledgervane.sources.xml_documents import read_records
 from tests import plain_readers as plain
-from tests.support import arrow_table, assert_same_rows, frame, listing, rows_of, stated
+from tests.support import arrow_table, assert_same_rows, frame, input_rows, listing, rows_of, stated
 
 EXPORT = "invoices/Supplier Transactions XML.xml"
 
@@ -118,9 +120,13 @@ def test_a_damaged_edit_leaves_the_earlier_version_in_force(spark, warehouse):
     assert_same_rows(stored.select("supplier_transaction_id"), [(1,)])
 
 
-def test_records_do_not_depend_on_where_the_slices_of_a_document_end(spark, awkward_dir):
-    files = spark.read.parquet(f"{awkward_dir}/invoice_files.parquet")
-    assert_same_rows(read_records(files, "row", slice_bytes=61), read_records(files, "row"))
+@pytest.mark.parametrize("piece_bytes", [1, 2000])
+def test_records_do_not_depend_on_how_a_document_is_cut(spark, awkward_dir, piece_bytes):
+    two_rows = '<!DOCTYPE wurzel_ü [<!ENTITY two "x<row><a>1</a></row><row><a>2</a></row>">]>'
+    texts = [f'{two_rows}<wurzel_ü a=">">&two;<other/>&two;<row/></wurzel_ü><!-- end -->', "<root/>"]
+    listings = input_rows(awkward_dir, "invoice_files") + [listing(EXPORT, text) for text in texts]
+    files = frame(spark, "invoice_files", listings)
+    assert_same_rows(read_records(files, "row", piece_bytes), read_records(files, "row"))
 
 
 def test_external_entities_are_not_fetched(spark, tmp_path):

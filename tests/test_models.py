@@ -1,5 +1,6 @@
 """Sketches, fits and clusters: each is held to its error bound, to held-out data or to a plain version."""
 
+import itertools
 import math
 import statistics
 from collections import defaultdict
@@ -23,7 +24,7 @@ from tests.support import assert_same_rows, frame, input_rows, rows_of, run_sql,
 
 def assert_quantiles(result, values_by_month):
     found = rows_of(result)
-    assert [row[:2] for row in found] == [(month, pct) for month in sorted(values_by_month) for pct in estimates.PERCENTAGES]
+    assert [row[:2] for row in found] == list(itertools.product(sorted(values_by_month), estimates.PERCENTAGES))
     for month, pct, count, quantile in found:
         values = values_by_month[month]
         first, last = sum(value < quantile for value in values) + 1, sum(value <= quantile for value in values)
@@ -135,7 +136,8 @@ def test_every_gap_and_held_out_day_gets_an_estimate(spark, data_dir):
 
 def test_holding_out_goes_by_code_point(spark, awkward_dir, tmp_path):
     names = {"S0": "", "S2": "Süd é", "S3": "箱", "S4": "😀"}
-    daily = [row | {"station_id": names.get(row["station_id"], "x")} for row in input_rows(awkward_dir, "weather_daily")]
+    readings = input_rows(awkward_dir, "weather_daily")
+    daily = [row | {"station_id": names.get(row["station_id"], "x")} for row in readings]
     assert_gaps_and_held_out_days_are_estimated(spark, awkward_tables.write(tmp_path, {"weather_daily": daily}))
 
 
@@ -175,7 +177,8 @@ def assert_settled_regions(result, points):
         mean = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
         assert distance_km(mean, centres[region]) <= 1
         for point in map(points.get, zips):
-            assert distance_km(point, centres[region]) <= min(distance_km(point, other) for other in centres.values()) + 1
+            least = min(distance_km(point, centre) for centre in centres.values())
+            assert distance_km(point, centres[region]) <= least + 1
 
 
 def test_regions_are_settled(spark, data_dir):

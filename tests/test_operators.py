@@ -95,7 +95,8 @@ def test_keys_of_different_types_are_refused(spark):
 def test_as_of_join_takes_the_same_day_but_no_later_one(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     timeline = frame(spark, "k int, since date, v string", [(1, second, "old"), (1, third, None), (None, first, "x")])
-    facts = frame(spark, "k int, day date", [(1, first), (1, second), (1, second), (1, third), (1, None), (None, third)])
+    days = [(1, first), (1, second), (1, second), (1, third), (1, None), (None, third)]
+    facts = frame(spark, "k int, day date", days)
     unmatched = [(1, first, None, None), (1, None, None, None), (None, third, None, None)]
     expected = [*unmatched, (1, second, second, "old"), (1, second, second, "old"), (1, third, third, None)]
     assert_same_rows(as_of_join(facts, timeline, "k", "day", "since"), expected)
@@ -125,10 +126,11 @@ def test_suggestions_for_one_busy_supplier_match_brute_force(spark):
             if 0 <= (billed_on - placed).days <= 60 and 0 < received >= 20 * abs(received - billed)
         ]
         expected.append((number, supplier, len(candidates), *min(candidates, default=[None] * 4)[2:]))
-    invoice_columns = "supplier_transaction_id long, supplier_id long, transaction_date date, amount_excluding_tax"
+    billed_columns = "supplier_id long, transaction_date date, amount_excluding_tax decimal(18,4)"
+    ordered_columns = "supplier_id long, order_date date, received_amount decimal(38,2)"
     found = suggest_orders(
-        frame(spark, f"{invoice_columns} decimal(18,4)", orphans),
-        frame(spark, "purchase_order_id long, supplier_id long, order_date date, received_amount decimal(38,2)", orders),
+        frame(spark, f"supplier_transaction_id long, {billed_columns}", orphans),
+        frame(spark, f"purchase_order_id long, {ordered_columns}", orders),
     )
     assert_same_rows(found, expected)
 
