@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -39,5 +43,15 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not publish {self.path}/{name}.")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a subfolder with a name of its own, and remove that one when the block ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -95,8 +95,8 @@ class SpatialIndex:
         )
         frontier = self._start(origins, key)
         for level in range(self._depth):
-            cells = self._open(frontier, level, "left")
-            frontier = cells.select(*origin, *AXES, onward.alias("_parent")).where(F.col("_parent").isNotNull())
+            cells = self._open(frontier, level, "left").withColumn("_onward", onward)
+            frontier = cells.select(*origin, *AXES, F.explode(F.array_compact(F.array("_onward"))).alias("_parent"))
 
         spots = self._targets.select(*self._within, "lat", "lon", "_corner").distinct()
         found = checkpoint(

@@ -10,7 +10,7 @@ from ledgervane.functions.parsing import parse_double
 from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.staging import GAZETTEER_PATH
 from ledgervane.schemas import GAZETTEER_COLUMNS
-from ledgervane.session import cached
+from ledgervane.session import staged
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.delimited import TSV, read_checked, sort_out
 from ledgervane.sources.inputs import read_input
@@ -19,7 +19,7 @@ from ledgervane.sources.landing import by_name, latest_listings
 
 def store_gazetteer(files: DataFrame, warehouse: Warehouse, path: str = GAZETTEER_PATH) -> DataFrame:
     """Replace the raw table `gazetteer`. A missing file or a single bad record fails before any write."""
-    with cached(read_checked(latest_listings(files.where(by_name(path))), TSV, GAZETTEER_COLUMNS)) as checked:
+    with staged(read_checked(latest_listings(files.where(by_name(path))), TSV, GAZETTEER_COLUMNS)) as checked:
         fault = F.when(F.col("reason").isNotNull(), F.struct("record_no", "reason", "bad_column"))
         rows, faults, first = checked.agg(F.count("*"), F.count(fault), F.min(fault)).first()
         if not rows:

@@ -17,7 +17,7 @@ from ledgervane.period import SECOND_HALF_START
 from ledgervane.plans.catalog import job
 from ledgervane.plans.loads.staging import invoice_exports
 from ledgervane.schemas import INVOICE_COLUMNS, MONEY, WHOLE_NUMBER, FileColumn, names_of
-from ledgervane.session import cached, side_by_side
+from ledgervane.session import side_by_side, staged
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.inputs import read_input
 from ledgervane.sources.landing import LISTING, VERSION, distinct_versions, latest_versions, of_versions
@@ -66,7 +66,7 @@ def current_documents(files: DataFrame) -> DataFrame:
 def parsed_invoice_exports(exports: DataFrame) -> Iterator[ParsedFiles]:
     """Parse every version a single time; the rows are those of each path's latest well-formed one."""
     records = read_records(distinct_versions(exports), RECORD_TAG).where(_is_transaction() | ~is_record())
-    with cached(_typed(records).select(*LISTING, "record_no", "error", "typed")) as parsed:
+    with staged(_typed(records).select(*LISTING, "record_no", "error", "typed")) as parsed:
         current = latest_versions(parsed.where(~is_record() & F.col("error").isNull()))
         yield ParsedFiles(
             rows=of_versions(parsed.where(is_record()), current).select("file_path", "typed.*"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.catalog import job
 from ledgervane.sources.inputs import read_input
-from ledgervane.sources.landing import LISTING, by_name, by_pattern, by_prefix, by_wildcard
+from ledgervane.sources.landing import LISTING, by_name, by_pattern, by_prefix, by_suffix, by_wildcard
 
 # Where each kind of file lands.
-INVOICE_PATTERN = r".*Supplier Transactions XML\.xml"
+INVOICE_SUFFIX = "Supplier Transactions XML.xml"
 GAZETTEER_PATH = "gazetteer/zcta_2021.txt"
 ORDER_FOLDER = "po_monthly"
 ORDER_WILDCARD = f"{ORDER_FOLDER}/*.csv"
@@ -24,7 +25,7 @@ INVOICE_LOG_TARGET = "SUPPLIER_TRANSACTIONS_RAW"
 
 
 def invoice_exports(files: DataFrame) -> DataFrame:
-    return files.where(by_pattern(INVOICE_PATTERN))
+    return files.where(by_suffix(INVOICE_SUFFIX))
 
 
 def monthly_order_files(files: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def selected_paths(landing_tables: Mapping[str, DataFrame], selectors: Mapping[s
 def select_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which landed files a load would pick by pattern, exact name, wildcard or prefix."""
     selectors = {
-        "pattern": by_pattern(INVOICE_PATTERN),
+        "pattern": by_pattern(".*" + re.escape(INVOICE_SUFFIX)),
         "exact": by_name(GAZETTEER_PATH),
         "wildcard": by_wildcard(ORDER_WILDCARD),
         "prefix": by_prefix(ORDER_FOLDER),

@@ -40,9 +40,7 @@ def of_known_orders(rows: DataFrame) -> DataFrame:
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """Each order's `order_total`. A stored `po_amount` is used where a line has one."""
-    amount = fitted(line_amount(), CENTS)
-    if "po_amount" in lines.columns:
-        amount = F.coalesce("po_amount", amount)
+    amount = F.coalesce("po_amount", line_amount()) if "po_amount" in lines.columns else line_amount()
     return of_known_orders(lines).groupBy(*ORDER).agg(F.sum(amount).alias("order_total"))
 
 

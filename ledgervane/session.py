@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgervane.errors import JobError
+from ledgervane.folders import Folder
 
 T = TypeVar("T")
 
@@ -25,8 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -74,13 +76,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the several writes of one block. Lost parts are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once for the several writes of a block, as Parquet that is removed afterwards.
+
+    Unlike a cache, this survives the loss of an executor, and each write reads just its own columns.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgervane.operators.columns import with_costly_columns
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.schemas import FileColumn
-from ledgervane.session import cached
+from ledgervane.session import staged
 from ledgervane.sources.landing import LISTING, VERSION
 from ledgervane.sources.records import (
     ParsedFiles,
@@ -148,9 +148,9 @@ def read_checked(files: DataFrame, dialect: Dialect, columns: Sequence[FileColum
     extra_names = F.array_except("names", F.lit(["", *[column.label for column in columns]]))
     # What follows from the header is worked out per piece, and not per record.
     pieces = with_positions(_pieces(files, dialect, RECORDS_PER_PIECE), columns).withColumn("extra_names", extra_names)
+    typed = with_typed_columns(_records(pieces, dialect), columns)
     return (
-        with_typed_columns(_records(pieces, dialect), columns)
-        .withColumn("bad_column", bad_column)
+        with_costly_columns(typed, {"bad_column": bad_column})
         .withColumn("reason", F.when(is_record(), reason))
         .select(
             *LISTING,
@@ -183,5 +183,5 @@ def sort_out(checked: DataFrame) -> ParsedFiles:
 @contextmanager
 def parsed_once(files: DataFrame, dialect: Dialect, columns: Sequence[FileColumn]) -> Iterator[ParsedFiles]:
     """Parse `files` a single time for a block that stores rows, rejects and counts."""
-    with cached(read_checked(files, dialect, columns)) as checked:
+    with staged(read_checked(files, dialect, columns)) as checked:
         yield sort_out(checked)

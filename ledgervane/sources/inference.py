@@ -36,7 +36,7 @@ def describe_columns(records: DataFrame) -> DataFrame:
             F.when(is_record(), field_text(F.col("column_name"))).alias("value"),
             F.when(~is_record(), F.array_position("names", F.col("column_name"))).alias("position"),
         )
-        .withColumn("digits", F.when(F.col("value").rlike(_FIXED_POINT), F.ltrim("value", F.lit("+-"))))
+        .withColumn("digits", F.when(F.col("value").rlike(_FIXED_POINT), F.btrim("value", F.lit("+-"))))
         .withColumn("whole_digits", F.octet_length(F.substring_index("digits", ".", 1)))
     )
     profile = cells.groupBy("column_name").agg(

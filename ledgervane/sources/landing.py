@@ -42,7 +42,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def by_pattern(regex: str) -> Column:
     """Selects the paths that match a regular expression as a whole."""
-    return F.col("file_path").rlike(rf"(?s)^(?:{regex})\z")
+    return F.col("file_path").rlike(rf"^(?:{regex})\z")
 
 
 def by_wildcard(wildcard: str) -> Column:
@@ -58,6 +58,10 @@ def by_prefix(prefix: str) -> Column:
     return F.col("file_path").startswith(prefix)
 
 
+def by_suffix(suffix: str) -> Column:
+    return F.col("file_path").endswith(suffix)
+
+
 def distinct_versions(files: DataFrame) -> DataFrame:
     """One listing per version."""
     return top_per_group(files, VERSION, ["size_bytes"], 1).drop("place")

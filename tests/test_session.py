@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgervane.errors import JobError
-from ledgervane.session import checkpoint, shared_folder
+from ledgervane.session import checkpoint, shared_folder, staged
 from ledgervane.sinks.warehouse import Warehouse
 
 
@@ -21,6 +21,14 @@ def test_checkpoints_and_unplaced_tables_go_to_the_configured_folder(spark):
     assert Warehouse(spark).path.startswith(folder)
 
 
+def test_staged_rows_last_for_one_block_and_nothing_else_is_removed(spark):
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.iterdir())
+    with staged(spark.range(3)) as rows:
+        assert rows.count() == 3 and len(set(folder.iterdir()) - earlier) == 1
+    assert set(folder.iterdir()) == earlier
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         shared_folder(unconfigured_session("yarn"))
