@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ledgervane.errors import JobError
@@ -42,7 +43,7 @@ def main(command_line: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgervane").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         print(f"ledgervane: {error}", file=sys.stderr)
         return 1
     return 0
@@ -64,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     batch = command("batch", _run_batch, "input", "output")
     batch.add_argument("--landing", help="a folder of landed files to read in place of the *_files tables")
     batch.add_argument("--database", type=Path, help="a JSON file that says where to extract the suppliers from")
+    batch.add_argument("--schema", help="a catalog schema in which to register the stored tables")
     batch.add_argument("--run-id", help="the id of a stopped run to resume")
 
     job = command("job", _run_job, "input", "output")
@@ -104,6 +106,8 @@ def _run_batch(arguments: argparse.Namespace) -> None:
     inputs = BatchInputs.read(spark, arguments.input, arguments.landing, suppliers)
     run = BatchRun(inputs, arguments.output, datetime.now(UTC).replace(tzinfo=None), arguments.run_id)
     run.complete()
+    if arguments.schema:
+        run.warehouse.register(arguments.schema)
     row_counts(run.warehouse).show(truncate=False)
 
 
@@ -143,7 +147,7 @@ def _run_stream(arguments: argparse.Namespace) -> None:
     if follow is weather.follow_invoice_weather:
         reconciled, places = reconciled_ledger(spark, data_dir), read_supplier_stations(spark, data_dir)
         weather.store_waiting_invoices(reconciled, places, warehouse)
-    streams = [read_arrivals(spark, f"{data_dir}/{name}.parquet", name, arguments.files_per_batch) for name in tables]
+    streams = [read_arrivals(spark, data_dir, name, arguments.files_per_batch) for name in tables]
     follow(*streams, warehouse, arguments.every).awaitTermination()
 
 

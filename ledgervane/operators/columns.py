@@ -11,9 +11,13 @@ from pyspark.sql.types import StructType
 from ledgervane.errors import MissingInputError
 
 
+def quoted(name: str) -> str:
+    """`name` as one SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def first_present(table: DataFrame, candidates: Sequence[str]) -> Column:

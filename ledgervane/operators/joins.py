@@ -32,6 +32,16 @@ def split_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def pruned_lookup(table: DataFrame, wanted: DataFrame, keys: Sequence[str], rising: str) -> DataFrame:
+    """The rows of a long-lived `table` that have the `keys` of one of the distinct `wanted` rows.
+
+    `rising` is a key that grows over time, such as a date or an order number. Its least wanted value
+    is pushed down to the scan, so Parquet skips the files that hold only older rows.
+    """
+    recent = table.where(F.col(rising) >= wanted.select(F.min(rising)).scalar())
+    return split_join(recent, wanted, keys, "left_semi")
+
+
 def as_of_join(facts: DataFrame, timeline: DataFrame, key: str, day: str, since: str) -> DataFrame:
     """Add to each fact the `timeline` row of its `key` with the latest `since` on or before its `day`.
 

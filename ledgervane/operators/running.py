@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgervane.operators.joins import split_join
-from ledgervane.session import checkpoint
+from ledgervane.session import checkpoint, shuffle_partitions
 
 
 class Running(NamedTuple):
@@ -57,7 +57,9 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **a
         .select(*slice_keys, *carried)
         .dropna(how="all", subset=[f"_carried_{name}" for name in aggregates])
     )
-    joined = split_join(sliced.withColumns(own), F.broadcast(carry), slice_keys, "left", nulls_match=True)
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    by_slice = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    joined = split_join(by_slice.withColumns(own), F.broadcast(carry), slice_keys, "left", nulls_match=True)
     return joined.select(*rows.columns, *combined)
 
 

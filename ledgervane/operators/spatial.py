@@ -19,7 +19,7 @@ from ledgervane.functions.geo import chord_of, haversine_km
 from ledgervane.operators.boxes import AXES, SLACK, Box, box_aggregates, with_unit_vector
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
-from ledgervane.session import checkpoint
+from ledgervane.session import checkpoint, shuffle_partitions
 
 # The cells of the last level are 7 cm wide.
 LEVELS = 14
@@ -162,7 +162,7 @@ class SpatialIndex:
         """Each distinct origin above every top cell, partitioned so that no window shuffles it again."""
         distinct = origins.select(*self._within, key, "lat", "lon").distinct().withColumn("_hash", F.xxhash64("*"))
         # Origins are few bytes for the work they cause, so they must not be coalesced by size.
-        spread = distinct.repartition(int(origins.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_hash")
+        spread = distinct.repartition(shuffle_partitions(origins.sparkSession), "_hash")
         return with_unit_vector(spread).withColumn("_parent", F.explode(F.lit([cell - 1 for cell in _TOP_CELLS])))
 
     def _open(self, frontier: DataFrame, level: int, how: str = "inner") -> DataFrame:

@@ -64,7 +64,7 @@ class BatchInputs:
         stations = read_input(spark, data_dir, "weather_stations", declared=False)
         series = read_input(spark, data_dir, "weather_daily", declared=False)
         if landing_dir:
-            landed = [read_landing_folder(spark, landing_dir)] * len(LANDING_TABLES)
+            landed = [read_landing_folder(spark, landing_dir, names) for names in LANDING_TABLES.values()]
         else:
             landed = [read_input(spark, data_dir, table) for table in LANDING_TABLES]
         if suppliers is None:

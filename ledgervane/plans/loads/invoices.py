@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgervane.functions.times import moment
-from ledgervane.operators.joins import split_join
+from ledgervane.operators.joins import pruned_lookup, split_join
 from ledgervane.operators.ranking import preview, top_per_group
 from ledgervane.period import SECOND_HALF_START
 from ledgervane.plans.catalog import job
@@ -89,7 +89,8 @@ def append_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         for table in (documents, refused):
             if table.exists():
                 versions = split_join(versions, table.read().select(*VERSION), VERSION, "left_anti")
-        return distinct_versions(of_versions(exports, versions)).withColumn("error", xml_error("file_text"))
+        listings = pruned_lookup(exports, versions, VERSION, rising="modified_at")
+        return distinct_versions(listings).withColumn("error", xml_error("file_text"))
 
     documents.append(unseen().where(F.col("error").isNull()).drop("error"))
     refused.append(unseen().where(F.col("error").isNotNull()).drop("file_text"))

@@ -20,7 +20,8 @@ GAZETTEER_PATH = "gazetteer/zcta_2021.txt"
 ORDER_FOLDER = "po_monthly"
 ORDER_WILDCARD = f"{ORDER_FOLDER}/*.csv"
 
-LANDING_TABLES = ("invoice_files", "po_files", "gazetteer_files")
+# Each landing table, with the file names that it lists in a real folder.
+LANDING_TABLES = {"invoice_files": "*.xml", "po_files": "*.csv", "gazetteer_files": "*.txt"}
 INVOICE_LOG_TARGET = "SUPPLIER_TRANSACTIONS_RAW"
 
 

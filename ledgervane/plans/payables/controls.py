@@ -71,7 +71,7 @@ def monetary_unit_sample(invoices: DataFrame, interval: int = SAMPLING_INTERVAL)
     amount, cumulative = F.col("amount_excluding_tax"), F.col("cumulative_amount")
 
     def points_up_to(total: Column) -> Column:
-        return F.call_function("div", total * 2 + interval, F.lit(2 * interval))
+        return F.call_function("div", (total * 2).cast("bigint") + interval, F.lit(2 * interval))
 
     positive = invoices.where(amount > 0).select(TRANSACTION_ID, "supplier_id", amount)
     return (

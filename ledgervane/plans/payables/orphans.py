@@ -16,21 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgervane.functions.numbers import or_zero
+from ledgervane.operators.joins import split_join
 from ledgervane.operators.running import running_max, running_sum, with_running
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
 from ledgervane.plans.payables.orders import order_reconciliation
 from ledgervane.schemas import MONEY
+from ledgervane.session import checkpoint, side_by_side
 from ledgervane.sources.inputs import read_input
 
 MOST_DAYS_AFTER_ORDER = 60
 TOLERANCE_PERCENT = 5
 
+_RECEIVED, _INVOICED = "received_amount", "amount_excluding_tax"
+_BLOCK = ["supplier_id", "block_days", "block_start"]
 _BLOCK_DAYS = (16, 4, 1)
 # The order of entries with equal amounts, which makes both ends of a range inclusive.
 _RANGE_START, _ORDER, _INVOICE, _RANGE_END = range(4)
 _SCALED_AMOUNT = "decimal(38,4)"
-_TILINGS = "array<array<struct<offset:int,days:int>>>"
+_TILINGS = "array<array<struct<offset:int,block_days:int>>>"
 
 
 def suggest_orders(
@@ -44,79 +48,38 @@ def suggest_orders(
     A candidate was placed at most `most_days` before the invoice, which differs from the amount
     received by at most the tolerance. The best is closest in amount, then latest, then lowest by id.
     """
-    # With r received and a invoiced, low * r <= 100 * a <= high * r. Multiplying by low * high puts
-    # orders and range ends on one exact scale.
-    low, high = 100 - tolerance_percent, 100 + tolerance_percent
-    received, invoiced = F.col("received_amount"), F.col("amount_excluding_tax")
-    entries = _order_entries(open_orders, low * high).unionByName(
-        _invoice_entries(orphans, most_days, {_RANGE_START: 100 * low, _INVOICE: low * high, _RANGE_END: 100 * high}),
-        allowMissingColumns=True,
+    orphans, order_blocks = side_by_side(
+        orphans.sparkSession,
+        lambda: checkpoint(orphans.select(TRANSACTION_ID, "supplier_id", "transaction_date", _INVOICED)),
+        lambda: checkpoint(_order_blocks(open_orders)),
     )
-
-    def merit(closeness: Column) -> Column:
-        id_reversed = F.bitwise_not("purchase_order_id").alias("id_reversed")
-        return F.when(received.isNotNull(), F.struct(closeness.alias("closeness"), "order_date", id_reversed, received))
-
-    scanned = with_running(
-        entries,
-        keys=["supplier_id", "block_days", "block_start"],
-        order=["scaled_amount", "kind", TRANSACTION_ID, "purchase_order_id"],
-        orders_so_far=running_sum((F.col("kind") == _ORDER).cast("int")),
-        below=running_max(merit(received)),
-        above=running_max(merit(-received), from_end=True),
-    )
-
-    def candidate(neighbour: Column) -> Column:
-        difference = neighbour["received_amount"].cast(_SCALED_AMOUNT) - invoiced
-        is_close = F.abs(difference) * 100 <= neighbour["received_amount"] * tolerance_percent
-        ranked = neighbour.withField("closeness", -F.abs(difference)).withField("difference", difference)
-        return F.when((F.col("kind") == _INVOICE) & is_close, ranked)
-
-    sign = F.when(F.col("kind") == _RANGE_END, 1).when(F.col("kind") == _RANGE_START, -1)
-    return (
-        scanned.where(F.col("kind") != _ORDER)
-        .groupBy(TRANSACTION_ID, "supplier_id")
-        .agg(
-            or_zero(F.sum(sign * F.col("orders_so_far"))).alias("candidate_count"),
-            F.max(F.greatest(candidate(F.col("below")), candidate(F.col("above")))).alias("best"),
-        )
-        .withColumn("suggested_order_id", F.bitwise_not("best.id_reversed"))
-        .withColumn("amount_difference", F.col("best.difference").cast(MONEY))
-        .drop("best")
+    entries = _entries(_invoice_blocks(orphans, most_days), order_blocks, tolerance_percent)
+    return orphans.join(_best_candidates(entries, tolerance_percent), TRANSACTION_ID, "left").select(
+        TRANSACTION_ID,
+        "supplier_id",
+        or_zero("candidate_count").alias("candidate_count"),
+        F.bitwise_not("best.id_reversed").alias("suggested_order_id"),
+        F.col("best.difference").cast(MONEY).alias("amount_difference"),
     )
 
 
-def _order_entries(open_orders: DataFrame, scale: int) -> DataFrame:
-    """Each order once for every block that holds its date."""
-    day, received = F.unix_date("order_date"), F.col("received_amount")
+def _order_blocks(open_orders: DataFrame) -> DataFrame:
+    """Each order that can be a candidate, once for every block that holds its date."""
+    day = F.unix_date("order_date")
     return (
-        open_orders.where((received > 0) & day.isNotNull() & F.col("supplier_id").isNotNull())
-        .select("supplier_id", "purchase_order_id", "order_date", received)
+        open_orders.where((F.col(_RECEIVED) > 0) & day.isNotNull())
+        .select("supplier_id", "purchase_order_id", "order_date", _RECEIVED)
         .withColumn("block_days", F.explode(F.lit(list(_BLOCK_DAYS))))
         .withColumn("block_start", day - F.pmod(day, "block_days"))
-        .withColumns({"kind": F.lit(_ORDER), "scaled_amount": (received * scale).cast(_SCALED_AMOUNT)})
     )
 
 
-def _invoice_entries(orphans: DataFrame, most_days: int, scales: dict[int, int]) -> DataFrame:
-    """Each invoice once per kind of entry and block of its date range.
-
-    An invoice with a null supplier, date or amount keeps its entries, and they meet no order.
-    """
-    cycle = _BLOCK_DAYS[0]
-    first_day = F.unix_date("transaction_date") - most_days
-    phase = F.pmod(first_day, cycle)
+def _invoice_blocks(orphans: DataFrame, most_days: int) -> DataFrame:
+    """Each invoice once for every block of its date range."""
+    cycle, first_day = _BLOCK_DAYS[0], F.unix_date("transaction_date") - most_days
     tilings = F.from_json(F.lit(json.dumps([_tiling(start, most_days + 1) for start in range(cycle)])), _TILINGS)
-    scaled = {kind: (F.col("amount_excluding_tax") * scale).cast(_SCALED_AMOUNT) for kind, scale in scales.items()}
-    kinds = [F.struct(F.lit(kind).alias("kind"), amount.alias("scaled_amount")) for kind, amount in scaled.items()]
-    return orphans.withColumn("block", F.explode_outer(F.get(tilings, phase))).select(
-        TRANSACTION_ID,
-        "supplier_id",
-        "amount_excluding_tax",
-        F.col("block.days").alias("block_days"),
-        (first_day + F.col("block.offset")).alias("block_start"),
-        F.inline(F.array(*kinds)),
-    )
+    tiled = orphans.select("*", F.inline(F.get(tilings, F.pmod(first_day, cycle))))
+    return tiled.withColumn("block_start", first_day + F.col("offset"))
 
 
 def _tiling(first_day: int, length: int) -> list[dict[str, int]]:
@@ -124,11 +87,63 @@ def _tiling(first_day: int, length: int) -> list[dict[str, int]]:
     blocks, offset = [], 0
     while offset < length:
         days = next(days for days in _BLOCK_DAYS if (first_day + offset) % days == 0 and offset + days <= length)
-        blocks.append({"offset": offset, "days": days})
+        blocks.append({"offset": offset, "block_days": days})
         offset += days
     return blocks
 
 
+def _entries(invoice_blocks: DataFrame, order_blocks: DataFrame, tolerance_percent: int) -> DataFrame:
+    """The orders, and three entries for an invoice in each block whose amounts reach into its range."""
+    # With r received and a invoiced, a candidate has low * r <= 100 * a <= high * r. Multiplying by
+    # low * high puts orders and range ends on one exact scale.
+    low, high = 100 - tolerance_percent, 100 + tolerance_percent
+
+    def entry(kind: int, amount: str, scale: int) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), (F.col(amount) * scale).cast(_SCALED_AMOUNT).alias("scaled_amount"))
+
+    spans = order_blocks.groupBy(*_BLOCK).agg(F.min(_RECEIVED).alias("least"), F.max(_RECEIVED).alias("most"))
+    in_reach = (F.col(_INVOICED) * 100).between(F.col("least") * low, F.col("most") * high)
+    scales = {_RANGE_START: 100 * low, _INVOICE: low * high, _RANGE_END: 100 * high}
+    probes = F.array(*[entry(kind, _INVOICED, scale) for kind, scale in scales.items()])
+    invoices = split_join(invoice_blocks, spans, _BLOCK).where(in_reach)
+    return order_blocks.select("*", F.inline(F.array(entry(_ORDER, _RECEIVED, low * high)))).unionByName(
+        invoices.select(*_BLOCK, TRANSACTION_ID, _INVOICED, F.inline(probes)), allowMissingColumns=True
+    )
+
+
+def _best_candidates(entries: DataFrame, tolerance_percent: int) -> DataFrame:
+    """Per invoice, its `candidate_count` and its `best` order, as a struct in which greater is better."""
+    kind, received = F.col("kind"), F.col(_RECEIVED)
+
+    def merit(closeness: Column) -> Column:
+        id_reversed = F.bitwise_not("purchase_order_id").alias("id_reversed")
+        return F.when(kind == _ORDER, F.struct(closeness.alias("closeness"), "order_date", id_reversed, received))
+
+    def candidate(neighbour: Column) -> Column:
+        difference = neighbour[_RECEIVED].cast(_SCALED_AMOUNT) - F.col(_INVOICED)
+        is_close = F.abs(difference) * 100 <= neighbour[_RECEIVED] * tolerance_percent
+        ranked = neighbour.withField("closeness", -F.abs(difference)).withField("difference", difference)
+        return F.when((kind == _INVOICE) & is_close, ranked)
+
+    scanned = with_running(
+        entries,
+        keys=_BLOCK,
+        order=["scaled_amount", "kind", TRANSACTION_ID, "purchase_order_id"],
+        orders_so_far=running_sum((kind == _ORDER).cast("int")),
+        below=running_max(merit(received)),
+        above=running_max(merit(-received), from_end=True),
+    )
+    sign = F.when(kind == _RANGE_END, 1).when(kind == _RANGE_START, -1)
+    return (
+        scanned.where(kind != _ORDER)
+        .groupBy(TRANSACTION_ID)
+        .agg(
+            F.sum(sign * F.col("orders_so_far")).alias("candidate_count"),
+            F.max(F.greatest(candidate(F.col("below")), candidate(F.col("above")))).alias("best"),
+        )
+    )
+
+
 @job
 def match_orphan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest an uninvoiced purchase order for each current invoice that names none."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.money import fitted, line_amount
 from ledgervane.functions.numbers import or_zero
 from ledgervane.functions.times import moment
-from ledgervane.operators.joins import split_join
+from ledgervane.operators.joins import pruned_lookup, split_join
 from ledgervane.operators.ranking import preview
 from ledgervane.period import BOOKS_CLOSED_AT, LAST_QUARTER_START
 from ledgervane.plans.catalog import job
@@ -38,6 +38,11 @@ def of_known_orders(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("purchase_order_id").isNotNull() & F.col("supplier_id").isNotNull())
 
 
+def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows that belong to one of the distinct `orders`."""
+    return pruned_lookup(rows, orders, ORDER, rising="purchase_order_id")
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
     """Each order's `order_total`. A stored `po_amount` is used where a line has one."""
     amount = F.coalesce("po_amount", line_amount()) if "po_amount" in lines.columns else line_amount()
@@ -93,7 +98,7 @@ def refresh(snapshot: StoredTable, ledger: DataFrame, lines: DataFrame) -> None:
     newly_billed = _orders_loaded_since(ledger, snapshot.note("ledger_read_until"))
     newly_received = _orders_loaded_since(lines, snapshot.note("lines_read_until"))
     touched = checkpoint(newly_billed.union(newly_received).distinct())
-    ledger, lines, stored = (split_join(rows, touched, ORDER, "left_semi") for rows in (ledger, lines, snapshot.read()))
+    ledger, lines, stored = (of_orders(rows, touched) for rows in (ledger, lines, snapshot.read()))
     earlier = stored.select(*INVOICE_GROUP, F.col("po_total_amount").alias("earlier_total"))
     fresh = compare(invoice_groups(ledger), order_totals(lines))
     changes = (

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgervane.operators.columns import first_present
-from ledgervane.operators.joins import split_join
+from ledgervane.operators.joins import pruned_lookup
 from ledgervane.operators.ranking import greatest_per_group
 from ledgervane.plans.catalog import job
+from ledgervane.session import checkpoint
 from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.inputs import read_input
@@ -110,8 +111,9 @@ def daily_measures(daily: DataFrame) -> DataFrame:
 def merge_feed(table: StoredTable, feed: DataFrame) -> None:
     """Insert the feed's new days and update its known ones. The other days are not rewritten."""
     values = {name: F.when(F.lower("metric") == name, F.col("metric_value")) for name in MEASURES}
-    arrived = _last_received(feed.select(*STATION_DAY, *[_timed(value).alias(name) for name, value in values.items()]))
-    known = split_join(table.read(), arrived, STATION_DAY, "left_semi")
+    readings = feed.select(*STATION_DAY, *[_timed(value).alias(name) for name, value in values.items()])
+    arrived = checkpoint(_last_received(readings))
+    known = pruned_lookup(table.read(), arrived, STATION_DAY, rising="observation_date")
     table.merge(_last_received(known.unionByName(arrived)), STATION_DAY)
 
 

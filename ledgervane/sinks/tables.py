@@ -41,6 +41,11 @@ class _Manifest(NamedTuple):
     notes: Mapping[str, Any] | None = None
 
 
+class _Write(NamedTuple):
+    folder: str
+    summary: str
+
+
 class StoredTable:
     """The table at `path`, which need not exist yet.
 
@@ -88,28 +93,27 @@ class StoredTable:
 
     def create(self, schema: StructType) -> None:
         """Start the table afresh, with these columns and no rows."""
-        self._publish(self._next_folder(), _Manifest(schema))
+        self._publish(_Write(self._next_folder(), "row_count=0"), _Manifest(schema))
 
     def replace(self, rows: DataFrame, report: Sequence[Column] = (), partition_by: str | None = None) -> DataFrame:
         """Make `rows`, which may read this table, its whole content, and return them as stored."""
-        folder = self._write(rows, report, partition_by)
-        manifest = _Manifest(rows.schema, self._partitions(folder) if partition_by else [folder])
-        self._publish(folder, manifest)
+        write = self._write(rows, report, partition_by)
+        manifest = _Manifest(rows.schema, self._partitions(write.folder) if partition_by else [write.folder])
+        self._publish(write, manifest)
         return self._scan(manifest.schema, manifest.folders)
 
     def replace_partition(self, rows: DataFrame, column: str, value: Any) -> None:
         """Replace the partition of one date or number by the `rows` that belong there, if any."""
         manifest = self._manifest()
-        folder = self._write(conformed(rows, manifest.schema).where(F.col(column) == value), partition_by=column)
+        write = self._write(conformed(rows, manifest.schema).where(F.col(column) == value), partition_by=column)
         others = [other for other in manifest.folders if not other.endswith(f"/{column}={value}")]
-        self._publish(folder, manifest._replace(folders=others + self._partitions(folder)))
+        self._publish(write, manifest._replace(folders=others + self._partitions(write.folder)))
 
-    def append(self, rows: DataFrame, report: Sequence[Column] = ()) -> DataFrame:
-        """Add `rows`, matched to the table's columns by name, and return them as stored."""
+    def append(self, rows: DataFrame, report: Sequence[Column] = ()) -> None:
+        """Add `rows`, matched to the table's columns by name and cast to their types."""
         manifest = self._manifest_to_extend(rows.schema, merges_allowed=0)
-        folder = self._write(conformed(rows, manifest.schema), report)
-        self._publish(folder, manifest._replace(folders=[*manifest.folders, folder]))
-        return self._scan(manifest.schema, [folder])
+        write = self._write(conformed(rows, manifest.schema), report)
+        self._publish(write, manifest._replace(folders=[*manifest.folders, write.folder]))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], report: Sequence[Column] = ()) -> None:
         """Replace all rows of each key that occurs in `changes`. Null keys match each other.
@@ -121,25 +125,32 @@ class StoredTable:
         has_same_keys = earlier is not None and list(earlier.merge_keys) == list(keys)
         allowed = MERGES_BETWEEN_REWRITES - 1 if has_same_keys else 0
         manifest = self._manifest_to_extend(changes.drop(CHANGE_KIND).schema, allowed)
-        folder = self._write(conformed(changes, _widened(manifest.schema, {CHANGE_KIND: TEXT})), report)
-        self._publish(folder, manifest._replace(merged_folders=[*manifest.merged_folders, folder], merge_keys=keys))
+        write = self._write(conformed(changes, _widened(manifest.schema, {CHANGE_KIND: TEXT})), report)
+        merged_folders = [*manifest.merged_folders, write.folder]
+        self._publish(write, manifest._replace(merged_folders=merged_folders, merge_keys=keys))
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a column, unless it is there. It is null in existing rows; no data is rewritten."""
         manifest = self._manifest()
         if name not in manifest.schema.names:
-            self._publish(self._next_folder(), manifest._replace(schema=_widened(manifest.schema, {name: data_type})))
+            write = _Write(self._next_folder(), f"new column {name}")
+            self._publish(write, manifest._replace(schema=_widened(manifest.schema, {name: data_type})))
 
     def update(self, values: Mapping[str, Column]) -> DataFrame:
         """Set columns in every row, and return the updated table."""
         rows = self.read()
         return self.replace(conformed(rows.withColumns(dict(values)), rows.schema))
 
+    def location(self) -> str | None:
+        """The one plain Parquet folder that is the whole table, if the last write was a plain replace."""
+        folder = self._newest_write()
+        return f"{self.path}/{folder}" if list(self._manifest().folders) == [folder] else None
+
     def superseded_folders(self) -> list[str]:
         """Earlier folders that no new reader needs, for the storage's retention policy to expire."""
         manifest, writes = self._manifest(), self._writes()
         in_use = {folder.split("/")[0] for folder in (*manifest.folders, *manifest.merged_folders)}
-        earlier = writes[writes.index(next(filter(self._is_published, writes))) + 1 :]
+        earlier = writes[writes.index(self._newest_write()) + 1 :]
         return [f"{self.path}/{folder}" for folder in earlier if folder not in in_use]
 
     def _writes(self) -> list[str]:
@@ -152,11 +163,12 @@ class StoredTable:
     def _partitions(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self._spark, f"{self.path}/{folder}").names() if "=" in name]
 
-    def _is_published(self, folder: str) -> bool:
-        return self._folder.has(f"{folder}/{_MANIFEST}")
+    def _newest_write(self) -> str | None:
+        """The folder of the last complete write."""
+        return next((folder for folder in self._writes() if self._folder.has(f"{folder}/{_MANIFEST}")), None)
 
     def _newest_manifest(self) -> _Manifest | None:
-        folder = next(filter(self._is_published, self._writes()), None)
+        folder = self._newest_write()
         if folder is None:
             return None
         stored = json.loads(self._folder.read_text(f"{folder}/{_MANIFEST}"))
@@ -183,17 +195,16 @@ class StoredTable:
         rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         return rows.select(*map(column_named, schema.names))
 
-    def _write(self, rows: DataFrame, report: Sequence[Column] = (), partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, report: Sequence[Column] = (), partition_by: str | None = None) -> _Write:
         folder, figures = self._next_folder(), Observation()
         observed = rows.observe(figures, F.count("*").alias("row_count"), *report)
         observed.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        summary = ", ".join(f"{name}={value}" for name, value in figures.get.items())
-        log.info("Wrote %s: %s", self.path.rsplit("/", 1)[-1], summary)
-        return folder
+        return _Write(folder, ", ".join(f"{name}={value}" for name, value in figures.get.items()))
 
-    def _publish(self, folder: str, manifest: _Manifest) -> None:
+    def _publish(self, write: _Write, manifest: _Manifest) -> None:
         stored = manifest._asdict() | {"schema": manifest.schema.jsonValue(), "notes": self._notes}
-        self._folder.write_text(f"{folder}/{_MANIFEST}", json.dumps(stored))
+        self._folder.write_text(f"{write.folder}/{_MANIFEST}", json.dumps(stored))
+        log.info("Wrote %s: %s", self.path.rsplit("/", 1)[-1], write.summary)
 
 
 def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgervane.folders import Folder
+from ledgervane.operators.columns import quoted
 from ledgervane.session import new_folder
 from ledgervane.sinks.tables import StoredTable
 
@@ -28,6 +29,17 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return [name for name in Folder(self.spark, self.path).names() if self.table(name).exists()]
 
+    def register(self, schema: str) -> None:
+        """Point a permanent view in the catalog's `schema` at each table that is one Parquet folder.
+
+        Other sessions and tools can then query the tables by name, without this library.
+        """
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", args={"name": schema})
+        for name in self.table_names():
+            if location := self.table(name).location():
+                view = ".".join(map(quoted, [*schema.split("."), name]))
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(location)}")
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name a query for the session's later SQL, without computing it, and return the view."""

@@ -11,6 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgervane.errors import MissingInputError
 from ledgervane.folders import Folder
 from ledgervane.functions.times import utc_wall_clock
 from ledgervane.operators.joins import split_join
@@ -20,23 +21,20 @@ VERSION = ["file_path", "modified_at"]
 LISTING = [*VERSION, "size_bytes"]
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """The UTF-8 files under `folder` as a landing table, with relative paths and times in UTC.
 
-    A file's bytes are only read by a plan that uses `file_text`. Spark leaves out empty files and
-    those whose name starts with a dot or an underscore.
+    Only files whose name matches the wildcard `names` are listed, and their bytes are only read by
+    a plan that uses `file_text`. Spark leaves out empty files, and names that start with `.` or `_`.
     """
-    root = Folder(spark, folder).path
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select(
-            F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-            utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            F.col("content").cast("string").alias("file_text"),
-        )
+    landing = Folder(spark, folder)
+    if not landing.has():
+        raise MissingInputError(f"The landing folder {folder} does not exist.")
+    return spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names).select(
+        F.substr("path", F.lit(len(landing.path.rstrip("/")) + 2)).alias("file_path"),
+        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 

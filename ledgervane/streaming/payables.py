@@ -18,6 +18,7 @@ from ledgervane.plans.payables.reconciliation import (
     TRANSACTION,
     compare,
     invoice_groups,
+    of_orders,
     order_totals,
 )
 from ledgervane.schemas import CENTS_TOTAL, MONEY_TOTAL
@@ -96,8 +97,9 @@ def follow_reconciliation(
     def store(batch: DataFrame, batch_id: int) -> None:
         is_invoice = F.col("side") == "invoice"
         groups, totals = invoice_groups(batch.where(is_invoice)), order_totals(batch.where(~is_invoice))
-        append_once(parts, groups.unionByName(totals, allowMissingColumns=True), batch_id)
-        touched = split_join(parts.read(), batch.select(*ORDER).distinct(), ORDER, "left_semi")
+        new_parts = checkpoint(groups.unionByName(totals, allowMissingColumns=True))
+        append_once(parts, new_parts, batch_id)
+        touched = of_orders(parts.read(), new_parts.select(*ORDER).distinct())
 
         def summed(name: str, keys: list[str]) -> DataFrame:
             return touched.where(F.col(name).isNotNull()).groupBy(*keys).agg(F.sum(name).alias(name))

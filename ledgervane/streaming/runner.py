@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgervane.errors import MissingInputError
+from ledgervane.folders import Folder
 from ledgervane.operators.columns import no_rows
 from ledgervane.schemas import INPUT_TABLES
 from ledgervane.sinks.tables import StoredTable
@@ -23,10 +25,15 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in `folder`, as a stream with the declared schema of an input table."""
+def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream with its declared schema: the files that it has, and those yet to come."""
+    if not Folder(spark, data_dir).has(f"{table}.parquet"):
+        raise MissingInputError(f"The table {table} is missing from {data_dir}.")
     reader = spark.readStream.schema(INPUT_TABLES[table])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The braces make the path a pattern, which a stream accepts for a single file as well as a folder.
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 def start_stream(

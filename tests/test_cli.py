@@ -1,5 +1,4 @@
 import json
-import shutil
 from pathlib import Path
 
 import pytest
@@ -24,8 +23,8 @@ def test_batch_from_a_database_then_sql_over_its_views(spark, awkward_dir, folde
     read_input(spark, awkward_dir, "supplier_master").where("supplierid = 2").write.jdbc(database.url, "vendors")
     source = tmp_path / "database.json"
     source.write_text(json.dumps({"url": database.url, "table": "vendors", "id_column": '"supplierid"'}))
-    assert main(["batch", *folders, "--database", str(source)]) == 0
-    assert "invoice_weather" in capsys.readouterr().out
+    assert main(["batch", *folders, "--database", str(source), "--schema", "nightly"]) == 0
+    assert "invoice_weather" in capsys.readouterr().out and spark.catalog.tableExists("nightly.invoice_weather")
     query = "SELECT collect_list(zip) FROM supplier_zips WHERE EXISTS (SELECT * FROM supplier_transactions)"
     assert main(["sql", *folders[2:], query]) == 0
     assert "[90210]" in capsys.readouterr().out
@@ -46,8 +45,12 @@ def test_a_wrong_parameter_is_explained(folders, capsys, assignment, hint):
     assert hint in capsys.readouterr().err
 
 
-def test_stream_catches_up_and_ends(awkward_dir, warehouse, tmp_path):
-    (tmp_path / "po_lines.parquet").mkdir()
-    shutil.copy(f"{awkward_dir}/po_lines.parquet", tmp_path / "po_lines.parquet")
-    assert main(["stream", "weekly_receipts", "--input", str(tmp_path), "--output", warehouse.path]) == 0
+@pytest.mark.parametrize("command", [["batch", "--input", "nowhere"], ["sql", "SELECT * FROM nowhere"]])
+def test_a_missing_table_is_named_without_a_traceback(warehouse, capsys, command):
+    assert main([*command, "--output", warehouse.path]) == 1
+    assert "nowhere" in capsys.readouterr().err
+
+
+def test_stream_catches_up_and_ends(awkward_dir, warehouse, folders):
+    assert main(["stream", "weekly_receipts", *folders]) == 0
     assert_same_rows(warehouse.table("live_weekly_receipts").read(), stated(awkward_dir, "weekly_receipts"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.errors import MissingInputError
 from ledgervane.operators.components import with_component
-from ledgervane.operators.joins import as_of_join, split_join
+from ledgervane.operators.joins import as_of_join, pruned_lookup, split_join
 from ledgervane.operators.ranking import greatest_per_group
 from ledgervane.operators.running import lower_median, running_max, running_sum, with_rank, with_running
 from ledgervane.plans.payables.orphans import suggest_orders
@@ -92,6 +92,15 @@ def test_keys_of_different_types_are_refused(spark):
         split_join(frame(spark, "k int", []), frame(spark, "k bigint", []), ["k"])
 
 
+def test_a_lookup_of_recent_keys_skips_the_older_files(spark, tmp_path):
+    spark.range(0, 1000, numPartitions=10).write.parquet(str(tmp_path / "history"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = pruned_lookup(spark.read.parquet(str(tmp_path / "history")), spark.range(950, 952), ["id"], "id")
+        assert sorted(found.collect()) == [(950,), (951,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 def test_as_of_join_takes_the_same_day_but_no_later_one(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     timeline = frame(spark, "k int, since date, v string", [(1, second, "old"), (1, third, None), (None, first, "x")])

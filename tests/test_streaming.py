@@ -22,15 +22,16 @@ def replay(spark, awkward_dir, warehouse, tmp_path):
         deliveries = len(dies_at) + 1
 
         def catch_up():
-            streams = [read_arrivals(spark, str(tmp_path / table), table, files_per_batch=1) for table in tables]
+            streams = [read_arrivals(spark, str(tmp_path), table, files_per_batch=1) for table in tables]
             follow(*streams, warehouse).awaitTermination()
 
         for delivery, fatal_table in enumerate([None, *dies_at]):
             for table in tables:
                 rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
                 shuffled = random.Random(table).sample(range(len(rows)), len(rows))
-                (tmp_path / table).mkdir(exist_ok=True)
-                pq.write_table(rows.take(shuffled[delivery::deliveries]), tmp_path / table / f"{delivery}.parquet")
+                folder = tmp_path / f"{table}.parquet"
+                folder.mkdir(exist_ok=True)
+                pq.write_table(rows.take(shuffled[delivery::deliveries]), folder / f"{delivery}.parquet")
             if fatal_table:
                 with stop_before_publishing(fatal_table), pytest.raises(StreamingQueryException, match="Stopped"):
                     catch_up()

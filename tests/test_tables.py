@@ -88,3 +88,12 @@ def test_replacing_a_partition_leaves_the_others_files_alone(spark, table):
     table.replace_partition(frame(spark, "month date, v int", []), "month", june)
     assert_same_rows(table.read(), [(may, 1)])
     assert table.read().inputFiles() == may_files
+
+
+def test_registered_views_follow_replaced_tables_only(spark, warehouse, table, pairs):
+    warehouse.table("merged").merge(pairs((1, "a")), ["k"])
+    for row in [(1, "old"), (2, "new")]:
+        table.replace(pairs(row))
+        warehouse.register("purchasing")
+        assert_same_rows(spark.newSession().table("purchasing.things"), [row])
+    assert not spark.catalog.tableExists("purchasing.merged")
