@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _run_sql, "output")
     sql.add_argument("query")
 
+    command("compact", _compact, "output")
     command("superseded", _list_superseded, "output")
     return parser
 
@@ -157,6 +158,13 @@ def _run_sql(arguments: argparse.Namespace) -> None:
     _session().sql(arguments.query).show(truncate=False)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite the tables that have grown by many small writes. No job may be writing meanwhile."""
+    warehouse = Warehouse(_session(), arguments.output)
+    for name in warehouse.table_names():
+        warehouse.table(name).compact()
+
+
 def _list_superseded(arguments: argparse.Namespace) -> None:
     """List the folders of earlier table versions, which may be expired."""
     warehouse = Warehouse(_session(), arguments.output)

@@ -18,6 +18,8 @@ Vector = tuple[float, float, float]
 SETTLED_KM = 0.1
 
 _WARM_UP_ITERATIONS = 300
+_FEWEST_PARTITIONS, _POINTS_PER_PARTITION = 4, 500_000
+_NORTH_POLE = (0.0, 0.0, 1.0)
 
 
 def with_centre(points: DataFrame, clusters: int, seed: int = 1) -> DataFrame:
@@ -27,9 +29,13 @@ def with_centre(points: DataFrame, clusters: int, seed: int = 1) -> DataFrame:
     direction. There are fewer than `clusters` clusters only if there are fewer distinct positions.
     """
     placed = checkpoint(with_unit_vector(points))
-    centres = [(0.0, 0.0, 1.0)]
-    if not placed.isEmpty():
-        centres = _settled(placed, _warm_start(placed, clusters, seed) if clusters > 1 else centres, clusters)
+    centres, count = [_NORTH_POLE], placed.count()
+    if count and clusters > 1:
+        # MLlib draws per partition, so the same points must always reach it in the same arrangement.
+        arranged = placed.repartition(_FEWEST_PARTITIONS + count // _POINTS_PER_PARTITION, *AXES)
+        centres = _warm_start(arranged.sortWithinPartitions(*AXES), clusters, seed)
+    if count:
+        centres = _settled(placed, centres, clusters)
     lats = [math.degrees(math.atan2(z, math.hypot(x, y))) for x, y, z in centres]
     lons = [math.degrees(math.atan2(y, x)) for x, y, _ in centres]
     return _assigned(placed, centres).select(
@@ -76,4 +82,4 @@ def _assigned(placed: DataFrame, centres: list[Vector]) -> DataFrame:
 
 def _direction(vector: Vector) -> Vector:
     length = math.hypot(*vector)
-    return tuple(float(part / length) for part in vector) if length else (0.0, 0.0, 1.0)
+    return tuple(float(part / length) for part in vector) if length else _NORTH_POLE

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from ledgervane.session import checkpoint
 
 # Features count as collinear if their correlation matrix has an eigenvalue below this.
 _COLLINEAR_BELOW = 1e-12
+_TERMS = pa.schema({"term": "string", "coefficient": "double", "standard_error": "double", "row_count": "int64"})
 
 
 def least_squares(rows: DataFrame, label: str, features: Sequence[str], copies: str) -> DataFrame:
@@ -48,9 +50,7 @@ def least_squares(rows: DataFrame, label: str, features: Sequence[str], copies:
             errors = np.sqrt(noise * np.array([1 / row_count + means @ inverse @ means, *np.diag(inverse)]))
             estimates = list(zip([float(label_mean - slopes @ means), *slopes.tolist()], errors.tolist()))
     terms = [(term, *estimate, row_count) for term, estimate in zip(("intercept", *features), estimates)]
-    return rows.sparkSession.createDataFrame(
-        terms, "term string, coefficient double, standard_error double, row_count bigint"
-    )
+    return rows.sparkSession.createDataFrame(pa.table(list(map(list, zip(*terms))), schema=_TERMS))
 
 
 def _inverse(cross_products: np.ndarray) -> np.ndarray | None:

@@ -26,7 +26,8 @@ LEVELS = 14
 CROWDED_ABOVE = 48
 BROADCAST_ROWS = 500_000
 
-# A cell's number holds the column and the row of its corner on the last level's grid, and its level.
+# A cell's number is positive and packs three fields: the column and the row of its south-west corner
+# on the last level's grid, and its level. Clearing their low bits gives the cells above it.
 _STEPS_PER_TOP_CELL = 4 ** (LEVELS - 1)
 _COLUMN_UNIT, _ROW_UNIT = 2**32, 2**4
 _FIRST_CELL = 2**62
@@ -57,8 +58,8 @@ class SpatialIndex:
         self._within = list(within)
         self._details = [name for name in targets.columns if name not in (*within, "lat", "lon")]
         self._targets = checkpoint(with_unit_vector(targets).withColumn("_corner", _finest_corner()))
-        self._depth, self.size = self._measure(crowded_above)
-        self._is_small = self.size * self._depth <= broadcast_rows
+        self._depth, target_count = self._measure(crowded_above)
+        self._is_small = target_count * self._depth <= broadcast_rows
         self._cells = self._occupied_cells()
 
     def nearest(self, origins: DataFrame, key: str, count: int = 1) -> DataFrame:
@@ -123,7 +124,7 @@ class SpatialIndex:
         return levels or 1, (memberships or 0) // LEVELS
 
     def _occupied_cells(self) -> DataFrame:
-        """The cells of all levels, each with its box and `_parent`. A top cell hangs from its corner's level -1."""
+        """All levels' cells, each with its box and `_parent`. A top cell's is the unused number before its own."""
         parents = F.array(F.col("cell") - 1, *[_cell_at(level, "cell") for level in range(self._depth - 1)])
         return self._by_cell(self._depth).agg(*box_aggregates()).withColumn("_parent", F.get(parents, "level"))
 

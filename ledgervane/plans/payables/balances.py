@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from ledgervane.functions.numbers import or_zero
 from ledgervane.operators.joins import split_join
-from ledgervane.operators.running import running_sum, with_running
+from ledgervane.operators.running import running_max, running_sum, with_running
 from ledgervane.period import BOOKS_CLOSED_ON
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, latest_invoice_versions
-from ledgervane.schemas import MONEY_TOTAL
+from ledgervane.schemas import MONEY, MONEY_TOTAL
 from ledgervane.sources.inputs import read_input
 
 # Each age bucket with the most days overdue that it holds.
 AGE_BUCKETS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
 
+_IN_ORDER = ["transaction_date", TRANSACTION_ID]
+
 
 def is_open_item() -> Column:
     """Whether a transaction leaves something to be settled with a known supplier."""
@@ -39,13 +41,17 @@ def aging(transactions: DataFrame, suppliers: DataFrame, reporting_day: date) ->
     )
 
 
+def _dated_entries(transactions: DataFrame) -> DataFrame:
+    entries = transactions.where(F.col("supplier_id").isNotNull() & F.col("transaction_date").isNotNull())
+    return entries.select(TRANSACTION_ID, "supplier_id", "transaction_date", "transaction_amount")
+
+
 def statements(transactions: DataFrame) -> DataFrame:
     """Each supplier's dated transactions in order, numbered and with the balance after each."""
-    entries = transactions.where(F.col("supplier_id").isNotNull() & F.col("transaction_date").isNotNull())
     numbered = with_running(
-        entries.select(TRANSACTION_ID, "supplier_id", "transaction_date", "transaction_amount"),
+        _dated_entries(transactions),
         keys=["supplier_id"],
-        order=["transaction_date", TRANSACTION_ID],
+        order=_IN_ORDER,
         entry_no=running_sum(F.lit(1)),
         running_balance=running_sum(or_zero("transaction_amount")),
     )
@@ -53,6 +59,34 @@ def statements(transactions: DataFrame) -> DataFrame:
     return numbered.select(TRANSACTION_ID, "supplier_id", "transaction_date", "entry_no", "transaction_amount", balance)
 
 
+def allocations(transactions: DataFrame) -> DataFrame:
+    """Which part of each charge is settled by which payment or credit, first in, first out.
+
+    A supplier's charges are laid end to end, and so are its credits. Wherever one of them ends, the
+    charge and the credit that cover that point overlap, so no other pairs need to be looked at.
+    """
+    amount, is_charge = F.col("transaction_amount"), F.col("is_charge")
+    entries = _dated_entries(transactions).where(amount != 0).withColumn("is_charge", amount > 0)
+    laid_out = with_running(entries, ["supplier_id", "is_charge"], _IN_ORDER, end=running_sum(F.abs(amount)))
+    end = F.col("end")
+    span = F.struct((-end).alias("earliness"), (end - F.abs(amount)).alias("start"), end, *_IN_ORDER)
+    covered = with_running(
+        laid_out,
+        keys=["supplier_id"],
+        order=["end", "is_charge"],
+        charge=running_max(F.when(is_charge, span), from_end=True),
+        credit=running_max(F.when(~is_charge, span), from_end=True),
+    )
+    overlap = end - F.greatest("charge.start", "credit.start")
+    return covered.where(F.col("charge").isNotNull() & F.col("credit").isNotNull() & (overlap > 0)).select(
+        "supplier_id",
+        F.col("charge")[TRANSACTION_ID].alias("charge_id"),
+        F.col("credit")[TRANSACTION_ID].alias("credit_id"),
+        overlap.cast(MONEY).alias("allocated_amount"),
+        F.datediff("credit.transaction_date", "charge.transaction_date").alias("days_to_settle"),
+    )
+
+
 @job
 def payables_aging(spark: SparkSession, data_dir: str, reporting_day: date = BOOKS_CLOSED_ON) -> DataFrame:
     """Sort each supplier's unpaid balances by how long they are overdue."""
@@ -64,3 +98,9 @@ def payables_aging(spark: SparkSession, data_dir: str, reporting_day: date = BOO
 def supplier_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce account statements with the balance after every invoice, credit note and payment."""
     return statements(latest_invoice_versions(spark, data_dir))
+
+
+@job
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set payments and credit notes against each supplier's oldest invoices, and show how long each took."""
+    return allocations(latest_invoice_versions(spark, data_dir))

@@ -43,6 +43,10 @@ def is_short() -> Column:
     return F.col("received_outers") < F.col("ordered_outers")
 
 
+def is_unpriced() -> Column:
+    return or_zero("expected_unit_price_per_outer") <= 0
+
+
 def order_entries(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct lines with their `received` value, and the current bills with their `billed` one.
 

@@ -20,7 +20,7 @@ from ledgervane.functions.numbers import clamped, or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.period import LAST_QUARTER_START
 from ledgervane.plans.catalog import job
-from ledgervane.plans.payables.orders import BILLED_STATUSES, is_short, reconcile_orders
+from ledgervane.plans.payables.orders import BILLED_STATUSES, is_short, is_unpriced, reconcile_orders
 from ledgervane.plans.payables.reconciliation import ORDER
 from ledgervane.session import checkpoint
 from ledgervane.sources.inputs import read_input
@@ -55,7 +55,7 @@ def labelled_orders(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     signs = (
         F.when(is_short(), _SHORT).otherwise(0)
         + F.when(F.col("received_outers").isNull(), _UNRECORDED).otherwise(0)
-        + F.when(F.col("expected_unit_price_per_outer") > 0, 0).otherwise(_UNPRICED)
+        + F.when(is_unpriced(), _UNPRICED).otherwise(0)
     )
     billed = reconcile_orders(ledger, lines).where(F.col("status").isin(*BILLED_STATUSES)).dropna(subset=["order_date"])
     labelled = billed.select(*ORDER, "order_date", (F.col("status") == "over_billed").alias("over_billed"))

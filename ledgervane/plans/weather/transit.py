@@ -13,6 +13,8 @@ from ledgervane.plans.weather.invoices import home_stations, read_supplier_stati
 from ledgervane.plans.weather.readings import trusted_highs
 from ledgervane.sources.inputs import read_input
 
+HOT_FROM_DEGREES = 30
+
 _BLOCK_DAYS = 16
 
 
@@ -56,8 +58,35 @@ def transit_weather(lines: DataFrame, places: DataFrame, daily: DataFrame) -> Da
     )
 
 
+def lateness_by_weather(lines: DataFrame, in_transit: DataFrame) -> DataFrame:
+    """How many orders came after their last expected date, and how much later, per kind of transit weather."""
+    due = lines.groupBy(*ORDER).agg(F.max("expected_delivery_date").alias("due_date")).dropna()
+    weather = (
+        F.when(F.col("observed_days") == 0, "unknown")
+        .when(F.col("freezing_days") > 0, "freezing")
+        .when(F.col("max_high") >= HOT_FROM_DEGREES, "hot")
+        .otherwise("mild")
+    )
+    days_late = F.when(F.col("receipt_date") > F.col("due_date"), F.datediff("receipt_date", "due_date"))
+    return (
+        in_transit.join(due, ORDER)
+        .groupBy(weather.alias("weather"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count(days_late).alias("late_orders"),
+            F.avg(days_late).alias("mean_days_late"),
+        )
+    )
+
+
 @job
 def order_transit_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the weather at the supplier between placing an order and receiving its goods."""
     lines, daily = read_input(spark, data_dir, "po_lines"), read_input(spark, data_dir, "weather_daily")
     return transit_weather(lines, read_supplier_stations(spark, data_dir), daily)
+
+
+@job
+def late_deliveries_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how often orders arrive late in freezing, hot and mild weather at the supplier."""
+    return lateness_by_weather(read_input(spark, data_dir, "po_lines"), order_transit_weather(spark, data_dir))

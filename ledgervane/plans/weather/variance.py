@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgervane.functions.numbers import clamped
+from ledgervane.functions.numbers import clamped, or_zero
+from ledgervane.functions.times import month_start
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.regression import least_squares
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.reconciliation import reconciled_ledger
+from ledgervane.plans.suppliers.regions import REGIONS, supplier_regions
 from ledgervane.plans.weather.invoices import join_weather, read_supplier_stations
 from ledgervane.plans.weather.readings import is_plausible, read_reported_highs
 from ledgervane.schemas import CENTS_TOTAL
@@ -26,8 +28,8 @@ _VARIANCE = "invoiced_vs_quoted"
 
 
 def weighted_observations(reconciled: DataFrame, places: DataFrame, highs: DataFrame) -> DataFrame:
-    """The final table's rows with a plausible high, where one row stands for `weight` equal ones."""
-    places = places.groupBy("supplier_id", "station_id").agg(F.count("*").alias("supplier_rows"))
+    """The final table's rows with a plausible high, without the ZIP. A row stands for `weight` equal ones."""
+    places = places.groupBy(*places.drop("zip_code").columns).agg(F.count("*").alias("supplier_rows"))
     highs = highs.where(is_plausible("high_temp")).groupBy(*highs.columns).agg(F.count("*").alias("readings"))
     return join_weather(reconciled, places, highs).withColumn("weight", F.col("supplier_rows") * F.col("readings"))
 
@@ -53,6 +55,16 @@ def by_band(observations: DataFrame) -> DataFrame:
     )
 
 
+def by_region_and_month(observations: DataFrame) -> DataFrame:
+    """The amount invoiced, the net difference and the mean high for each `region_id` and month."""
+    return observations.groupBy("region_id", month_start("wx_date").alias("invoice_month")).agg(
+        F.sum("weight").alias("row_count"),
+        _total(or_zero("amount_excluding_tax")).cast(CENTS_TOTAL).alias("invoiced_amount"),
+        _total(F.col(_VARIANCE)).cast(CENTS_TOTAL).alias("net_variance"),
+        (_total(F.col("high_temp")) / F.sum("weight")).alias("mean_high"),
+    )
+
+
 def correlations(observations: DataFrame) -> DataFrame:
     """Per supplier, Pearson's correlation of the difference with the high, and its slope per degree."""
     values = {"high": F.col("high_temp"), "variance": F.col(_VARIANCE).cast("double")}
@@ -93,3 +105,12 @@ def variance_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame
     """Fit how invoice differences depend on the day's high, allowing for the size of the order."""
     with_amount = _read_observations(spark, data_dir).where(F.col("amount_excluding_tax").isNotNull())
     return least_squares(with_amount, _VARIANCE, ["high_temp", "po_total_amount"], "weight")
+
+
+@job
+def regional_spend_weather(spark: SparkSession, data_dir: str, regions: int = REGIONS) -> DataFrame:
+    """Report invoiced amounts, differences and the mean high by supplier region and month."""
+    region_of_zip = supplier_regions(spark, data_dir, regions).select(F.col("zip").alias("zip_code"), "region_id")
+    places = split_join(read_supplier_stations(spark, data_dir), region_of_zip, ["zip_code"])
+    reconciled, highs = reconciled_ledger(spark, data_dir), read_reported_highs(spark, data_dir)
+    return by_region_and_month(weighted_observations(reconciled, places, highs))

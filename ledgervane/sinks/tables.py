@@ -141,6 +141,13 @@ class StoredTable:
         rows = self.read()
         return self.replace(conformed(rows.withColumns(dict(values)), rows.schema))
 
+    def compact(self) -> None:
+        """Rewrite the folders of many appends or merges as one. Rows and notes stay as they are."""
+        manifest = self._manifest()
+        unpartitioned = [folder for folder in manifest.folders if "/" not in folder]
+        if manifest.merged_folders or len(unpartitioned) > 1:
+            StoredTable(self._spark, self.path, manifest.notes).replace(self.read())
+
     def location(self) -> str | None:
         """The one plain Parquet folder that is the whole table, if the last write was a plain replace."""
         folder = self._newest_write()
@@ -184,8 +191,7 @@ class StoredTable:
         manifest = self._newest_manifest() or _Manifest(schema)
         if len(manifest.merged_folders) <= merges_allowed:
             return manifest
-        # The rewrite keeps the old notes, because the job has not come any further yet.
-        StoredTable(self._spark, self.path, manifest.notes).replace(self.read())
+        self.compact()
         return self._manifest()
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:

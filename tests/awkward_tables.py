@@ -89,7 +89,7 @@ def _lines(draw: _Draw) -> list[tuple]:
             draw.maybe([-50, *range(45)]),
             draw.maybe(range(1, 6)),
             draw.day(),
-            None,
+            draw.day(),
             draw.maybe(range(3)),
             draw.maybe(LONG_TEXTS),
             draw.maybe([1, 2]),

@@ -41,12 +41,12 @@ def input_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, sql: str, **replaced_tables: pa.Table) -> pa.Table:
-    """Run SQL in DuckDB over the input tables, some of which may be replaced."""
+def run_sql(data_dir: str, sql: str, **other_tables: pa.Table) -> pa.Table:
+    """Run SQL in DuckDB over the input tables and `other_tables`, which may replace some of them."""
+    input_tables = {name: pq.read_table(Path(data_dir, f"{name}.parquet")) for name in INPUT_TABLES}
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.register(table, replaced_tables[table] if table in replaced_tables else pq.read_table(path))
+        for name, table in (input_tables | other_tables).items():
+            connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
 
 

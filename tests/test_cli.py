@@ -39,6 +39,16 @@ def test_job_with_a_changed_parameter_saved_twice(folders, warehouse, capsys):
     assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == ["table_write=1"]
 
 
+def test_compacting_keeps_rows_and_notes_and_spares_whole_tables(spark, warehouse):
+    grown, whole = warehouse.table("grown"), warehouse.table("whole")
+    whole.replace(spark.range(1))
+    for batch_id in range(3):
+        grown.noting(batch_id=batch_id).append(spark.range(1))
+    assert main(["compact", "--output", warehouse.path]) == 0
+    assert_same_rows(spark.read.parquet(grown.location()), [(0,)] * 3)
+    assert grown.note("batch_id") == 2 and whole.superseded_folders() == []
+
+
 @pytest.mark.parametrize("assignment, hint", [("day=1", "it has: reporting_day"), ("reporting_day=soon", "like 2025")])
 def test_a_wrong_parameter_is_explained(folders, capsys, assignment, hint):
     assert main(["job", "payables_aging", *folders, "--set", assignment]) == 1

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from ledgervane.operators.regression import least_squares
 from ledgervane.plans.payables import estimates
 from ledgervane.plans.payables.risk import overbilling_risk_model
+from ledgervane.plans.statements import statement
 from ledgervane.plans.suppliers.regions import regions_of, supplier_regions
 from ledgervane.plans.weather.imputation import impute_missing_highs
-from ledgervane.plans.weather.variance import variance_weather_regression
+from ledgervane.plans.weather.variance import regional_spend_weather, variance_weather_regression
 from tests import awkward_tables
 from tests.globe import direction, distance_km
-from tests.support import assert_same_rows, frame, input_rows, rows_of, run_sql, stated
+from tests.support import assert_same_rows, frame, input_rows, rows_of, run_sql, settings, stated
 
 
 def assert_quantiles(result, values_by_month):
@@ -193,3 +194,22 @@ def test_regions_are_filled_when_most_zips_share_a_spot(spark, spots):
     points = {f"{place:05}": (10.0, 179.9999 + min(place, spots - 1) * 1e-5) for place in range(300)}
     positions = frame(spark, "zip string, lat double, lon double", [(key, *point) for key, point in points.items()])
     assert_settled_regions(regions_of(positions), points)
+
+
+def test_the_regional_report_sums_the_final_table_by_region(spark, data_dir):
+    report = f"""
+        SELECT region_id, date_trunc('month', wx_date)::DATE AS invoice_month, count(*) AS row_count,
+               sum(coalesce(amount_excluding_tax, 0)) AS invoiced_amount, sum(invoiced_vs_quoted) AS net_variance,
+               avg(high_temp) AS mean_high
+        FROM ({statement("invoice_weather")}) JOIN regions ON zip = zip_code
+        WHERE high_temp BETWEEN -90 AND 60
+        GROUP BY ALL
+    """
+    expected = run_sql(data_dir, report, regions=supplier_regions(spark, data_dir).toArrow())
+    assert_same_rows(regional_spend_weather(spark, data_dir), expected)
+
+
+def test_regions_do_not_depend_on_the_partitioning(spark, sample_dir):
+    regions = supplier_regions(spark, sample_dir)
+    with settings(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(supplier_regions(spark, sample_dir), regions)
