@@ -60,7 +60,7 @@ class SpatialIndex:
         self._targets = checkpoint(with_unit_vector(targets).withColumn("_corner", _finest_corner()))
         self._depth, target_count = self._measure(crowded_above)
         self._is_small = target_count * self._depth <= broadcast_rows
-        self._cells = self._occupied_cells()
+        self._all_cells = self._occupied_cells(range(self._depth))
 
     def nearest(self, origins: DataFrame, key: str, count: int = 1) -> DataFrame:
         """The `count` nearest targets of each `key`, with their `distance_km` and `place`.
@@ -118,19 +118,19 @@ class SpatialIndex:
     def _measure(self, crowded_above: int) -> tuple[int, int]:
         """The number of levels after which no crowded cell can be cut further, and the number of targets."""
         is_crowded = (F.count("*") > crowded_above) & (F.min("_corner") < F.max("_corner"))
-        cells = self._by_cell(LEVELS).agg(F.count("*").alias("targets"), is_crowded.alias("is_crowded"))
-        depth = F.max(F.when(F.col("is_crowded"), F.col("level") + 2))
+        cells = self._by_cell(range(LEVELS)).agg(F.count("*").alias("targets"), is_crowded.alias("is_crowded"))
+        depth = F.max(F.when(F.col("is_crowded"), _level_of("cell") + 2))
         levels, memberships = cells.agg(depth, F.sum("targets")).first()
         return levels or 1, (memberships or 0) // LEVELS
 
-    def _occupied_cells(self) -> DataFrame:
-        """All levels' cells, each with its box and `_parent`. A top cell's is the unused number before its own."""
-        parents = F.array(F.col("cell") - 1, *[_cell_at(level, "cell") for level in range(self._depth - 1)])
-        return self._by_cell(self._depth).agg(*box_aggregates()).withColumn("_parent", F.get(parents, "level"))
+    def _occupied_cells(self, levels: Sequence[int]) -> DataFrame:
+        """The cells of `levels`, each with its box and `_parent`. A top cell's is the unused number before its own."""
+        parents = F.array(F.col("cell") - 1, *[_cell_at(level, "cell") for level in range(max(levels))])
+        return self._by_cell(levels).agg(*box_aggregates()).withColumn("_parent", F.get(parents, _level_of("cell")))
 
-    def _by_cell(self, levels: int) -> GroupedData:
-        cells = F.posexplode(F.array(*map(_cell_at, range(levels)))).alias("level", "cell")
-        return self._targets.select("*", cells).groupBy(*self._within, "level", "cell")
+    def _by_cell(self, levels: Sequence[int]) -> GroupedData:
+        cells = F.explode(F.array(*map(_cell_at, levels)))
+        return self._targets.withColumn("cell", cells).groupBy(*self._within, "cell")
 
     def _search(self, origins: DataFrame, key: str, count: int, is_promising: Column) -> DataFrame:
         origin, point = self._origin_columns(key), Box.of_point()
@@ -168,7 +168,7 @@ class SpatialIndex:
 
     def _open(self, frontier: DataFrame, level: int, how: str = "inner") -> DataFrame:
         """Join the frontier to the cells of `level` under it. All levels share one broadcast."""
-        return self._join(frontier, self._cells if self._is_small else self._cells.where(F.col("level") == level), how)
+        return self._join(frontier, self._all_cells if self._is_small else self._occupied_cells([level]), how)
 
     def _pair(self, frontier: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:
         """Join the last frontier to the targets in its cells, and add `distance_km`."""
@@ -184,7 +184,7 @@ class SpatialIndex:
 
     def _outermost(self, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Drop the parts of a cell that another position of the same key has taken whole."""
-        is_spot, own_level = F.col("patch.spot").isNotNull(), F.col("patch.cell") % _ROW_UNIT
+        is_spot, own_level = F.col("patch.spot").isNotNull(), _level_of("patch.cell")
         around = [F.when(is_spot | (own_level > level), _cell_at(level, "patch.cell")) for level in range(self._depth)]
         whole = patches.where(~is_spot).select(*keys, "patch.cell")
         nested = split_join(patches.withColumn("cell", F.explode(F.array(*around))), whole, whole.columns, "left_semi")
@@ -219,5 +219,9 @@ def _cell_at(level: int, corner: str = "_corner") -> Column:
     return F.col(corner).bitwiseAND(~finer_bits) + level
 
 
+def _level_of(cell: str) -> Column:
+    return (F.col(cell) % _ROW_UNIT).cast("int")
+
+
 def _patch(cell: Column, spot: Column) -> Column:
     return F.struct(cell.alias("cell"), spot.alias("spot"))

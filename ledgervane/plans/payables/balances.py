@@ -12,7 +12,7 @@ from ledgervane.operators.joins import split_join
 from ledgervane.operators.running import running_max, running_sum, with_running
 from ledgervane.period import BOOKS_CLOSED_ON
 from ledgervane.plans.catalog import job
-from ledgervane.plans.payables.ledger import TRANSACTION_ID, latest_invoice_versions
+from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_transactions
 from ledgervane.schemas import MONEY, MONEY_TOTAL
 from ledgervane.sources.inputs import read_input
 
@@ -27,29 +27,31 @@ def is_open_item() -> Column:
     return F.col("supplier_id").isNotNull() & (F.col("outstanding_balance") != 0)
 
 
-def aging(transactions: DataFrame, suppliers: DataFrame, reporting_day: date) -> DataFrame:
+def aging(ledger: DataFrame, suppliers: DataFrame, reporting_day: date) -> DataFrame:
     """Open items per supplier and age bucket. A supplier's term is its shortest, or else 0 days."""
+    open_items = current_transactions(ledger, up_to="outstanding_balance").where(is_open_item())
     terms = suppliers.groupBy(F.col("supplierid").alias("supplier_id")).agg(F.min("paymentdays").alias("term"))
     overdue = F.datediff(F.lit(reporting_day), "transaction_date").cast("bigint") - or_zero("term")
     bucket = F.when(overdue.isNull(), "undated")
     for name, most_days in AGE_BUCKETS.items():
         bucket = bucket.when(overdue <= most_days, name)
     return (
-        split_join(transactions.where(is_open_item()), terms, ["supplier_id"], "left")
+        split_join(open_items, terms, ["supplier_id"], "left")
         .groupBy("supplier_id", bucket.otherwise("over_90").alias("age_bucket"))
         .agg(F.count("*").alias("open_items"), F.sum("outstanding_balance").cast(MONEY_TOTAL).alias("open_amount"))
     )
 
 
-def _dated_entries(transactions: DataFrame) -> DataFrame:
+def _dated_entries(ledger: DataFrame) -> DataFrame:
+    transactions = current_transactions(ledger, up_to="transaction_amount")
     entries = transactions.where(F.col("supplier_id").isNotNull() & F.col("transaction_date").isNotNull())
     return entries.select(TRANSACTION_ID, "supplier_id", "transaction_date", "transaction_amount")
 
 
-def statements(transactions: DataFrame) -> DataFrame:
+def statements(ledger: DataFrame) -> DataFrame:
     """Each supplier's dated transactions in order, numbered and with the balance after each."""
     numbered = with_running(
-        _dated_entries(transactions),
+        _dated_entries(ledger),
         keys=["supplier_id"],
         order=_IN_ORDER,
         entry_no=running_sum(F.lit(1)),
@@ -59,14 +61,14 @@ def statements(transactions: DataFrame) -> DataFrame:
     return numbered.select(TRANSACTION_ID, "supplier_id", "transaction_date", "entry_no", "transaction_amount", balance)
 
 
-def allocations(transactions: DataFrame) -> DataFrame:
+def allocations(ledger: DataFrame) -> DataFrame:
     """Which part of each charge is settled by which payment or credit, first in, first out.
 
     A supplier's charges are laid end to end, and so are its credits. Wherever one of them ends, the
     charge and the credit that cover that point overlap, so no other pairs need to be looked at.
     """
     amount, is_charge = F.col("transaction_amount"), F.col("is_charge")
-    entries = _dated_entries(transactions).where(amount != 0).withColumn("is_charge", amount > 0)
+    entries = _dated_entries(ledger).where(amount != 0).withColumn("is_charge", amount > 0)
     laid_out = with_running(entries, ["supplier_id", "is_charge"], _IN_ORDER, end=running_sum(F.abs(amount)))
     end = F.col("end")
     span = F.struct((-end).alias("earliness"), (end - F.abs(amount)).alias("start"), end, *_IN_ORDER)
@@ -91,16 +93,16 @@ def allocations(transactions: DataFrame) -> DataFrame:
 def payables_aging(spark: SparkSession, data_dir: str, reporting_day: date = BOOKS_CLOSED_ON) -> DataFrame:
     """Sort each supplier's unpaid balances by how long they are overdue."""
     suppliers = read_input(spark, data_dir, "supplier_master")
-    return aging(latest_invoice_versions(spark, data_dir), suppliers, reporting_day)
+    return aging(read_input(spark, data_dir, "invoice_ledger"), suppliers, reporting_day)
 
 
 @job
 def supplier_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce account statements with the balance after every invoice, credit note and payment."""
-    return statements(latest_invoice_versions(spark, data_dir))
+    return statements(read_input(spark, data_dir, "invoice_ledger"))
 
 
 @job
 def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set payments and credit notes against each supplier's oldest invoices, and show how long each took."""
-    return allocations(latest_invoice_versions(spark, data_dir))
+    return allocations(read_input(spark, data_dir, "invoice_ledger"))

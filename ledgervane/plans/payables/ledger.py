@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,24 @@ INVOICE, CREDIT_NOTE = 1, 2
 VERSION_ORDER = ["last_edited_when", "loaded_at"]
 
 
-def current_transactions(ledger: DataFrame) -> DataFrame:
-    """The last edited, and then last loaded, row of each transaction id. Rows without an id go."""
+def current_transactions(ledger: DataFrame, up_to: str | None = None) -> DataFrame:
+    """The last edited, and then last loaded, row of each transaction id. Rows without an id go.
+
+    The other columns break ties in table order, so Spark cannot prune any of them. But those after
+    the last one needed, `up_to`, cannot change the result, and are left unread.
+    """
+    if up_to:
+        ledger = ledger.select(*ledger.columns[: ledger.columns.index(up_to) + 1], *VERSION_ORDER)
     return greatest_per_group(ledger.where(F.col(TRANSACTION_ID).isNotNull()), [TRANSACTION_ID], VERSION_ORDER)
 
 
+def current_bills(ledger: DataFrame, types: Sequence[int] = (INVOICE, CREDIT_NOTE)) -> DataFrame:
+    """The transactions whose current version is of one of `types`, with the columns up to the net amount."""
+    return current_transactions(ledger, up_to="amount_excluding_tax").where(F.col("transaction_type_id").isin(*types))
+
+
 def current_invoices(ledger: DataFrame) -> DataFrame:
-    """The transactions whose current version is an invoice."""
-    return current_transactions(ledger).where(F.col("transaction_type_id") == INVOICE)
+    return current_bills(ledger, [INVOICE])
 
 
 def merge_newer_edits(target: StoredTable, landed: DataFrame) -> None:

@@ -14,7 +14,7 @@ from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.running import lower_median, with_rank
 from ledgervane.period import FISCAL_YEAR
 from ledgervane.plans.catalog import job
-from ledgervane.plans.payables.ledger import CREDIT_NOTE, INVOICE, current_transactions
+from ledgervane.plans.payables.ledger import current_bills
 from ledgervane.plans.payables.reconciliation import ORDER, of_known_orders
 from ledgervane.schemas import CENTS_TOTAL, ORDER_LINE_COLUMNS, names_of
 from ledgervane.session import checkpoint, side_by_side
@@ -52,9 +52,8 @@ def order_entries(ledger: DataFrame, lines: DataFrame) -> DataFrame:
 
     Grouping this union by order replaces a full outer join, and is pre-aggregated in every task.
     """
-    bills = current_transactions(ledger).where(F.col("transaction_type_id").isin(INVOICE, CREDIT_NOTE))
     receipts = distinct_lines(lines).select(*ORDER, "order_date", "last_receipt_date", line_amount().alias("received"))
-    charges = bills.select(*ORDER, "transaction_date", or_zero("amount_excluding_tax").alias("billed"))
+    charges = current_bills(ledger).select(*ORDER, "transaction_date", or_zero("amount_excluding_tax").alias("billed"))
     return of_known_orders(receipts.unionByName(charges, allowMissingColumns=True))
 
 

@@ -17,8 +17,16 @@ POSTAL_CODE = "postalpostalcode"
 _ZIP_PLUS_FOUR_LENGTH = 9
 
 
+def broadcast_per_zip(rows: DataFrame) -> DataFrame:
+    """Broadcast a table that has one row, or a fixed few, per supplier ZIP.
+
+    A supplier ZIP is five digits, so there are at most 100,000 however large the data is.
+    """
+    return F.broadcast(rows)
+
+
 def distinct_zips(suppliers: DataFrame) -> DataFrame:
-    """The distinct ZIPs of the codes that have a digit. Five digits allow 100,000 rows at most."""
+    """The distinct ZIPs of the codes that have a digit."""
     return suppliers.select(zip5_or_null(POSTAL_CODE).alias("zip")).dropna().distinct()
 
 
@@ -43,7 +51,7 @@ def zip_positions(area_centroids: DataFrame) -> DataFrame:
 
 def supplier_positions(suppliers: DataFrame, area_centroids: DataFrame) -> DataFrame:
     """The positions of those ZIPs that have a supplier."""
-    return zip_positions(area_centroids).join(F.broadcast(distinct_zips(suppliers)), "zip", "left_semi")
+    return zip_positions(area_centroids).join(broadcast_per_zip(distinct_zips(suppliers)), "zip", "left_semi")
 
 
 def read_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from ledgervane.period import SECOND_HALF_START
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
 from ledgervane.plans.payables.reconciliation import ORDER, TRANSACTION, reconciled_ledger
-from ledgervane.plans.suppliers.zips import zip_per_supplier_row
-from ledgervane.plans.weather.readings import read_reported_highs, reported_highs, station_daily_highs
-from ledgervane.plans.weather.stations import read_station_map
+from ledgervane.plans.suppliers.zips import broadcast_per_zip, zip_per_supplier_row
+from ledgervane.plans.weather.readings import read_reported_highs, reported_highs, trusted_highs
+from ledgervane.plans.weather.stations import of_mapped_stations, read_station_map
 from ledgervane.session import checkpoint
 from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse, log_rows
@@ -36,7 +36,7 @@ FINAL_COLUMNS = [
 
 def supplier_stations(suppliers: DataFrame, station_map: DataFrame) -> DataFrame:
     """`supplier_id`, `zip_code` and `station_id` of every supplier row whose ZIP has a station."""
-    served = F.broadcast(station_map.select(F.col("zip").alias("zip_code"), "station_id"))
+    served = broadcast_per_zip(station_map.select(F.col("zip").alias("zip_code"), "station_id"))
     return zip_per_supplier_row(suppliers).withColumnRenamed("zip5", "zip_code").join(served, "zip_code")
 
 
@@ -44,6 +44,13 @@ def read_supplier_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return supplier_stations(read_input(spark, data_dir, "supplier_master"), read_station_map(spark, data_dir))
 
 
+def read_places_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The `supplier_stations` rows, and the daily readings of just those stations."""
+    daily, station_map = read_input(spark, data_dir, "weather_daily", declared=False), read_station_map(spark, data_dir)
+    places = supplier_stations(read_input(spark, data_dir, "supplier_master"), station_map)
+    return places, of_mapped_stations(daily, station_map)
+
+
 def home_stations(places: DataFrame) -> DataFrame:
     """One of the `supplier_stations` rows per supplier: that of its lowest ZIP."""
     return top_per_group(places, ["supplier_id"], ["zip_code"], 1).drop("place")
@@ -68,8 +75,8 @@ def final_rows(reconciled: DataFrame, places: DataFrame, highs: DataFrame, by: s
 
 
 def read_final_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    highs = read_reported_highs(spark, data_dir)
-    return final_rows(reconciled_ledger(spark, data_dir), read_supplier_stations(spark, data_dir), highs)
+    places, daily = read_places_and_readings(spark, data_dir)
+    return final_rows(reconciled_ledger(spark, data_dir), places, reported_highs(daily))
 
 
 def store_final_table(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -98,8 +105,9 @@ def loss_reasons(
 ) -> DataFrame:
     """Each distinct transaction with the first join on the way to the final table that drops it."""
     present, supplier_day = F.lit(True), ["supplier_id", "transaction_date"]
-    served = checkpoint(supplier_stations(suppliers, station_map).select("supplier_id", "station_id").distinct())
+    served = supplier_stations(suppliers, station_map).select("supplier_id", "station_id").distinct()
     days = split_join(ledger.select(*supplier_day).distinct(), served, ["supplier_id"])
+    highs = of_mapped_stations(highs, station_map)
     reported = highs.select("station_id", F.col("wx_date").alias("transaction_date")).distinct()
     survivors = {
         "no_order_lines": lines.select(*ORDER),
@@ -147,8 +155,7 @@ def backfill_invoice_weather(
     had been received by then.
     """
     table = Warehouse(spark, output_dir).table("invoice_weather_by_month")
-    daily, reconciled = read_input(spark, data_dir, "weather_daily", declared=False), reconciled_ledger(spark, data_dir)
-    places = checkpoint(read_supplier_stations(spark, data_dir))
+    reconciled, (places, daily) = reconciled_ledger(spark, data_dir), read_places_and_readings(spark, data_dir)
     if not table.exists():
         early_highs = reported_highs(daily.where(F.col("received_at") < moment(published_at)))
         table.replace(_with_month(final_rows(reconciled, places, early_highs)), partition_by="wx_month")
@@ -168,6 +175,6 @@ def invoice_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_weather_asof(spark: SparkSession, data_dir: str, most_days: int = 7) -> DataFrame:
     """Give every current invoice the most recent high of its supplier's station, up to a week old."""
     invoices = current_invoices(read_input(spark, data_dir, "invoice_ledger"))
-    places, highs = read_supplier_stations(spark, data_dir), station_daily_highs(spark, data_dir)
+    places, daily = read_places_and_readings(spark, data_dir)
     dated = invoices.select(TRANSACTION_ID, "supplier_id", "transaction_date")
-    return with_recent_high(dated, places, highs, most_days)
+    return with_recent_high(dated, places, trusted_highs(daily), most_days)

@@ -14,9 +14,9 @@ from ledgervane.operators.linkage import with_cluster
 from ledgervane.operators.spatial import SpatialIndex, by_distance
 from ledgervane.period import YEAR_START
 from ledgervane.plans.catalog import job
-from ledgervane.plans.suppliers.zips import read_centroids, read_supplier_positions, zip_positions
+from ledgervane.plans.suppliers.zips import broadcast_per_zip, read_centroids, read_supplier_positions, zip_positions
 from ledgervane.plans.weather.readings import is_plausible
-from ledgervane.session import side_by_side
+from ledgervane.session import checkpoint, side_by_side
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.inputs import read_input
 
@@ -47,11 +47,20 @@ def ranked_stations(positions: DataFrame, stations: DataFrame, count: int = RANK
     return station_index(stations).nearest(positions, "zip", count).select("zip", "place", "station_id", "distance_km")
 
 
-def read_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest station of each supplier ZIP: at most 100,000 rows, so it may be broadcast."""
+def _station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_stations(read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations"))
 
 
+def read_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station of each supplier ZIP, computed once for the several joins of a job."""
+    return checkpoint(_station_map(spark, data_dir))
+
+
+def of_mapped_stations(readings: DataFrame, station_map: DataFrame) -> DataFrame:
+    """The readings of the stations that serve a supplier ZIP. The others never reach a shuffle."""
+    return readings.join(broadcast_per_zip(station_map.select("station_id")), "station_id", "left_semi")
+
+
 def reassignments(station_map: DataFrame, challengers: DataFrame) -> DataFrame:
     """The rows of `challengers`, a map over other stations, that beat their ZIP's mapped station."""
     standing = F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(by_distance("station_id"))])
@@ -107,7 +116,7 @@ def sites(stations: DataFrame, step_km: float = SITE_STEP_KM) -> DataFrame:
 @job
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the weather station nearest to each supplier ZIP."""
-    return publish_view(read_station_map(spark, data_dir), "nearest_station")
+    return publish_view(_station_map(spark, data_dir), "nearest_station")
 
 
 @job

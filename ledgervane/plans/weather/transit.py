@@ -9,7 +9,7 @@ from ledgervane.functions.numbers import or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.reconciliation import ORDER, of_known_orders
-from ledgervane.plans.weather.invoices import home_stations, read_supplier_stations
+from ledgervane.plans.weather.invoices import home_stations, read_places_and_readings
 from ledgervane.plans.weather.readings import trusted_highs
 from ledgervane.sources.inputs import read_input
 
@@ -82,8 +82,7 @@ def lateness_by_weather(lines: DataFrame, in_transit: DataFrame) -> DataFrame:
 @job
 def order_transit_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the weather at the supplier between placing an order and receiving its goods."""
-    lines, daily = read_input(spark, data_dir, "po_lines"), read_input(spark, data_dir, "weather_daily")
-    return transit_weather(lines, read_supplier_stations(spark, data_dir), daily)
+    return transit_weather(read_input(spark, data_dir, "po_lines"), *read_places_and_readings(spark, data_dir))
 
 
 @job

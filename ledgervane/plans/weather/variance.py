@@ -16,8 +16,9 @@ from ledgervane.operators.regression import least_squares
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.reconciliation import reconciled_ledger
 from ledgervane.plans.suppliers.regions import REGIONS, supplier_regions
-from ledgervane.plans.weather.invoices import join_weather, read_supplier_stations
-from ledgervane.plans.weather.readings import is_plausible, read_reported_highs
+from ledgervane.plans.suppliers.zips import broadcast_per_zip
+from ledgervane.plans.weather.invoices import join_weather, read_places_and_readings
+from ledgervane.plans.weather.readings import is_plausible, reported_highs
 from ledgervane.schemas import CENTS_TOTAL
 from ledgervane.session import checkpoint
 
@@ -35,8 +36,8 @@ def weighted_observations(reconciled: DataFrame, places: DataFrame, highs: DataF
 
 
 def _read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    highs = read_reported_highs(spark, data_dir)
-    return weighted_observations(reconciled_ledger(spark, data_dir), read_supplier_stations(spark, data_dir), highs)
+    places, daily = read_places_and_readings(spark, data_dir)
+    return weighted_observations(reconciled_ledger(spark, data_dir), places, reported_highs(daily))
 
 
 def _total(value: Column) -> Column:
@@ -111,6 +112,6 @@ def variance_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame
 def regional_spend_weather(spark: SparkSession, data_dir: str, regions: int = REGIONS) -> DataFrame:
     """Report invoiced amounts, differences and the mean high by supplier region and month."""
     region_of_zip = supplier_regions(spark, data_dir, regions).select(F.col("zip").alias("zip_code"), "region_id")
-    places = split_join(read_supplier_stations(spark, data_dir), region_of_zip, ["zip_code"])
-    reconciled, highs = reconciled_ledger(spark, data_dir), read_reported_highs(spark, data_dir)
-    return by_region_and_month(weighted_observations(reconciled, places, highs))
+    places, daily = read_places_and_readings(spark, data_dir)
+    places = places.join(broadcast_per_zip(region_of_zip), "zip_code")
+    return by_region_and_month(weighted_observations(reconciled_ledger(spark, data_dir), places, reported_highs(daily)))

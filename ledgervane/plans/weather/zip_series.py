@@ -10,19 +10,27 @@ from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.spatial import SpatialIndex
 from ledgervane.plans.catalog import job
-from ledgervane.plans.suppliers.zips import read_supplier_positions, zip_per_supplier_row
-from ledgervane.plans.weather.readings import metric_highs, read_reported_highs, station_daily_highs
-from ledgervane.plans.weather.stations import RANKED_STATIONS, ranked_stations, read_station_map, station_positions
+from ledgervane.plans.suppliers.zips import broadcast_per_zip, read_supplier_positions, zip_per_supplier_row
+from ledgervane.plans.weather.readings import is_plausible, metric_highs, read_reported_highs, trusted_highs
+from ledgervane.plans.weather.stations import (
+    RANKED_STATIONS,
+    of_mapped_stations,
+    ranked_stations,
+    read_station_map,
+    station_positions,
+)
 from ledgervane.session import checkpoint, side_by_side
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.inputs import read_input
 
-SHORTLIST = 8
+SHORTLIST = 10
+
+_ZIP_DAY = ["zip", "wx_date"]
 
 
 def zip_highs(station_map: DataFrame, highs: DataFrame) -> DataFrame:
     """Every reported high once for each supplier ZIP that its station serves. Readings are not shuffled."""
-    served = F.broadcast(station_map.select("zip", "station_id"))
+    served = broadcast_per_zip(station_map.select("zip", "station_id"))
     return highs.join(served, "station_id").select("zip", "wx_date", "high_temp")
 
 
@@ -35,21 +43,22 @@ def store_zip_weather(station_map: DataFrame, highs: DataFrame, warehouse: Wareh
     return warehouse.table("zip_weather").replace(zip_highs(station_map, highs), report=_date_range())
 
 
-def interpolated_highs(ranked: DataFrame, highs: DataFrame) -> DataFrame:
+def interpolated_highs(ranked: DataFrame, daily: DataFrame) -> DataFrame:
     """Per ZIP and day, the mean of its ranked stations' trusted highs by inverse squared distance."""
     weight, high = F.col("weight"), F.col("high_temp").cast("double")
     weights = ranked.select("zip", "station_id", F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"))
     # Floating-point error must not carry the mean outside the highs that it was taken from.
     mean = clamped(F.sum(weight * high) / F.sum(weight), F.min(high), F.max(high))
     return (
-        split_join(highs, weights, ["station_id"])
+        trusted_highs(of_mapped_stations(daily, ranked))
+        .join(broadcast_per_zip(weights), "station_id")
         .groupBy("zip", F.col("observation_date").alias("wx_date"))
         .agg(F.count("*").cast("int").alias("station_count"), mean.alias("high_temp"))
     )
 
 
 def nearest_reported_highs(
-    zip_days: DataFrame, positions: DataFrame, stations: DataFrame, highs: DataFrame, shortlist: int = SHORTLIST
+    zip_days: DataFrame, positions: DataFrame, stations: DataFrame, daily: DataFrame, shortlist: int = SHORTLIST
 ) -> DataFrame:
     """For each distinct `zip` and `wx_date`, the trusted high of the nearest station that has one.
 
@@ -57,26 +66,35 @@ def nearest_reported_highs(
     the days left over are searched for among all of that day's stations. ZIPs without a position
     give no row, and none does if no station is usable.
     """
-    usable, keys = station_positions(stations), ["zip", "wx_date"]
+    usable, daily = station_positions(stations), daily.where(is_plausible("tmax"))
+    reporters = split_join(usable, daily.select("station_id").distinct(), ["station_id"], "left_semi")
     located = split_join(zip_days.distinct(), positions.select("zip").distinct(), ["zip"], "left_semi")
-    asked, reports = side_by_side(
-        highs.sparkSession,
+    asked, ranked = side_by_side(
+        daily.sparkSession,
         lambda: checkpoint(located.where(usable.exists())),
-        lambda: checkpoint(highs.select("station_id", F.col("observation_date").alias("wx_date"), "high_temp")),
+        lambda: checkpoint(SpatialIndex(reporters, "station_id").nearest(positions, "zip", shortlist)),
     )
-    reporters = split_join(usable, reports.select("station_id").distinct(), ["station_id"], "left_semi")
-    shortlisted = split_join(asked, SpatialIndex(reporters, "station_id").nearest(positions, "zip", shortlist), ["zip"])
-    answers = top_per_group(split_join(shortlisted, reports, ["station_id", "wx_date"]), keys, ["place"], 1)
-    found = checkpoint(asked.join(answers, keys, "left").select(*keys, "station_id", "distance_km", "high_temp"))
+    shortlisted = asked.join(broadcast_per_zip(ranked), "zip")
+    answers = split_join(shortlisted, _reports(of_mapped_stations(daily, ranked)), ["station_id", "wx_date"])
+    found = checkpoint(_answered(asked, top_per_group(answers, _ZIP_DAY, ["place"], 1)))
 
     is_answered = F.col("station_id").isNotNull()
-    left_over = found.where(~is_answered).select(*keys)
-    others = split_join(reports, left_over.select("wx_date").distinct(), ["wx_date"], "left_semi")
+    left_over = found.where(~is_answered).select(*_ZIP_DAY)
+    open_days = left_over.select(F.col("wx_date").alias("observation_date")).distinct()
+    others = split_join(daily, open_days, open_days.columns, "left_semi")
     if others.isEmpty():
         return found
-    by_day = SpatialIndex(split_join(others, usable, ["station_id"]), "station_id", within=["wx_date"])
-    farther = by_day.nearest(split_join(left_over, positions.distinct(), ["zip"]), "zip").drop("place")
-    return found.where(is_answered).unionByName(left_over.join(farther, keys, "left"))
+    by_day = SpatialIndex(split_join(_reports(others), usable, ["station_id"]), "station_id", within=["wx_date"])
+    farther = by_day.nearest(split_join(left_over, positions.distinct(), ["zip"]), "zip")
+    return found.where(is_answered).union(_answered(left_over, farther))
+
+
+def _reports(daily: DataFrame) -> DataFrame:
+    return trusted_highs(daily).select("station_id", F.col("observation_date").alias("wx_date"), "high_temp")
+
+
+def _answered(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    return asked.join(answers, _ZIP_DAY, "left").select(*_ZIP_DAY, "station_id", "distance_km", "high_temp")
 
 
 @job
@@ -104,7 +122,7 @@ def weather_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check which dates the suppliers' weather covers, and with how many rows, without building it."""
     highs = read_reported_highs(spark, data_dir)
     per_station = highs.groupBy("station_id").agg(*_date_range(), F.count("*").alias("readings"))
-    return per_station.join(F.broadcast(read_station_map(spark, data_dir)), "station_id").agg(
+    return per_station.join(broadcast_per_zip(read_station_map(spark, data_dir)), "station_id").agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         or_zero(F.sum("readings")).alias("row_count"),
@@ -115,7 +133,8 @@ def weather_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_high_interpolated(spark: SparkSession, data_dir: str, count: int = RANKED_STATIONS) -> DataFrame:
     """Estimate each supplier ZIP's daily high from its nearest stations, weighted by distance."""
     positions, stations = read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations")
-    return interpolated_highs(ranked_stations(positions, stations, count), station_daily_highs(spark, data_dir))
+    ranked = checkpoint(ranked_stations(positions, stations, count))
+    return interpolated_highs(ranked, read_input(spark, data_dir, "weather_daily"))
 
 
 @job
@@ -125,4 +144,4 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
     zips = zip_per_supplier_row(read_input(spark, data_dir, "supplier_master")).distinct()
     zip_days = split_join(days, zips, ["supplier_id"]).select("zip5", "transaction_date").toDF("zip", "wx_date")
     positions, stations = read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations")
-    return nearest_reported_highs(zip_days, positions, stations, station_daily_highs(spark, data_dir))
+    return nearest_reported_highs(zip_days, positions, stations, read_input(spark, data_dir, "weather_daily"))

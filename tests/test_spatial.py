@@ -6,7 +6,10 @@ import pytest
 
 from ledgervane.operators.linkage import with_cluster
 from ledgervane.operators.spatial import SpatialIndex
+from ledgervane.plans.suppliers.zips import read_supplier_positions
 from ledgervane.plans.weather.stations import approx_nearest_station
+from ledgervane.plans.weather.zip_series import nearest_reported_highs
+from ledgervane.sources.inputs import read_input
 from tests.globe import distance_km, scatter
 from tests.support import assert_same_rows, final_plan, frame, rows_of, stated
 
@@ -92,6 +95,15 @@ def test_approximate_job_stays_within_ten_percent(spark, data_dir):
         assert found[0] == best[0] and best[3] - 1e-6 <= found[2] <= 1.1 * best[3] + 1e-6
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
+def test_days_that_the_shortlist_misses_are_found_by_the_full_search(spark, data_dir):
+    expected = stated(data_dir, "nearest_reporting_station")
+    zip_days = spark.createDataFrame(expected.select(["zip", "wx_date"]))
+    weather = [read_input(spark, data_dir, table) for table in ("weather_stations", "weather_daily")]
+    found = nearest_reported_highs(zip_days, read_supplier_positions(spark, data_dir), *weather, shortlist=1)
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("sparse_up_to", [1, 16])
 def test_linkage(spark, sparse_up_to):
     draw, points = random.Random(3), []
