@@ -27,7 +27,11 @@ log = logging.getLogger(__name__)
 
 CHANGE_KIND = "change_kind"
 DELETE = "delete"
-MERGES_BETWEEN_REWRITES = 16
+
+# Merged changes are folded into the table once they are this many, and this large a share of its
+# rows. So the cost of rewriting stays in proportion to what has changed.
+MERGES_BEFORE_REWRITE = 16
+CHANGED_SHARE_BEFORE_REWRITE = 0.25
 
 _MANIFEST = "_manifest.json"
 _WRITE = "table_write"
@@ -36,14 +40,21 @@ _WRITE = "table_write"
 class _Manifest(NamedTuple):
     schema: StructType
     folders: Sequence[str] = ()
+    written_rows: int = 0
     merged_folders: Sequence[str] = ()
+    merged_rows: int = 0
     merge_keys: Sequence[str] = ()
     notes: Mapping[str, Any] | None = None
 
+    def is_due_for_rewrite(self) -> bool:
+        has_changed_much = self.merged_rows >= CHANGED_SHARE_BEFORE_REWRITE * self.written_rows
+        return has_changed_much and len(self.merged_folders) >= MERGES_BEFORE_REWRITE
+
 
 class _Write(NamedTuple):
     folder: str
     summary: str
+    row_count: int = 0
 
 
 class StoredTable:
@@ -98,9 +109,9 @@ class StoredTable:
     def replace(self, rows: DataFrame, report: Sequence[Column] = (), partition_by: str | None = None) -> DataFrame:
         """Make `rows`, which may read this table, its whole content, and return them as stored."""
         write = self._write(rows, report, partition_by)
-        manifest = _Manifest(rows.schema, self._partitions(write.folder) if partition_by else [write.folder])
-        self._publish(write, manifest)
-        return self._scan(manifest.schema, manifest.folders)
+        folders = self._partitions(write.folder) if partition_by else [write.folder]
+        self._publish(write, _Manifest(rows.schema, folders, write.row_count))
+        return self._scan(rows.schema, folders)
 
     def replace_partition(self, rows: DataFrame, column: str, value: Any) -> None:
         """Replace the partition of one date or number by the `rows` that belong there, if any."""
@@ -111,23 +122,21 @@ class StoredTable:
 
     def append(self, rows: DataFrame, report: Sequence[Column] = ()) -> None:
         """Add `rows`, matched to the table's columns by name and cast to their types."""
-        manifest = self._manifest_to_extend(rows.schema, merges_allowed=0)
+        manifest = self._manifest_to_extend(rows.schema, merge_keys=[])
         write = self._write(conformed(rows, manifest.schema), report)
-        self._publish(write, manifest._replace(folders=[*manifest.folders, write.folder]))
+        folders, written_rows = [*manifest.folders, write.folder], manifest.written_rows + write.row_count
+        self._publish(write, manifest._replace(folders=folders, written_rows=written_rows))
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], report: Sequence[Column] = ()) -> None:
+    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all rows of each key that occurs in `changes`. Null keys match each other.
 
         A change whose optional `change_kind` is `delete` only takes the key's stored rows away.
         Just the changes are written; now and then they are folded into a rewritten table.
         """
-        earlier = self._newest_manifest()
-        has_same_keys = earlier is not None and list(earlier.merge_keys) == list(keys)
-        allowed = MERGES_BETWEEN_REWRITES - 1 if has_same_keys else 0
-        manifest = self._manifest_to_extend(changes.drop(CHANGE_KIND).schema, allowed)
-        write = self._write(conformed(changes, _widened(manifest.schema, {CHANGE_KIND: TEXT})), report)
-        merged_folders = [*manifest.merged_folders, write.folder]
-        self._publish(write, manifest._replace(merged_folders=merged_folders, merge_keys=keys))
+        manifest = self._manifest_to_extend(changes.drop(CHANGE_KIND).schema, keys)
+        write = self._write(conformed(changes, _widened(manifest.schema, {CHANGE_KIND: TEXT})))
+        folders, merged_rows = [*manifest.merged_folders, write.folder], manifest.merged_rows + write.row_count
+        self._publish(write, manifest._replace(merged_folders=folders, merged_rows=merged_rows, merge_keys=keys))
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a column, unless it is there. It is null in existing rows; no data is rewritten."""
@@ -187,12 +196,12 @@ class StoredTable:
             raise MissingInputError(f"No complete table is stored at {self.path}.")
         return manifest
 
-    def _manifest_to_extend(self, schema: StructType, merges_allowed: int) -> _Manifest:
+    def _manifest_to_extend(self, schema: StructType, merge_keys: Sequence[str]) -> _Manifest:
         manifest = self._newest_manifest() or _Manifest(schema)
-        if len(manifest.merged_folders) <= merges_allowed:
-            return manifest
-        self.compact()
-        return self._manifest()
+        if manifest.merged_folders and (manifest.merge_keys != list(merge_keys) or manifest.is_due_for_rewrite()):
+            self.compact()
+            return self._manifest()
+        return manifest
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -63,7 +63,7 @@ def test_a_merge_replaces_all_rows_of_its_keys(table, pairs):
 
 
 def test_merges_are_folded_in_now_and_then(table, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BETWEEN_REWRITES", 2)
+    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", 2)
     for step in range(5):
         table.merge(pairs((step, "own"), (None, str(step))), ["k"])
     assert_same_rows(table.read(), [(None, "4"), *[(step, "own") for step in range(5)]])
@@ -72,6 +72,14 @@ def test_merges_are_folded_in_now_and_then(table, pairs, monkeypatch):
     assert len(read_folders) == 2 and len(superseded) == 5 and not read_folders & superseded
 
 
+def test_small_merges_never_rewrite_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", 2)
+    table.replace(spark.range(100))
+    for step in range(4):
+        table.merge(spark.range(step, step + 1), ["id"])
+    assert table.superseded_folders() == [] and table.read().count() == 100
+
+
 def test_merges_by_other_keys_and_appends_can_follow_a_merge(table, pairs):
     table.merge(pairs((1, "a"), (2, "b")), ["k"])
     table.merge(pairs((3, "a")), ["v"])
