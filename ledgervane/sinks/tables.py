@@ -214,7 +214,8 @@ class StoredTable:
         folder, figures = self._next_folder(), Observation()
         observed = rows.observe(figures, F.count("*").alias("row_count"), *report)
         observed.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        return _Write(folder, ", ".join(f"{name}={value}" for name, value in figures.get.items()))
+        summary = ", ".join(f"{name}={value}" for name, value in figures.get.items())
+        return _Write(folder, summary, figures.get["row_count"])
 
     def _publish(self, write: _Write, manifest: _Manifest) -> None:
         stored = manifest._asdict() | {"schema": manifest.schema.jsonValue(), "notes": self._notes}
