@@ -22,7 +22,7 @@ from ledgervane.plans.loads.staging import LANDING_TABLES
 from ledgervane.plans.loads.suppliers import store_supplier_copy
 from ledgervane.plans.payables.reconciliation import largest_order_ids, reconcile
 from ledgervane.plans.suppliers.zips import centroids, distinct_zips, supplier_positions, zip_per_supplier_row
-from ledgervane.plans.weather.invoices import final_rows, store_final_table
+from ledgervane.plans.weather.invoices import final_rows, store_final_table, supplier_places
 from ledgervane.plans.weather.readings import reported_highs
 from ledgervane.plans.weather.stations import nearest_stations
 from ledgervane.plans.weather.zip_series import store_zip_weather
@@ -85,24 +85,26 @@ class BatchRun:
         self._inputs = inputs
         self._highs = reported_highs(inputs.weather_series)
         self._now = now
-
-    def load(self) -> None:
-        """Bring the four sources into their stored tables."""
         log.info("Run %s writes to %s", self.run_id, self.warehouse.path)
-        self._run_stages(
-            supplier_invoices=self._load_invoices,
-            order_load_history=self._load_order_lines,
-            zip_areas=self._load_zip_areas,
-            suppliers=self._load_suppliers,
-        )
+
+    def load_purchases(self) -> None:
+        """Store the invoices and the order lines, and go no further."""
+        self._run_stages(supplier_invoices=self._load_invoices, order_load_history=self._load_order_lines)
 
     def complete(self) -> DataFrame:
         """Do all that this run has not done yet, and return the final table."""
-        self.load()
-        self._run_stages(reconciliation=self._reconcile, zip_weather=self._locate_weather)
+        side_by_side(self.warehouse.spark, self._purchasing_branch, self._weather_branch)
         self._run_stages(invoice_weather=self._join_weather)
         return self._read("invoice_weather")
 
+    def _purchasing_branch(self) -> None:
+        self.load_purchases()
+        self._run_stages(reconciliation=self._reconcile)
+
+    def _weather_branch(self) -> None:
+        self._run_stages(zip_areas=self._load_zip_areas, suppliers=self._load_suppliers)
+        self._run_stages(zip_weather=self._locate_weather)
+
     def _run_stages(self, **stages: Callable[[], None]) -> None:
         """Run independent stages at once. Each is named for the table that it writes last."""
         done = [table for table in stages if self.warehouse.table(table).note("run_id") == self.run_id]
@@ -140,7 +142,7 @@ class BatchRun:
         store_zip_weather(station_map, self._highs, self.warehouse)
 
     def _join_weather(self) -> None:
-        places = zip_per_supplier_row(self._read("suppliers")).withColumnRenamed("zip5", "zip_code")
+        places = supplier_places(self._read("suppliers"))
         highs = self._read("zip_weather").withColumnRenamed("zip", "zip_code")
         store_final_table(final_rows(self._read("reconciliation"), places, highs, by="zip_code"), self.warehouse)
 
@@ -187,8 +189,8 @@ def procurement_full_run(
 def restart_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BOOKS_CLOSED_AT
 ) -> DataFrame:
-    """Rehearse a recovery: stop the batch after its loads, start it again, and count every stage's rows."""
+    """Rehearse a recovery: stop the batch before it reconciles, start it again, and count every stage's rows."""
     stopped = BatchRun(BatchInputs.read(spark, data_dir), output_dir, now)
-    stopped.load()
+    stopped.load_purchases()
     procurement_full_run(spark, data_dir, stopped.warehouse.path, run_id=stopped.run_id, now=now)
     return row_counts(stopped.warehouse)

@@ -34,10 +34,16 @@ FINAL_COLUMNS = [
 ]
 
 
+def supplier_places(suppliers: DataFrame) -> DataFrame:
+    """Each distinct `supplier_id` and `zip_code`, with the number of `supplier_rows` that have them."""
+    places = zip_per_supplier_row(suppliers).groupBy("supplier_id", F.col("zip5").alias("zip_code"))
+    return places.agg(F.count("*").alias("supplier_rows"))
+
+
 def supplier_stations(suppliers: DataFrame, station_map: DataFrame) -> DataFrame:
-    """`supplier_id`, `zip_code` and `station_id` of every supplier row whose ZIP has a station."""
+    """The `supplier_places` whose ZIP has a station, with its `station_id`."""
     served = broadcast_per_zip(station_map.select(F.col("zip").alias("zip_code"), "station_id"))
-    return zip_per_supplier_row(suppliers).withColumnRenamed("zip5", "zip_code").join(served, "zip_code")
+    return supplier_places(suppliers).join(served, "zip_code")
 
 
 def read_supplier_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +58,8 @@ def read_places_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFr
 
 
 def home_stations(places: DataFrame) -> DataFrame:
-    """One of the `supplier_stations` rows per supplier: that of its lowest ZIP."""
-    return top_per_group(places, ["supplier_id"], ["zip_code"], 1).drop("place")
+    """Each supplier's lowest `zip_code` among the `supplier_stations`, and its `station_id`."""
+    return top_per_group(places, ["supplier_id"], ["zip_code"], 1).select("supplier_id", "zip_code", "station_id")
 
 
 def placed_invoices(reconciled: DataFrame, places: DataFrame) -> DataFrame:
@@ -70,8 +76,13 @@ def join_weather(reconciled: DataFrame, places: DataFrame, highs: DataFrame, by:
     return split_join(placed_invoices(reconciled, places), highs, [by, "wx_date"])
 
 
+def per_supplier_row(joined: DataFrame) -> DataFrame:
+    """The final columns, once for each of the `supplier_rows`. Repeating rows last keeps them out of the joins."""
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "supplier_rows"))).select(*FINAL_COLUMNS)
+
+
 def final_rows(reconciled: DataFrame, places: DataFrame, highs: DataFrame, by: str = "station_id") -> DataFrame:
-    return join_weather(reconciled, places, highs, by).select(*FINAL_COLUMNS)
+    return per_supplier_row(join_weather(reconciled, places, highs, by))
 
 
 def read_final_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgervane.operators.joins import split_join
-from ledgervane.plans.weather.invoices import FINAL_COLUMNS, placed_invoices
+from ledgervane.plans.weather.invoices import per_supplier_row, placed_invoices
 from ledgervane.plans.weather.readings import reported_highs
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.streaming.runner import append_once, start_stream
@@ -22,6 +22,6 @@ def store_waiting_invoices(reconciled: DataFrame, places: DataFrame, warehouse:
 def follow_invoice_weather(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append to `live_invoice_weather` the waiting invoices of each arriving reading's station and day."""
     waiting = warehouse.table("invoices_awaiting_weather").read()
-    completed = split_join(reported_highs(readings), waiting, ["station_id", "wx_date"]).select(*FINAL_COLUMNS)
+    completed = per_supplier_row(split_join(reported_highs(readings), waiting, ["station_id", "wx_date"]))
     store = functools.partial(append_once, warehouse.table("live_invoice_weather"))
     return start_stream(completed, warehouse, "invoice_weather", store, every)
