@@ -60,6 +60,8 @@ DATE_TEXTS += ["2024-02-30", "2024-6-3", "2024", "13/1/2024", "2024-06-03 10:00:
 TIME_TEXTS = ["2024-03-10 02:30:00", "2024-06-03 10:00:00.1234567"]
 TIME_TEXTS += ["2024-06-03 24:00:00", "2024-06-03T10:00:00", "2024-06-03"]
 AMOUNTS = [Decimal(text) for text in ("0", "0.005", "-0.005", "10", "10.0049", "95", "100", "105", "60000")]
+HUGE_AMOUNTS = [Decimal("9999999999.9999"), Decimal("-99999999999999.9999")]
+LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 ARRIVALS = [datetime(2024, 3, 10, 2, 30), datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 5)]
 
 
@@ -70,13 +72,14 @@ class _Draw(random.Random):
     def day(self):
         start = self.choice([date(2024, 5, 27), date(2024, 5, 27), date(2024, 6, 26), date(2024, 7, 24)])
         rare = [date(2023, 12, 31), date(2024, 11, 3), date(2024, 12, 3), date(2025, 1, 2), date(2025, 2, 1)]
+        rare += [date(1, 1, 8), date(1582, 10, 10), date(9999, 12, 31)]
         return self.maybe(rare, 0.3) if self.random() < 0.15 else start + timedelta(self.randrange(9))
 
     def arrival(self):
         return self.choice(ARRIVALS)
 
     def money(self):
-        return self.maybe(AMOUNTS)
+        return self.maybe(HUGE_AMOUNTS if self.random() < 0.02 else AMOUNTS)
 
     def with_repeats(self, rows):
         return self.sample(rows + self.sample(rows, len(rows) // 5), len(rows) + len(rows) // 5)
@@ -86,7 +89,7 @@ def _lines(draw: _Draw) -> list[tuple]:
     lines = [
         (
             draw.maybe(range(3)),
-            draw.maybe([-50, *range(45)]),
+            draw.maybe([LOWEST_ID, HIGHEST_ID, *range(44)]),
             draw.maybe(range(1, 6)),
             draw.day(),
             draw.day(),
@@ -106,10 +109,10 @@ def _lines(draw: _Draw) -> list[tuple]:
 def _ledger(draw: _Draw) -> list[tuple]:
     transactions = [
         (
-            draw.maybe(range(260)),
+            draw.maybe([LOWEST_ID, HIGHEST_ID] * 3 + list(range(250))),
             draw.maybe([1, 1, 1, 2, 2, 3, 4, 5, 6, 99]),
             draw.maybe([1, 1, 1, 1, 2, 3]),
-            draw.maybe([-50, *range(18)], 0.3),
+            draw.maybe([LOWEST_ID, HIGHEST_ID, *range(17)], 0.3),
             draw.maybe([1]),
             draw.maybe(["INV-1", "inv 1", "01", "1", "--", "", "Ü1"]),
             draw.day(),
@@ -127,7 +130,7 @@ def _ledger(draw: _Draw) -> list[tuple]:
 def _suppliers(draw: _Draw) -> list[tuple]:
     marks = ["ZZ 11", "zz-11", "011", "22", "33", "000-000", "none", *map(str, range(100, 140))]
     placed = [(1, "00501"), (1, "501-1234"), (2, "90210"), (3, "N/A"), (4, "77777")]
-    others = [(draw.maybe(range(6, 30)), draw.maybe(POSTAL_CODES)) for _ in range(35)]
+    others = [(draw.maybe([LOWEST_ID, HIGHEST_ID, *range(6, 28)]), draw.maybe(POSTAL_CODES)) for _ in range(35)]
     return draw.with_repeats(
         [
             (
@@ -136,7 +139,7 @@ def _suppliers(draw: _Draw) -> list[tuple]:
                 draw.maybe([1, 2**62]),
                 draw.maybe(marks),
                 draw.maybe(marks),
-                draw.maybe([0, 30], 0.3),
+                draw.maybe([0, 30, 30, -(2**31)], 0.3),
                 draw.maybe(TEXTS),
                 code,
                 draw.maybe(TEXTS + LONG_TEXTS),
@@ -147,7 +150,8 @@ def _suppliers(draw: _Draw) -> list[tuple]:
 
 
 def _daily(draw: _Draw) -> list[tuple]:
-    highs = [0.0, -0.1, -0.04, 0.05, 1.15, 2.25, -2.25, 5.0, 4.99, 20.0, 60.0, -90.0, 60.01, -999.9, NAN, None]
+    highs = [0.0, -0.0, -0.1, -0.04, 0.05, 1.15, 2.25, -2.25, 5.0, 4.99, 20.0, 60.0, -90.0]
+    highs += [60.01, -999.9, float("inf"), NAN, None]
     return [
         (f"S{station}", day, 50.0, draw.choice(highs), draw.choice(highs), None, draw.arrival())
         for station in range(len(STATIONS) + 1)

@@ -5,8 +5,9 @@ import pytest
 
 from ledgervane.cli import main
 from ledgervane.plans.catalog import all_jobs
+from ledgervane.plans.statements import statement
 from ledgervane.sources.inputs import read_input
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, run_sql, stated
 
 
 @pytest.fixture
@@ -30,10 +31,11 @@ def test_batch_from_a_database_then_sql_over_its_views(spark, awkward_dir, folde
     assert "[90210]" in capsys.readouterr().out
 
 
-def test_job_with_a_changed_parameter_saved_twice(folders, warehouse, capsys):
+def test_job_with_a_changed_parameter_saved_twice(awkward_dir, folders, warehouse, capsys):
     for _ in range(2):
         assert main(["job", "payables_aging", *folders, "--set", "reporting_day=2020-01-01", "--save-as", "aging"]) == 0
-    assert_same_rows(warehouse.table("aging").read().select("age_bucket").distinct(), [("not_due",), ("undated",)])
+    expected = run_sql(awkward_dir, statement("payables_aging").replace("2025-02-01", "2020-01-01"))
+    assert_same_rows(warehouse.table("aging").read(), expected)
     capsys.readouterr()
     assert main(["superseded", *folders[2:]]) == 0
     assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == ["table_write=1"]

@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -62,13 +63,17 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
-def test_regression_matches_numpy(spark, data_dir):
+def test_regression_matches_exact_arithmetic(spark, data_dir):
     final = stated(data_dir, "invoice_weather").to_pandas()
-    final = final[final.high_temp.between(-90, 60) & final.amount_excluding_tax.notna()]
-    design = np.column_stack([np.ones(len(final)), final.high_temp, final.po_total_amount.astype(float)])
-    coefficients, (squares,), *_ = np.linalg.lstsq(design, final.invoiced_vs_quoted.astype(float))
-    errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * squares / (len(final) - 3))
-    expected = zip(["intercept", "high_temp", "po_total_amount"], coefficients, errors, [len(final)] * 3)
+    final = final[final.high_temp.between(-90, 60) & final.amount_excluding_tax.notna()].assign(intercept=1)
+    terms = ["intercept", "high_temp", "po_total_amount"]
+    design, outcome = final[terms].map(Fraction).to_numpy(), final.invoiced_vs_quoted.map(Fraction).to_numpy()
+    a, b, c = design.T @ design
+    inverse = np.array([np.cross(b, c), np.cross(c, a), np.cross(a, b)]) / (a @ np.cross(b, c))
+    coefficients = inverse @ (design.T @ outcome)
+    noise = sum((outcome - design @ coefficients) ** 2) / (len(final) - 3)
+    errors = [math.sqrt(noise * weight) for weight in np.diag(inverse)]
+    expected = zip(terms, map(float, coefficients), errors, [len(final)] * 3)
     assert_same_rows(variance_weather_regression(spark, data_dir), expected)
 
 
