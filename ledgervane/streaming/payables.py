@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +15,6 @@ from ledgervane.functions.times import week_start
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.payables.balances import is_open_item
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, VERSION_ORDER
-from ledgervane.plans.payables.orders import distinct_lines
 from ledgervane.plans.payables.reconciliation import (
     INVOICE_GROUP,
     ORDER,
@@ -21,20 +24,44 @@ from ledgervane.plans.payables.reconciliation import (
     of_orders,
     order_totals,
 )
-from ledgervane.schemas import CENTS_TOTAL, MONEY_TOTAL
+from ledgervane.schemas import CENTS_TOTAL, MONEY_TOTAL, ORDER_LINE_COLUMNS, names_of
 from ledgervane.session import checkpoint
 from ledgervane.sinks.tables import replacing
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.streaming.runner import append_once, start_stream
 
 
+def _first_sightings(rows: DataFrame, key: str) -> DataFrame:
+    """Each `key` once in the whole stream, where rows with one key are equal.
+
+    Streaming deduplication has no step before its shuffle, so a row that arrives in millions of copies
+    would go to one task. Dropping the repeats within each Arrow batch first prevents that.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(distinct, rows.schema).dropDuplicates([key])
+
+
 def follow_weekly_receipts(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep `live_weekly_receipts`: per supplier and week, the distinct lines received and their value."""
+    """Keep `live_weekly_receipts`: per supplier and week, the distinct lines received and their value.
+
+    The state remembers each line by its SHA-256 digest.
+    """
     table = warehouse.table("live_weekly_receipts")
+    as_text = F.to_json(F.struct(*names_of(ORDER_LINE_COLUMNS)), {"ignoreNullFields": "true"})
+    received = lines.where(F.col("supplier_id").isNotNull() & F.col("last_receipt_date").isNotNull()).select(
+        F.unhex(F.sha2(as_text, 256)).alias("digest"),
+        "supplier_id",
+        week_start("last_receipt_date").alias("week_start"),
+        line_amount().alias("amount"),
+    )
     totals = (
-        distinct_lines(lines.where(F.col("supplier_id").isNotNull() & F.col("last_receipt_date").isNotNull()))
-        .groupBy("supplier_id", week_start("last_receipt_date").alias("week_start"))
-        .agg(F.count("*").alias("line_count"), F.sum(line_amount()).cast(CENTS_TOTAL).alias("received_amount"))
+        _first_sightings(received, "digest")
+        .groupBy("supplier_id", "week_start")
+        .agg(F.count("*").alias("line_count"), F.sum("amount").cast(CENTS_TOTAL).alias("received_amount"))
     )
 
     def store(updated: DataFrame, _: int) -> None:
