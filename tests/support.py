@@ -50,9 +50,9 @@ def run_sql(data_dir: str, sql: str, **other_tables: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def stated(data_dir: str, name: str, **replaced_tables: pa.Table) -> pa.Table:
+def stated(data_dir: str, name: str, **other_tables: pa.Table) -> pa.Table:
     """What the plain SQL statement `name` gives."""
-    return run_sql(data_dir, statement(name), **replaced_tables)
+    return run_sql(data_dir, statement(name), **other_tables)
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

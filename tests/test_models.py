@@ -21,7 +21,7 @@ from ledgervane.plans.weather.imputation import impute_missing_highs
 from ledgervane.plans.weather.variance import regional_spend_weather, variance_weather_regression
 from tests import awkward_tables
 from tests.globe import direction, distance_km
-from tests.support import assert_same_rows, frame, input_rows, rows_of, run_sql, settings, stated
+from tests.support import assert_same_rows, frame, input_rows, rows_of, settings, stated
 
 
 def assert_quantiles(result, values_by_month):
@@ -52,11 +52,7 @@ def test_quantiles_of_more_rows_than_the_sketch_keeps_and_more_digits_than_a_dou
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = """
-        SELECT unnest([strftime(order_date, '%Y-%m'), 'all']) AS period, * FROM po_lines WHERE order_date IS NOT NULL
-    """
-    counts = "count(*), count(DISTINCT purchase_order_id), count(DISTINCT supplier_id), count(DISTINCT stock_item_id)"
-    expected = rows_of(run_sql(data_dir, f"SELECT period, {counts} FROM ({exact}) GROUP BY period"))
+    expected = rows_of(stated(data_dir, "exact_distinct_orders"))
     for found, wanted in zip(rows_of(estimates.approx_distinct_orders(spark, data_dir)), expected, strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
@@ -105,8 +101,7 @@ def test_every_later_order_gets_a_risk(spark, data_dir):
 
 def test_risk_beats_the_share_among_short_and_full_deliveries(spark, sample_dir):
     earlier, later = labelled_orders(sample_dir)
-    short_lines = "SELECT purchase_order_id, supplier_id FROM po_lines WHERE received_outers < ordered_outers"
-    short = set(rows_of(run_sql(sample_dir, short_lines)))
+    short = set(rows_of(stated(sample_dir, "short_orders")))
     share = [statistics.mean(hit for order, hit in earlier.items() if (order in short) == side) for side in (0, 1)]
     baseline = statistics.mean((share[order in short] - hit) ** 2 for order, hit in later.items())
     scored = rows_of(overbilling_risk_model(spark, sample_dir))
@@ -202,15 +197,7 @@ def test_regions_are_filled_when_most_zips_share_a_spot(spark, spots):
 
 
 def test_the_regional_report_sums_the_final_table_by_region(spark, data_dir):
-    report = f"""
-        SELECT region_id, date_trunc('month', wx_date)::DATE AS invoice_month, count(*) AS row_count,
-               sum(coalesce(amount_excluding_tax, 0)) AS invoiced_amount, sum(invoiced_vs_quoted) AS net_variance,
-               avg(high_temp) AS mean_high
-        FROM ({statement("invoice_weather")}) JOIN regions ON zip = zip_code
-        WHERE high_temp BETWEEN -90 AND 60
-        GROUP BY ALL
-    """
-    expected = run_sql(data_dir, report, regions=supplier_regions(spark, data_dir).toArrow())
+    expected = stated(data_dir, "totals_by_given_region", supplier_regions=supplier_regions(spark, data_dir).toArrow())
     assert_same_rows(regional_spend_weather(spark, data_dir), expected)
 
 

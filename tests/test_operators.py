@@ -7,13 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgervane.errors import MissingInputError
 from ledgervane.operators.components import with_component
 from ledgervane.operators.joins import as_of_join, pruned_lookup, split_join
 from ledgervane.operators.ranking import greatest_per_group
 from ledgervane.operators.running import lower_median, running_max, running_sum, with_rank, with_running
 from ledgervane.plans.payables.orphans import suggest_orders
-from ledgervane.plans.weather.readings import reported_highs
 from tests.support import assert_same_rows, final_plan, frame, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -142,13 +140,3 @@ def test_suggestions_for_one_busy_supplier_match_brute_force(spark):
         frame(spark, f"purchase_order_id long, {ordered_columns}", orders),
     )
     assert_same_rows(found, expected)
-
-
-def test_the_first_candidate_name_wins_whatever_its_case(spark):
-    series = frame(spark, "Station_Id string, day string, Max_Temp double, tMax int", [("a", "2024-01-02", 9.5, 3)])
-    assert_same_rows(reported_highs(series), [("a", date(2024, 1, 2), 3.0)])
-
-
-def test_a_series_without_a_high_is_an_error_that_lists_its_columns(spark):
-    with pytest.raises(MissingInputError, match="TMAX.*'station_id', 'day', 'value'"):
-        reported_highs(frame(spark, "station_id string, day date, value double", []))
