@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: each task sends a few kilobytes per month, whatever it has read."""
+"""Estimates from mergeable sketches: what a task sends per month has a fixed size, however much it has read."""
 
 from __future__ import annotations
 
@@ -13,10 +13,10 @@ from ledgervane.sources.inputs import read_input
 
 PERCENTAGES = (1, 5, 25, 50, 75, 95, 99)
 
-# Gives distinct counts a standard error of 0.4 percent.
-_HLL_BUCKET_BITS = 16
-# Keeps a quantile's rank within 0.02 percent of the rows, and exact for up to this many rows.
-_KLL_SIZE = 16_384
+# Gives distinct counts a standard error of 0.8 percent, in 16 kB.
+_HLL_BUCKET_BITS = 14
+# Keeps a quantile's rank within 0.04 percent of the rows 99 times in 100, in 200 kB.
+_KLL_SIZE = 8_192
 
 _COUNTED = {"order_count": "purchase_order_id", "supplier_count": "supplier_id", "item_count": "stock_item_id"}
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgervane.operators.regression import least_squares
 from ledgervane.plans.payables import estimates
 from ledgervane.plans.payables.risk import overbilling_risk_model
-from ledgervane.plans.statements import statement
 from ledgervane.plans.suppliers.regions import regions_of, supplier_regions
 from ledgervane.plans.weather.imputation import impute_missing_highs
 from ledgervane.plans.weather.variance import regional_spend_weather, variance_weather_regression
