@@ -55,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _contracted(edges: DataFrame) -> DataFrame:
     """Turn the edges of each Arrow batch into stars. This costs no shuffle and saves whole steps."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, ends = np.unique(np.concatenate([batch["node"], batch["lower"]]), return_inverse=True)
             one, other = np.split(ends, 2)
@@ -67,7 +67,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
             leaves = nodes[root] != nodes
             yield pa.record_batch({"node": nodes[leaves], "lower": nodes[root][leaves]})
 
-    return checkpoint(edges.mapInArrow(contract, "node bigint, lower bigint"))
+    return checkpoint(edges.mapInArrow(to_stars, "node bigint, lower bigint"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

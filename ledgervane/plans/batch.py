@@ -18,7 +18,7 @@ from ledgervane.plans.catalog import job
 from ledgervane.plans.loads import invoices
 from ledgervane.plans.loads.gazetteer import store_gazetteer, zip_areas
 from ledgervane.plans.loads.orders import store_order_lines
-from ledgervane.plans.loads.staging import LANDING_TABLES
+from ledgervane.plans.loads.staging import LANDING_TABLES, read_landed_files
 from ledgervane.plans.loads.suppliers import store_supplier_copy
 from ledgervane.plans.payables.reconciliation import largest_order_ids, reconcile
 from ledgervane.plans.suppliers.zips import centroids, distinct_zips, supplier_positions, zip_per_supplier_row
@@ -29,7 +29,6 @@ from ledgervane.plans.weather.zip_series import store_zip_weather
 from ledgervane.session import side_by_side
 from ledgervane.sinks.warehouse import Warehouse, log_rows, publish_view
 from ledgervane.sources.inputs import read_input
-from ledgervane.sources.landing import read_landing_folder
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +63,7 @@ class BatchInputs:
         stations = read_input(spark, data_dir, "weather_stations", declared=False)
         series = read_input(spark, data_dir, "weather_daily", declared=False)
         if landing_dir:
-            landed = [read_landing_folder(spark, landing_dir, names) for names in LANDING_TABLES.values()]
+            landed = read_landed_files(spark, landing_dir)
         else:
             landed = [read_input(spark, data_dir, table) for table in LANDING_TABLES]
         if suppliers is None:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.catalog import job
 from ledgervane.sources.inputs import read_input
-from ledgervane.sources.landing import LISTING, by_name, by_pattern, by_prefix, by_suffix, by_wildcard
+from ledgervane.sources.landing import (
+    LISTING,
+    by_name,
+    by_pattern,
+    by_prefix,
+    by_suffix,
+    by_wildcard,
+    read_landing_folder,
+)
 
 # Where each kind of file lands.
 INVOICE_SUFFIX = "Supplier Transactions XML.xml"
@@ -20,11 +28,22 @@ GAZETTEER_PATH = "gazetteer/zcta_2021.txt"
 ORDER_FOLDER = "po_monthly"
 ORDER_WILDCARD = f"{ORDER_FOLDER}/*.csv"
 
-# Each landing table, with the file names that it lists in a real folder.
-LANDING_TABLES = {"invoice_files": "*.xml", "po_files": "*.csv", "gazetteer_files": "*.txt"}
+# In a real folder, a larger delimited file is read in blocks by many tasks.
+LARGE_FILE_BYTES = 128 << 20
+
+LANDING_TABLES = ("invoice_files", "po_files", "gazetteer_files")
 INVOICE_LOG_TARGET = "SUPPLIER_TRANSACTIONS_RAW"
 
 
+def read_landed_files(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The files of a real folder as the three `LANDING_TABLES`."""
+    return [
+        read_landing_folder(spark, folder, "*.xml"),
+        read_landing_folder(spark, folder, "*.csv", LARGE_FILE_BYTES),
+        read_landing_folder(spark, folder, "*.txt", LARGE_FILE_BYTES),
+    ]
+
+
 def invoice_exports(files: DataFrame) -> DataFrame:
     return files.where(by_suffix(INVOICE_SUFFIX))
 

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgervane.operators.columns import with_costly_columns
+from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.schemas import FileColumn
 from ledgervane.session import staged
 from ledgervane.sources.landing import LISTING, VERSION
+from ledgervane.sources.large_files import read_record_texts
 from ledgervane.sources.records import (
     ParsedFiles,
     field_text,
@@ -96,6 +98,22 @@ def _names(dialect: Dialect) -> Column:
 
 def _pieces(files: DataFrame, dialect: Dialect, records_per_piece: int) -> DataFrame:
     """Each version as runs of whole records, every run with the header's `names`."""
+    if "location" not in files.columns:
+        return _pieces_of_texts(files, dialect, records_per_piece)
+    is_large = F.col("location").isNotNull()
+    small = _pieces_of_texts(files.where(~is_large), dialect, records_per_piece)
+    return small.unionByName(_pieces_of_large_files(files.where(is_large), dialect))
+
+
+def _pieces_of_large_files(listings: DataFrame, dialect: Dialect) -> DataFrame:
+    records = read_record_texts(listings, dialect.quoted).toDF("file_uri", "first_record_no", "piece")
+    first_records = records.where(F.col("first_record_no") == 0).select("file_uri", F.col("piece").alias("file_text"))
+    headers = _with_header(listings.select(*LISTING, "file_uri").join(first_records, "file_uri"), dialect)
+    named = headers.select(*LISTING, "file_uri", _names(dialect).alias("names"))
+    return split_join(records, named, ["file_uri"]).drop("file_uri")
+
+
+def _pieces_of_texts(files: DataFrame, dialect: Dialect, records_per_piece: int) -> DataFrame:
     text = F.col("file_text")
     runs = F.regexp_extract_all(text, F.lit(rf"\G(?:{dialect.record_pattern}){{1,{records_per_piece}}}+"), 0)
     line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))

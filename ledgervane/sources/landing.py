@@ -21,21 +21,30 @@ VERSION = ["file_path", "modified_at"]
 LISTING = [*VERSION, "size_bytes"]
 
 
-def read_landing_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str, names: str = "*", most_bytes: int | None = None) -> DataFrame:
     """The UTF-8 files under `folder` as a landing table, with relative paths and times in UTC.
 
     Only files whose name matches the wildcard `names` are listed, and their bytes are only read by
     a plan that uses `file_text`. Spark leaves out empty files, and names that start with `.` or `_`.
+
+    If some files have over `most_bytes`, these get a `location` and a `file_uri` in place of their
+    text. Only the delimited reader can take such a table.
     """
     landing = Folder(spark, folder)
     if not landing.has():
         raise MissingInputError(f"The landing folder {folder} does not exist.")
-    return spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names).select(
+    files = spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    listing = [
         F.substr("path", F.lit(len(landing.path.rstrip("/")) + 2)).alias("file_path"),
         utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    ]
+    text, is_large = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"), F.col("length") > most_bytes
+    if most_bytes is None or files.where(is_large).isEmpty():
+        return files.select(*listing, text)
+    address = [F.col("path").alias("location"), F.col("_metadata.file_path").alias("file_uri")]
+    small, large = files.where(~is_large).select(*listing, text), files.where(is_large).select(*listing, *address)
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def by_pattern(regex: str) -> Column:

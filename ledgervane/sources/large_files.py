@@ -1,0 +1,63 @@
+"""Delimited files that are too large for one task to read.
+
+Spark reads such a file in blocks, line by line. A block cannot know whether it begins inside a quoted
+field, or how many records came before it. Both follow from per-block counts, so only those counts
+are ever gathered per file. Unlike for smaller files, this takes every quote to open or close a field.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgervane.errors import BadInputError
+from ledgervane.functions.numbers import or_zero
+from ledgervane.session import checkpoint
+
+_BLOCK = ["file_uri", "block"]
+
+
+def read_record_texts(listings: DataFrame, quoted: bool) -> DataFrame:
+    """`file_uri`, `record_no` and `record_text` of the files at the listings' `location`.
+
+    The header is record 0. A text ends with its line break.
+    """
+    # Only the paths of the few very large files are collected. Spark would read them as wildcards.
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.location) for row in listings.select("location").collect()]
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))) if quoted else F.lit(0)
+    lines = listings.sparkSession.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.concat(line, F.lit("\n")).alias("record_text"),
+        quotes.alias("quotes"),
+    )
+    if quoted:
+        _refuse_unpaired_quotes(lines)
+    lines = _with_count_so_far(lines, F.col("quotes"), "quotes_so_far")
+    continues = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
+    lines = checkpoint(lines.where(continues | ~F.col("record_text").isin("\n", "\r\n")))
+    lines = _with_count_so_far(lines, (~continues).cast("int"), "records").withColumn("record_no", F.col("records") - 1)
+
+    record, is_whole = ["file_uri", "record_no"], ~continues & (F.col("quotes") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "record_text")))
+    broken = lines.where(~is_whole).groupBy(*record).agg(F.array_join(in_order["record_text"], ""))
+    return lines.where(is_whole).select(*record, "record_text").union(broken)
+
+
+def _refuse_unpaired_quotes(lines: DataFrame) -> None:
+    unpaired = lines.groupBy("file_uri").agg(F.sum("quotes").alias("quotes")).where(F.col("quotes") % 2 == 1).first()
+    if unpaired:
+        raise BadInputError(f"{unpaired.file_uri} has an unpaired quote, and is too large to be read around it.")
+
+
+def _with_count_so_far(lines: DataFrame, count: Column, name: str) -> DataFrame:
+    """Add the sum of `count` over a file's lines up to each one."""
+    earlier_blocks = Window.partitionBy("file_uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*_BLOCK).agg(F.sum(count).alias("in_block"))
+    carried = blocks.select(*_BLOCK, or_zero(F.sum("in_block").over(earlier_blocks)).alias("carried"))
+    own = lines.withColumn(name, F.sum(count).over(Window.partitionBy(*_BLOCK).orderBy("line_no")))
+    return own.join(carried, _BLOCK).withColumn(name, F.col(name) + F.col("carried")).drop("carried")

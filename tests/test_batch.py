@@ -7,6 +7,7 @@ import pytest
 
 from ledgervane.errors import MissingInputError
 from ledgervane.plans import batch
+from ledgervane.plans.loads import staging
 from ledgervane.plans.payables.reconciliation import reconcile_from_files
 from ledgervane.schemas import INPUT_TABLES
 from tests import plain_readers as plain
@@ -72,7 +73,9 @@ def test_a_run_that_keeps_dying_in_mid_write_ends_like_an_undisturbed_one(spark,
     assert warehouse.table("order_load_history").read().count() == len(plain.latest(plain.order_files(awkward_dir)))
 
 
-def test_files_in_a_real_folder_give_the_same_result(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [staging.LARGE_FILE_BYTES, 300])
+def test_files_in_a_real_folder_give_the_same_result(spark, awkward_dir, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(staging, "LARGE_FILE_BYTES", large_file_bytes)
     gazetteers = plain.versions(awkward_dir, "gazetteer_files", ".*")
     for file in plain.latest(plain.invoice_exports(awkward_dir) + plain.order_files(awkward_dir) + gazetteers):
         path = tmp_path / "landing area" / file["file_path"]

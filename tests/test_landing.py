@@ -3,10 +3,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from ledgervane.errors import MissingInputError
+from ledgervane.errors import BadInputError, MissingInputError
 from ledgervane.plans.loads.staging import pending_versions
 from ledgervane.sources import landing
-from tests.support import assert_same_rows, frame, listing
+from ledgervane.sources.delimited import CSV, TSV, read_records
+from tests import plain_readers as plain
+from tests.support import assert_same_rows, frame, listing, settings
 
 MARCH, APRIL = datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 1)
 
@@ -44,3 +46,26 @@ def test_a_version_is_done_only_after_a_successful_load_of_exactly_that_version(
     pending = pending_versions(files, frame(spark, "load_log", log), "RAW").select("file_path", "reason")
     expected = [("edited", "changed"), ("unknown size", "changed"), ("other status", "retry"), ("other table", "new")]
     assert_same_rows(pending, expected)
+
+
+@pytest.mark.parametrize("dialect", [CSV, TSV], ids=["quoted", "unquoted"])
+@pytest.mark.parametrize("block_bytes", ["700", "128m"])
+def test_large_files_read_in_blocks_give_the_same_records(spark, awkward_dir, tmp_path, dialect, block_bytes):
+    texts = [file["file_text"] for file in plain.order_files(awkward_dir)] + ['a\n"' + "\n\r\n" * 999 + '"\n\nb']
+    for number, text in enumerate(texts):
+        (tmp_path / f"[{number}] 100% {{ü}}.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": "0"}):
+        mixed = landing.read_landing_folder(spark, str(tmp_path), most_bytes=500)
+        assert 0 < mixed.where("file_text IS NULL").count() < mixed.count()
+        whole = landing.read_landing_folder(spark, str(tmp_path))
+        assert_same_rows(read_records(mixed, dialect), read_records(whole, dialect))
+
+
+def test_a_large_file_with_an_unpaired_quote_is_refused_only_if_it_is_read(spark, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "large.csv").write_text('a,b\n9" tube,1\n2,3\n')
+    (tmp_path / "small.csv").write_text("a\n1\n")
+    files = landing.read_landing_folder(spark, str(tmp_path), most_bytes=10)
+    assert read_records(files.where(landing.by_name("small.csv")), CSV).count() == 2
+    with pytest.raises(BadInputError, match="large.csv has an unpaired quote"):
+        read_records(files, CSV)
