@@ -37,13 +37,16 @@ def follow_invoice_files(files: DataFrame, warehouse: Warehouse, every: str | No
     refused = warehouse.table("live_refused_documents")
 
     def store(batch: DataFrame, _: int) -> None:
-        with parsed_invoice_exports(_newer_than_stored(batch, versions)) as parsed:
+        # Stale versions are parsed too, so that what is set aside does not depend on the order of arrival.
+        with parsed_invoice_exports(batch) as parsed:
+            newer = _newer_than_stored(parsed.versions, versions)
+            rows = split_join(parsed.rows, newer, _PATH, "left_semi")
             side_by_side(
                 warehouse.spark,
-                lambda: invoices.merge(replacing(parsed.versions.select(*_PATH), parsed.rows), _PATH),
+                lambda: invoices.merge(replacing(newer.select(*_PATH), rows), _PATH),
                 lambda: refused.merge(parsed.rejects, VERSION),
             )
-            versions.merge(parsed.versions, _PATH)
+            versions.merge(newer, _PATH)
 
     return start_stream(invoice_exports(files), warehouse, "invoice_files", store, every)
 

@@ -1,17 +1,19 @@
 """Each stream ends with the batch's result, whatever the order of arrival and wherever it is stopped."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgervane.plans.loads.staging import INVOICE_SUFFIX
 from ledgervane.plans.payables.reconciliation import reconciled_ledger
 from ledgervane.plans.weather.invoices import read_supplier_stations
 from ledgervane.streaming import files, payables, weather
 from ledgervane.streaming.runner import read_arrivals, start_stream
 from tests import plain_readers as plain
-from tests.support import assert_same_rows, stated, stop_before_publishing
+from tests.support import assert_same_rows, frame, listing, stated, stop_before_publishing
 
 
 @pytest.fixture
@@ -49,6 +51,21 @@ def test_invoice_files(replay, awkward_dir, warehouse):
     assert_same_rows(warehouse.table("live_refused_documents").read().select("file_path", "modified_at"), damaged)
 
 
+def test_stale_and_damaged_exports_change_nothing_but_an_empty_one_does(spark, warehouse, tmp_path):
+    def deliver(*days_and_texts):
+        listings = [listing(INVOICE_SUFFIX, text, datetime(2024, 1, day)) for day, text in days_and_texts]
+        frame(spark, "invoice_files", listings).write.parquet(str(tmp_path / "invoice_files.parquet"), mode="append")
+        files.follow_invoice_files(read_arrivals(spark, str(tmp_path), "invoice_files"), warehouse).awaitTermination()
+        return warehouse.table("live_invoices").read().select("supplier_transaction_id")
+
+    # The damaged documents are made up for the test.
+    export = "<root><row><SupplierTransactionID>{}</SupplierTransactionID></row></root>".format
+    assert_same_rows(deliver((3, export(3))), [(3,)])
+    assert_same_rows(deliver((1, "<root>"), (2, export(2)), (3, export(3)), (5, "<root>")), [(3,)])
+    assert_same_rows(deliver((4, "<root/>")), [])
+    assert warehouse.table("live_refused_documents").read().count() == 2
+
+
 def test_order_files(replay, awkward_dir, warehouse):
     replay(files.follow_order_files, ["po_files"], dies_at=["live_order_lines", "live_order_files"])
     current = plain.latest(plain.order_files(awkward_dir))
