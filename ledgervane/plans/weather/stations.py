@@ -17,6 +17,7 @@ from ledgervane.plans.catalog import job
 from ledgervane.plans.suppliers.zips import broadcast_per_zip, read_centroids, read_supplier_positions, zip_positions
 from ledgervane.plans.weather.readings import is_plausible
 from ledgervane.session import checkpoint, side_by_side
+from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.inputs import read_input
 
@@ -61,6 +62,14 @@ def of_mapped_stations(readings: DataFrame, station_map: DataFrame) -> DataFrame
     return readings.join(broadcast_per_zip(station_map.select("station_id")), "station_id", "left_semi")
 
 
+def complete_station_map(table: StoredTable, positions: DataFrame, stations: DataFrame) -> DataFrame:
+    """Give each ZIP that the stored map lacks its nearest of `stations`, and return the map."""
+    if not table.exists():
+        return table.replace(nearest_stations(positions, stations))
+    table.merge(nearest_stations(split_join(positions, table.read(), ["zip"], "left_anti"), stations), ["zip"])
+    return table.read()
+
+
 def reassignments(station_map: DataFrame, challengers: DataFrame) -> DataFrame:
     """The rows of `challengers`, a map over other stations, that beat their ZIP's mapped station."""
     standing = F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(by_distance("station_id"))])
@@ -139,14 +148,14 @@ def refresh_nearest_station(
 ) -> DataFrame:
     """Update the stored `station_map` by searching only the stations opened since a day.
 
-    If no map is stored yet, one is first built from the other stations.
+    ZIPs that are not in the map yet, at first all of them, are mapped to the other stations beforehand.
     """
     positions, stations = read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations")
     is_new = F.coalesce(F.col("opened_on") >= opened_since, F.lit(False))
     table = Warehouse(spark, output_dir).table("station_map")
     earlier, challengers = side_by_side(
         spark,
-        lambda: table.read() if table.exists() else table.replace(nearest_stations(positions, stations.where(~is_new))),
+        lambda: complete_station_map(table, positions, stations.where(~is_new)),
         lambda: nearest_stations(positions, stations.where(is_new)),
     )
     table.merge(reassignments(earlier, challengers), ["zip"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgervane.plans.catalog import all_jobs
 from ledgervane.plans.payables.reconciliation import refresh_reconciliation
+from ledgervane.plans.weather.stations import refresh_nearest_station
 from tests.support import Stopped, assert_same_rows, stated, stop_before_publishing
 
 # Each job with the columns that describe the last run, and what they hold after one without news.
@@ -30,3 +31,9 @@ def test_a_stopped_refresh_does_not_skip_the_rows_that_it_had_read(spark, awkwar
     assert warehouse.table("refreshed_reconciliation").read().isEmpty()
     refreshed = refresh_reconciliation(spark, awkward_dir, warehouse.path)
     assert_same_rows(refreshed.drop("change_kind"), stated(awkward_dir, "reconcile_invoices"))
+
+
+def test_a_refreshed_map_gives_new_zips_their_nearest_among_all_stations(spark, awkward_dir, empty_dir, warehouse):
+    refresh_nearest_station(spark, empty_dir, warehouse.path)
+    refreshed = refresh_nearest_station(spark, awkward_dir, warehouse.path)
+    assert_same_rows(refreshed, stated(awkward_dir, "refresh_nearest_station"))
