@@ -92,9 +92,11 @@ def _session() -> SparkSession:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs with their purposes and parameters."""
+    lines = []
     for name, job in all_jobs().items():
-        defaults = " ".join(f"[{parameter}={value}]" for parameter, value in _defaults(job).items())
-        print(f"{name} {defaults}".rstrip(), purpose(job), sep="\n    ")
+        defaults = [f"[{parameter}={value}]" for parameter, value in _defaults(job).items()]
+        lines += [" ".join([name, *defaults]), f"    {purpose(job)}"]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _run_batch(arguments: argparse.Namespace) -> None:

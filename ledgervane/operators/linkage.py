@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgervane.errors import JobError
 from ledgervane.functions.geo import chord_of, haversine_km
 from ledgervane.operators.boxes import AXES, SLACK, Box, box_aggregates, with_unit_vector
 from ledgervane.operators.components import with_component
@@ -33,7 +34,7 @@ _LINK = ["one_cube", "other_cube"]
 def with_cluster(points: DataFrame, radius_km: float, sparse_up_to: int = SPARSE_UP_TO) -> DataFrame:
     """Add `cluster`, equal for points (`lat`, `lon`) that steps of at most `radius_km` connect."""
     if radius_km < SMALLEST_RADIUS_KM:
-        raise ValueError(f"The radius must be at least {SMALLEST_RADIUS_KM} km.")
+        raise JobError(f"The radius must be at least {SMALLEST_RADIUS_KM} km.")
     side = (chord_of(radius_km) - SLACK) / math.sqrt(3)
     placed = with_unit_vector(points).withColumn("cube", _cube([_step(F.col(axis), side) for axis in AXES]))
     spots = checkpoint(placed.select("cube", "lat", "lon", *AXES).distinct())

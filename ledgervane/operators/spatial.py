@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from ledgervane.errors import JobError
 from ledgervane.functions.geo import chord_of, haversine_km
 from ledgervane.operators.boxes import AXES, SLACK, Box, box_aggregates, with_unit_vector
 from ledgervane.operators.joins import split_join
@@ -67,6 +68,8 @@ class SpatialIndex:
 
         A key with several positions is as near as its nearest one. Ties go to the lowest target id.
         """
+        if count < 1:
+            raise JobError(f"A search must ask for at least one target, not {count}.")
         return self._search(origins, key, count, F.col("_gap") <= F.col("_reach") + SLACK)
 
     def nearly_nearest(self, origins: DataFrame, key: str, tolerance: float) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +19,10 @@ def store_waiting_invoices(reconciled: DataFrame, places: DataFrame, warehouse:
 
 def follow_invoice_weather(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append to `live_invoice_weather` the waiting invoices of each arriving reading's station and day."""
-    waiting = warehouse.table("invoices_awaiting_weather").read()
-    completed = per_supplier_row(split_join(reported_highs(readings), waiting, ["station_id", "wx_date"]))
-    store = functools.partial(append_once, warehouse.table("live_invoice_weather"))
-    return start_stream(completed, warehouse, "invoice_weather", store, every)
+    waiting, table = warehouse.table("invoices_awaiting_weather").read(), warehouse.table("live_invoice_weather")
+
+    def store(highs: DataFrame, batch_id: int) -> None:
+        # Joining here, and not in the stream's plan, lets adaptive execution split a busy station's day.
+        append_once(table, per_supplier_row(split_join(waiting, highs, ["station_id", "wx_date"])), batch_id)
+
+    return start_stream(reported_highs(readings), warehouse, "invoice_weather", store, every)
