@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,8 @@ from ledgervane.functions.money import fitted, line_amount
 from ledgervane.functions.parsing import parse_as
 from ledgervane.functions.postal import zip5, zip5_or_null
 from ledgervane.functions.times import add_years, moment
-from ledgervane.schemas import BIGINT, BOOLEAN, CENTS, DATE, DOUBLE, INT, MONEY, TIMESTAMP
+from ledgervane.schemas import BIGINT, BOOLEAN, CENTS, DATE, DOUBLE, INT, MONEY, TIMESTAMP, WHOLE_NUMBER
+from tests import plain_readers as plain
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 NOT_NUMBERS = dict.fromkeys(["", ".", "-", "1,200", "$5", "NaN", "Infinity", "1d", "0x1", "1e", "1\n", " 1", "١", None])
@@ -54,6 +56,21 @@ def test_parsing(spark, data_type):
     assert_same_rows(texts.withColumn("value", parse_as(F.col("text"), data_type)), PARSED[data_type].items())
 
 
+def test_parsing_of_randomly_damaged_texts_matches_the_plain_parser(spark):
+    draw, types = random.Random(1), [BIGINT, MONEY, WHOLE_NUMBER, DOUBLE, BOOLEAN, DATE, TIMESTAMP]
+    sound = ["-12.50", "1.25E3", "0.5e-1", "9" * 19, "9" * 38]
+    sound += ["2024-02-29", "12/31/1999", "2024-12-31 23:59:59.9999999"]
+
+    def damaged(text):
+        place = draw.randint(0, len(text))
+        return text[:place] + draw.choice(["", *"0123569.+-/: \n"]) + text[place + draw.randint(0, 1) :]
+
+    texts = {damaged(draw.choice([text, damaged(text)])) for text in sound * 1500}
+    parsed = frame(spark, "text string", zip(texts)).repartition(2)
+    parsed = parsed.withColumns({f"as_{place}": parse_as(F.col("text"), kind) for place, kind in enumerate(types)})
+    assert_same_rows(parsed, [(text, *[plain.value(text, kind) for kind in types]) for text in texts])
+
+
 def test_line_amounts_go_to_cents_with_halves_away_from_zero(spark):
     half_cent, cent = Decimal("0.005"), Decimal("0.01")
     cases = [(1, half_cent, cent), (-1, half_cent, -cent), (5, half_cent, 3 * cent), (None, cent, 0), (3, None, 0)]
