@@ -12,6 +12,7 @@ from ledgervane.session import new_folder
 
 BROADCAST_BYTES = 32 << 20
 
+_SET_ASIDE = "_set_aside"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,9 +47,19 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def set_aside(documents: DataFrame, *needed: str) -> DataFrame:
+    """Just `text` and the `needed` columns, with the whole row out of harm's way for `restored`."""
+    return documents.select("text", *needed, F.struct("*").withField("text", F.lit("")).alias(_SET_ASIDE))
+
+
+def restored(rows: DataFrame, text: str = "text") -> DataFrame:
+    """The rows that were `set_aside`, with their own columns again and the column `text` as their text."""
+    return rows.select(F.col(_SET_ASIDE).withField("text", F.col(text)).alias("row")).select("row.*")
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:
-    """An inner join in which null keys match. `table` is broadcast if its counted size allows, else shuffled."""
-    return split_join(rows, F.broadcast(table) if table_bytes <= BROADCAST_BYTES else table, keys, nulls_match=True)
+    """A left join for which `table` is broadcast if its counted size allows, and shuffled otherwise."""
+    return split_join(rows, F.broadcast(table) if table_bytes <= BROADCAST_BYTES else table, keys, "left")
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:

@@ -2,18 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgervane.llm.bpe import BytePairCodec, read_ranks
+from ledgervane.llm.embeddings import embedding_duplicates
+from ledgervane.llm.frames import stored
 from ledgervane.llm.jaccard import jaccard_components
+from ledgervane.llm.licenses import scan_licenses
+from ledgervane.llm.packing import pack_documents, word_lengths
+from ledgervane.llm.quality import with_quality_verdict, with_text_statistics
 from ledgervane.llm.substrings import with_duplicate_spans
+from ledgervane.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts, with_toxicity
+from ledgervane.llm.warc import read_archives, write_archives
+from ledgervane.operators.joins import split_join
+from ledgervane.session import new_folder
 from ledgervane.sources.inputs import read_input
 
+RANK_FILE = "byte_bpe_50k.tiktoken"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, data_dir, table, declared=False)
 
 
+def is_held_out(key: str) -> Column:
+    """Whether a row belongs to the third that no model learns from."""
+    return F.crc32(F.col(key).cast("string")) % 3 == 1
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives with revisit records, and describe each page as it is read back."""
+    folder = archive_dir or new_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    fields = F.col("fields")
+    records = read_archives(spark, folder).select(
+        fields["warc-page-id"].cast("long").alias("page_id"),
+        "record_type",
+        F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+    )
+    records = stored(records, "records")
+    responses = records.where("record_type = 'response'").drop("record_type").withColumnRenamed("page_id", "original")
+    resolved = split_join(records.select("page_id", "record_type", "response"), responses, ["response"], "left")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its statistics and whether it passes the fixed rules and is typical of its language and source."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    judged = with_quality_verdict(stored(with_text_statistics(documents).drop("text"), "statistics"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, the number of its tokens, and digests of their ids and of what those decode to."""
+    codec = BytePairCodec(spark, read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select(
+        "doc_id",
+        (F.length("coded.packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.packed", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 2,048 words that holds no copy of it."""
+    return pack_documents(word_lengths(read_table(spark, data_dir, "documents")))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learnt from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out("doc_id"))
+    return fit_toxicity(labelled_texts(read_table(spark, data_dir, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be toxic, and whether it was held out of training."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = with_toxicity(documents, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the license phrases and notices that it holds."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in passages of 20 words seen earlier, and a digest of the other words."""
     parsed = with_duplicate_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -24,3 +105,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group under a Jaccard similarity of 0.75 between sets of five-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its links and its group under a cosine of 0.98 within its label."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))

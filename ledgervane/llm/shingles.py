@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgervane.llm import parcels
 from ledgervane.llm.arrays import as_lists, bounds_of, combine, lookup, mix, owners_of, places_of, run_sums, runs
+from ledgervane.llm.parcels import PACKING_BYTES, PARCELS, bucket_count, by_bucket, pack
 from ledgervane.llm.words import Words, sliced
 
 BITMAP_WORDS = 16
@@ -43,25 +43,25 @@ def shingle_sets(texts: DataFrame, width: int, bucket_bytes: int, crowded_docume
     The holders of a shingle meet in one bucket, unless about `crowded_documents` or more hold it. Such a
     shingle is a token of its own and stays with its document.
     """
-    buckets = parcels.bucket_count(texts, bucket_bytes)
+    buckets = bucket_count(texts, bucket_bytes)
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_shingles(texts, width, crowded_documents))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded_shingles, crowded_tokens = crowded.value
-        for batch in sliced(batches, parcels.PACKING_BYTES):
+        for batch in sliced(batches, PACKING_BYTES):
             ids = batch["doc_id"].to_numpy()
             text, shingle = _distinct_shingles(batch["text"], width)
             is_crowded, place = lookup(crowded_shingles, shingle)
-            yield parcels.pack(buckets, shingle[~is_crowded], ids[text[~is_crowded]])
+            yield pack(buckets, shingle[~is_crowded], ids[text[~is_crowded]])
             sizes = ids, np.full(len(ids), _SIZE_TOKEN), np.bincount(text, minlength=len(ids))
             own = ids[text[is_crowded]], crowded_tokens[place[is_crowded]], np.ones(is_crowded.sum(), np.int64)
-            yield parcels.pack(buckets, *map(np.concatenate, zip(sizes, own)), onward=True)
+            yield pack(buckets, *map(np.concatenate, zip(sizes, own)), onward=True)
 
     def tokenize(opened: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield parcels.pack(buckets, *_weighted_tokens(*np.concatenate(list(opened)).T))
+        yield pack(buckets, *_weighted_tokens(*np.concatenate(list(opened)).T))
 
-    tokens = parcels.by_bucket(texts.mapInArrow(post, parcels.PARCELS), 2, tokenize, parcels.PARCELS)
-    return parcels.by_bucket(tokens, 3, lambda opened: [_sets(*np.concatenate(list(opened)).T)], _SETS)
+    tokens = by_bucket(texts.mapInArrow(post, PARCELS), 2, tokenize, PARCELS)
+    return by_bucket(tokens, 3, lambda opened: [_sets(*np.concatenate(list(opened)).T)], _SETS)
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -24,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgervane.llm import parcels
 from ledgervane.llm.arrays import as_lists, as_structs, bounds_of, covered, list_lengths, owners_of, run_sums, runs
-from ledgervane.llm.frames import stored, unused_name, with_fields
+from ledgervane.llm.frames import restored, set_aside, stored, unused_name, with_fields
+from ledgervane.llm.parcels import BUCKET_BYTES, PACKING_BYTES, PARCELS, bucket_count, by_bucket, in_chunks, pack
 from ledgervane.llm.words import Words, sliced, text_function
 from ledgervane.operators.joins import split_join
 
@@ -39,7 +39,7 @@ _CHUNK_ENTRIES = 1 << 20
 
 
 def with_duplicate_spans(
-    documents: DataFrame, min_words: int = 20, block_words: int = 128, bucket_bytes: int = parcels.BUCKET_BYTES
+    documents: DataFrame, min_words: int = 20, block_words: int = 128, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Find the words that lie in `min_words` consecutive words which also start earlier in the corpus.
 
@@ -73,35 +73,34 @@ def remove_duplicate_spans(documents: DataFrame, min_words: int = 20) -> DataFra
 
     A document that loses all its words goes. One that had none stays.
     """
-    whole = documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    parsed = with_duplicate_spans(whole, min_words).where("n_removed = 0 OR n_removed < n_words")
-    return parsed.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
+    parsed = with_duplicate_spans(set_aside(documents, "doc_id"), min_words)
+    return restored(parsed.where("n_removed = 0 OR n_removed < n_words"), "kept_text")
 
 
 def _named_blocks(texts: DataFrame, min_words: int, block_words: int, bucket_bytes: int) -> DataFrame:
     """For each `doc_id`, the blocks (`source_id`, `source_start`) that together hold all its repeated windows."""
-    buckets = parcels.bucket_count(texts, bucket_bytes)
+    buckets = bucket_count(texts, bucket_bytes)
 
     def index_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, parcels.PACKING_BYTES):
+        for batch in sliced(batches, PACKING_BYTES):
             words = Words(batch["text"])
             text, place, fingerprint = words.windows(words.hashes(), min_words)
             firsts, named = _earliest(fingerprint, batch["doc_id"].to_numpy()[text], place // block_words)
-            yield parcels.pack(buckets, *firsts)
-            yield parcels.pack(buckets, *named, onward=True)
+            yield pack(buckets, *firsts)
+            yield pack(buckets, *named, onward=True)
 
     def match_windows(opened: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         firsts = np.empty((3, 0), np.int64)
-        for entries in parcels.in_chunks(opened, _CHUNK_ENTRIES):
+        for entries in in_chunks(opened, _CHUNK_ENTRIES):
             firsts, named = _earliest(*map(np.concatenate, zip(firsts, entries.T)))
-            yield parcels.pack(buckets, *named)
+            yield pack(buckets, *named)
 
     def list_blocks(opened: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         doc_id, source_id, block = _distinct(*np.concatenate(list(opened)).T)
         yield pa.record_batch({"doc_id": doc_id, "source_id": source_id, "source_start": block * block_words})
 
-    matches = parcels.by_bucket(texts.mapInArrow(index_windows, parcels.PARCELS), 3, match_windows, parcels.PARCELS)
-    return parcels.by_bucket(matches, 3, list_blocks, "doc_id bigint, source_id bigint, source_start bigint")
+    matches = by_bucket(texts.mapInArrow(index_windows, PARCELS), 3, match_windows, PARCELS)
+    return by_bucket(matches, 3, list_blocks, "doc_id bigint, source_id bigint, source_start bigint")
 
 
 def _earliest(fingerprint: np.ndarray, doc_id: np.ndarray, block: np.ndarray) -> tuple[list, list]:

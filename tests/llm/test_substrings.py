@@ -1,13 +1,14 @@
-import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgervane.llm import substrings
 from ledgervane.llm.queries import repeated_passages
+from ledgervane.llm.statements import REPEATED_PASSAGES_SQL
 from ledgervane.llm.substrings import remove_duplicate_spans, with_duplicate_spans
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, frame, input_rows
+from tests.support import assert_same_rows, frame, run_sql
 
 
 def kept_by_brute_force(texts: dict, width: int) -> dict[int, list[str]]:
@@ -78,11 +79,6 @@ def test_empty_table(spark):
     assert with_duplicate_spans(documents(spark, [])).isEmpty()
 
 
-def test_query_matches_brute_force_on_the_sample(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in input_rows(sample_dir, "documents")}
-    sizes = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
-    expected = [
-        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, kept in kept_by_brute_force(texts, 20).items()
-    ]
+def test_query_matches_its_statement_on_the_sample(spark, sample_dir):
+    expected = run_sql(sample_dir, REPEATED_PASSAGES_SQL, documents=pq.read_table(f"{sample_dir}/documents.parquet"))
     assert_same_rows(repeated_passages(spark, sample_dir), expected)
