@@ -41,10 +41,11 @@ _MARKER_STYLES = (
 _MARKER = re.compile(rf"(?:\[\d[\d:. -]*\] )?(?:{'|'.join(_MARKER_STYLES)}) ?")
 
 # How many values each feature of a line has. Speaker names are hashed, which bounds the model.
-_FEATURES = {"speaker": 4_096, "style": len(_MARKER_STYLES) + 1, "length": 13, "ending": 5, "setting": 31}
+_FEATURES = {"speaker": 4_096, "style": len(_MARKER_STYLES) + 1, "length": 13, "ending": 5, "setting": 43}
 _FEATURE_STARTS = np.cumsum([0, *_FEATURES.values()])
 # The first line has no setting. That is never counted, as the moves already know which roles come first.
 _NO_SETTING = _FEATURES["setting"] - 1
+_NEW_SPEAKER, _FIRST_SPEAKER, _LATER_SPEAKER = range(3)
 
 _PARSED = (
     "turns array<struct<role string, text string>>, rendered string, "
@@ -151,7 +152,7 @@ def render(turns: Sequence[dict]) -> tuple[str, list[tuple[int, int]]]:
 
 def observe(lines: Sequence[str]) -> tuple[list[int], np.ndarray]:
     """The numbers of the lines that are not blank, and for each the rows of its features in the emission table."""
-    numbers, observations, speakers = [], [], set()
+    numbers, observations, speakers = [], [], {}
     usual_style, spaced, fenced = None, None, False
     for number, line in enumerate(lines):
         if not line.strip():
@@ -163,8 +164,8 @@ def observe(lines: Sequence[str]) -> tuple[list[int], np.ndarray]:
             style, name = marker.lastindex, marker[marker.lastindex].lower()
             speaker = 1 + zlib.crc32(name.encode()) % (_FEATURES["speaker"] - 1)
             usual_style = usual_style or style
-            fit = 1 + 2 * (style == usual_style) + (name in speakers)
-            speakers.add(name)
+            fit = 1 + 3 * (style == usual_style) + speakers.get(name, _NEW_SPEAKER)
+            speakers.setdefault(name, _LATER_SPEAKER if numbers else _FIRST_SPEAKER)
         # How the marker fits those before it, and whether a gap precedes the line in a text that has such gaps.
         setting = 6 * fit + 3 * after_gap + (2 if spaced is None else spaced) if numbers else _NO_SETTING
         if numbers and spaced is None and marker and style == usual_style:
