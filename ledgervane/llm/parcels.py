@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 from ledgervane.llm.arrays import mix, runs
 from ledgervane.session import shuffle_partitions
 
-PARCELS = "bucket bigint, size bigint, payload binary"
+PARCELS = "bucket int, size bigint, payload binary"
 
 # Bytes of text whose entries make one bucket, and bytes of text whose entries a task packs at a time.
 BUCKET_BYTES = 6 << 20
 PACKING_BYTES = 3 << 20
 
 _ROW_BYTES = 32
-_BUCKETS_PER_PARTITION = 4
+_MOST_BUCKETS_PER_TASK = 16
 
 
 def bucket_count(documents: DataFrame, bucket_bytes: int) -> int:
-    """Enough buckets for each to hold at most `bucket_bytes` of the `text`, and for partitions to fill evenly."""
+    """Enough buckets for each to hold at most `bucket_bytes` of the `text`, and equally many for every partition."""
     (total,) = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()
-    return max((total or 0) // bucket_bytes + 1, _BUCKETS_PER_PARTITION * shuffle_partitions(documents.sparkSession))
+    partitions = shuffle_partitions(documents.sparkSession)
+    return partitions * ((total or 0) // (bucket_bytes * partitions) + 1)
 
 
 def pack(buckets: int, *columns: np.ndarray, onward: bool = False) -> pa.RecordBatch:
@@ -48,7 +49,7 @@ def pack(buckets: int, *columns: np.ndarray, onward: bool = False) -> pa.RecordB
         codec.compress(entries[start : start + length].T.tobytes(), asbytes=True)
         for start, length in zip(starts.tolist(), lengths.tolist())
     ]
-    addresses = bucket[order[starts]].astype(np.int64)
+    addresses = bucket[order[starts]].astype(np.int32)
     return pa.record_batch(
         {
             "bucket": ~addresses if onward else addresses,
@@ -59,7 +60,11 @@ def pack(buckets: int, *columns: np.ndarray, onward: bool = False) -> pa.RecordB
 
 
 def by_bucket(
-    parcels: DataFrame, width: int, reduce: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]], schema: str
+    parcels: DataFrame,
+    buckets: int,
+    width: int,
+    reduce: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
+    schema: str,
 ) -> DataFrame:
     """Apply `reduce` to each bucket. It gets the parcels one by one, as arrays of `width` columns."""
 
@@ -76,7 +81,9 @@ def by_bucket(
         else:
             yield from (batch.set_column(0, "bucket", pa.array(~batch["bucket"].to_numpy())) for batch in batches)
 
-    return parcels.groupBy("bucket").applyInArrow(apply, schema)
+    # Dealing the buckets in turn fills the tasks evenly. Hashing would need many more, and so smaller parcels.
+    tasks = max(min(shuffle_partitions(parcels.sparkSession), buckets), buckets // _MOST_BUCKETS_PER_TASK)
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(apply, schema)
 
 
 def in_chunks(parcels: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:

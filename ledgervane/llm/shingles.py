@@ -60,8 +60,8 @@ def shingle_sets(texts: DataFrame, width: int, bucket_bytes: int, crowded_docume
     def tokenize(opened: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pack(buckets, *_weighted_tokens(*np.concatenate(list(opened)).T))
 
-    tokens = by_bucket(texts.mapInArrow(post, PARCELS), 2, tokenize, PARCELS)
-    return by_bucket(tokens, 3, lambda opened: [_sets(*np.concatenate(list(opened)).T)], _SETS)
+    tokens = by_bucket(texts.mapInArrow(post, PARCELS), buckets, 2, tokenize, PARCELS)
+    return by_bucket(tokens, buckets, 3, lambda opened: [_sets(*np.concatenate(list(opened)).T)], _SETS)
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

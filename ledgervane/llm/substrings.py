@@ -99,8 +99,8 @@ def _named_blocks(texts: DataFrame, min_words: int, block_words: int, bucket_byt
         doc_id, source_id, block = _distinct(*np.concatenate(list(opened)).T)
         yield pa.record_batch({"doc_id": doc_id, "source_id": source_id, "source_start": block * block_words})
 
-    matches = by_bucket(texts.mapInArrow(index_windows, PARCELS), 3, match_windows, PARCELS)
-    return by_bucket(matches, 3, list_blocks, "doc_id bigint, source_id bigint, source_start bigint")
+    matches = by_bucket(texts.mapInArrow(index_windows, PARCELS), buckets, 3, match_windows, PARCELS)
+    return by_bucket(matches, buckets, 3, list_blocks, "doc_id bigint, source_id bigint, source_start bigint")
 
 
 def _earliest(fingerprint: np.ndarray, doc_id: np.ndarray, block: np.ndarray) -> tuple[list, list]:

@@ -128,7 +128,7 @@ def _gram_counts(examples: DataFrame) -> DataFrame:
         yield pa.record_batch({"gram": grams, "clean": clean, "toxic": toxic})
 
     partial = examples.mapInArrow(count, PARCELS)
-    return by_bucket(partial, 3, add_up, "gram bigint, clean bigint, toxic bigint")
+    return by_bucket(partial, _COUNT_BUCKETS, 3, add_up, "gram bigint, clean bigint, toxic bigint")
 
 
 def _significance(toxic: int, clean: int) -> Column:
