@@ -52,9 +52,12 @@ def set_aside(documents: DataFrame, *needed: str) -> DataFrame:
     return documents.select("text", *needed, F.struct("*").withField("text", F.lit("")).alias(_SET_ASIDE))
 
 
-def restored(rows: DataFrame, text: str = "text") -> DataFrame:
-    """The rows that were `set_aside`, with their own columns again and the column `text` as their text."""
-    return rows.select(F.col(_SET_ASIDE).withField("text", F.col(text)).alias("row")).select("row.*")
+def restored(rows: DataFrame, **values: Column) -> DataFrame:
+    """The rows that were `set_aside`, with their own columns again, and `values` added or put in their place."""
+    row = F.col(_SET_ASIDE)
+    for name, value in ({"text": F.col("text")} | values).items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:

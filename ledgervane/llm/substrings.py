@@ -23,11 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgervane.llm.arrays import as_lists, as_structs, bounds_of, covered, list_lengths, owners_of, run_sums, runs
-from ledgervane.llm.frames import restored, set_aside, stored, unused_name, with_fields
+from ledgervane.llm.frames import restored, set_aside, stored
 from ledgervane.llm.parcels import BUCKET_BYTES, PACKING_BYTES, PARCELS, bucket_count, by_bucket, in_chunks, pack
-from ledgervane.llm.words import Words, sliced, text_function
+from ledgervane.llm.words import Words, sliced
 from ledgervane.operators.joins import split_join
 
 _FACTOR_FIELDS = ("start", "length", "source_id", "source_start")
@@ -54,18 +55,23 @@ def with_duplicate_spans(
     same id are not earlier than one another, so repeated rows get the same result. `block_words` and
     `bucket_bytes` size the work and do not change which words go.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    rows = set_aside(documents, "doc_id").withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = rows.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     named = stored(_named_blocks(texts, min_words, block_words, bucket_bytes), "named-blocks")
-    blocks = stored(_block_texts(texts, named, min_words, block_words), "reference-blocks")
-    owner, dictionary = unused_name(documents, "owner"), unused_name(documents, "dictionary")
     dictionaries = (
-        split_join(named, blocks, ["source_id", "source_start"])
-        .groupBy(F.col("doc_id").alias(owner))
-        .agg(F.sort_array(F.collect_list(F.struct("source_id", "source_start", "words"))).alias(dictionary))
+        split_join(named, _block_texts(rows, named, min_words, block_words), ["source_id", "source_start"])
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("source_id", "source_start", "words"))).alias("dictionary"))
     )
-    parse = text_function(lambda *columns: _parse(*columns, min_words), _PARSE)
-    paired = documents.join(dictionaries, F.col("doc_id") == F.col(owner), "left")
-    return with_fields(paired, parse("text", owner, dictionary)).drop(owner, dictionary)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            parsed = _parse(batch["text"], batch["doc_id"], batch["dictionary"], min_words)
+            yield batch.select(columns).append_column("parsed", parsed)
+
+    columns, schema = rows.columns, StructType([*rows.schema, StructField("parsed", StructType.fromDDL(_PARSE))])
+    parsed = rows.join(dictionaries, "doc_id", "left").mapInArrow(parse, schema.toNullable())
+    return restored(parsed, **{name: F.col("parsed")[name] for name in schema["parsed"].dataType.names})
 
 
 def remove_duplicate_spans(documents: DataFrame, min_words: int = 20) -> DataFrame:
@@ -74,7 +80,7 @@ def remove_duplicate_spans(documents: DataFrame, min_words: int = 20) -> DataFra
     A document that loses all its words goes. One that had none stays.
     """
     parsed = with_duplicate_spans(set_aside(documents, "doc_id"), min_words)
-    return restored(parsed.where("n_removed = 0 OR n_removed < n_words"), "kept_text")
+    return restored(parsed.where("n_removed = 0 OR n_removed < n_words"), text=F.col("kept_text"))
 
 
 def _named_blocks(texts: DataFrame, min_words: int, block_words: int, bucket_bytes: int) -> DataFrame:
@@ -122,21 +128,24 @@ def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
     return [column[order[starts]] for column in columns]
 
 
-def _block_texts(texts: DataFrame, named: DataFrame, min_words: int, block_words: int) -> DataFrame:
-    """The `words` of every named block. A block runs on until its last window is whole."""
+def _block_texts(rows: DataFrame, named: DataFrame, min_words: int, block_words: int) -> DataFrame:
+    """The `words` of every named block. A block runs on until its last window is whole.
 
-    def cut(sources: pa.Array, starts: pa.Array) -> pa.Array:
-        words, text, start = Words(sources), owners_of(list_lengths(starts)), starts.flatten().to_numpy()
-        present = start < words.counts[text]
-        text, start = text[present], start[present]
-        first = words.bounds[text] + start
-        passages = words.passages(first, np.minimum(first + block_words + min_words - 1, words.bounds[text + 1]))
-        return as_lists(as_structs(source_start=start, words=passages), np.bincount(text, minlength=len(sources)))
+    The rows are joined here exactly as they are for parsing, so Spark shuffles them once and reads that twice.
+    """
 
-    blocks_at = text_function(cut, "array<struct<source_start bigint, words binary>>")
-    wanted = named.groupBy("source_id").agg(F.collect_set("source_start").alias("starts"))
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted, "source_id")
-    return sources.withColumn("blocks", blocks_at("text", "starts")).select("source_id", F.inline("blocks"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batch.filter(batch["starts"].is_valid()) for batch in batches):
+            words, starts = Words(batch["text"]), batch["starts"]
+            text, start = owners_of(list_lengths(starts)), starts.flatten().to_numpy()
+            present = start < words.counts[text]
+            text, start = text[present], start[present]
+            first = words.bounds[text] + start
+            passages = words.passages(first, np.minimum(first + block_words + min_words - 1, words.bounds[text + 1]))
+            yield pa.record_batch({"source_id": batch["doc_id"].take(text), "source_start": start, "words": passages})
+
+    wanted = named.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("source_start").alias("starts"))
+    return rows.join(wanted, "doc_id", "left").mapInArrow(cut, "source_id bigint, source_start bigint, words binary")
 
 
 def _parse(texts: pa.Array, doc_ids: pa.Array, dictionaries: pa.Array, min_words: int) -> pa.Array:

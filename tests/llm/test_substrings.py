@@ -8,7 +8,7 @@ from ledgervane.llm.queries import repeated_passages
 from ledgervane.llm.statements import REPEATED_PASSAGES_SQL
 from ledgervane.llm.substrings import remove_duplicate_spans, with_duplicate_spans
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, final_plan, frame, run_sql
 
 
 def kept_by_brute_force(texts: dict, width: int) -> dict[int, list[str]]:
@@ -75,6 +75,11 @@ def test_removal_keeps_columns_repeated_rows_and_rows_without_id(spark):
     assert with_duplicate_spans(given, 3).where("owner = 'extra' AND n_removed = 3").count() == 2
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir, as_if_large):
+    plan = final_plan(repeated_passages(spark, sample_dir))
+    assert "ReusedExchange [text" in plan
+
+
 def test_empty_table(spark):
     assert with_duplicate_spans(documents(spark, [])).isEmpty()
 
