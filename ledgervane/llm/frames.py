@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgervane.operators.joins import split_join
 from ledgervane.session import new_folder
 
 BROADCAST_BYTES = 32 << 20
@@ -60,9 +57,9 @@ def restored(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:
-    """A left join for which `table` is broadcast if its counted size allows, and shuffled otherwise."""
-    return split_join(rows, F.broadcast(table) if table_bytes <= BROADCAST_BYTES else table, keys, "left")
+def broadcast_if_small(table: DataFrame, counted_bytes: int) -> DataFrame:
+    """A side of a join that is broadcast if its counted size allows, and shuffled otherwise."""
+    return F.broadcast(table) if counted_bytes <= BROADCAST_BYTES else table
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:

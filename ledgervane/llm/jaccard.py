@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgervane.llm.arrays import as_lists, as_structs, bounds_of, combine, list_lengths, lookup, owners_of, run_sums
-from ledgervane.llm.frames import one_row_per_id, stored, tiled
+from ledgervane.llm.frames import broadcast_if_small, one_row_per_id, stored, tiled
 from ledgervane.llm.parcels import BUCKET_BYTES
 from ledgervane.llm.shingles import BITMAP_WORDS, CROWDED_DOCUMENTS, shingle_sets
 from ledgervane.operators.components import with_component
@@ -71,8 +71,10 @@ def jaccard_components(
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep one row of each group of `jaccard_components`, that with the smallest id. Rows without an id stay."""
     unique = one_row_per_id(documents, "doc_id")
-    copies = jaccard_components(unique, width, percent).where("doc_id != component_id").select("doc_id")
-    kept = unique.alias("rows").join(copies.alias("copies"), F.col("rows.doc_id") == F.col("copies.doc_id"), "left_anti")
+    groups = jaccard_components(unique, width, percent)
+    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
+    copies = broadcast_if_small(copies, 16 * copies.count())
+    kept = unique.join(copies, unique["doc_id"] == copies["doc_id"], "left_anti")
     return kept.union(documents.where(F.col("doc_id").isNull()))
 
 

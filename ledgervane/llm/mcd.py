@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgervane.llm.frames import lookup_join, stored
+from ledgervane.llm.frames import broadcast_if_small, stored
+from ledgervane.operators.joins import split_join
 
 _ESTIMATE = "center array<double>, whitening array<double>, log_det double"
 _SHELLS_PER_DOUBLING = 16
@@ -49,8 +50,8 @@ class RobustEstimates:
             for row in range(size)
         ]
         squared = functools.reduce(operator.add, [F.pow(F.expr(value), 2) for value in whitened])
-        table_bytes = self.rows * 8 * (size + 2) ** 2
-        return lookup_join(points, self.table, ["group"], table_bytes).withColumn("distance", F.sqrt(squared))
+        table = broadcast_if_small(self.table, self.rows * 8 * (size + 2) ** 2)
+        return split_join(points, table, ["group"], "left").withColumn("distance", F.sqrt(squared))
 
 
 def fit_estimates(
