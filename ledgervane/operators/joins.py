@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgervane.operators.columns import quoted
+
+MOST_RANGES = 64
+
+_CELLS_PER_FACTOR_OF_E = 10_000
+# Per type, SQL that turns a value into a whole number, and that turns such a number into a lower and an upper bound.
+_DAY, _MIDNIGHT = "date_from_unix_date({})", "CAST(date_from_unix_date({}) AS TIMESTAMP_NTZ)"
+_AS_NUMBER = {
+    "date": ("unix_date({})", _DAY, _DAY),
+    "timestamp_ntz": ("unix_date(date({}))", _MIDNIGHT, f"{_MIDNIGHT} + INTERVAL 1 DAY"),
+}
+
 
 def split_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -32,14 +45,35 @@ def split_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def in_ranges_of(wanted: DataFrame, column: str) -> Column:
+    """A filter of at most `MOST_RANGES` ranges that passes all `wanted` values of a date, time or whole number.
+
+    Parquet skips the files and pages that lie between the ranges. So a batch of recent values with a few
+    very late ones costs its own ranges, and not all that lies between its oldest value and its newest.
+    """
+    to_number, lower, upper = _AS_NUMBER.get(dict(wanted.dtypes)[column], ("bigint({})", "{}L", "{}L"))
+    name = quoted(column)
+    number = F.expr(to_number.format(name))
+    # Cells of one size relative to the number are bounded in count, and fine enough at any magnitude.
+    cell = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _CELLS_PER_FACTOR_OF_E)
+    cells = wanted.groupBy(cell).agg(F.min(number).alias("low"), F.max(number).alias("high")).collect()
+    spans = sorted((cell.low, cell.high) for cell in cells if cell.low is not None)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = [0, *sorted(by_gap[: MOST_RANGES - 1]), len(spans)] if spans else []
+    tests = [
+        f"{name} >= {lower.format(spans[first][0])} AND {name} <= {upper.format(spans[end - 1][1])}"
+        for first, end in itertools.pairwise(cuts)
+    ]
+    return F.expr(" OR ".join([*tests, f"{name} IS NULL" if len(spans) < len(cells) else "false"]))
+
+
 def pruned_lookup(table: DataFrame, wanted: DataFrame, keys: Sequence[str], rising: str) -> DataFrame:
     """The rows of a long-lived `table` that have the `keys` of one of the distinct `wanted` rows.
 
-    `rising` is a key that grows over time, such as a date or an order number. Its least wanted value
-    is pushed down to the scan, so Parquet skips the files that hold only older rows.
+    `rising` is a key that grows over time, such as a date or an order number, so that the files of a table
+    that is appended to hold ranges of it. Only the files that overlap the wanted ranges are read.
     """
-    recent = table.where(F.col(rising) >= wanted.select(F.min(rising)).scalar())
-    return split_join(recent, wanted, keys, "left_semi")
+    return split_join(table.where(in_ranges_of(wanted, rising)), wanted, keys, "left_semi")
 
 
 def as_of_join(facts: DataFrame, timeline: DataFrame, key: str, day: str, since: str) -> DataFrame:

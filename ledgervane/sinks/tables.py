@@ -8,6 +8,8 @@ manifest. Nothing is ever deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
 import logging
 from collections.abc import Mapping, Sequence
@@ -19,36 +21,44 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgervane.errors import MissingInputError
 from ledgervane.folders import Folder
-from ledgervane.operators.columns import column_named, conformed, no_rows
-from ledgervane.operators.joins import split_join
-from ledgervane.schemas import INT, TEXT
+from ledgervane.operators.columns import column_named, conformed, no_rows, quoted
+from ledgervane.operators.joins import in_ranges_of, split_join
+from ledgervane.schemas import TEXT
 
 log = logging.getLogger(__name__)
 
 CHANGE_KIND = "change_kind"
 DELETE = "delete"
 
-# Merged changes are folded into the table once they are this many, and this large a share of its
-# rows. So the cost of rewriting stays in proportion to what has changed.
-MERGES_BEFORE_REWRITE = 16
+# Once appends or merges have left this many folders, the newest, small ones are folded into one. The
+# whole table is rewritten only if the merged changes are this large a share of its rows. So the cost
+# of rewriting stays in proportion to what has changed.
+MOST_FOLDERS = 16
 CHANGED_SHARE_BEFORE_REWRITE = 0.25
 
 _MANIFEST = "_manifest.json"
-_WRITE = "table_write"
+_FOLDER_PREFIX = "table_write="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Manifest(NamedTuple):
     schema: StructType
     folders: Sequence[str] = ()
-    written_rows: int = 0
     merged_folders: Sequence[str] = ()
-    merged_rows: int = 0
     merge_keys: Sequence[str] = ()
-    notes: Mapping[str, Any] | None = None
+    row_counts: Mapping[str, int] = {}
+    cluster_by: str | None = None
+    notes: Mapping[str, Any] = {}
 
-    def is_due_for_rewrite(self) -> bool:
-        has_changed_much = self.merged_rows >= CHANGED_SHARE_BEFORE_REWRITE * self.written_rows
-        return has_changed_much and len(self.merged_folders) >= MERGES_BEFORE_REWRITE
+    def rows_in(self, folders: Sequence[str]) -> int:
+        return sum(self.row_counts.get(write, 0) for write in set(map(_write_of, folders)))
+
+    def small_tail(self, folders: Sequence[str]) -> int:
+        """From where on the newest `folders` are worth folding: none is larger than all newer ones together."""
+        start = len(folders) // 2
+        while start > 0 and self.rows_in(folders[start - 1 : start]) <= self.rows_in(folders[start:]):
+            start -= 1
+        return min(start, len(folders) - 2)
 
 
 class _Write(NamedTuple):
@@ -62,45 +72,59 @@ class StoredTable:
 
     Every write logs its row count and the aggregates given as `report`, both taken while writing.
     It also stores `notes`, in which a job records how far it has come, together with the rows.
+
+    With `cluster_by`, a date or a whole number, each file holds one sorted range of that column,
+    so that `lookup` can skip the files and pages that hold none of the wanted values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, notes: Mapping[str, Any] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, notes: Mapping[str, Any] | None = None, cluster_by: str | None = None
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._notes = dict(notes or {})
+        self._cluster_by = cluster_by
         self.path = self._folder.path
 
     def noting(self, **notes: Any) -> StoredTable:
         """This table, with more notes for the writes that are made through the result."""
-        return StoredTable(self._spark, self.path, self._notes | notes)
+        return StoredTable(self._spark, self.path, self._notes | notes, self._cluster_by)
 
-    def note(self, name: str) -> Any:
-        """A note of the last complete write, or None."""
+    def notes(self) -> dict[str, Any]:
+        """The notes of the last complete write."""
         manifest = self._newest_manifest()
-        return manifest.notes.get(name) if manifest else None
+        return dict(manifest.notes) if manifest else {}
+
+    def note(self, name: str) -> Any:
+        return self.notes().get(name)
 
     def exists(self) -> bool:
-        return self._newest_manifest() is not None
+        return self._newest_write() is not None
 
     def read(self, with_change_kind: bool = False) -> DataFrame:
         """The table as it is now; later writes do not change what the result reads.
 
         `with_change_kind` adds what the last merge called each of its rows, and null for the others.
         """
+        return self._rows(self._manifest(), F.lit(True), with_change_kind)
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows with the `keys` of a `wanted` row. The keys, and those of any merge, include `cluster_by`."""
+        nearby = self._rows(self._manifest(), in_ranges_of(wanted, self._cluster_by), with_change_kind=False)
+        return split_join(nearby, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+
+    def as_sql(self) -> str:
+        """A query for the table as it is now that needs nothing but Spark SQL."""
         manifest = self._manifest()
-        rows = self._scan(manifest.schema, manifest.folders)
         if not manifest.merged_folders:
-            return rows.withColumn(CHANGE_KIND, F.lit(None).cast(TEXT)) if with_change_kind else rows
-        keys = list(manifest.merge_keys)
-        merged = self._scan(_widened(manifest.schema, {CHANGE_KIND: TEXT, _WRITE: INT}), manifest.merged_folders)
-        last_writes = merged.groupBy(*keys).agg(F.max(_WRITE).alias(_WRITE))
-        if len(manifest.merged_folders) > 1:
-            merged = split_join(merged, last_writes, [*keys, _WRITE], "left_semi", nulls_match=True)
-        last_kind = F.when(F.col(_WRITE) == _number(manifest.merged_folders[-1]), F.col(CHANGE_KIND))
-        merged = merged.where(~F.col(CHANGE_KIND).eqNullSafe(DELETE)).withColumn(CHANGE_KIND, last_kind).drop(_WRITE)
-        untouched = split_join(rows, last_writes, keys, "left_anti", nulls_match=True)
-        rows = untouched.unionByName(merged, allowMissingColumns=True)
-        return rows if with_change_kind else rows.drop(CHANGE_KIND)
+            return " UNION ALL ".join(self._select(manifest.schema, folder) for folder in manifest.folders or [None])
+        schema, order = _widened(manifest.schema, {CHANGE_KIND: TEXT}), _unused_name(manifest.schema)
+        numbered = [*[(0, folder) for folder in manifest.folders], *enumerate(manifest.merged_folders, 1)]
+        writes = [f"SELECT *, {number} AS {order} FROM ({self._select(schema, folder)})" for number, folder in numbered]
+        keys, columns = (", ".join(map(quoted, names)) for names in (manifest.merge_keys, manifest.schema.names))
+        age = f"max({order}) OVER (PARTITION BY {keys}) - {order} AS {order}"
+        aged = f"SELECT {columns}, {CHANGE_KIND}, {age} FROM ({' UNION ALL '.join(writes)})"
+        return f"SELECT {columns} FROM ({aged}) WHERE {order} = 0 AND NOT {CHANGE_KIND} <=> '{DELETE}'"
 
     def create(self, schema: StructType) -> None:
         """Start the table afresh, with these columns and no rows."""
@@ -110,7 +134,7 @@ class StoredTable:
         """Make `rows`, which may read this table, its whole content, and return them as stored."""
         write = self._write(rows, report, partition_by)
         folders = self._partitions(write.folder) if partition_by else [write.folder]
-        self._publish(write, _Manifest(rows.schema, folders, write.row_count))
+        self._publish(write, _Manifest(rows.schema, folders))
         return self._scan(rows.schema, folders)
 
     def replace_partition(self, rows: DataFrame, column: str, value: Any) -> None:
@@ -124,19 +148,18 @@ class StoredTable:
         """Add `rows`, matched to the table's columns by name and cast to their types."""
         manifest = self._manifest_to_extend(rows.schema, merge_keys=[])
         write = self._write(conformed(rows, manifest.schema), report)
-        folders, written_rows = [*manifest.folders, write.folder], manifest.written_rows + write.row_count
-        self._publish(write, manifest._replace(folders=folders, written_rows=written_rows))
+        self._publish(write, manifest._replace(folders=[*manifest.folders, write.folder]))
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all rows of each key that occurs in `changes`. Null keys match each other.
 
         A change whose optional `change_kind` is `delete` only takes the key's stored rows away.
-        Just the changes are written; now and then they are folded into a rewritten table.
+        Just the changes are written; now and then they are folded together, or into the table.
         """
         manifest = self._manifest_to_extend(changes.drop(CHANGE_KIND).schema, keys)
         write = self._write(conformed(changes, _widened(manifest.schema, {CHANGE_KIND: TEXT})))
-        folders, merged_rows = [*manifest.merged_folders, write.folder], manifest.merged_rows + write.row_count
-        self._publish(write, manifest._replace(merged_folders=folders, merged_rows=merged_rows, merge_keys=keys))
+        folders = [*manifest.merged_folders, write.folder]
+        self._publish(write, manifest._replace(merged_folders=folders, merge_keys=keys))
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a column, unless it is there. It is null in existing rows; no data is rewritten."""
@@ -155,7 +178,7 @@ class StoredTable:
         manifest = self._manifest()
         unpartitioned = [folder for folder in manifest.folders if "/" not in folder]
         if manifest.merged_folders or len(unpartitioned) > 1:
-            StoredTable(self._spark, self.path, manifest.notes).replace(self.read())
+            self._as_written(manifest).replace(self.read())
 
     def location(self) -> str | None:
         """The one plain Parquet folder that is the whole table, if the last write was a plain replace."""
@@ -165,16 +188,16 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Earlier folders that no new reader needs, for the storage's retention policy to expire."""
         manifest, writes = self._manifest(), self._writes()
-        in_use = {folder.split("/")[0] for folder in (*manifest.folders, *manifest.merged_folders)}
+        in_use = set(map(_write_of, (*manifest.folders, *manifest.merged_folders)))
         earlier = writes[writes.index(self._newest_write()) + 1 :]
         return [f"{self.path}/{folder}" for folder in earlier if folder not in in_use]
 
     def _writes(self) -> list[str]:
         """The folders of all writes, complete or not, newest first."""
-        return sorted((name for name in self._folder.names() if name.startswith(_WRITE)), key=_number, reverse=True)
+        return sorted((name for name in self._folder.names() if name.startswith(_FOLDER_PREFIX)), key=_number)[::-1]
 
     def _next_folder(self) -> str:
-        return f"{_WRITE}={max(map(_number, self._writes()), default=0) + 1}"
+        return f"{_FOLDER_PREFIX}{max(map(_number, self._writes()), default=0) + 1}"
 
     def _partitions(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self._spark, f"{self.path}/{folder}").names() if "=" in name]
@@ -188,7 +211,8 @@ class StoredTable:
         if folder is None:
             return None
         stored = json.loads(self._folder.read_text(f"{folder}/{_MANIFEST}"))
-        return _Manifest(**stored | {"schema": StructType.fromJson(stored["schema"])})
+        known = {name: stored[name] for name in _Manifest._fields if name in stored}
+        return _Manifest(**known | {"schema": StructType.fromJson(stored["schema"])})
 
     def _manifest(self) -> _Manifest:
         manifest = self._newest_manifest()
@@ -196,21 +220,85 @@ class StoredTable:
             raise MissingInputError(f"No complete table is stored at {self.path}.")
         return manifest
 
+    def _as_written(self, manifest: _Manifest) -> StoredTable:
+        """This table for a rewrite, which must not claim the progress of the write that it precedes."""
+        return StoredTable(self._spark, self.path, manifest.notes, manifest.cluster_by)
+
     def _manifest_to_extend(self, schema: StructType, merge_keys: Sequence[str]) -> _Manifest:
         manifest = self._newest_manifest() or _Manifest(schema)
-        if manifest.merged_folders and (manifest.merge_keys != list(merge_keys) or manifest.is_due_for_rewrite()):
+        appended, merged = manifest.folders, manifest.merged_folders
+        changed_much = manifest.rows_in(merged) >= CHANGED_SHARE_BEFORE_REWRITE * manifest.rows_in(appended)
+        if merged and (manifest.merge_keys != list(merge_keys) or (len(merged) >= MOST_FOLDERS and changed_much)):
             self.compact()
-            return self._manifest()
-        return manifest
+        elif len(merged) >= MOST_FOLDERS:
+            start = manifest.small_tail(merged)
+            self._fold(manifest, "merged_folders", start, self._changes(manifest, merged[start:], F.lit(True))[0])
+        elif len(appended) >= MOST_FOLDERS and not merge_keys:
+            start = manifest.small_tail(appended)
+            self._fold(manifest, "folders", start, self._scan(manifest.schema, appended[start:]))
+        else:
+            return manifest
+        return self._manifest()
+
+    def _fold(self, manifest: _Manifest, field: str, start: int, rows: DataFrame) -> None:
+        table = self._as_written(manifest)
+        write = table._write(rows)
+        table._publish(write, manifest._replace(**{field: [*getattr(manifest, field)[:start], write.folder]}))
+
+    def _rows(self, manifest: _Manifest, of_keys: Column, with_change_kind: bool) -> DataFrame:
+        rows = self._scan(manifest.schema, manifest.folders).where(of_keys)
+        if not manifest.merged_folders:
+            return rows.withColumn(CHANGE_KIND, F.lit(None).cast(TEXT)) if with_change_kind else rows
+        changes, changed_keys = self._changes(manifest, manifest.merged_folders, of_keys)
+        untouched = split_join(rows, changed_keys, list(manifest.merge_keys), "left_anti", nulls_match=True)
+        rows = untouched.unionByName(changes.where(~F.col(CHANGE_KIND).eqNullSafe(DELETE)), allowMissingColumns=True)
+        return rows if with_change_kind else rows.drop(CHANGE_KIND)
+
+    def _changes(self, manifest: _Manifest, folders: Sequence[str], of_keys: Column) -> tuple[DataFrame, DataFrame]:
+        """Each key's changes from the last of the merged `folders` that has any, deletions included; and those keys."""
+        schema, keys = _widened(manifest.schema, {CHANGE_KIND: TEXT}), list(manifest.merge_keys)
+        order, kind = _unused_name(schema), F.col(CHANGE_KIND)
+        written_in = F.substring_index(F.substring_index("_metadata.file_path", _FOLDER_PREFIX, -1), "/", 1)
+        changes = self._files(schema, folders).withColumn(order, written_in.cast("int")).where(of_keys)
+        last_writes = changes.groupBy(*keys).agg(F.max(order).alias(order))
+        if len(folders) > 1:
+            changes = split_join(changes, last_writes, [*keys, order], "left_semi", nulls_match=True)
+        last_kind = F.when((F.col(order) == _number(folders[-1])) | (kind == DELETE), kind)
+        return changes.withColumn(CHANGE_KIND, last_kind).drop(order), last_writes
+
+    def _files(self, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
+        return self._spark.read.schema(schema).options(**options).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return rows.select(*map(column_named, schema.names))
+        # Partitions are read below the folder of their write, so that its name never becomes a column.
+        whole, partitions = ([name for name in folders if ("/" in name) == nested] for nested in (False, True))
+        scans = [self._files(schema, whole)] if whole else []
+        for write, own in itertools.groupby(partitions, _write_of):
+            rows = self._files(schema, list(own), basePath=f"{self.path}/{write}")
+            scans.append(rows.select(*map(column_named, schema.names)))
+        return functools.reduce(DataFrame.union, scans) if scans else no_rows(self._spark, schema)
+
+    def _select(self, schema: StructType, folder: str | None) -> str:
+        """SQL for one folder's rows, with its partition's value and with null for the columns added since."""
+        values, source = {}, "WHERE false"
+        if folder:
+            path = f"{self.path}/{folder}"
+            values = {name: quoted(name) for name in self._spark.read.parquet(path).columns}
+            source = f"FROM parquet.{quoted(path)}"
+            column, _, value = folder.partition("/")[2].partition("=")
+            if column and value != _NULL_PARTITION:
+                values[column] = f"CAST('{value}' AS {schema[column].dataType.simpleString()})"
+        columns = [
+            f"{values.get(field.name) or f'CAST(NULL AS {field.dataType.simpleString()})'} AS {quoted(field.name)}"
+            for field in schema
+        ]
+        return f"SELECT {', '.join(columns)} {source}"
 
     def _write(self, rows: DataFrame, report: Sequence[Column] = (), partition_by: str | None = None) -> _Write:
+        if self._cluster_by:
+            # The hash lets a value with very many rows span several files.
+            tie_breaker = F.xxhash64(*map(column_named, rows.columns))
+            rows = rows.repartitionByRange(self._cluster_by, tie_breaker).sortWithinPartitions(self._cluster_by)
         folder, figures = self._next_folder(), Observation()
         observed = rows.observe(figures, F.count("*").alias("row_count"), *report)
         observed.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
@@ -218,7 +306,14 @@ class StoredTable:
         return _Write(folder, summary, figures.get["row_count"])
 
     def _publish(self, write: _Write, manifest: _Manifest) -> None:
-        stored = manifest._asdict() | {"schema": manifest.schema.jsonValue(), "notes": self._notes}
+        in_use = set(map(_write_of, (*manifest.folders, *manifest.merged_folders)))
+        counts = {**manifest.row_counts, write.folder: write.row_count}
+        stored = manifest._asdict() | {
+            "schema": manifest.schema.jsonValue(),
+            "row_counts": {folder: count for folder, count in counts.items() if folder in in_use},
+            "cluster_by": self._cluster_by or manifest.cluster_by,
+            "notes": self._notes,
+        }
         self._folder.write_text(f"{write.folder}/{_MANIFEST}", json.dumps(stored))
         log.info("Wrote %s: %s", self.path.rsplit("/", 1)[-1], write.summary)
 
@@ -228,8 +323,16 @@ def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.unionByName(keys.withColumn(CHANGE_KIND, F.lit(DELETE)), allowMissingColumns=True)
 
 
+def _write_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
 def _number(folder: str) -> int:
-    return int(folder.removeprefix(f"{_WRITE}="))
+    return int(folder.removeprefix(_FOLDER_PREFIX))
+
+
+def _unused_name(schema: StructType) -> str:
+    return "write_no".ljust(max(map(len, schema.names)) + 1, "_")
 
 
 def _widened(schema: StructType, columns: Mapping[str, DataType]) -> StructType:

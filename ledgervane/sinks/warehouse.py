@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgervane.folders import Folder
 from ledgervane.operators.columns import quoted
-from ledgervane.session import new_folder
+from ledgervane.session import new_folder, side_by_side
 from ledgervane.sinks.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -21,24 +21,27 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None, **notes: Any):
         self.spark = spark
         self.path = path or new_folder(spark, "tables")
-        self._notes = notes
+        self.notes = notes
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", self._notes)
+    def table(self, name: str, cluster_by: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", self.notes, cluster_by)
 
     def table_names(self) -> list[str]:
         return [name for name in Folder(self.spark, self.path).names() if self.table(name).exists()]
 
     def register(self, schema: str) -> None:
-        """Point a permanent view in the catalog's `schema` at each table that is one Parquet folder.
+        """Point a permanent view in the catalog's `schema` at each table as it is now.
 
         Other sessions and tools can then query the tables by name, without this library.
         """
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", args={"name": schema})
-        for name in self.table_names():
-            if location := self.table(name).location():
-                view = ".".join(map(quoted, [*schema.split("."), name]))
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(location)}")
+        names = self.table_names()
+        for name, query in zip(names, side_by_side(self.spark, *[self.table(name).as_sql for name in names])):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(schema, name)} AS {query}")
+
+
+def catalog_name(schema: str, name: str) -> str:
+    return ".".join(map(quoted, [*schema.split("."), name]))
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -37,6 +38,14 @@ def listing(path: str, text: str, modified_at: datetime = datetime(2024, 3, 1))
     return {"file_path": path, "modified_at": modified_at, "size_bytes": len(text.encode()), "file_text": text}
 
 
+def land(folder: Path, files: dict[str, bytes | str]) -> str:
+    """Write real files, text as UTF-8, and return their folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def input_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -45,6 +54,7 @@ def run_sql(data_dir: str, sql: str, **other_tables: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over the input tables and `other_tables`, which may replace some of them."""
     input_tables = {name: pq.read_table(Path(data_dir, f"{name}.parquet")) for name in INPUT_TABLES}
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
         for name, table in (input_tables | other_tables).items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
@@ -95,6 +105,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+    """After the block, the list holds the description and the rows read of every file scan that ran in it."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+    started = spark._jvm.System.currentTimeMillis()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield found
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = store.executionsList().reverseIterator()
+    while recent.hasNext() and (execution := recent.next()).submissionTime() >= started:
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution.executionId()).mkString("\n")))
+        nodes = store.planGraph(execution.executionId()).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            if node.name().startswith("Scan parquet"):
+                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+                found.append((node.desc(), int(values.get(metric, "0").replace(",", ""))))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""

@@ -1,14 +1,14 @@
 import itertools
 import random
 import statistics
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgervane.operators.components import with_component
-from ledgervane.operators.joins import as_of_join, pruned_lookup, split_join
+from ledgervane.operators.joins import as_of_join, in_ranges_of, pruned_lookup, split_join
 from ledgervane.operators.ranking import greatest_per_group
 from ledgervane.operators.running import lower_median, running_max, running_sum, with_rank, with_running
 from ledgervane.plans.payables.orphans import suggest_orders
@@ -99,6 +99,20 @@ def test_a_lookup_of_recent_keys_skips_the_older_files(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() == 100
 
 
+@pytest.mark.parametrize(
+    "kind, wanted, unwanted",
+    [
+        ("bigint", [-(2**63), -5, 0, 2**63 - 1, None, *range(1_000, 9_000, 7)], [500, 10**9]),
+        ("date", [date(1, 1, 1), date(2024, 1, 1), date(9999, 12, 31)], [date(2023, 1, 1), None]),
+        ("timestamp_ntz", [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59)], [datetime(2000, 1, 1)]),
+        ("int", [], [1, None]),
+    ],
+)
+def test_ranges_pass_every_wanted_value_and_leave_out_wide_gaps(spark, kind, wanted, unwanted):
+    ranges = in_ranges_of(frame(spark, f"v {kind}", zip(wanted)), "v")
+    assert_same_rows(frame(spark, f"v {kind}", zip(wanted + unwanted)).where(ranges), zip(wanted))
+
+
 def test_as_of_join_takes_the_same_day_but_no_later_one(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     timeline = frame(spark, "k int, since date, v string", [(1, second, "old"), (1, third, None), (None, first, "x")])

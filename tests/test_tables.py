@@ -63,7 +63,7 @@ def test_a_merge_replaces_all_rows_of_its_keys(table, pairs):
 
 
 def test_merges_are_folded_in_now_and_then(table, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 2)
     for step in range(5):
         table.merge(pairs((step, "own"), (None, str(step))), ["k"])
     assert_same_rows(table.read(), [(None, "4"), *[(step, "own") for step in range(5)]])
@@ -73,11 +73,25 @@ def test_merges_are_folded_in_now_and_then(table, pairs, monkeypatch):
 
 
 def test_small_merges_never_rewrite_a_large_table(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 2)
     table.replace(spark.range(100))
     for step in range(4):
-        table.merge(spark.range(step, step + 1), ["id"])
-    assert table.superseded_folders() == [] and table.read().count() == 100
+        gone, new = (frame(spark, "id bigint", [(number,)]) for number in (step, 100 + step))
+        table.merge(tables.replacing(gone, new), ["id"])
+    assert_same_rows(table.read(), spark.range(4, 104))
+    read_folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert "table_write=1" in read_folders and len(read_folders) <= 3
+
+
+@pytest.mark.parametrize("keys", [None, ["id"]], ids=["append", "merge"])
+def test_fifty_small_writes_leave_few_folders_and_never_touch_the_large_one(spark, table, keys):
+    table.replace(spark.range(50, 10_000))
+    for step in range(50):
+        row = spark.range(step, step + 1, numPartitions=1)
+        table.merge(row, keys) if keys else table.append(row)
+    read_folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert "table_write=1" in read_folders and len(read_folders) <= tables.MOST_FOLDERS + 1
+    assert_same_rows(table.read(), spark.range(10_000))
 
 
 def test_merges_by_other_keys_and_appends_can_follow_a_merge(table, pairs):
@@ -98,10 +112,16 @@ def test_replacing_a_partition_leaves_the_others_files_alone(spark, table):
     assert table.read().inputFiles() == may_files
 
 
-def test_registered_views_follow_replaced_tables_only(spark, warehouse, table, pairs):
-    warehouse.table("merged").merge(pairs((1, "a")), ["k"])
-    for row in [(1, "old"), (2, "new")]:
-        table.replace(pairs(row))
+def test_registered_views_equal_their_tables_after_every_kind_of_write(spark, warehouse, table, pairs):
+    writes = [
+        lambda: table.create(pairs().schema),
+        lambda: table.replace(pairs((1, "a"), (None, "b")), partition_by="k"),
+        lambda: table.append(pairs((2, "c"), (3, "d"))),
+        lambda: table.add_column("more", INT),
+        lambda: table.merge(tables.replacing(pairs((2, None)).select("k"), pairs((None, "e"))), ["k"]),
+        lambda: table.replace(pairs((4, "f"))),
+    ]
+    for write in writes:
+        write()
         warehouse.register("purchasing")
-        assert_same_rows(spark.newSession().table("purchasing.things"), [row])
-    assert not spark.catalog.tableExists("purchasing.merged")
+        assert_same_rows(spark.newSession().table("purchasing.things"), table.read())
