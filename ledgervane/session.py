@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import functools
-import tempfile
+import os
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -32,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHARED_DIR_VARIABLE = "LEDGERVANE_SHARED_DIR"
+
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -50,8 +51,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out. It then gets a temporary folder that
-    lasts as long as the process.
+    Only a single-machine session may leave the setting out. It then uses the folder that the environment
+    variable `LEDGERVANE_SHARED_DIR` names, or else `shared` in its `spark.sql.warehouse.dir`.
     """
     context = spark.sparkContext
     with _FOLDER_LOCK:
@@ -59,17 +60,12 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise JobError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = _process_folder().name
+            folder = os.environ.get(SHARED_DIR_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/shared"
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-@functools.cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="ledgervane-", ignore_cleanup_errors=True)
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

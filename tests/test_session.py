@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgervane.errors import JobError
-from ledgervane.session import checkpoint, shared_folder, staged
+from ledgervane.session import SHARED_DIR_VARIABLE, checkpoint, shared_folder, staged
 from ledgervane.sinks.warehouse import Warehouse
 
 
@@ -34,5 +34,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(unconfigured_session("yarn"))
 
 
-def test_a_single_machine_gets_a_temporary_folder():
-    assert Path(shared_folder(unconfigured_session("local[2]"))).is_dir()
+def test_a_single_machine_falls_back_on_other_configured_folders(monkeypatch):
+    session = unconfigured_session("local[2]")
+    session.conf["spark.sql.warehouse.dir"] = "/tables"
+    monkeypatch.delenv(SHARED_DIR_VARIABLE, raising=False)
+    assert shared_folder(session) == "/tables/shared"
+    monkeypatch.setenv(SHARED_DIR_VARIABLE, "/named")
+    assert shared_folder(session) == "/named"
