@@ -15,11 +15,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ledgervane.errors import JobError
-from ledgervane.plans.batch import BatchInputs, BatchRun, publish_all_views, row_counts
+from ledgervane.plans.batch import BatchInputs, BatchRun, WeatherProvider, row_counts
 from ledgervane.plans.catalog import Job, all_jobs, purpose
+from ledgervane.plans.loads.folder import load_folder
+from ledgervane.plans.loads.staging import LANDING_TABLES
 from ledgervane.plans.loads.suppliers import store_supplier_extract
 from ledgervane.plans.payables.reconciliation import reconciled_ledger
+from ledgervane.plans.publishing import publish_all_views, publish_catalog
 from ledgervane.plans.weather.invoices import read_supplier_stations
+from ledgervane.plans.weather.readings import STATION_ID
 from ledgervane.session import build_session
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.database import Database
@@ -65,9 +69,15 @@ def _parser() -> argparse.ArgumentParser:
     batch = command("batch", _run_batch, "input", "output")
     batch.add_argument("--landing", help="a folder of landed files to read in place of the *_files tables")
     batch.add_argument("--database", type=Path, help="a JSON file that says where to extract the suppliers from")
-    batch.add_argument("--schema", help="a catalog schema in which to register the stored tables")
+    batch.add_argument("--schema", help="a catalog schema in which to publish the stored tables and their views")
+    batch.add_argument("--stations", help="a catalog table to read in place of weather_stations")
+    batch.add_argument("--readings", help="a catalog table to read in place of weather_daily")
+    batch.add_argument("--station-column", default=STATION_ID, help="the column by which both name a station")
     batch.add_argument("--run-id", help="the id of a stopped run to resume")
 
+    load = command("load", _run_load, "output")
+    load.add_argument("--landing", required=True, help="the folder of landed files")
+
     job = command("job", _run_job, "input", "output")
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="change a default")
@@ -76,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _run_stream, "input", "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
+    stream.add_argument("--landing", help="a folder of landed files for invoice_files or order_files to follow")
     stream.add_argument("--files-per-batch", type=int, help="take a backlog in batches of this many files")
 
     sql = command("sql", _run_sql, "output")
@@ -90,11 +101,15 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs with their purposes and parameters."""
     lines = []
     for name, job in all_jobs().items():
-        defaults = [f"[{parameter}={value}]" for parameter, value in _defaults(job).items()]
+        defaults = [f"[{parameter}={'' if value is None else value}]" for parameter, value in _defaults(job).items()]
         lines += [" ".join([name, *defaults]), f"    {purpose(job)}"]
     sys.stdout.write("\n".join(lines) + "\n")
 
@@ -106,14 +121,21 @@ def _run_batch(arguments: argparse.Namespace) -> None:
         source = json.loads(arguments.database.read_text())
         table, id_column = source.pop("table"), source.pop("id_column", "supplierid")
         suppliers = store_supplier_extract(Database(**source), table, Warehouse(spark, arguments.output), id_column)
-    inputs = BatchInputs.read(spark, arguments.input, arguments.landing, suppliers)
-    run = BatchRun(inputs, arguments.output, datetime.now(UTC).replace(tzinfo=None), arguments.run_id)
+    provider = WeatherProvider(arguments.stations, arguments.readings, arguments.station_column)
+    inputs = BatchInputs.read(spark, arguments.input, arguments.landing, suppliers, provider)
+    run = BatchRun(inputs, arguments.output, _now(), arguments.run_id)
     run.complete()
     if arguments.schema:
-        run.warehouse.register(arguments.schema)
+        publish_catalog(run.warehouse, arguments.schema)
     row_counts(run.warehouse).show(truncate=False)
 
 
+def _run_load(arguments: argparse.Namespace) -> None:
+    """Load the invoices, order lines and ZIP areas in a folder, and count what became of its files and records."""
+    account = load_folder(arguments.landing, Warehouse(_session(), arguments.output), _now())
+    account.groupBy("outcome").count().show()
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     """Run one job, and show the first rows of its result."""
     job = all_jobs()[arguments.name]
@@ -128,15 +150,16 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _defaults(job: Job) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if each.default not in (each.empty, None)}
+    optional = [each for each in parameters if each.default is not each.empty and each.name != "output_dir"]
+    return {each.name: each.default for each in optional}
 
 
 def _parameter(job: Job, assignment: str) -> tuple[str, object]:
-    """A parameter's name and value, which is read as the same type as its default."""
+    """A parameter's name and value, which is read as the same type as its default, or as text."""
     (name, _, text), defaults = assignment.partition("="), _defaults(job)
     if name not in defaults:
         raise JobError(f"{job.__name__} has no parameter {name}; it has: {', '.join(defaults) or 'none'}.")
-    kind = type(defaults[name])
+    kind = str if defaults[name] is None else type(defaults[name])
     try:
         return name, kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
     except ValueError:
@@ -147,6 +170,11 @@ def _run_stream(arguments: argparse.Namespace) -> None:
     """Keep tables current from the Parquet files that arrive in the input tables' folders."""
     spark, (follow, tables) = _session(), STREAMS[arguments.name]
     warehouse, data_dir = Warehouse(spark, arguments.output), arguments.input
+    if arguments.landing:
+        if not set(tables) <= set(LANDING_TABLES):
+            raise JobError(f"The stream {arguments.name} does not follow landed files.")
+        files.follow_folder(follow, arguments.landing, warehouse, arguments.every)
+        return
     if follow is weather.follow_invoice_weather:
         reconciled, places = reconciled_ledger(spark, data_dir), read_supplier_stations(spark, data_dir)
         weather.store_waiting_invoices(reconciled, places, warehouse)

@@ -38,8 +38,8 @@ def parse_double(text: Column) -> Column:
 
 
 def parse_flag(text: Column) -> Column:
-    """True for a number whose nearest whole number is 1, false for any other number."""
-    return F.when(text.rlike(_NUMBER), parse_decimal(text, WHOLE_NUMBER).eqNullSafe(1))
+    """True for a number whose nearest whole number is 1, false for any other of up to 38 digits."""
+    return parse_decimal(text, WHOLE_NUMBER) == 1
 
 
 def parse_date(text: Column) -> Column:

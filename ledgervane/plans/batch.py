@@ -5,30 +5,35 @@ from __future__ import annotations
 import functools
 import logging
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgervane.functions.times import moment
+from ledgervane.operators.columns import first_present
 from ledgervane.operators.ranking import preview
-from ledgervane.period import BOOKS_CLOSED_AT
+from ledgervane.period import BOOKS_CLOSED_AT, SECOND_HALF_START
 from ledgervane.plans.catalog import job
-from ledgervane.plans.loads import invoices
+from ledgervane.plans.loads import audit, invoices
 from ledgervane.plans.loads.gazetteer import store_gazetteer, zip_areas
 from ledgervane.plans.loads.orders import store_order_lines
-from ledgervane.plans.loads.staging import LANDING_TABLES, read_landed_files
+from ledgervane.plans.loads.staging import LANDING_TABLES, invoice_exports, pending_versions
 from ledgervane.plans.loads.suppliers import store_supplier_copy
 from ledgervane.plans.payables.reconciliation import largest_order_ids, reconcile
-from ledgervane.plans.suppliers.zips import centroids, distinct_zips, supplier_positions, zip_per_supplier_row
+from ledgervane.plans.suppliers.zips import centroids, supplier_positions
 from ledgervane.plans.weather.invoices import final_rows, store_final_table, supplier_places
-from ledgervane.plans.weather.readings import reported_highs
+from ledgervane.plans.weather.readings import STATION_ID, reported_highs
 from ledgervane.plans.weather.stations import nearest_stations
 from ledgervane.plans.weather.zip_series import store_zip_weather
 from ledgervane.session import side_by_side
-from ledgervane.sinks.warehouse import Warehouse, log_rows, publish_view
+from ledgervane.sinks.warehouse import Warehouse, log_rows
+from ledgervane.sources.catalog_tables import find_table
 from ledgervane.sources.inputs import read_input
+from ledgervane.sources.landed_bytes import read_landing_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,33 +47,80 @@ STAGE_TABLES = (
     "zip_weather",
     "invoice_weather",
 )
+LOADED_TABLES = ("invoice_documents", "order_lines", "zip_areas", "suppliers")
+
+# The stages that end by writing the load log.
+_LOGGED_LAST = {"order_lines": audit.ORDERS_TARGET, "suppliers": audit.SUPPLIERS_TARGET}
 
 
 @dataclass(frozen=True)
-class BatchInputs:
-    """What a run reads. Any DataFrames with the right columns will do, such as catalog tables."""
+class WeatherProvider:
+    """The names of a provider's station index and daily series in the catalog, and of their station id column.
+
+    A table without a name is read from the input folder.
+    """
+
+    stations: str | None = None
+    series: str | None = None
+    station_column: str = STATION_ID
+
+    def tables(self, spark: SparkSession, data_dir: str) -> list[DataFrame]:
+        names = {"weather_stations": self.stations, "weather_daily": self.series}
+        tables = [
+            find_table(spark, name) if name else read_input(spark, data_dir, table, declared=False)
+            for table, name in names.items()
+        ]
+        return [table.withColumn(STATION_ID, first_present(table, [self.station_column])) for table in tables]
+
+
+@dataclass(frozen=True)
+class LoadInputs:
+    """What the four loads read. Any DataFrames with the right columns will do, such as catalog tables."""
 
     invoice_files: DataFrame
     order_files: DataFrame
     gazetteer_files: DataFrame
     suppliers: DataFrame
-    stations: DataFrame
-    weather_series: DataFrame
 
     @classmethod
     def read(
         cls, spark: SparkSession, data_dir: str, landing_dir: str | None = None, suppliers: DataFrame | None = None
-    ) -> BatchInputs:
-        """The tables of `data_dir`, unless a folder of landed files, or the suppliers, are given."""
-        stations = read_input(spark, data_dir, "weather_stations", declared=False)
-        series = read_input(spark, data_dir, "weather_daily", declared=False)
+    ) -> LoadInputs:
         if landing_dir:
-            landed = read_landed_files(spark, landing_dir)
+            landed = [read_landing_folder(spark, landing_dir)] * len(LANDING_TABLES)
         else:
             landed = [read_input(spark, data_dir, table) for table in LANDING_TABLES]
         if suppliers is None:
-            suppliers = read_input(spark, data_dir, "supplier_master")
-        return cls(*landed, suppliers, stations, series)
+            suppliers = read_input(spark, data_dir, "supplier_master", declared=False)
+        return cls(*landed, suppliers)
+
+    def landed_before(self, time: datetime) -> Self:
+        """These inputs with just the invoice and order files that had been modified before `time`."""
+        earlier = F.col("modified_at") < moment(time)
+        return replace(
+            self, invoice_files=self.invoice_files.where(earlier), order_files=self.order_files.where(earlier)
+        )
+
+
+@dataclass(frozen=True)
+class BatchInputs(LoadInputs):
+    """What a whole run reads: the weather too."""
+
+    stations: DataFrame
+    weather_series: DataFrame
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        landing_dir: str | None = None,
+        suppliers: DataFrame | None = None,
+        provider: WeatherProvider = WeatherProvider(),
+    ) -> BatchInputs:
+        """The tables of `data_dir`, unless a folder of landed files, the suppliers or a provider are given."""
+        weather = provider.tables(spark, data_dir)
+        return cls(*vars(LoadInputs.read(spark, data_dir, landing_dir, suppliers)).values(), *weather)
 
 
 class BatchRun:
@@ -88,7 +140,7 @@ class BatchRun:
 
     def load_purchases(self) -> None:
         """Store the invoices and the order lines, and go no further."""
-        self._run_stages(supplier_invoices=self._load_invoices, order_load_history=self._load_order_lines)
+        self._run_stages(supplier_invoices=self._load_invoices, order_lines=self._load_order_lines)
 
     def complete(self) -> DataFrame:
         """Do all that this run has not done yet, and return the final table."""
@@ -105,12 +157,17 @@ class BatchRun:
         self._run_stages(zip_weather=self._locate_weather)
 
     def _run_stages(self, **stages: Callable[[], None]) -> None:
-        """Run independent stages at once. Each is named for the table that it writes last."""
-        done = [table for table in stages if self.warehouse.table(table).note("run_id") == self.run_id]
+        """Run independent stages at once. Each is named for the last table that it replaces."""
+        done = [table for table in stages if self._has_completed(table)]
         if done:
             log.info("Run %s has already stored %s", self.run_id, ", ".join(done))
         side_by_side(self.warehouse.spark, *[stage for table, stage in stages.items() if table not in done])
 
+    def _has_completed(self, table: str) -> bool:
+        if table in _LOGGED_LAST:
+            return audit.has_logged(self.warehouse, _LOGGED_LAST[table])
+        return self.warehouse.table(table).note("run_id") == self.run_id
+
     def _read(self, table: str) -> DataFrame:
         return self.warehouse.table(table).read()
 
@@ -118,25 +175,26 @@ class BatchRun:
         return self.warehouse.table(table).replace(rows)
 
     def _load_invoices(self) -> None:
-        documents = invoices.append_documents(self._inputs.invoice_files, self.warehouse)
-        stored = self._store("supplier_invoices", invoices.transactions(invoices.latest_documents(documents)))
+        invoices.append_documents(self._inputs.invoice_files, self.warehouse, self._now)
+        stored = self._store("supplier_invoices", invoices.stored_transactions(self.warehouse))
         log_rows("Lowest ids in supplier_invoices", preview(stored.select(*invoices.PREVIEW_COLUMNS)))
 
     def _load_order_lines(self) -> None:
         store_order_lines(self._inputs.order_files, self.warehouse, self._now, valued=True)
 
     def _load_zip_areas(self) -> None:
-        self._store("zip_areas", zip_areas(store_gazetteer(self._inputs.gazetteer_files, self.warehouse)))
+        _store_zip_areas(self._inputs.gazetteer_files, self.warehouse, self._now)
 
     def _load_suppliers(self) -> None:
-        store_supplier_copy(self._inputs.suppliers, self.warehouse)
+        store_supplier_copy(self._inputs.suppliers, self.warehouse, self._now)
 
     def _reconcile(self) -> None:
         stored = self._store("reconciliation", reconcile(self._read("supplier_invoices"), self._read("order_lines")))
         log_rows("Largest order ids in reconciliation", largest_order_ids(stored))
 
     def _locate_weather(self) -> None:
-        positions = supplier_positions(self._read("suppliers"), _area_centroids(self._read("zip_areas")))
+        areas = centroids(self._read("zip_areas"), "centroid_lat", "centroid_lon")
+        positions = supplier_positions(self._read("suppliers"), areas)
         station_map = self._store("nearest_station", nearest_stations(positions, self._inputs.stations))
         store_zip_weather(station_map, self._highs, self.warehouse)
 
@@ -146,31 +204,33 @@ class BatchRun:
         store_final_table(final_rows(self._read("reconciliation"), places, highs, by="zip_code"), self.warehouse)
 
 
-def _area_centroids(areas: DataFrame) -> DataFrame:
-    return centroids(areas, "centroid_lat", "centroid_lon")
+def _store_zip_areas(files: DataFrame, warehouse: Warehouse, now: datetime) -> None:
+    warehouse.table("zip_areas").replace(zip_areas(store_gazetteer(files, warehouse, now=now)))
 
 
-def publish_all_views(warehouse: Warehouse) -> None:
-    """Make the stored tables, and the batch's views over them, available to `spark.sql`."""
-    tables = {name: publish_view(warehouse.table(name).read(), name) for name in warehouse.table_names()}
-    if "invoice_documents" in tables:
-        invoices.publish_transactions_view(tables["invoice_documents"])
-    if "zip_areas" in tables:
-        publish_view(_area_centroids(tables["zip_areas"]), "zip_centroids")
-    if "suppliers" in tables:
-        publish_view(distinct_zips(tables["suppliers"]), "supplier_zips")
-        publish_view(zip_per_supplier_row(tables["suppliers"]), "supplier_zip5")
+def run_loads(inputs: LoadInputs, warehouse: Warehouse, now: datetime) -> None:
+    """Store just the `LOADED_TABLES`, each with its entries in the load log."""
+    side_by_side(
+        warehouse.spark,
+        lambda: invoices.append_documents(inputs.invoice_files, warehouse, now),
+        lambda: store_order_lines(inputs.order_files, warehouse, now, valued=True),
+        lambda: _store_zip_areas(inputs.gazetteer_files, warehouse, now),
+        lambda: store_supplier_copy(inputs.suppliers, warehouse, now),
+    )
 
 
-def row_counts(warehouse: Warehouse) -> DataFrame:
-    """The number of rows that can be read from each stage's table."""
-    counts = [
-        warehouse.table(name).read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in STAGE_TABLES
-    ]
+def counted(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each `table_name` with its `row_count`."""
+    row_count = F.count("*").alias("row_count")
+    counts = [rows.agg(F.lit(name).alias("table_name"), row_count) for name, rows in tables.items()]
     return functools.reduce(DataFrame.union, counts)
 
 
+def row_counts(warehouse: Warehouse, names: Sequence[str] = STAGE_TABLES) -> DataFrame:
+    """The number of rows that can be read from each stage's table."""
+    return counted({name: warehouse.table(name).read() for name in names})
+
+
 @job
 def procurement_full_run(
     spark: SparkSession,
@@ -193,3 +253,25 @@ def restart_full_run(
     stopped.load_purchases()
     procurement_full_run(spark, data_dir, stopped.warehouse.path, run_id=stopped.run_id, now=now)
     return row_counts(stopped.warehouse)
+
+
+@job
+def batch_load_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    backlog_until: datetime = SECOND_HALF_START,
+    now: datetime = BOOKS_CLOSED_AT,
+) -> DataFrame:
+    """Run the four loads, the backlog first if they are new here, audit them, and return the log of all attempts."""
+    inputs, warehouse = LoadInputs.read(spark, data_dir, landing_dir), Warehouse(spark, output_dir)
+    if not warehouse.table(audit.LOG_TABLE).exists():
+        run_loads(inputs.landed_before(backlog_until), warehouse, backlog_until)
+    run_loads(inputs, warehouse, now)
+    load_log = audit.own_log(warehouse)
+    pending = pending_versions(invoice_exports(inputs.invoice_files), load_log, audit.DOCUMENTS_TARGET)
+    log_rows("Files and rows loaded in the last year", audit.audit(load_log, now))
+    log_rows("Invoice exports still pending", pending.groupBy("reason").count())
+    log_rows("Rows stored", row_counts(warehouse, LOADED_TABLES))
+    return load_log

@@ -1,16 +1,70 @@
-"""Reports on the load log."""
+"""The load log, to which every load adds its attempts, and the reports on it."""
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgervane.functions.times import add_years, moment
+from ledgervane.operators.columns import conformed, no_rows
 from ledgervane.period import BOOKS_CLOSED_AT
 from ledgervane.plans.catalog import job
+from ledgervane.schemas import INPUT_TABLES
+from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.inputs import read_input
+from ledgervane.sources.records import load_status
+
+LOG_TABLE = "load_log"
+
+# What the log calls the table of each load.
+DOCUMENTS_TARGET = "SUPPLIER_TRANSACTIONS_RAW"
+INVOICES_TARGET = "SUPPLIER_INVOICES"
+ORDERS_TARGET = "PO_MONTHLY"
+GAZETTEER_TARGET = "ZCTA_RAW"
+SUPPLIERS_TARGET = "SUPPLIERS"
+
+# Loads run side by side, but a table takes one write at a time.
+_LOG_LOCK = threading.Lock()
+
+
+def log_attempts(warehouse: Warehouse, target: str, attempts: DataFrame, now: datetime) -> None:
+    """Add listings with their `rows_loaded` and `error_count` to the log. A load does this after storing its rows.
+
+    The log notes which run last completed each target, so that a resumed run reports nothing twice.
+    """
+    entries = attempts.withColumnsRenamed(
+        {"file_path": "file_name", "modified_at": "file_modified_at", "size_bytes": "file_size"}
+    ).withColumns({"target_table": F.lit(target), "last_load_time": moment(now), "load_status": load_status()})
+    report = [F.count_if(F.col("load_status") != "failed").alias("files_loaded"), F.sum("rows_loaded").alias("rows")]
+    with _LOG_LOCK:
+        if not has_logged(warehouse, target):
+            table = warehouse.table(LOG_TABLE)
+            notes = table.notes() | warehouse.notes | {target: warehouse.notes.get("run_id")}
+            table.noting(**notes).append(conformed(entries, INPUT_TABLES[LOG_TABLE]), report)
+
+
+def log_failure(warehouse: Warehouse, target: str, attempts: DataFrame, now: datetime) -> None:
+    """Log listings of which nothing was stored. This completes nothing, so a resumed run tries again."""
+    log_attempts(Warehouse(warehouse.spark, warehouse.path), target, attempts.withColumn("rows_loaded", F.lit(0)), now)
+
+
+def has_logged(warehouse: Warehouse, target: str) -> bool:
+    """Whether the run that writes to `warehouse` has completed its load of `target`."""
+    return "run_id" in warehouse.notes and warehouse.table(LOG_TABLE).note(target) == warehouse.notes["run_id"]
+
+
+def own_log(warehouse: Warehouse) -> DataFrame:
+    """What the loads into `warehouse` have logged so far."""
+    table = warehouse.table(LOG_TABLE)
+    return table.read() if table.exists() else no_rows(warehouse.spark, INPUT_TABLES[LOG_TABLE])
+
+
+def read_log(spark: SparkSession, data_dir: str, log_dir: str | None) -> DataFrame:
+    """The log of the loads into the output folder `log_dir`, or else the input table of earlier loads."""
+    return Warehouse(spark, log_dir).table(LOG_TABLE).read() if log_dir else read_input(spark, data_dir, LOG_TABLE)
 
 
 def last_years_loads(load_log: DataFrame, now: datetime) -> DataFrame:
@@ -19,22 +73,32 @@ def last_years_loads(load_log: DataFrame, now: datetime) -> DataFrame:
     return recent.withColumn("target_table", F.upper("target_table"))
 
 
+def audit(load_log: DataFrame, now: datetime) -> DataFrame:
+    return (
+        last_years_loads(load_log, now)
+        .groupBy("target_table")
+        .agg(F.count_distinct("file_name").alias("files_loaded"), F.sum("rows_loaded").alias("total_row_count"))
+    )
+
+
 @job
 def load_history(
-    spark: SparkSession, data_dir: str, target_table: str = "po_monthly", now: datetime = BOOKS_CLOSED_AT
+    spark: SparkSession,
+    data_dir: str,
+    target_table: str = "po_monthly",
+    now: datetime = BOOKS_CLOSED_AT,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """List the last year's attempts to load a file into one table."""
-    loads = last_years_loads(read_input(spark, data_dir, "load_log"), now)
+    loads = last_years_loads(read_log(spark, data_dir, log_dir), now)
     return loads.where(F.col("target_table") == target_table.upper()).select(
         "file_name", "last_load_time", "rows_loaded", "error_count", "load_status"
     )
 
 
 @job
-def load_audit(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED_AT) -> DataFrame:
+def load_audit(
+    spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED_AT, log_dir: str | None = None
+) -> DataFrame:
     """Count the distinct files, and all rows, loaded into each table during the last year."""
-    return (
-        last_years_loads(read_input(spark, data_dir, "load_log"), now)
-        .groupBy("target_table")
-        .agg(F.count_distinct("file_name").alias("files_loaded"), F.sum("rows_loaded").alias("total_row_count"))
-    )
+    return audit(read_log(spark, data_dir, log_dir), now)

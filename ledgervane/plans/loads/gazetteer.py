@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgervane.errors import BadInputError, MissingInputError
 from ledgervane.functions.parsing import parse_double
+from ledgervane.period import BOOKS_CLOSED_AT
 from ledgervane.plans.catalog import job
-from ledgervane.plans.loads.staging import GAZETTEER_PATH
+from ledgervane.plans.loads.audit import GAZETTEER_TARGET, log_attempts, log_failure
+from ledgervane.plans.loads.staging import GAZETTEER_PATH, landed_files
 from ledgervane.schemas import GAZETTEER_COLUMNS
 from ledgervane.session import staged
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.delimited import TSV, read_checked, sort_out
-from ledgervane.sources.inputs import read_input
 from ledgervane.sources.landing import by_name, latest_listings
 
 
-def store_gazetteer(files: DataFrame, warehouse: Warehouse, path: str = GAZETTEER_PATH) -> DataFrame:
-    """Replace the raw table `gazetteer`. A missing file or a single bad record fails before any write."""
-    with staged(read_checked(latest_listings(files.where(by_name(path))), TSV, GAZETTEER_COLUMNS)) as checked:
-        fault = F.when(F.col("reason").isNotNull(), F.struct("record_no", "reason", "bad_column"))
-        rows, faults, first = checked.agg(F.count("*"), F.count(fault), F.min(fault)).first()
-        if not rows:
+def store_gazetteer(
+    files: DataFrame, warehouse: Warehouse, path: str = GAZETTEER_PATH, now: datetime = BOOKS_CLOSED_AT
+) -> DataFrame:
+    """Replace the raw table `gazetteer`, and log that. A missing file or a single bad record fails the load."""
+    records, seen = read_checked(latest_listings(files.where(by_name(path))), TSV, GAZETTEER_COLUMNS), Observation()
+    with staged(records.observe(seen, F.count("*").alias("rows"), F.count("reason").alias("faults"))) as checked:
+        parsed, faults = sort_out(checked), seen.get["faults"]
+        if not seen.get["rows"]:
             raise MissingInputError(f"The gazetteer {path} has not landed.")
         if faults:
+            log_failure(warehouse, GAZETTEER_TARGET, parsed.versions, now)
+            first = parsed.rejects.orderBy("record_no").first()
             cause = f"{first.reason} in {first.bad_column}" if first.bad_column else first.reason
             raise BadInputError(f"{path} has {faults} bad record(s); the first is number {first.record_no}: {cause}.")
-        return warehouse.table("gazetteer").replace(sort_out(checked).rows.select("typed.*", "extra_columns"))
+        areas = parsed.rows.select("file_path", "record_no", "typed.*", "extra_columns")
+        gazetteer = warehouse.table("gazetteer").replace(areas)
+        log_attempts(warehouse, GAZETTEER_TARGET, parsed.versions, now)
+    return gazetteer
 
 
 def zip_areas(gazetteer: DataFrame) -> DataFrame:
@@ -47,8 +57,13 @@ def zip_areas(gazetteer: DataFrame) -> DataFrame:
 
 @job
 def load_zip_areas(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str = GAZETTEER_PATH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    path: str = GAZETTEER_PATH,
+    now: datetime = BOOKS_CLOSED_AT,
 ) -> DataFrame:
     """Load the gazetteer strictly, and publish the view `zip_areas` over it."""
-    gazetteer = store_gazetteer(read_input(spark, data_dir, "gazetteer_files"), Warehouse(spark, output_dir), path)
-    return publish_view(zip_areas(gazetteer), "zip_areas")
+    files = landed_files(spark, data_dir, "gazetteer_files", landing_dir)
+    return publish_view(zip_areas(store_gazetteer(files, Warehouse(spark, output_dir), path, now)), "zip_areas")

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgervane.errors import MissingInputError
+from ledgervane.errors import JobError, MissingInputError
 from ledgervane.plans.catalog import job
-from ledgervane.plans.loads.staging import ORDER_WILDCARD, monthly_order_files
+from ledgervane.plans.loads.staging import ORDER_WILDCARD, landed_files, monthly_order_files
 from ledgervane.schemas import schema_of
-from ledgervane.session import checkpoint, side_by_side
+from ledgervane.session import checkpoint, side_by_side, staged
 from ledgervane.sinks.warehouse import Warehouse
-from ledgervane.sources.delimited import CSV, TSV, Dialect, parsed_once, read_records
+from ledgervane.sources.delimited import CSV, TSV, Dialect, read_checked, read_records, sort_out
 from ledgervane.sources.inference import describe_columns, gather_columns
 from ledgervane.sources.inputs import read_input
 from ledgervane.sources.landing import by_wildcard, latest_listings
 
 
-def store_inferred_table(files: DataFrame, dialect: Dialect, warehouse: Warehouse, name: str) -> DataFrame:
+def store_inferred_table(files: DataFrame, dialect: Dialect | None, warehouse: Warehouse, name: str) -> DataFrame:
     """Replace the table `name` from the latest version of each file, in columns inferred from them all.
 
+    Without a `dialect`, each file whose name ends in `.csv` is comma-delimited and any other tab-delimited.
     Records that do not have their header's number of fields go to the table `rejected_<name>`.
     """
-    latest = latest_listings(files)
-    columns = gather_columns(describe_columns(read_records(latest, dialect)))
+    groups = {dialect: latest_listings(files)} if dialect else _by_dialect(files)
+    records = functools.reduce(DataFrame.union, [read_records(group, each) for each, group in groups.items()])
+    columns = gather_columns(describe_columns(records))
     if not columns:
         raise MissingInputError(f"There is no file with a header from which to make the table {name}.")
-    with parsed_once(latest, dialect, columns) as parsed:
+    checked = [read_checked(group, each, columns) for each, group in groups.items()]
+    with staged(functools.reduce(DataFrame.union, checked)) as records:
+        parsed = sort_out(records)
         rows, _ = side_by_side(
             warehouse.spark,
             lambda: warehouse.table(name).replace(parsed.rows.select("typed.*")),
@@ -34,27 +41,41 @@ def store_inferred_table(files: DataFrame, dialect: Dialect, warehouse: Warehous
     return rows
 
 
+def _by_dialect(files: DataFrame) -> dict[Dialect, DataFrame]:
+    is_csv = F.lower("file_path").endswith(".csv")
+    (kinds,) = files.agg(F.collect_set(is_csv)).first()
+    return {CSV if kind else TSV: latest_listings(files.where(is_csv == kind)) for kind in kinds or [True]}
+
+
 @job
 def load_inferred_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    landing_dir: str | None = None,
     wildcard: str = ORDER_WILDCARD,
     table: str = "po_monthly",
+    delimiter: str | None = None,
 ) -> DataFrame:
     """Create and load a table from the landed files that match `wildcard`, inferring its columns.
 
-    Names that end in `.csv` are read as comma-delimited, all others as tab-delimited.
+    Unless a `delimiter` is given, each file's name decides: a comma for `.csv`, and otherwise a tab.
     """
-    landed = read_input(spark, data_dir, "po_files").unionByName(read_input(spark, data_dir, "gazetteer_files"))
-    dialect = CSV if wildcard.lower().endswith(".csv") else TSV
+    if delimiter is not None and not (len(delimiter) == 1 and delimiter.isascii() and delimiter not in ' "\r\n'):
+        raise JobError(f"{delimiter!r} cannot be a delimiter; give one ASCII character such as ';'.")
+    landed = landed_files(spark, data_dir, "po_files", landing_dir)
+    if not landing_dir:
+        landed = landed.unionByName(read_input(spark, data_dir, "gazetteer_files"))
+    dialect = delimiter and Dialect(delimiter, quoted=delimiter != TSV.delimiter)
     return store_inferred_table(landed.where(by_wildcard(wildcard)), dialect, Warehouse(spark, output_dir), table)
 
 
 @job
-def infer_po_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def infer_po_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Describe the columns of all monthly order files, and create an empty table that has them."""
-    files = latest_listings(monthly_order_files(read_input(spark, data_dir, "po_files")))
+    files = latest_listings(monthly_order_files(landed_files(spark, data_dir, "po_files", landing_dir)))
     described = checkpoint(describe_columns(read_records(files, CSV)))
     Warehouse(spark, output_dir).table("po_monthly_template").create(schema_of(gather_columns(described)))
     return described.drop("position")

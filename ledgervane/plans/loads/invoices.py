@@ -10,23 +10,35 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgervane.functions.numbers import or_zero
+from ledgervane.functions.parsing import parse_as
 from ledgervane.functions.times import moment
 from ledgervane.operators.joins import pruned_lookup, split_join
-from ledgervane.operators.ranking import preview, top_per_group
-from ledgervane.period import SECOND_HALF_START
+from ledgervane.operators.ranking import preview
+from ledgervane.period import BOOKS_CLOSED_AT, SECOND_HALF_START
 from ledgervane.plans.catalog import job
-from ledgervane.plans.loads.staging import invoice_exports
+from ledgervane.plans.loads.audit import DOCUMENTS_TARGET, INVOICES_TARGET, log_attempts, own_log
+from ledgervane.plans.loads.staging import invoice_exports, landed_files, pending_versions
 from ledgervane.schemas import INVOICE_COLUMNS, MONEY, WHOLE_NUMBER, FileColumn, names_of
-from ledgervane.session import side_by_side, staged
+from ledgervane.session import checkpoint, side_by_side, staged
+from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.inputs import read_input
-from ledgervane.sources.landing import LISTING, VERSION, distinct_versions, latest_versions, of_versions
-from ledgervane.sources.records import ParsedFiles, is_record, is_unreadable, with_positions, with_typed_columns
-from ledgervane.sources.xml_documents import read_records, xml_error
+from ledgervane.sources.landing import LISTING, VERSION, latest_versions, of_versions
+from ledgervane.sources.records import (
+    ParsedFiles,
+    is_record,
+    is_unreadable,
+    raw_columns,
+    with_positions,
+    with_typed_columns,
+)
+from ledgervane.sources.xml_documents import read_documents, read_file_records, read_records, settled
 
 log = logging.getLogger(__name__)
 
 RECORD_TAG = "row"
+ORIGIN = ["file_path", "record_no"]
 PREVIEW_COLUMNS = ["supplier_transaction_id", "supplier_id", "transaction_amount", "transaction_date"]
 
 # The view over the raw documents declares no scale for money, so its amounts are whole units.
@@ -53,58 +65,88 @@ def transactions(documents: DataFrame, columns: Sequence[FileColumn] = INVOICE_C
     return _typed(_transaction_records(documents), columns).select("typed.*")
 
 
-def latest_documents(documents: DataFrame) -> DataFrame:
-    return top_per_group(documents, ["file_path"], [F.desc("modified_at")], 1).drop("place")
+def current_records(files: DataFrame) -> DataFrame:
+    """The `names` and `texts` of every record in the latest well-formed version of each export, parsed once."""
+    return settled(checkpoint(read_file_records(invoice_exports(files), RECORD_TAG)), latest_only=True).rows
+
 
+def _values(texts: DataFrame) -> DataFrame:
+    """From a text for each invoice column to its value, with the record's `ORIGIN`."""
+    values = [parse_as(F.col(column.name), column.data_type).alias(column.name) for column in INVOICE_COLUMNS]
+    return texts.select(*ORIGIN, *values)
 
-def current_documents(files: DataFrame) -> DataFrame:
-    """The latest well-formed version of each invoice export, once."""
-    return latest_documents(invoice_exports(files).where(xml_error("file_text").isNull()))
+
+@contextmanager
+def _transaction_texts(records: DataFrame, latest_only: bool) -> Iterator[ParsedFiles]:
+    """Compute `records` a single time. A row has the text of each invoice column."""
+    needed = with_positions(records.where(_is_transaction() | ~is_record()), INVOICE_COLUMNS)
+    with staged(needed.select(*records.drop("names", "texts").columns, *raw_columns(INVOICE_COLUMNS))) as texts:
+        yield settled(texts, latest_only)
 
 
 @contextmanager
 def parsed_invoice_exports(exports: DataFrame) -> Iterator[ParsedFiles]:
     """Parse every version a single time; the rows are those of each path's latest well-formed one."""
-    records = read_records(distinct_versions(exports), RECORD_TAG).where(_is_transaction() | ~is_record())
-    with staged(_typed(records).select(*LISTING, "record_no", "error", "typed")) as parsed:
-        current = latest_versions(parsed.where(~is_record() & F.col("error").isNull()))
-        yield ParsedFiles(
-            rows=of_versions(parsed.where(is_record()), current).select("file_path", "typed.*"),
-            rejects=parsed.where(F.col("error").isNotNull()).select(*LISTING, "error"),
-            versions=current,
-        )
+    with _transaction_texts(read_file_records(exports, RECORD_TAG), latest_only=True) as parsed:
+        yield parsed._replace(rows=_values(parsed.rows))
 
 
-def append_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the exports not seen before to `invoice_documents`, and return that whole table.
+def append_documents(files: DataFrame, warehouse: Warehouse, now: datetime) -> None:
+    """Add the exports that the load log does not show as loaded to `invoice_documents`.
 
-    Ill-formed ones go to `refused_documents` instead. The two tables are their own record of what
-    has been loaded, so no stop can leave a document stored but unrecorded, or the reverse.
+    The texts of their transactions go to `invoice_records`, so no document is ever parsed again. Ill-formed
+    and undecodable ones replace `refused_documents`, and are tried again next time. The log comes last.
     """
-    exports = invoice_exports(files)
-    documents, refused = warehouse.table("invoice_documents"), warehouse.table("refused_documents")
+    exports, stored = invoice_exports(files), warehouse.table("invoice_documents")
+    if stored.exists():
+        pending = checkpoint(pending_versions(exports, own_log(warehouse), DOCUMENTS_TARGET))
+        exports = pruned_lookup(exports, pending, VERSION, rising="modified_at")
+    with (
+        staged(read_documents(exports)) as documents,
+        _transaction_texts(read_records(documents, RECORD_TAG), latest_only=False) as parsed,
+    ):
+        accepted = split_join(documents.drop("error"), parsed.rejects, VERSION, "left_anti")
+        side_by_side(
+            warehouse.spark,
+            lambda: _append_new_versions(stored, accepted, parsed.versions),
+            lambda: _append_new_versions(warehouse.table("invoice_records"), parsed.rows, parsed.versions),
+            lambda: warehouse.table("refused_documents").replace(parsed.rejects),
+        )
+        loaded = parsed.versions.withColumn("rows_loaded", F.lit(1))
+        log_attempts(warehouse, DOCUMENTS_TARGET, _attempts(loaded, parsed.rejects), now)
 
-    def unseen() -> DataFrame:
-        versions = exports.select(*VERSION).distinct()
-        for table in (documents, refused):
-            if table.exists():
-                versions = split_join(versions, table.read().select(*VERSION), VERSION, "left_anti")
-        listings = pruned_lookup(exports, versions, VERSION, rising="modified_at")
-        return distinct_versions(listings).withColumn("error", xml_error("file_text"))
 
-    documents.append(unseen().where(F.col("error").isNull()).drop("error"))
-    refused.append(unseen().where(F.col("error").isNotNull()).drop("file_text"))
-    return documents.read()
+def _append_new_versions(table: StoredTable, rows: DataFrame, versions: DataFrame) -> None:
+    """A load that stopped before it wrote the log may have stored some of the `versions` already."""
+    if table.exists():
+        known = pruned_lookup(table.read().select(*VERSION).distinct(), versions, VERSION, rising="modified_at")
+        rows = split_join(rows, known, VERSION, "left_anti")
+    table.append(rows)
 
 
-def store_invoices(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace `supplier_invoices` and `refused_documents` from the landed exports."""
+def _attempts(loaded: DataFrame, refused: DataFrame) -> DataFrame:
+    attempts = loaded.unionByName(refused, allowMissingColumns=True)
+    errors = F.col("error").isNotNull().cast("int")
+    return attempts.select(*LISTING, or_zero("rows_loaded").alias("rows_loaded"), errors.alias("error_count"))
+
+
+def stored_transactions(warehouse: Warehouse) -> DataFrame:
+    """The typed transactions in the latest version of each document that `append_documents` has stored."""
+    latest = latest_versions(warehouse.table("invoice_documents").read())
+    return _values(of_versions(warehouse.table("invoice_records").read(), latest))
+
+
+def store_invoices(files: DataFrame, warehouse: Warehouse, now: datetime = BOOKS_CLOSED_AT) -> DataFrame:
+    """Replace `supplier_invoices` and `refused_documents` from the landed exports, then add to the load log."""
     with parsed_invoice_exports(invoice_exports(files)) as parsed:
-        invoices, _ = side_by_side(
+        invoices, refused = side_by_side(
             warehouse.spark,
-            lambda: warehouse.table("supplier_invoices").replace(parsed.rows.drop("file_path")),
+            lambda: warehouse.table("supplier_invoices").replace(parsed.rows),
             lambda: warehouse.table("refused_documents").replace(parsed.rejects),
         )
+        counts = invoices.groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
+        loaded = parsed.versions.join(counts, "file_path", "left")
+        log_attempts(warehouse, INVOICES_TARGET, _attempts(loaded, refused), now)
     return invoices
 
 
@@ -120,18 +162,29 @@ def lowest_transactions(view: DataFrame) -> DataFrame:
 
 @job
 def load_invoice_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, backlog_until: datetime = SECOND_HALF_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    backlog_until: datetime = SECOND_HALF_START,
+    now: datetime = BOOKS_CLOSED_AT,
 ) -> DataFrame:
-    """Append the landed exports whole to the raw table, the backlog first, and list what it holds."""
-    files, warehouse = read_input(spark, data_dir, "invoice_files"), Warehouse(spark, output_dir)
-    append_documents(files.where(F.col("modified_at") < moment(backlog_until)), warehouse)
-    return append_documents(files, warehouse).select(*VERSION, F.sha2("file_text", 256).alias("doc_sha256"))
+    """Append the landed exports to the raw table, the backlog first, and list what it holds.
+
+    A large real file is stored in pieces. Its digest is that of their digests, in order.
+    """
+    files, warehouse = landed_files(spark, data_dir, "invoice_files", landing_dir), Warehouse(spark, output_dir)
+    append_documents(files.where(F.col("modified_at") < moment(backlog_until)), warehouse, backlog_until)
+    append_documents(files, warehouse, now)
+    digests = F.sort_array(F.collect_list(F.struct("piece_no", F.sha2("file_text", 256).alias("digest"))))["digest"]
+    digest = F.when(F.size(digests) == 1, digests[0]).otherwise(F.sha2(F.array_join(digests, ""), 256))
+    return warehouse.table("invoice_documents").read().groupBy(*VERSION).agg(digest.alias("doc_sha256"))
 
 
 @job
 def supplier_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the transactions in every version of every export, and report its size."""
-    documents = distinct_versions(invoice_exports(read_input(spark, data_dir, "invoice_files")))
+    documents = read_documents(invoice_exports(read_input(spark, data_dir, "invoice_files")))
     log.info("The view supplier_transactions has %d rows", _transaction_records(documents).count())
     return publish_transactions_view(documents)
 
@@ -139,20 +192,27 @@ def supplier_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def supplier_transactions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the ten lowest ids in the raw exports, as a first check that they parse."""
-    documents = distinct_versions(invoice_exports(read_input(spark, data_dir, "invoice_files")))
+    documents = read_documents(invoice_exports(read_input(spark, data_dir, "invoice_files")))
     return lowest_transactions(transactions(documents, VIEW_COLUMNS))
 
 
 @job
-def load_supplier_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_supplier_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    now: datetime = BOOKS_CLOSED_AT,
+) -> DataFrame:
     """Turn the latest well-formed version of each export into the typed invoice table."""
-    return store_invoices(read_input(spark, data_dir, "invoice_files"), Warehouse(spark, output_dir))
+    files = landed_files(spark, data_dir, "invoice_files", landing_dir)
+    return store_invoices(files, Warehouse(spark, output_dir), now).drop(*ORIGIN)
 
 
 @job
-def flatten_invoice_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_invoice_xml(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Give one row per element of every record, so that unknown and repeated ones can be queried."""
-    records = read_records(current_documents(read_input(spark, data_dir, "invoice_files")), RECORD_TAG)
+    records = current_records(landed_files(spark, data_dir, "invoice_files", landing_dir))
     return records.select("file_path", "record_no", F.posexplode(F.arrays_zip("names", "texts"))).select(
         "file_path",
         "record_no",
@@ -162,11 +222,11 @@ def flatten_invoice_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def field_quality(documents: DataFrame) -> DataFrame:
+def field_quality(records: DataFrame) -> DataFrame:
     """Per invoice column, the transactions in which it is absent, empty, invalid, valid or repeated."""
     names, labels = F.col("names"), F.lit([column.label for column in INVOICE_COLUMNS])
     later_names = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
-    records = _typed(_transaction_records(documents)).select(
+    records = _typed(records.where(_is_transaction())).select(
         F.array(*[F.col("raw")[column.name] == "" for column in INVOICE_COLUMNS]).alias("are_empty"),
         F.array(*map(is_unreadable, INVOICE_COLUMNS)).alias("are_unreadable"),
         later_names.alias("repeated_names"),
@@ -184,11 +244,11 @@ def field_quality(documents: DataFrame) -> DataFrame:
         .groupBy(place)
         .agg(*[F.count_if(finding).alias(name) for name, finding in findings.items()])
     )
-    every_column = documents.sparkSession.tvf.posexplode(F.lit(names_of(INVOICE_COLUMNS))).toDF("place", "column_name")
+    every_column = records.sparkSession.tvf.posexplode(F.lit(names_of(INVOICE_COLUMNS))).toDF("place", "column_name")
     return every_column.join(counts, "place", "left").drop("place").fillna(0)
 
 
 @job
-def invoice_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_field_quality(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show, per invoice field, how many values safe parsing silently turns into null."""
-    return field_quality(current_documents(read_input(spark, data_dir, "invoice_files")))
+    return field_quality(current_records(landed_files(spark, data_dir, "invoice_files", landing_dir)))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgervane.functions.money import fitted, line_amount
 from ledgervane.functions.numbers import or_zero
-from ledgervane.functions.times import moment
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.period import BOOKS_CLOSED_AT
 from ledgervane.plans.catalog import job
-from ledgervane.plans.loads.staging import monthly_order_files
+from ledgervane.plans.loads.audit import ORDERS_TARGET, log_attempts, own_log
+from ledgervane.plans.loads.staging import landed_files, monthly_order_files
 from ledgervane.schemas import CENTS, CENTS_TOTAL, ORDER_LINE_COLUMNS, names_of
 from ledgervane.session import side_by_side
 from ledgervane.sinks.warehouse import Warehouse
@@ -37,13 +37,13 @@ def with_po_amount(lines: DataFrame) -> DataFrame:
 def parsed_order_files(order_files: DataFrame) -> Iterator[ParsedFiles]:
     """Parse the latest version of each file a single time."""
     with parsed_once(latest_listings(order_files), CSV, ORDER_LINE_COLUMNS) as parsed:
-        yield parsed._replace(rows=parsed.rows.select("file_path", "typed.*", "extra_columns"))
+        yield parsed._replace(rows=parsed.rows.select("file_path", "record_no", "typed.*", "extra_columns"))
 
 
 def store_order_lines(files: DataFrame, warehouse: Warehouse, now: datetime, valued: bool = False) -> DataFrame:
-    """Replace `order_lines` and the quarantine `rejected_order_records`, then add to `order_load_history`.
+    """Replace `order_lines` and the quarantine `rejected_order_records`, then add to the load log.
 
-    The history comes last, so it never names a file whose rows are not stored.
+    The log comes last, so it never names a file whose rows are not stored.
     """
     with parsed_order_files(monthly_order_files(files)) as parsed:
         lines, _ = side_by_side(
@@ -51,48 +51,56 @@ def store_order_lines(files: DataFrame, warehouse: Warehouse, now: datetime, val
             lambda: warehouse.table("order_lines").replace(with_po_amount(parsed.rows) if valued else parsed.rows),
             lambda: warehouse.table("rejected_order_records").replace(parsed.rejects),
         )
-        entries = parsed.versions.withColumnsRenamed(
-            {"file_path": "file_name", "modified_at": "file_modified_at", "size_bytes": "file_size"}
-        )
-        warehouse.table("order_load_history").append(
-            entries.withColumn("last_load_time", moment(now)),
-            report=[F.count("file_name").alias("files_loaded"), F.sum("rows_loaded").alias("rows_loaded")],
-        )
+        log_attempts(warehouse, ORDERS_TARGET, parsed.versions, now)
     return lines
 
 
 @job
 def load_po_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BOOKS_CLOSED_AT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    now: datetime = BOOKS_CLOSED_AT,
 ) -> DataFrame:
     """Load all monthly files into one table by column name, setting bad records aside."""
-    lines = store_order_lines(read_input(spark, data_dir, "po_files"), Warehouse(spark, output_dir), now)
+    lines = store_order_lines(landed_files(spark, data_dir, "po_files", landing_dir), Warehouse(spark, output_dir), now)
     return lines.select(*LOADED_COLUMNS)
 
 
 @job
 def po_load_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BOOKS_CLOSED_AT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    now: datetime = BOOKS_CLOSED_AT,
 ) -> DataFrame:
     """Load the monthly files, and return the history of records read, loaded and skipped per file."""
     warehouse = Warehouse(spark, output_dir)
-    store_order_lines(read_input(spark, data_dir, "po_files"), warehouse, now)
-    return warehouse.table("order_load_history").read()
+    store_order_lines(landed_files(spark, data_dir, "po_files", landing_dir), warehouse, now)
+    history = own_log(warehouse).where(F.col("target_table") == ORDERS_TARGET)
+    counts = (F.col("rows_loaded") + F.col("error_count")).alias("rows_parsed"), "rows_loaded", "error_count"
+    return history.select("file_name", "file_modified_at", "file_size", *counts, "load_status", "last_load_time")
 
 
 @job
-def po_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def po_rejected_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Quarantine the records that the tolerant load skips, as written and with the reason."""
-    files = latest_listings(monthly_order_files(read_input(spark, data_dir, "po_files")))
+    files = latest_listings(monthly_order_files(landed_files(spark, data_dir, "po_files", landing_dir)))
     rejects = sort_out(read_checked(files, CSV, ORDER_LINE_COLUMNS)).rejects
     return Warehouse(spark, output_dir).table("rejected_order_records").replace(rejects)
 
 
 @job
-def load_po_files_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_po_files_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Load each monthly file all or nothing. Files with a bad record go to `refused_order_files`."""
     warehouse = Warehouse(spark, output_dir)
-    with parsed_order_files(monthly_order_files(read_input(spark, data_dir, "po_files"))) as parsed:
+    with parsed_order_files(monthly_order_files(landed_files(spark, data_dir, "po_files", landing_dir))) as parsed:
         faults = parsed.rejects.groupBy("file_path").agg(
             F.count("*").alias("error_count"), F.min("record_no").alias("first_bad_record_no")
         )

@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.catalog import job
+from ledgervane.plans.loads.audit import DOCUMENTS_TARGET, read_log
 from ledgervane.sources.inputs import read_input
-from ledgervane.sources.landing import (
-    LISTING,
-    by_name,
-    by_pattern,
-    by_prefix,
-    by_suffix,
-    by_wildcard,
-    read_landing_folder,
-)
+from ledgervane.sources.landed_bytes import read_landing_folder
+from ledgervane.sources.landing import LISTING, by_name, by_pattern, by_prefix, by_suffix, by_wildcard
 
 # Where each kind of file lands.
 INVOICE_SUFFIX = "Supplier Transactions XML.xml"
@@ -28,20 +22,12 @@ GAZETTEER_PATH = "gazetteer/zcta_2021.txt"
 ORDER_FOLDER = "po_monthly"
 ORDER_WILDCARD = f"{ORDER_FOLDER}/*.csv"
 
-# In a real folder, a larger delimited file is read in blocks by many tasks.
-LARGE_FILE_BYTES = 128 << 20
-
 LANDING_TABLES = ("invoice_files", "po_files", "gazetteer_files")
-INVOICE_LOG_TARGET = "SUPPLIER_TRANSACTIONS_RAW"
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The files of a real folder as the three `LANDING_TABLES`."""
-    return [
-        read_landing_folder(spark, folder, "*.xml"),
-        read_landing_folder(spark, folder, "*.csv", LARGE_FILE_BYTES),
-        read_landing_folder(spark, folder, "*.txt", LARGE_FILE_BYTES),
-    ]
+def landed_files(spark: SparkSession, data_dir: str, table: str, landing_dir: str | None) -> DataFrame:
+    """The files of the real folder `landing_dir`, or else one of the `LANDING_TABLES`."""
+    return read_landing_folder(spark, landing_dir) if landing_dir else read_input(spark, data_dir, table)
 
 
 def invoice_exports(files: DataFrame) -> DataFrame:
@@ -95,7 +81,9 @@ def pending_versions(files: DataFrame, load_log: DataFrame, target_table: str) -
 
 
 @job
-def pending_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_invoice_files(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Plan an incremental load: the invoice exports that the load log does not show as loaded."""
-    exports = invoice_exports(read_input(spark, data_dir, "invoice_files"))
-    return pending_versions(exports, read_input(spark, data_dir, "load_log"), INVOICE_LOG_TARGET)
+    exports = invoice_exports(landed_files(spark, data_dir, "invoice_files", landing_dir))
+    return pending_versions(exports, read_log(spark, data_dir, log_dir), DOCUMENTS_TARGET)

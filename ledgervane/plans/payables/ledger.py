@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import greatest_per_group, preview
 from ledgervane.plans.catalog import job
-from ledgervane.plans.loads.invoices import PREVIEW_COLUMNS, current_documents, transactions
+from ledgervane.plans.loads.invoices import ORIGIN, PREVIEW_COLUMNS, parsed_invoice_exports
+from ledgervane.plans.loads.staging import invoice_exports, landed_files
 from ledgervane.sinks.tables import CHANGE_KIND, StoredTable
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.inputs import read_input
@@ -62,12 +63,15 @@ def latest_invoice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def upsert_landed_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_landed_invoices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Merge the landed XML transactions into `current_transactions`, which starts from the ledger."""
     target = Warehouse(spark, output_dir).table("current_transactions")
     if not target.exists():
         target.replace(latest_invoice_versions(spark, data_dir).drop("loaded_at"))
-    merge_newer_edits(target, transactions(current_documents(read_input(spark, data_dir, "invoice_files"))))
+    with parsed_invoice_exports(invoice_exports(landed_files(spark, data_dir, "invoice_files", landing_dir))) as parsed:
+        merge_newer_edits(target, parsed.rows.drop(*ORIGIN))
     merged = target.read(with_change_kind=True)
     return merged.withColumn("merge_action", F.coalesce(CHANGE_KIND, F.lit("kept"))).drop(CHANGE_KIND)
 

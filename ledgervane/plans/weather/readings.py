@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgervane.operators.columns import first_present
-from ledgervane.operators.joins import pruned_lookup
 from ledgervane.operators.ranking import greatest_per_group
 from ledgervane.plans.catalog import job
 from ledgervane.session import checkpoint
@@ -17,6 +16,8 @@ from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.sources.inputs import read_input
 
+STATION_ID = "station_id"
+
 # The names under which providers publish the day and its high, in order of preference.
 DATE_NAMES = ("DATE", "OBSERVATION_DATE", "DAY", "OBS_DATE")
 HIGH_NAMES = ("TMAX", "MAX_TEMP", "DAILY_MAX_TEMPERATURE", "TMAX_F", "TMAX_C")
@@ -35,11 +36,11 @@ def is_plausible(high: str) -> Column:
     return F.col(high).between(LOWEST_HIGH, HIGHEST_HIGH)
 
 
-def reported_highs(series: DataFrame) -> DataFrame:
+def reported_highs(series: DataFrame, station_column: str = STATION_ID) -> DataFrame:
     """`station_id`, `wx_date` and `high_temp` of every reading with a high, just as it was reported."""
     day, high = first_present(series, DATE_NAMES), first_present(series, HIGH_NAMES)
     return series.where(high.isNotNull()).select(
-        first_present(series, ["station_id"]).alias("station_id"),
+        first_present(series, [station_column]).alias(STATION_ID),
         day.cast("date").alias("wx_date"),
         high.cast("double").alias("high_temp"),
     )
@@ -51,8 +52,8 @@ def metric_highs(feed: DataFrame, metric: str, value_column: str) -> DataFrame:
     return reported_highs(of_metric.withColumn(HIGH_NAMES[0], first_present(feed, [value_column])))
 
 
-def read_reported_highs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reported_highs(read_input(spark, data_dir, "weather_daily", declared=False))
+def read_reported_highs(spark: SparkSession, data_dir: str, station_column: str = STATION_ID) -> DataFrame:
+    return reported_highs(read_input(spark, data_dir, "weather_daily", declared=False), station_column)
 
 
 def trusted_highs(daily: DataFrame) -> DataFrame:
@@ -109,11 +110,11 @@ def daily_measures(daily: DataFrame) -> DataFrame:
 
 
 def merge_feed(table: StoredTable, feed: DataFrame) -> None:
-    """Insert the feed's new days and update its known ones. The other days are not rewritten."""
+    """Insert the feed's new days and update its known ones. The other days are neither read nor rewritten."""
     values = {name: F.when(F.lower("metric") == name, F.col("metric_value")) for name in MEASURES}
     readings = feed.select(*STATION_DAY, *[_timed(value).alias(name) for name, value in values.items()])
     arrived = checkpoint(_last_received(readings))
-    known = pruned_lookup(table.read(), arrived, STATION_DAY, rising="observation_date")
+    known = table.lookup(arrived, STATION_DAY)
     table.merge(_last_received(known.unionByName(arrived)), STATION_DAY)
 
 
@@ -138,7 +139,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def merge_weather_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed with one measure per row into `daily_weather`, which has a column per measure."""
-    table = Warehouse(spark, output_dir).table("daily_weather")
+    table = Warehouse(spark, output_dir).table("daily_weather", cluster_by="observation_date")
     if not table.exists():
         table.replace(daily_measures(read_input(spark, data_dir, "weather_daily")))
     merge_feed(table, read_input(spark, data_dir, "weather_metrics"))

@@ -1,18 +1,27 @@
-"""Exports of tables as text files."""
+"""Exports of tables as text files from which every value can be read back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, TimestampType
 
-RECORDS_PER_FILE = 50_000
+from ledgervane.errors import BadInputError
+from ledgervane.functions.times import utc_wall_clock
+from ledgervane.operators.columns import column_named
 
 
-def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write `rows` to a new folder as comma-delimited files, each with a header.
+def write_csv(rows: DataFrame, folder: str) -> int:
+    """Write `rows` to a new folder as comma-delimited files, each with a header, and count them.
 
-    A file whose fields may hold line breaks cannot be split for reading, so files are kept small.
+    Instants are written in UTC, bytes as `0x` and hexadecimal digits, and all else as Spark casts it to text.
     """
-    rows.write.option("maxRecordsPerFile", records_per_file).csv(
+    nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
+    if nested:
+        raise BadInputError(f"Only scalar columns can be exported as CSV, and {nested} are not.")
+    texts = [_as_text(column_named(field.name), field.dataType).alias(field.name) for field in rows.schema]
+    written = Observation()
+    rows.select(*texts).observe(written, F.count("*").alias("row_count")).write.csv(
         folder,
         header=True,
         quote='"',
@@ -22,3 +31,17 @@ def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    return written.get["row_count"]
+
+
+def parse_exported(text: Column, data_type: DataType) -> Column:
+    """The value that `write_csv` wrote as `text`."""
+    return F.unhex(F.substr(text, F.lit(3))) if isinstance(data_type, BinaryType) else text.try_cast(data_type)
+
+
+def _as_text(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, BinaryType):
+        return F.concat(F.lit("0x"), F.hex(value))
+    if isinstance(data_type, TimestampType):
+        return F.concat(utc_wall_clock(value).cast("string"), F.lit("Z"))
+    return value.cast("string")

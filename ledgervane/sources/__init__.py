@@ -1 +1,8 @@
 """Readers: input tables, landed files in their formats, and relational databases."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the readers' functions with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,18 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgervane.functions.parsing import parse_as
 from ledgervane.operators.columns import with_costly_columns
-from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.schemas import FileColumn
 from ledgervane.session import staged
+from ledgervane.sources.delimited_blocks import read_pieces
+from ledgervane.sources.landed_bytes import BLOCK_BYTES, is_real
 from ledgervane.sources.landing import LISTING, VERSION
-from ledgervane.sources.large_files import read_record_texts
 from ledgervane.sources.records import (
     ParsedFiles,
+    Parser,
     field_text,
     is_record,
     is_unreadable,
+    load_status,
     with_positions,
     with_typed_columns,
 )
@@ -32,7 +35,7 @@ from ledgervane.sources.records import (
 # The field values that stand for null, once trimmed of spaces.
 NULL_TOKENS = ("", "\\N", "NULL")
 
-# A file with more records is cut into pieces of this many, which are parsed by different tasks.
+# A text with more records is cut into pieces of this many, which are parsed by different tasks.
 RECORDS_PER_PIECE = 10_000
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -41,7 +44,7 @@ _EMPTY_LINES = r"(?:\r?\n)*+"
 
 @dataclass(frozen=True)
 class Dialect:
-    """A delimiter, and whether a field may be enclosed in double quotes.
+    """An ASCII delimiter, and whether a field may be enclosed in double quotes.
 
     All patterns are possessive: they run in linear time and constant stack on a text of any length.
     """
@@ -51,7 +54,7 @@ class Dialect:
 
     @property
     def delimiter_pattern(self) -> str:
-        return rf"\x{{{ord(self.delimiter):x}}}"
+        return rf"\x{ord(self.delimiter):02x}"
 
     @property
     def field_pattern(self) -> str:
@@ -75,13 +78,15 @@ def read_headers(files: DataFrame, dialect: Dialect) -> DataFrame:
     return _with_header(files, dialect).select(*LISTING, _names(dialect).alias("names"))
 
 
-def read_records(files: DataFrame, dialect: Dialect, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
+def read_records(
+    files: DataFrame, dialect: Dialect, records_per_piece: int = RECORDS_PER_PIECE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The records of each version in `files`, read once however often it is listed.
 
     `names` is the file's header in lower case, `texts` the trimmed fields with null tokens resolved,
     and `record_text` the record as written. The header is record 0; empty lines are no records.
     """
-    return _records(_pieces(files, dialect, records_per_piece), dialect)
+    return _records(_pieces(files, dialect, records_per_piece, block_bytes), dialect)
 
 
 def _with_header(files: DataFrame, dialect: Dialect) -> DataFrame:
@@ -96,21 +101,16 @@ def _names(dialect: Dialect) -> Column:
     return F.when(header != "", _fields(F.lower(header), dialect)).otherwise(F.array())
 
 
-def _pieces(files: DataFrame, dialect: Dialect, records_per_piece: int) -> DataFrame:
+def _pieces(
+    files: DataFrame, dialect: Dialect, records_per_piece: int = RECORDS_PER_PIECE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each version as runs of whole records, every run with the header's `names`."""
-    if "location" not in files.columns:
+    if not is_real(files):
         return _pieces_of_texts(files, dialect, records_per_piece)
-    is_large = F.col("location").isNotNull()
-    small = _pieces_of_texts(files.where(~is_large), dialect, records_per_piece)
-    return small.unionByName(_pieces_of_large_files(files.where(is_large), dialect))
-
-
-def _pieces_of_large_files(listings: DataFrame, dialect: Dialect) -> DataFrame:
-    records = read_record_texts(listings, dialect.quoted).toDF("file_uri", "first_record_no", "piece")
-    first_records = records.where(F.col("first_record_no") == 0).select("file_uri", F.col("piece").alias("file_text"))
-    headers = _with_header(listings.select(*LISTING, "file_uri").join(first_records, "file_uri"), dialect)
-    named = headers.select(*LISTING, "file_uri", _names(dialect).alias("names"))
-    return split_join(records, named, ["file_uri"]).drop("file_uri")
+    pieces = read_pieces(files, dialect.record_pattern, block_bytes)
+    headed = _with_header(pieces.withColumn("file_text", F.coalesce("beginning", "piece")), dialect)
+    piece = F.when(F.col("beginning").isNull(), F.col("file_text")).otherwise(F.col("piece"))
+    return headed.select(*LISTING, _names(dialect).alias("names"), "first_record_no", piece.alias("piece"))
 
 
 def _pieces_of_texts(files: DataFrame, dialect: Dialect, records_per_piece: int) -> DataFrame:
@@ -150,7 +150,9 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_enclosed, F.trim(inside)).otherwise(field)
 
 
-def read_checked(files: DataFrame, dialect: Dialect, columns: Sequence[FileColumn]) -> DataFrame:
+def read_checked(
+    files: DataFrame, dialect: Dialect, columns: Sequence[FileColumn], parse: Parser = parse_as
+) -> DataFrame:
     """Parse the records into `typed` by header name, and give a `reason` for each that cannot load.
 
     Columns that a file lacks are null; those that it has beyond `columns` go to `extra_columns`.
@@ -165,8 +167,8 @@ def read_checked(files: DataFrame, dialect: Dialect, columns: Sequence[FileColum
     )
     extra_names = F.array_except("names", F.lit(["", *[column.label for column in columns]]))
     # What follows from the header is worked out per piece, and not per record.
-    pieces = with_positions(_pieces(files, dialect, RECORDS_PER_PIECE), columns).withColumn("extra_names", extra_names)
-    typed = with_typed_columns(_records(pieces, dialect), columns)
+    pieces = with_positions(_pieces(files, dialect), columns).withColumn("extra_names", extra_names)
+    typed = with_typed_columns(_records(pieces, dialect), columns, parse)
     return (
         with_costly_columns(typed, {"bad_column": bad_column})
         .withColumn("reason", F.when(is_record(), reason))
@@ -185,16 +187,15 @@ def read_checked(files: DataFrame, dialect: Dialect, columns: Sequence[FileColum
 def sort_out(checked: DataFrame) -> ParsedFiles:
     """Divide checked records into good rows and rejects, and count both per file."""
     is_bad = F.col("reason").isNotNull()
-    status = F.when(F.col("error_count") == 0, "loaded").when(F.col("rows_loaded") == 0, "failed").otherwise("partial")
     counts = checked.groupBy(*LISTING).agg(
         F.count_if(is_record()).alias("rows_parsed"),
         F.count_if(is_record() & ~is_bad).alias("rows_loaded"),
         F.count_if(is_bad).alias("error_count"),
     )
     return ParsedFiles(
-        rows=checked.where(is_record() & ~is_bad).select(*VERSION, "typed", "extra_columns"),
+        rows=checked.where(is_record() & ~is_bad).select(*VERSION, "record_no", "typed", "extra_columns"),
         rejects=checked.where(is_bad).select("file_path", "record_no", "reason", "bad_column", "record_text"),
-        versions=counts.withColumn("load_status", status),
+        versions=counts.withColumn("load_status", load_status()),
     )
 
 

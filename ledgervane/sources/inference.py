@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ledgervane.errors import BadInputError
 from ledgervane.functions.parsing import parse_date
 from ledgervane.schemas import FileColumn
 from ledgervane.sources.records import field_text, is_record
 
-MOST_COLUMNS = 5_000
-
 _FIXED_POINT = r"^[+-]?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\z"
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
@@ -62,7 +59,6 @@ def describe_columns(records: DataFrame) -> DataFrame:
 
 def gather_columns(described: DataFrame) -> list[FileColumn]:
     """The described columns in the order that they mostly have in the files."""
-    found = described.orderBy("position", "column_name").take(MOST_COLUMNS + 1)
-    if len(found) > MOST_COLUMNS:
-        raise BadInputError(f"The files have over {MOST_COLUMNS} distinct header names. Do all of them have a header?")
-    return [FileColumn(row.column_name, row.column_name, DataType.fromDDL(row.inferred_type)) for row in found]
+    found = described.orderBy("position", "column_name").collect()
+    types = {name: DataType.fromDDL(name) for name in {row.inferred_type for row in found}}
+    return [FileColumn(row.column_name, row.column_name, types[row.inferred_type]) for row in found]

@@ -1,19 +1,16 @@
 """The landing area as a table of `file_path`, `modified_at`, `size_bytes` and `file_text`.
 
 A path and a modification time make a version. An edited file has several versions, and a version
-may be listed more than once.
+may be listed more than once. `landed_bytes` lists a real folder in the same form.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgervane.errors import MissingInputError
-from ledgervane.folders import Folder
-from ledgervane.functions.times import utc_wall_clock
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 
@@ -21,32 +18,6 @@ VERSION = ["file_path", "modified_at"]
 LISTING = [*VERSION, "size_bytes"]
 
 
-def read_landing_folder(spark: SparkSession, folder: str, names: str = "*", most_bytes: int | None = None) -> DataFrame:
-    """The UTF-8 files under `folder` as a landing table, with relative paths and times in UTC.
-
-    Only files whose name matches the wildcard `names` are listed, and their bytes are only read by
-    a plan that uses `file_text`. Spark leaves out empty files, and names that start with `.` or `_`.
-
-    If some files have over `most_bytes`, these get a `location` and a `file_uri` in place of their
-    text. Only the delimited reader can take such a table.
-    """
-    landing = Folder(spark, folder)
-    if not landing.has():
-        raise MissingInputError(f"The landing folder {folder} does not exist.")
-    files = spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    listing = [
-        F.substr("path", F.lit(len(landing.path.rstrip("/")) + 2)).alias("file_path"),
-        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    ]
-    text, is_large = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"), F.col("length") > most_bytes
-    if most_bytes is None or files.where(is_large).isEmpty():
-        return files.select(*listing, text)
-    address = [F.col("path").alias("location"), F.col("_metadata.file_path").alias("file_uri")]
-    small, large = files.where(~is_large).select(*listing, text), files.where(is_large).select(*listing, *address)
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def by_pattern(regex: str) -> Column:
     """Selects the paths that match a regular expression as a whole."""
     return F.col("file_path").rlike(rf"^(?:{regex})\z")
@@ -54,7 +25,9 @@ def by_pattern(regex: str) -> Column:
 
 def by_wildcard(wildcard: str) -> Column:
     """Selects the paths that match a wildcard, in which `*` stands for anything but `/`."""
-    return by_pattern("[^/]*".join(map(re.escape, wildcard.split("*"))))
+    literals = wildcard.split("*")
+    # Unlike the pattern, its fixed beginning is pushed down to the scan.
+    return by_prefix(literals[0]) & by_pattern("[^/]*".join(map(re.escape, literals)))
 
 
 def by_name(path: str) -> Column:

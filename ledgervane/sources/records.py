@@ -7,16 +7,19 @@ also has a row with `record_no` 0, which stands for the file itself, even if it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ledgervane.functions.parsing import parse_as
 from ledgervane.operators.columns import with_costly_columns
 from ledgervane.schemas import FileColumn
 
+Parser = Callable[[Column, DataType], Column]
+
 
 class ParsedFiles(NamedTuple):
     """The outcome of one pass over some files: typed rows, what was set aside, and the versions read."""
@@ -30,6 +33,11 @@ def is_record() -> Column:
     return F.col("record_no") > 0
 
 
+def load_status() -> Column:
+    """How the load of a file went, by its `rows_loaded` and `error_count`."""
+    return F.when(F.col("error_count") == 0, "loaded").when(F.col("rows_loaded") == 0, "failed").otherwise("partial")
+
+
 def _position(name: str | Column) -> Column:
     return (F.array_position("names", name) - 1).cast("int")
 
@@ -44,11 +52,15 @@ def with_positions(rows: DataFrame, columns: Sequence[FileColumn]) -> DataFrame:
     return rows.withColumn("positions", F.array(*[_position(column.label) for column in columns]))
 
 
-def with_typed_columns(records: DataFrame, columns: Sequence[FileColumn]) -> DataFrame:
+def raw_columns(columns: Sequence[FileColumn]) -> list[Column]:
+    """Each column's text in a record with `positions`."""
+    return [F.get("texts", F.get("positions", at)).alias(column.name) for at, column in enumerate(columns)]
+
+
+def with_typed_columns(records: DataFrame, columns: Sequence[FileColumn], parse: Parser = parse_as) -> DataFrame:
     """Add to records with `positions` the structs `raw` and `typed`: each column's text and its value."""
-    raw = F.struct(*[F.get("texts", F.get("positions", at)).alias(column.name) for at, column in enumerate(columns)])
-    typed = F.struct(*[parse_as(F.col("raw")[column.name], column.data_type).alias(column.name) for column in columns])
-    return with_costly_columns(with_costly_columns(records, {"raw": raw}), {"typed": typed})
+    typed = F.struct(*[parse(F.col("raw")[column.name], column.data_type).alias(column.name) for column in columns])
+    return with_costly_columns(with_costly_columns(records, {"raw": F.struct(*raw_columns(columns))}), {"typed": typed})
 
 
 def is_unreadable(column: FileColumn) -> Column:

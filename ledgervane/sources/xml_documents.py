@@ -1,83 +1,95 @@
 """Reading the records of XML documents.
 
-This is the one reader that calls Python, in Arrow batches. Spark's `from_xml` takes some ill-formed
-documents for whole, forgets the order of elements, and gives markup where an element has children.
-The standard library's parser only splits documents into names and texts; Spark does all the rest.
+This reader calls Python, in Arrow batches. Spark's `from_xml` takes some ill-formed documents for whole,
+forgets the order of elements, and gives markup where an element has children. The standard library's
+parser only splits documents into names and texts; Spark does all the rest.
 """
 
 from __future__ import annotations
 
-import itertools
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ledgervane.sources.landing import LISTING
+from ledgervane.operators.joins import split_join
+from ledgervane.sources.landed_bytes import BLOCK_BYTES, expand, is_real
+from ledgervane.sources.landing import LISTING, VERSION, distinct_versions
+from ledgervane.sources.records import ParsedFiles, is_record
+from ledgervane.sources.xml_blocks import PIECE, cut_text, read_pieces
 
-# Tasks carry these functions with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A larger document is cut into pieces of about this size, which are parsed by different tasks.
-PIECE_BYTES = 1 << 20
-
-_PIECE = "file_text string, piece_no int, records_before bigint, error string"
-_RECORD = "record_no bigint, names array<string>, texts array<string>, error string"
+_RECORD = "record_no bigint, names array<string>, texts array<string>, record_count bigint, error string"
 # The text has been decoded already, so an encoding that a document declares no longer applies.
 _ENCODING = "utf-8"
 _WHITESPACE = " \t\r\n"
 
 
-def xml_error(text: Column | str) -> Column:
-    """Why `text` is not a well-formed XML document, or null if it is one."""
-    return F.arrow_udf(_check_documents, "string")(text)
+def read_documents(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The text of each landed version, once: whole from a landing table, and in pieces from a large real file."""
+    if is_real(files):
+        return read_pieces(files, block_bytes)
+    nothing = F.lit("")
+    return distinct_versions(files).select(
+        *LISTING,
+        F.lit(0).cast("bigint").alias("piece_no"),
+        nothing.alias("opening"),
+        "file_text",
+        nothing.alias("closing"),
+        F.lit(None).cast("string").alias("error"),
+    )
 
 
-def read_records(documents: DataFrame, record_tag: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The records of landed `documents`: those children of the root that are named `record_tag`.
+def read_records(documents: DataFrame, record_tag: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The records in what `read_documents` returns: those children of the root that are named `record_tag`.
 
-    `names` are a record's child elements as written, and `texts` their own character data, trimmed.
-    An ill-formed document gives no records, and an `error` in its row 0.
+    `names` are a record's child elements as written, and `texts` their own character data, trimmed. Records
+    are numbered within their piece, whose row 0 has their `record_count` or an `error`. A document that came
+    whole gives no record if it is ill-formed. For one that came in pieces, `settled` sees to that.
     """
-    documents, is_large = documents.select(*LISTING, "file_text"), F.col("size_bytes") > piece_bytes
-    cut = partial(_pieces, record_tag=record_tag, piece_bytes=piece_bytes)
-    large = _expand(documents.where(is_large), cut, _PIECE, batch_rows=8).hint("rebalance", "file_path", "piece_no")
-    small = documents.where(~is_large).withColumns({"piece_no": F.lit(0), "records_before": F.lit(0)})
-    pieces = small.unionByName(large, allowMissingColumns=True)
-    return _expand(pieces, partial(_records, record_tag=record_tag), _RECORD, batch_rows=2_000)
+    is_large = (F.col("size_bytes") > block_bytes) & (F.col("piece_no") == 0) & (F.col("closing") == "")
+    large = expand(documents.where(is_large), partial(_pieces, block_bytes=block_bytes), PIECE)
+    spread_out = large.hint("rebalance", "file_path", "piece_no")
+    return _parsed(documents.where(~is_large).unionByName(spread_out, allowMissingColumns=True), record_tag)
 
 
-def _expand(texts: DataFrame, rows_of: Callable[..., Iterator[tuple]], columns: str, batch_rows: int) -> DataFrame:
-    """Each listing with every row of `columns` that `rows_of` makes from its text and further columns."""
-    made = StructType.fromDDL(columns)
-    made_schema = to_arrow_schema(made)
+def read_file_records(files: DataFrame, record_tag: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`read_records` straight from a landing table, for a caller that does not keep the documents."""
+    documents = read_documents(files, block_bytes)
+    return _parsed(documents, record_tag) if is_real(files) else read_records(documents, record_tag, block_bytes)
 
-    def made_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        further = batch.drop_columns([*LISTING, "file_text"]).to_pylist()
-        for place, text in enumerate(batch["file_text"]):
-            for row in rows_of(text.as_buffer(), **further[place]):
-                yield place, *row
 
-    def parse_xml(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in itertools.batched(made_rows(batch), batch_rows):
-                places, *values = zip(*rows)
-                listings = batch.select(LISTING).take(list(places))
-                arrays = map(pa.array, values, made_schema.types)
-                yield pa.record_batch([*listings.columns, *arrays], [*LISTING, *made_schema.names])
+def _parsed(pieces: DataFrame, record_tag: str) -> DataFrame:
+    texts = pieces.select(*LISTING, "piece_no", "error", F.concat("opening", "file_text", "closing").alias("text"))
+    return expand(texts, partial(_records, record_tag=record_tag), _RECORD, [*LISTING, "piece_no"])
 
-    return texts.mapInArrow(parse_xml, StructType([*texts.select(*LISTING).schema, *made]).toNullable())
 
+def settled(records: DataFrame, latest_only: bool) -> ParsedFiles:
+    """Number computed `records` through their documents, and refuse whole each document with a bad piece.
 
-def _parse_error(parser: expat.XMLParserType, document: pa.Buffer) -> str | None:
+    With `latest_only`, the rows and versions are those of each path's latest well-formed document.
+    """
+    pieces = records.where(~is_record()).select(*LISTING, "piece_no", "record_count", "error")
+    same_version = Window.partitionBy("file_path").orderBy("modified_at").rangeBetween(0, 0)
+    accepted = pieces.withColumn("errors", F.count("error").over(same_version)).where("errors = 0")
+    if latest_only:
+        latest = F.max("modified_at").over(Window.partitionBy("file_path"))
+        accepted = accepted.withColumn("latest", latest).where("modified_at = latest")
+    before = F.sum("record_count").over(Window.partitionBy(*VERSION).orderBy("piece_no")) - F.col("record_count")
+    piece = [*VERSION, "piece_no"]
+    rows = split_join(records.where(is_record()), accepted.select(*piece, before.alias("before")), piece)
+    numbered = rows.withColumn("record_no", F.col("record_no") + F.col("before"))
+    errors = pieces.where(F.col("error").isNotNull())
+    return ParsedFiles(
+        rows=numbered.drop("piece_no", "before", "record_count", "error"),
+        rejects=errors.groupBy(*LISTING).agg(F.min_by("error", "piece_no").alias("error")),
+        versions=accepted.where("piece_no = 0").select(*LISTING),
+    )
+
+
+def _parse_error(parser: expat.XMLParserType, document: bytes) -> str | None:
     try:
         parser.Parse(document, True)
     except expat.ExpatError as error:
@@ -85,52 +97,22 @@ def _parse_error(parser: expat.XMLParserType, document: pa.Buffer) -> str | None
     return None
 
 
-def _check_documents(documents: pa.Array) -> pa.Array:
-    return pa.array([_parse_error(expat.ParserCreate(_ENCODING), text.as_buffer()) for text in documents], pa.string())
-
-
-def _pieces(document: pa.Buffer, record_tag: str, piece_bytes: int) -> Iterator[tuple]:
-    """A document as smaller ones, which share its prolog and divide its root's children among them."""
-    parser, starts, root, depth, records = expat.ParserCreate(_ENCODING), [], "", 0, 0
-
-    def opened(name: str, _: dict) -> None:
-        nonlocal root, depth, records
-        depth += 1
-        if depth == 1:
-            root = name
-        elif depth == 2:
-            if not starts or parser.CurrentByteIndex >= starts[-1][0] + piece_bytes:
-                starts.append((parser.CurrentByteIndex, records))
-            records += name == record_tag
-
-    def closed(_: str) -> None:
-        nonlocal depth
-        depth -= 1
-
-    parser.StartElementHandler, parser.EndElementHandler = opened, closed
-    error = _parse_error(parser, document)
-    if error or not starts:
-        yield f"<{root}/>", 0, 0, error
-        return
-    prolog = document[: starts[0][0]]
-    for piece_no, ((start, records_before), (end, _)) in enumerate(itertools.pairwise([*starts, (None, None)])):
-        closing = f"</{root}>".encode() if end else b""
-        yield b"".join([prolog, document[start:end], closing]), piece_no, records_before, None
+def _pieces(file_text: str, block_bytes: int, error: str | None = None, **_: object) -> Iterable[tuple]:
+    document = file_text.encode()
+    error = error or _parse_error(expat.ParserCreate(_ENCODING), document)
+    return [(0, "", "", "", error)] if error else cut_text(document, block_bytes)
 
 
-def _records(
-    piece: pa.Buffer, piece_no: int, records_before: int, error: str | None, record_tag: str
-) -> Iterator[tuple]:
+def _records(text: str, error: str | None, record_tag: str, **_: object) -> Iterator[tuple]:
     # ElementTree's own parser would rewrite prefixed names, and refuse undeclared prefixes.
     builder, parser = TreeBuilder(), expat.ParserCreate(_ENCODING)
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler, parser.buffer_text = builder.data, True
-    error = error or _parse_error(parser, piece)
-    if piece_no == 0 or error:
-        yield 0, [], [], error
+    error = error or _parse_error(parser, text.encode())
     records = [] if error else [child for child in builder.close() if child.tag == record_tag]
-    for record_no, record in enumerate(records, records_before + 1):
-        yield record_no, [field.tag for field in record], list(map(_own_text, record)), None
+    yield 0, [], [], len(records), error
+    for record_no, record in enumerate(records, 1):
+        yield record_no, [field.tag for field in record], list(map(_own_text, record)), None, None
 
 
 def _own_text(element: Element) -> str:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgervane.folders import Folder
 from ledgervane.operators.joins import split_join
 from ledgervane.plans.loads.invoices import parsed_invoice_exports
 from ledgervane.plans.loads.orders import parsed_order_files, with_po_amount
@@ -13,7 +17,8 @@ from ledgervane.plans.loads.staging import invoice_exports, monthly_order_files
 from ledgervane.session import side_by_side
 from ledgervane.sinks.tables import StoredTable, replacing
 from ledgervane.sinks.warehouse import Warehouse
-from ledgervane.sources.landing import VERSION
+from ledgervane.sources.landed_bytes import read_landing_folder
+from ledgervane.sources.landing import LISTING, VERSION
 from ledgervane.streaming.runner import start_stream
 
 _PATH = ["file_path"]
@@ -39,8 +44,8 @@ def follow_invoice_files(files: DataFrame, warehouse: Warehouse, every: str | No
     def store(batch: DataFrame, _: int) -> None:
         # Stale versions are parsed too, so that what is set aside does not depend on the order of arrival.
         with parsed_invoice_exports(batch) as parsed:
-            newer = _newer_than_stored(parsed.versions, versions)
-            rows = split_join(parsed.rows, newer, _PATH, "left_semi")
+            newer = _newer_than_stored(parsed.versions.select(*VERSION), versions)
+            rows = split_join(parsed.rows.drop("record_no"), newer, _PATH, "left_semi")
             side_by_side(
                 warehouse.spark,
                 lambda: invoices.merge(replacing(newer.select(*_PATH), rows), _PATH),
@@ -61,9 +66,31 @@ def follow_order_files(files: DataFrame, warehouse: Warehouse, every: str | None
             paths = parsed.versions.select(*_PATH)
             side_by_side(
                 warehouse.spark,
-                lambda: lines.merge(replacing(paths, with_po_amount(parsed.rows)), _PATH),
+                lambda: lines.merge(replacing(paths, with_po_amount(parsed.rows.drop("record_no"))), _PATH),
                 lambda: rejected.merge(replacing(paths, parsed.rejects), _PATH),
             )
             versions.merge(parsed.versions, _PATH)
 
     return start_stream(monthly_order_files(files), warehouse, "order_files", store, every)
+
+
+def follow_folder(
+    follow: Callable[..., StreamingQuery], folder: str, warehouse: Warehouse, every: str | None = None
+) -> None:
+    """Feed one of the two streams from a real folder: once, or `every` so often, such as "5 minutes".
+
+    Spark's file stream never sees that a file was corrected in place. So the folder is listed, and the
+    versions not listed before are added to a Parquet folder, which the stream follows.
+    """
+    spark, listings = warehouse.spark, f"{warehouse.path}/streams/listings/{follow.__name__}"
+    while True:
+        files = news = read_landing_folder(spark, folder)
+        if Folder(spark, listings).has():
+            news = split_join(files, spark.read.schema(files.schema).parquet(listings), LISTING, "left_anti")
+        news.write.parquet(listings, mode="append")
+        # A listing from before a stop may be out of date, and then the bytes of that version are gone.
+        arrivals = spark.readStream.schema(files.schema).parquet(listings).join(files, LISTING, "left_semi")
+        follow(arrivals, warehouse).awaitTermination()
+        if not every:
+            return
+        time.sleep(spark.sql(f"SELECT INTERVAL {every}").first()[0].total_seconds())

@@ -60,7 +60,9 @@ def value(text: str | None, data_type: DataType):
         number = rounded(Decimal(text), data_type.scale)
         return number if number.copy_abs() < 10 ** (data_type.precision - data_type.scale) else None
     whole = int(rounded(Decimal(text), 0))
-    return {BOOLEAN: whole == 1, BIGINT: whole if -(2**63) <= whole < 2**63 else None}[data_type]
+    if data_type == BOOLEAN:
+        return whole == 1 if abs(whole) < 10**38 else None
+    return {BIGINT: whole if -(2**63) <= whole < 2**63 else None}[data_type]
 
 
 def versions(data_dir: str, table: str, path_pattern: str) -> list[dict]:
@@ -92,6 +94,42 @@ def xml_records(text: str) -> list[list[tuple[str, str]]] | None:
     return [[(field.tagName, own_text(field)) for field in children(record)] for record in records]
 
 
+def decoded_xml(data: bytes) -> str | None:
+    """A document's text by its byte-order mark or its declaration, or None if that cannot be had."""
+    declared = re.match(rb"""<\?xml[^>]*encoding=["']([^"']*)""", data)
+    encoding = "utf-16" if data[:2] in (b"\xff\xfe", b"\xfe\xff") else declared[1].decode() if declared else "utf-8"
+    try:
+        return data.decode(encoding)
+    except (UnicodeError, LookupError):
+        return None
+
+
+def folder_account(files: dict[str, bytes]) -> list[tuple]:
+    """What becomes of each landed file and record."""
+    rows = []
+    for path, data in files.items():
+        outcome, records = "read", []
+        if path.endswith("Supplier Transactions XML.xml"):
+            found = xml_records(decoded_xml(data) or "")
+            outcome = "refused" if found is None else "read"
+            for number, record in enumerate(found or [], 1):
+                texts = dict(reversed(record))
+                if "SupplierTransactionID" in texts:
+                    shown = [INVOICE_COLUMNS[place] for place in (0, 5, 7)]
+                    records.append((number, "loaded", *[value(texts.get(c.label), c.data_type) for c in shown]))
+        elif re.fullmatch(r"po_monthly/[^/]*\.csv", path):
+            for line in delimited(data.decode())[1]:
+                shown = line.values([ORDER_LINE_COLUMNS[place] for place in (0, 6, 9)])
+                records.append((line.number, *(("skipped", None, None, None) if line.fault() else ("loaded", *shown))))
+        elif path == "gazetteer/zcta_2021.txt":
+            areas = delimited(data.decode(), tabs=True)[1]
+            records = [(area.number, "loaded", None, *area.values(GAZETTEER_COLUMNS[:2])) for area in areas]
+        else:
+            continue
+        rows += [(path, *record) for record in [(0, outcome, None, None, None), *records]]
+    return rows
+
+
 def invoice_exports(data_dir: str, well_formed: bool = True) -> list[dict]:
     exports = versions(data_dir, "invoice_files", r".*Supplier Transactions XML\.xml")
     return [export for export in exports if (xml_records(export["file_text"]) is not None) == well_formed]
@@ -129,12 +167,23 @@ class Record(NamedTuple):
         return None
 
 
+def _ends_inside_quotes(text: str) -> bool:
+    """Only a quote that begins a field, or follows a closing one, opens anything."""
+    inside, may_open = False, True
+    for character in text if '"' in text else "":
+        if character == '"' and (inside or may_open):
+            inside, may_open = not inside, True
+        elif not inside:
+            may_open = character == ","
+    return inside
+
+
 def delimited(text: str, tabs: bool = False) -> tuple[list[str], list[Record]]:
     """A file's header names and records."""
     written, open_record = [], ""
     for line in text.removeprefix("\ufeff").split("\n"):
         open_record += line + "\n"
-        if tabs or open_record.count('"') % 2 == 0:
+        if tabs or not _ends_inside_quotes(open_record):
             written.append(open_record[:-1].removesuffix("\r"))
             open_record = ""
     written = [record for record in written if record]

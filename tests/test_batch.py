@@ -1,15 +1,19 @@
 import logging
 import os
+import re
 import shutil
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
 from ledgervane.errors import MissingInputError
+from ledgervane.period import BOOKS_CLOSED_AT, SECOND_HALF_START
 from ledgervane.plans import batch
-from ledgervane.plans.loads import staging
+from ledgervane.plans.loads import audit, invoices, staging
 from ledgervane.plans.payables.reconciliation import reconcile_from_files
-from ledgervane.schemas import INPUT_TABLES
+from ledgervane.plans.publishing import publish_catalog
+from ledgervane.schemas import INPUT_TABLES, schema_of
 from tests import plain_readers as plain
 from tests.support import Stopped, arrow_table, assert_same_rows, stated, stop_before_publishing
 
@@ -40,6 +44,35 @@ def expected_counts(data_dir):
     }.items()
 
 
+def expected_log(data_dir, run_times):
+    """The log after runs of which all but the last see only the invoice and order files modified before them."""
+    entries, loaded = [], []
+
+    def attempt(target, now, file, rows, errors):
+        status = "loaded" if not errors else "partial" if rows else "failed"
+        entries.append((file["file_path"], target, now, file["size_bytes"], file["modified_at"], rows, errors, status))
+
+    for now in run_times:
+
+        def seen(files):
+            return [file for file in files if now == run_times[-1] or file["modified_at"] < now]
+
+        for file in seen(plain.invoice_exports(data_dir)):
+            if file not in loaded:
+                loaded.append(file)
+                attempt("SUPPLIER_TRANSACTIONS_RAW", now, file, 1, 0)
+        for file in seen(plain.invoice_exports(data_dir, well_formed=False)):
+            attempt("SUPPLIER_TRANSACTIONS_RAW", now, file, 0, 1)
+        for file in plain.latest(seen(plain.order_files(data_dir))):
+            good = len(plain.order_lines([file]))
+            attempt("PO_MONTHLY", now, file, good, len(plain.records_of(file)) - good)
+        (gazetteer,) = plain.versions(data_dir, "gazetteer_files", staging.GAZETTEER_PATH)
+        attempt("ZCTA_RAW", now, gazetteer, len(plain.zip_areas(data_dir)), 0)
+        export = {"file_path": "suppliers", "size_bytes": None, "modified_at": None}
+        attempt("SUPPLIERS", now, export, len(stated(data_dir, "copy_suppliers")), 0)
+    return entries
+
+
 def test_reconciliation_from_files(spark, data_dir):
     expected = stated(data_dir, "reconcile_invoices", **loaded_tables(data_dir, with_areas=False))
     assert_same_rows(reconcile_from_files(spark, data_dir), expected)
@@ -63,24 +96,23 @@ def test_rehearsed_restart_loses_nothing_and_reports_its_work(spark, small_dir,
 
 
 def test_a_run_that_keeps_dying_in_mid_write_ends_like_an_undisturbed_one(spark, awkward_dir, warehouse):
-    for table in ("invoice_documents", "refused_documents", "supplier_invoices", "reconciliation", "invoice_weather"):
+    for table in ("load_log", "supplier_invoices", "reconciliation", "invoice_weather"):
         with stop_before_publishing(table), pytest.raises(Stopped):
             batch.procurement_full_run(spark, awkward_dir, warehouse.path, run_id="nightly")
         assert not warehouse.table(table).exists()
     final = batch.procurement_full_run(spark, awkward_dir, warehouse.path, run_id="nightly")
     assert_same_rows(final, stated(awkward_dir, "invoice_weather", **loaded_tables(awkward_dir)))
     assert_same_rows(batch.row_counts(warehouse), expected_counts(awkward_dir))
-    assert warehouse.table("order_load_history").read().count() == len(plain.latest(plain.order_files(awkward_dir)))
+    assert_same_rows(warehouse.table("load_log").read(), expected_log(awkward_dir, [BOOKS_CLOSED_AT]))
 
 
-@pytest.mark.parametrize("large_file_bytes", [staging.LARGE_FILE_BYTES, 300])
-def test_files_in_a_real_folder_give_the_same_result(spark, awkward_dir, tmp_path, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(staging, "LARGE_FILE_BYTES", large_file_bytes)
+def test_files_in_a_real_folder_give_the_same_result(spark, awkward_dir, tmp_path):
     gazetteers = plain.versions(awkward_dir, "gazetteer_files", ".*")
     for file in plain.latest(plain.invoice_exports(awkward_dir) + plain.order_files(awkward_dir) + gazetteers):
         path = tmp_path / "landing area" / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file["file_text"].encode())
+        declared = re.match(r'<\?xml[^>]*encoding="([^"]*)', file["file_text"])
+        path.write_bytes(file["file_text"].encode(declared[1] if declared else "utf-8"))
         os.utime(path, (0, file["modified_at"].replace(tzinfo=UTC).timestamp()))
     final = batch.procurement_full_run(spark, awkward_dir, landing_dir=str(tmp_path / "landing area"))
     assert_same_rows(final, stated(awkward_dir, "invoice_weather", **loaded_tables(awkward_dir)))
@@ -92,3 +124,41 @@ def test_a_missing_weather_table_stops_the_run_before_any_load(spark, awkward_di
     with pytest.raises(MissingInputError, match=table):
         batch.procurement_full_run(spark, str(partial), warehouse.path)
     assert warehouse.table_names() == []
+
+
+def test_the_loads_keep_one_log_that_audits_what_they_stored(spark, small_dir, warehouse):
+    expected = expected_log(small_dir, [SECOND_HALF_START, BOOKS_CLOSED_AT])
+    load_log = batch.batch_load_log(spark, small_dir, warehouse.path)
+    assert_same_rows(load_log, arrow_table(INPUT_TABLES["load_log"], expected))
+
+    stored = dict(batch.row_counts(warehouse, batch.LOADED_TABLES).collect())
+    audited = dict(audit.load_audit(spark, small_dir, log_dir=warehouse.path).drop("files_loaded").collect())
+    assert audited[audit.DOCUMENTS_TARGET] == stored["invoice_documents"]
+    assert audited[audit.SUPPLIERS_TARGET] == 2 * stored["suppliers"]
+    pending = staging.pending_invoice_files(spark, small_dir, log_dir=warehouse.path)
+    assert_same_rows(pending.drop("reason"), warehouse.table("refused_documents").read().drop("error"))
+
+
+def test_after_a_run_on_changed_input_the_catalog_shows_nothing_stale(spark, awkward_dir, warehouse):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS provider")
+    for table in ("weather_stations", "weather_daily"):
+        renamed = spark.read.parquet(f"{awkward_dir}/{table}.parquet").withColumnRenamed("station_id", "Site")
+        renamed.write.saveAsTable(f"provider.their_{table}")
+    provider = batch.WeatherProvider("THEIR_WEATHER_STATIONS", "Provider.Their_Weather_Daily", "site")
+    today = batch.BatchInputs.read(spark, awkward_dir, provider=provider)
+    other_half = "xxhash64(file_path) % 2 = 0"
+    earlier = replace(today, invoice_files=today.invoice_files.where(other_half), suppliers=today.suppliers.limit(3))
+    for inputs in (earlier, today):
+        batch.BatchRun(inputs, warehouse.path, BOOKS_CLOSED_AT).complete()
+        publish_catalog(warehouse, "published")
+
+    other_session, tables = spark.newSession(), loaded_tables(awkward_dir)
+    published = {name: other_session.table(f"published.{name}") for name in batch.STAGE_TABLES}
+    assert_same_rows(batch.counted(published), expected_counts(awkward_dir))
+    for name in ("supplier_zips", "zip_centroids", "nearest_station", "supplier_zip5", "invoice_weather"):
+        assert_same_rows(other_session.table(f"published.{name}"), stated(awkward_dir, name, **tables))
+    in_all_versions = plain.transactions(plain.invoice_exports(awkward_dir), invoices.VIEW_COLUMNS)
+    expected = arrow_table(schema_of(invoices.VIEW_COLUMNS), in_all_versions)
+    assert_same_rows(other_session.table("published.supplier_transactions"), expected)
+    with pytest.raises(MissingInputError, match="no table nowhere"):
+        batch.BatchInputs.read(spark, awkward_dir, provider=replace(provider, series="nowhere"))

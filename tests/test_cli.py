@@ -1,4 +1,5 @@
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from ledgervane.cli import main
 from ledgervane.plans.catalog import all_jobs
 from ledgervane.plans.statements import statement
 from ledgervane.sources.inputs import read_input
-from tests.support import assert_same_rows, run_sql, stated
+from tests.support import assert_same_rows, land, run_sql, stated
 
 
 @pytest.fixture
@@ -21,7 +22,9 @@ def test_every_job_is_listed(capsys):
 
 
 def test_batch_from_a_database_then_sql_over_its_views(spark, awkward_dir, folders, database, tmp_path, capsys):
-    read_input(spark, awkward_dir, "supplier_master").where("supplierid = 2").write.jdbc(database.url, "vendors")
+    vendors = read_input(spark, awkward_dir, "supplier_master").where("supplierid = 2")
+    more = "true AS active", "7S AS grade", "0.1F AS share", "DATE '2024-02-29' AS since", "now() AS edited"
+    vendors.selectExpr("*", *more).write.jdbc(database.url, "vendors")
     source = tmp_path / "database.json"
     source.write_text(json.dumps({"url": database.url, "table": "vendors", "id_column": '"supplierid"'}))
     assert main(["batch", *folders, "--database", str(source), "--schema", "nightly"]) == 0
@@ -66,3 +69,11 @@ def test_a_missing_table_is_named_without_a_traceback(warehouse, capsys, command
 def test_stream_catches_up_and_ends(awkward_dir, warehouse, folders):
     assert main(["stream", "weekly_receipts", *folders]) == 0
     assert_same_rows(warehouse.table("live_weekly_receipts").read(), stated(awkward_dir, "weekly_receipts"))
+
+
+def test_stream_follows_a_real_folder_in_which_a_file_is_corrected(folders, warehouse, tmp_path):
+    for second, orders in enumerate([[1, 2], [3]]):
+        landing = land(tmp_path / "landing", {"po_monthly/a.csv": "\n".join(["PurchaseOrderID", *map(str, orders)])})
+        os.utime(f"{landing}/po_monthly/a.csv", (0, second))
+        assert main(["stream", "order_files", *folders, "--landing", landing]) == 0
+        assert_same_rows(warehouse.table("live_order_lines").read().select("purchase_order_id"), zip(orders))

@@ -31,7 +31,7 @@ PARSED = {
         **{"0.00004" + "9" * 50: 0, "99999999999999.99994": Decimal("99999999999999.9999"), "1E14": None},
     },
     DOUBLE: {**NOT_NUMBERS, "-1.5e1": -15.0, "1E400": None},
-    BOOLEAN: {**NOT_NUMBERS, "1": True, "0.5": True, "1.5": False, "0": False, "2": False, "1E50": False, "true": None},
+    BOOLEAN: {**NOT_NUMBERS, "1": True, "0.5": True, "1.5": False, "0": False, "2": False, "1E50": None, "true": None},
     DATE: {
         **{"2013-01-02": date(2013, 1, 2), "1/2/2013": date(2013, 1, 2), "02/29/2024": date(2024, 2, 29)},
         **dict.fromkeys(["2013-02-30", "2/29/2023", "2013", "2013-1-2", "1/2/13", "2013-01-02 x", "0000-01-01", ""]),

@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -8,9 +9,11 @@ import pytest
 from ledgervane.plans.loads import invoices
 from ledgervane.plans.payables.ledger import upsert_landed_invoices
 from ledgervane.schemas import INVOICE_COLUMNS, schema_of
-from ledgervane.sources.xml_documents import read_records
+from ledgervane.session import checkpoint
+from ledgervane.sources.landed_bytes import read_landing_folder
+from ledgervane.sources.xml_documents import read_documents, read_file_records, settled
 from tests import plain_readers as plain
-from tests.support import arrow_table, assert_same_rows, frame, input_rows, listing, rows_of, stated
+from tests.support import arrow_table, assert_same_rows, frame, land, listing, rows_of, stated
 
 EXPORT = "invoices/Supplier Transactions XML.xml"
 
@@ -103,7 +106,7 @@ def test_a_record_needs_an_id_element_but_no_readable_id(spark):
         identified("x") + numbered(4) + numbered(5),
         identified("2.5") + numbered("") + "<TaxAmount>360.50</TaxAmount>",
     )
-    files = frame(spark, "invoice_files", [listing(EXPORT, text)])
+    files = read_documents(frame(spark, "invoice_files", [listing(EXPORT, text)]))
     shown = ["supplier_transaction_id", "supplier_invoice_number", "tax_amount"]
     expected = [(None, "007", None), (None, "4", None)]
     assert_same_rows(invoices.transactions(files).select(*shown), [*expected, (3, "", Decimal("360.5"))])
@@ -120,17 +123,65 @@ def test_a_damaged_edit_leaves_the_earlier_version_in_force(spark, warehouse):
     assert_same_rows(stored.select("supplier_transaction_id"), [(1,)])
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 2000])
-def test_records_do_not_depend_on_how_a_document_is_cut(spark, awkward_dir, piece_bytes):
-    two_rows = '<!DOCTYPE wurzel_ü [<!ENTITY two "x<row><a>1</a></row><row><a>2</a></row>">]>'
-    texts = [f'{two_rows}<wurzel_ü a=">">&two;<other/>&two;<row/></wurzel_ü><!-- end -->', "<root/>"]
-    listings = input_rows(awkward_dir, "invoice_files") + [listing(EXPORT, text) for text in texts]
-    files = frame(spark, "invoice_files", listings)
-    assert_same_rows(read_records(files, "row", piece_bytes), read_records(files, "row"))
+def assert_read_like(texts: dict[str, str | None], files, block_bytes: int) -> None:
+    """The files give the records of their `texts`, and are refused where those are ill-formed or None."""
+    parsed = settled(checkpoint(read_file_records(files, "row", block_bytes)), latest_only=False)
+    found = {path: plain.xml_records(text or "") for path, text in texts.items()}
+    expected = [
+        (path, number, [name for name, _ in record], [text for _, text in record])
+        for path, records in found.items()
+        for number, record in enumerate(records or [], 1)
+    ]
+    assert_same_rows(parsed.rows.select("file_path", "record_no", "names", "texts"), expected)
+    assert_same_rows(parsed.rejects.select("file_path"), [(path,) for path in found if found[path] is None])
+
+
+@pytest.mark.parametrize("block_bytes", [9, 70])
+def test_records_and_refusals_do_not_depend_on_how_a_document_is_cut(spark, tmp_path, block_bytes):
+    # The documents, and the damage to half of them, are made up for the test.
+    chance, decoy = random.Random(1), "<row><a>decoy</a></row>"
+    parts = ["<row><a>ü</a><b/></row>", "<row/>", "<row x='/>'><row>in</row></row>", " />", "&two;", f"<o>{decoy}</o>"]
+    parts += [f"<!--{decoy}<? ]]> -->", f"<![CDATA[{decoy}<!--]]>", f"<?note {decoy}<![CDATA[ ?>", "-->?>"]
+    prolog = '<!DOCTYPE wurzel_ü [<!ENTITY two "x<row><a>1</a></row><row><a>2</a></row>">]><wurzel_ü a=">">'
+    whole = [f"{prolog}{''.join(chance.choices(parts, k=12))}</wurzel_ü><!-- end -->" for _ in range(25)]
+    texts = [*whole, "<root/>", f"<root/><!--{decoy * 9}-->", whole[0] + "<wurzel_ü/>", ""]
+    for text in whole:
+        at = chance.randrange(len(text))
+        texts.append(text[:at] + chance.choice(["", "<", "</row>", "<row>", "<!--"]) + text[at + chance.randrange(9) :])
+    files = {f"{number}.xml": text for number, text in enumerate(texts)}
+    assert_read_like(files, read_landing_folder(spark, land(tmp_path, files)), block_bytes)
+    assert_read_like(files, frame(spark, "invoice_files", [listing(*file) for file in files.items()]), block_bytes)
+
+
+@pytest.mark.parametrize("block_bytes", [33, 1 << 20])
+def test_real_documents_are_read_in_their_own_encoding_or_refused(spark, tmp_path, block_bytes):
+    def declared(name: str, text: str = "Süd-1") -> str:
+        return f"<?xml version='1.0' encoding='{name}'?>" + document(*[f"<a>{text}</a>"] * 9)
+
+    # The mislabelled and cut files are made up for the test. In UTF-16 the rare characters hold the byte of `<`.
+    files = {
+        "latin": declared("iso-8859-1").encode("latin-1"),
+        "little": ("\ufeff" + declared("UTF-16", "㱁Ā㰀🙂")).encode("utf-16-le"),
+        "big": ("\ufeff" + declared("UTF-16", "Ā㱁🙂")).encode("utf-16-be"),
+        "mark wins": declared("ISO-8859-1").encode("utf-8-sig"),
+        "mislabelled": declared("UTF-8").encode("latin-1"),
+        "no mark": declared("UTF-16").encode(),
+        "unknown": declared("klingon").encode(),
+        "cut": declared("UTF-16").encode("utf-16")[:-1],
+    }
+    texts = {name: plain.decoded_xml(data) for name, data in files.items()}
+    assert_read_like(texts, read_landing_folder(spark, land(tmp_path, files)), block_bytes)
+
+
+def test_the_pieces_of_a_large_real_document_are_small_and_add_up_to_its_text(spark, tmp_path):
+    text = "<?xml version='1.0'?>\r\n" + document(*map(identified, range(2_000))) + "\n"
+    pieces = read_documents(read_landing_folder(spark, land(tmp_path, {EXPORT: text})), 1_000).orderBy("piece_no")
+    parts = [piece.file_text for piece in pieces.collect()]
+    assert "".join(parts) == text and max(map(len, parts)) < 1_100
 
 
 def test_external_entities_are_not_fetched(spark, tmp_path):
     (tmp_path / "private.txt").write_text("made-up secret")
     text = f'<!DOCTYPE root [<!ENTITY e SYSTEM "file://{tmp_path}/private.txt">]>' + document("<a>&e;</a>")
-    records = read_records(frame(spark, "invoice_files", [listing(EXPORT, text)]), "row")
+    records = read_file_records(frame(spark, "invoice_files", [listing(EXPORT, text)]), "row")
     assert_same_rows(records.where("record_no = 1").select("texts"), [([""],)])

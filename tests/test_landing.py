@@ -1,30 +1,46 @@
 import os
+import random
 from datetime import UTC, datetime
 
 import pytest
 
-from ledgervane.errors import BadInputError, MissingInputError
-from ledgervane.plans.loads.staging import pending_versions
+from ledgervane.errors import MissingInputError
+from ledgervane.plans.loads import gazetteer, inferred, invoices, orders
+from ledgervane.plans.loads.folder import load_folder
+from ledgervane.plans.loads.staging import GAZETTEER_PATH, INVOICE_SUFFIX, monthly_order_files, pending_versions
 from ledgervane.sources import landing
 from ledgervane.sources.delimited import CSV, TSV, read_records
+from ledgervane.sources.inputs import read_input
+from ledgervane.sources.landed_bytes import read_landing_folder
 from tests import plain_readers as plain
-from tests.support import assert_same_rows, frame, listing, settings
+from tests.support import assert_same_rows, final_plan, frame, input_rows, land, listing
 
 MARCH, APRIL = datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 1)
 
+# Files with stray quotes, made up for the tests.
+INCH_MARKS = (
+    'PurchaseOrderID,Description,ReceivedOuters\n1,9" tube,1\n2,"two\nlines",1\n3,box,x\n4,6" pipe,1\n5,box,y\n6,box,1\n'
+)
+UNCLOSED = 'a,b\n9" tube,1\n2,3\n"unclosed,4\n5,6\n'
 
-def test_a_real_folder_gives_plain_relative_paths_and_times_in_utc(spark, tmp_path):
-    (tmp_path / "site 100%").mkdir()
-    for name in ("Süd+Ost #1.csv", "notes.txt"):
-        (tmp_path / "site 100%" / name).write_bytes("ü\r\n".encode())
-        os.utime(tmp_path / "site 100%" / name, (0, MARCH.replace(tzinfo=UTC).timestamp()))
-    files = landing.read_landing_folder(spark, f"{tmp_path}/", "*.csv")
-    assert_same_rows(files, [("site 100%/Süd+Ost #1.csv", MARCH, 4, "ü\r\n")])
+
+def test_a_real_folder_lists_every_file_by_its_plain_relative_path_and_time_in_utc(spark, tmp_path):
+    files = {"site 100%/Süd+Ost #1.csv": "ü\r\n", "_east.csv": "a", ".hidden/[x]/empty.csv": ""}
+    folder = land(tmp_path / "landing %41 area", files)
+    for name in files:
+        os.utime(f"{folder}/{name}", (0, MARCH.replace(tzinfo=UTC).timestamp()))
+    expected = [(name, MARCH, len(text.encode())) for name, text in files.items()]
+    assert_same_rows(read_landing_folder(spark, f"{folder}/").drop("location"), expected)
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="does not exist"):
-        landing.read_landing_folder(spark, str(tmp_path / "nowhere"))
+        read_landing_folder(spark, str(tmp_path / "nowhere"))
+
+
+def test_the_beginning_of_a_wildcard_is_pushed_down(spark, small_dir):
+    selected = monthly_order_files(read_input(spark, small_dir, "po_files")).select("file_path")
+    assert "StringStartsWith(file_path,po_monthly/)" in final_plan(selected)
 
 
 def test_only_the_star_of_a_wildcard_is_special(spark):
@@ -48,24 +64,36 @@ def test_a_version_is_done_only_after_a_successful_load_of_exactly_that_version(
     assert_same_rows(pending, expected)
 
 
-@pytest.mark.parametrize("dialect", [CSV, TSV], ids=["quoted", "unquoted"])
-@pytest.mark.parametrize("block_bytes", ["700", "128m"])
-def test_large_files_read_in_blocks_give_the_same_records(spark, awkward_dir, tmp_path, dialect, block_bytes):
-    texts = [file["file_text"] for file in plain.order_files(awkward_dir)] + ['a\n"' + "\n\r\n" * 999 + '"\n\nb']
-    for number, text in enumerate(texts):
-        (tmp_path / f"[{number}] 100% {{ü}}.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": "0"}):
-        mixed = landing.read_landing_folder(spark, str(tmp_path), most_bytes=500)
-        assert 0 < mixed.where("file_text IS NULL").count() < mixed.count()
-        whole = landing.read_landing_folder(spark, str(tmp_path))
-        assert_same_rows(read_records(mixed, dialect), read_records(whole, dialect))
-
-
-def test_a_large_file_with_an_unpaired_quote_is_refused_only_if_it_is_read(spark, tmp_path):
-    # The damage is made up for the test.
-    (tmp_path / "large.csv").write_text('a,b\n9" tube,1\n2,3\n')
-    (tmp_path / "small.csv").write_text("a\n1\n")
-    files = landing.read_landing_folder(spark, str(tmp_path), most_bytes=10)
-    assert read_records(files.where(landing.by_name("small.csv")), CSV).count() == 2
-    with pytest.raises(BadInputError, match="large.csv has an unpaired quote"):
-        read_records(files, CSV)
+@pytest.mark.parametrize("dialect, block_bytes", [(CSV, 1), (CSV, 7), (CSV, 30), (CSV, 1 << 20), (TSV, 7)])
+def test_records_do_not_depend_on_the_size_of_the_blocks(spark, tmp_path, dialect, block_bytes):
+    chance, pieces = random.Random(1), ['"', '"', '""', ",", "\t", "\n", "\n", "\r\n", "\r", " ", "a", "ü"]
+    texts = [INCH_MARKS, UNCLOSED, "", "\n" * 40, '\ufeff"a\nb",c\n\ufeff1,2', 'a\n"' + "\n\r\n" * 99 + '"\n\nb']
+    texts += ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(150)]
+    files = {f"[{number}] 100% {{ü}}.csv": text for number, text in enumerate(texts)}
+    in_blocks = read_records(read_landing_folder(spark, land(tmp_path, files)), dialect, block_bytes=block_bytes)
+    whole = read_records(frame(spark, "po_files", [listing(*file) for file in files.items()]), dialect)
+    shown = ["file_path", "record_no", "names", "record_text", "texts"]
+    assert_same_rows(in_blocks.select(*shown), whole.select(*shown))
+
+
+def test_each_load_runs_alone_on_a_real_folder(spark, tmp_path, warehouse):
+    files = {
+        "po_monthly/_east.csv": INCH_MARKS,
+        "po_monthly/empty.csv": "",
+        f".{INVOICE_SUFFIX}": "<root><row><SupplierTransactionID>7</SupplierTransactionID></row></root>",
+        GAZETTEER_PATH: "GEOID\n00501\n",
+    }
+    place = {"spark": spark, "data_dir": "unused", "landing_dir": land(tmp_path / "landing", files)}
+    history = orders.po_load_history(**place, output_dir=warehouse.path).select("file_name", "rows_loaded")
+    assert_same_rows(history, [("po_monthly/_east.csv", 4), ("po_monthly/empty.csv", 0)])
+    assert_same_rows(warehouse.table("order_lines").read().select("purchase_order_id"), zip([1, 2, 4, 6]))
+    assert_same_rows(warehouse.table("rejected_order_records").read().select("record_no"), zip([3, 5]))
+    assert_same_rows(invoices.load_supplier_invoices(**place).select("supplier_transaction_id"), [(7,)])
+    assert_same_rows(gazetteer.load_zip_areas(**place).select("geoid"), [("00501",)])
+    assert inferred.load_inferred_table(**place).count() == 6
+
+
+def test_the_sample_folder_is_accounted_for_record_by_record(spark, sample_dir, tmp_path, warehouse):
+    files = {file["file_path"]: file["file_bytes"] for file in input_rows(sample_dir, "landing_files")}
+    files |= {file["file_path"]: file["file_text"].encode() for file in input_rows(sample_dir, "gazetteer_files")}
+    assert_same_rows(load_folder(land(tmp_path / "landing", files), warehouse), plain.folder_account(files))

@@ -121,6 +121,19 @@ def test_inferred_table_from_tab_delimited_files(spark, small_dir):
     assert_same_rows(table.select("geoid", "aland"), [area[1:3] for area in plain.zip_areas(small_dir)])
 
 
+def test_each_inferred_file_has_its_own_delimiter_and_any_column_name_survives(spark, tmp_path):
+    files = [listing("mixed/a.CSV", "id,table_write\n1,77\n"), listing("mixed/b.txt", "table_write\tid\n78\t2\n")]
+    data_dir = awkward_tables.write(tmp_path, {"po_files": [*files, listing("c.csv", 'id;note\n3;"a;b"\n')]})
+    table = inferred.load_inferred_table(spark, data_dir, wildcard="mixed/*")
+    assert_same_rows(table.select("id", "table_write"), [(1, 77), (2, 78)])
+    assert_same_rows(inferred.load_inferred_table(spark, data_dir, wildcard="c.csv", delimiter=";"), [(3, "a;b")])
+
+
+def test_any_number_of_header_names_is_described(spark, tmp_path):
+    files = [listing(f"po_monthly/{file}.csv", ",".join(f"c{file}_{n}" for n in range(100))) for file in range(51)]
+    assert inferred.infer_po_schema(spark, awkward_tables.write(tmp_path, {"po_files": files})).count() == 5_100
+
+
 def test_inferring_from_no_files_is_an_error(spark, empty_dir):
     with pytest.raises(MissingInputError, match="no file with a header"):
         inferred.load_inferred_table(spark, empty_dir)

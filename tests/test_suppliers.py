@@ -1,5 +1,12 @@
+import math
+from datetime import UTC, date, datetime
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
+from ledgervane.errors import BadInputError
+from ledgervane.plans.loads import suppliers as supplier_loads
 from ledgervane.plans.loads.suppliers import store_supplier_copy, store_supplier_extract
 from ledgervane.plans.suppliers.history import one_row_per_supplier, sync_suppliers
 from ledgervane.sources.inputs import read_input
@@ -13,13 +20,42 @@ def test_extract_returns_the_database_table_unchanged(spark, data_dir, database,
     assert_same_rows(store_supplier_extract(database, "suppliers", warehouse, '"supplierid"'), suppliers)
 
 
-@pytest.mark.parametrize("ids, readers", [([None, -(2**63), 0, 0, 2**63 - 1], 8), ([5, 5, None], 1), ([None], 1)])
-def test_every_row_is_read_once_however_the_ids_are_spread(spark, database, ids, readers):
+@pytest.mark.parametrize("ids", [[None, -(2**63), 0, 0, 2**63 - 1], [5, 5, None], [None], [*range(800), 10**15]])
+def test_every_row_is_read_once_and_in_even_ranges_however_the_ids_are_spread(spark, database, ids):
     rows = frame(spark, "ID bigint", [(number,) for number in ids])
     rows.write.jdbc(database.url, "numbers")
     extract = database.read_table(spark, "numbers", "ID")
     assert_same_rows(extract, rows)
-    assert extract.rdd.getNumPartitions() == readers
+    assert extract.groupBy(F.spark_partition_id()).count().where("count > 110").isEmpty()
+
+
+def test_every_scalar_type_survives_the_csv_export(spark, warehouse):
+    repeated_hour = datetime(2024, 11, 3, 9, 30, 0, 1, UTC)
+    columns = {
+        "flag boolean": [True, False],
+        "tiny tinyint": [-128, 127],
+        "small smallint": [-32_768, 2024],
+        "real float": [30 / 7, math.nan],
+        "wide double": [-math.inf, 5e-324],
+        "exact decimal(38,20)": [Decimal("1E-20"), Decimal("-123456789012345678.5")],
+        "day date": [date(1, 1, 1), date(9999, 12, 31)],
+        "wall timestamp_ntz": [datetime(2024, 3, 10, 2, 30, 0, 123_456), datetime(1901, 1, 1)],
+        "instant timestamp": [repeated_hour, repeated_hour.replace(hour=8)],
+        "` Odd.Name, too` binary": [b"", b"\x00\xff,"],
+    }
+    source = frame(spark, ", ".join(columns), [*zip(*columns.values()), (None,) * len(columns)])
+    assert_same_rows(store_supplier_copy(source, warehouse), source)
+    assert store_supplier_copy(source.select("flag"), warehouse).count() == 3
+
+
+def test_a_copy_that_loses_a_row_fails_and_keeps_the_earlier_table(spark, warehouse, monkeypatch):
+    store_supplier_copy(spark.range(1), warehouse)
+    monkeypatch.setattr(supplier_loads, "parse_exported", lambda text, kind: F.nullif(text, F.lit("7")).try_cast(kind))
+    with pytest.raises(BadInputError, match="1 of 9 rows"):
+        store_supplier_copy(spark.range(9), warehouse)
+    assert_same_rows(warehouse.table("suppliers").read(), [(0,)])
+    assert_same_rows(warehouse.table("rejected_supplier_records").read().select("record_text"), [('"7"',)])
+    assert_same_rows(warehouse.table("load_log").read().select("load_status"), [("loaded",), ("failed",)])
 
 
 def test_every_short_text_survives_the_csv_export(spark, warehouse):
@@ -28,7 +64,7 @@ def test_every_short_text_survives_the_csv_export(spark, warehouse):
     copy = store_supplier_copy(frame(spark, "first string, last string", zip(texts, texts)), warehouse)
     trimmed = [None if text.strip(" ") in ("", "\\N") else text.strip(" ") for text in texts]
     assert_same_rows(copy, zip(trimmed, trimmed))
-    assert warehouse.table("rejected_supplier_records").read().isEmpty()
+    assert not warehouse.table("rejected_supplier_records").exists()
 
 
 def test_syncing_turns_the_last_export_into_todays_table(spark, awkward_dir, warehouse):
