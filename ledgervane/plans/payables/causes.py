@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgervane.functions.money import line_amount
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.controls import double_entries
-from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
-from ledgervane.plans.payables.orders import distinct_lines, is_unpriced, reconcile_orders
-from ledgervane.plans.payables.reconciliation import ORDER, of_orders
+from ledgervane.plans.payables.ledger import INVOICE, TRANSACTION_ID, current_bills
+from ledgervane.plans.payables.orders import is_unpriced, of_lines, reconcile_bills
+from ledgervane.plans.payables.reconciliation import ORDER
 from ledgervane.schemas import CENTS_TOTAL
 from ledgervane.session import checkpoint
 from ledgervane.sources.inputs import read_input
@@ -23,20 +23,14 @@ def explained_overbillings(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     `billed_as_ordered`: the bills stay within what was ordered, so goods or their receipts are missing.
     `unpriced_lines`: a line has no price, so the value received is too low. Otherwise `unexplained`.
     """
-    over_billed = checkpoint(reconcile_orders(ledger, lines).where(F.col("status") == "over_billed"))
-    ordered = (
-        distinct_lines(of_orders(lines, over_billed))
-        .groupBy(*ORDER)
-        .agg(
-            F.sum(line_amount("ordered_outers")).cast(CENTS_TOTAL).alias("ordered_amount"),
-            F.bool_or(is_unpriced()).alias("has_unpriced_line"),
-        )
-    )
-    invoices = current_invoices(ledger)
-    repeated = (
-        invoices.join(double_entries(invoices), TRANSACTION_ID, "left_semi")
-        .groupBy(*ORDER)
-        .agg(F.round(F.sum("amount_excluding_tax"), 2).alias("repeated_amount"))
+    bills = checkpoint(current_bills(ledger))
+    again = double_entries(bills.where(F.col("transaction_type_id") == INVOICE))
+    orders = reconcile_bills(
+        bills.join(again.select(TRANSACTION_ID, F.lit(True).alias("entered_again")), TRANSACTION_ID, "left"),
+        lines,
+        ordered_amount=F.sum(of_lines(line_amount("ordered_outers"))).cast(CENTS_TOTAL),
+        has_unpriced_line=F.bool_or(of_lines(is_unpriced())),
+        repeated_amount=F.round(F.sum(F.when(F.col("entered_again"), F.col("amount_excluding_tax"))), 2),
     )
     billed = F.col("billed_amount")
     cause = (
@@ -45,8 +39,8 @@ def explained_overbillings(ledger: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("has_unpriced_line"), "unpriced_lines")
         .otherwise("unexplained")
     )
-    explained = over_billed.join(ordered, ORDER).join(repeated, ORDER, "left")
-    return explained.select(*ORDER, "ordered_amount", "received_amount", billed, cause.alias("cause"))
+    over_billed = orders.where(F.col("status") == "over_billed")
+    return over_billed.select(*ORDER, "ordered_amount", "received_amount", billed, cause.alias("cause"))
 
 
 @job

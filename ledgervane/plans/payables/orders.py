@@ -47,25 +47,39 @@ def is_unpriced() -> Column:
     return or_zero("expected_unit_price_per_outer") <= 0
 
 
-def order_entries(ledger: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct lines with their `received` value, and the current bills with their `billed` one.
+def order_entries(bills: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct lines with their `received` value, and the current `bills` with their `billed` one.
 
-    Grouping this union by order replaces a full outer join, and is pre-aggregated in every task.
+    Grouping this union by order replaces a full outer join, and is pre-aggregated in every task. An entry
+    keeps its other columns, which are null in entries of the other kind.
     """
-    receipts = distinct_lines(lines).select(*ORDER, "order_date", "last_receipt_date", line_amount().alias("received"))
-    charges = current_bills(ledger).select(*ORDER, "transaction_date", or_zero("amount_excluding_tax").alias("billed"))
+    receipts = distinct_lines(lines).withColumn("received", line_amount())
+    charges = bills.withColumn("billed", or_zero("amount_excluding_tax"))
     return of_known_orders(receipts.unionByName(charges, allowMissingColumns=True))
 
 
+def of_lines(value: Column) -> Column:
+    """`value` in the entries that are lines, and null in the bills."""
+    return F.when(F.col("received").isNotNull(), value)
+
+
 def _in_cents(total: Column) -> Column:
     # One digit short of the widest type, so that a difference of two totals is still exact.
     return or_zero(total).cast("decimal(37,2)")
 
 
-def reconcile_orders(ledger: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per order and supplier with lines or bills: what was received, billed, and its `status`."""
+def reconcile_orders(ledger: DataFrame, lines: DataFrame, **figures: Column) -> DataFrame:
+    """One row per order and supplier with lines or bills: what was received, billed, and its `status`.
+
+    `figures` are further aggregates over the `order_entries`, taken in the same pass.
+    """
+    return reconcile_bills(current_bills(ledger), lines, **figures)
+
+
+def reconcile_bills(bills: DataFrame, lines: DataFrame, **figures: Column) -> DataFrame:
+    """`reconcile_orders`, for a caller that has the current bills already."""
     orders = (
-        order_entries(ledger, lines)
+        order_entries(bills, lines)
         .groupBy(*ORDER)
         .agg(
             F.min("order_date").alias("order_date"),
@@ -74,6 +88,7 @@ def reconcile_orders(ledger: DataFrame, lines: DataFrame) -> DataFrame:
             _in_cents(F.sum("billed")).alias("billed"),
             F.count("received").alias("line_count"),
             F.count("billed").alias("bill_count"),
+            *[figure.alias(name) for name, figure in figures.items()],
         )
     )
     variance = F.col("received") - F.col("billed")
@@ -93,6 +108,7 @@ def reconcile_orders(ledger: DataFrame, lines: DataFrame) -> DataFrame:
         "bill_count",
         variance.cast(CENTS_TOTAL).alias("variance"),
         status.alias("status"),
+        *figures,
     )
 
 
@@ -101,7 +117,7 @@ def month_end_accruals(ledger: DataFrame, lines: DataFrame, year: int) -> DataFr
     day = F.coalesce("last_receipt_date", "transaction_date")
     month = F.when(F.year(day) < year, 1).when(F.year(day) == year, F.month(day))
     movements = (
-        order_entries(ledger, lines)
+        order_entries(current_bills(ledger), lines)
         .where(month.isNotNull())
         .groupBy(*ORDER, month.alias("month"))
         .agg(F.sum("received").alias("received"), F.sum("billed").alias("billed"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.money import fitted, line_amount
 from ledgervane.functions.numbers import or_zero
 from ledgervane.functions.times import moment
-from ledgervane.operators.joins import pruned_lookup, split_join
+from ledgervane.operators.joins import in_ranges_of, split_join
 from ledgervane.operators.ranking import preview
 from ledgervane.period import BOOKS_CLOSED_AT, LAST_QUARTER_START
 from ledgervane.plans.catalog import job
@@ -38,11 +38,6 @@ def of_known_orders(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("purchase_order_id").isNotNull() & F.col("supplier_id").isNotNull())
 
 
-def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows that belong to one of the distinct `orders`."""
-    return pruned_lookup(rows, orders, ORDER, rising="purchase_order_id")
-
-
 def order_totals(lines: DataFrame) -> DataFrame:
     """Each order's `order_total`. A stored `po_amount` is used where a line has one."""
     amount = F.coalesce("po_amount", line_amount()) if "po_amount" in lines.columns else line_amount()
@@ -89,6 +84,7 @@ def refresh(snapshot: StoredTable, ledger: DataFrame, lines: DataFrame) -> None:
 
     The snapshot notes the latest `loaded_at` that it has read from each table. Rows of exactly that
     time are read again, since more of them may have come; recomputing an order twice does no harm.
+    It is clustered by `purchase_order_id`, and all three tables are read only in the ranges of those orders.
     """
     target = snapshot.noting(ledger_read_until=_last_load(ledger), lines_read_until=_last_load(lines))
     if not snapshot.exists():
@@ -97,9 +93,10 @@ def refresh(snapshot: StoredTable, ledger: DataFrame, lines: DataFrame) -> None:
 
     newly_billed = _orders_loaded_since(ledger, snapshot.note("ledger_read_until"))
     newly_received = _orders_loaded_since(lines, snapshot.note("lines_read_until"))
-    touched = checkpoint(newly_billed.union(newly_received).distinct())
-    ledger, lines, stored = (of_orders(rows, touched) for rows in (ledger, lines, snapshot.read()))
-    earlier = stored.select(*INVOICE_GROUP, F.col("po_total_amount").alias("earlier_total"))
+    touched = checkpoint(of_known_orders(newly_billed.union(newly_received)).distinct())
+    nearby = in_ranges_of(touched, "purchase_order_id")
+    ledger, lines = (split_join(rows.where(nearby), touched, ORDER, "left_semi") for rows in (ledger, lines))
+    earlier = snapshot.lookup(touched, ORDER).select(*INVOICE_GROUP, F.col("po_total_amount").alias("earlier_total"))
     fresh = compare(invoice_groups(ledger), order_totals(lines))
     changes = (
         split_join(fresh, earlier, INVOICE_GROUP, "left", nulls_match=True)
@@ -131,7 +128,7 @@ def reconcile_from_files(
     invoice_files, order_files = (read_input(spark, data_dir, table) for table in ("invoice_files", "po_files"))
     invoices, lines = side_by_side(
         spark,
-        lambda: store_invoices(invoice_files, warehouse),
+        lambda: store_invoices(invoice_files, warehouse, now),
         lambda: store_order_lines(order_files, warehouse, now, valued=True),
     )
     return warehouse.table("reconciliation").replace(reconcile(invoices, lines))
@@ -145,7 +142,7 @@ def refresh_reconciliation(
 
     If none is stored yet, the one to compare with is built from the rows loaded before `baseline_at`.
     """
-    snapshot = Warehouse(spark, output_dir).table("refreshed_reconciliation")
+    snapshot = Warehouse(spark, output_dir).table("refreshed_reconciliation", cluster_by="purchase_order_id")
     ledger, lines = read_input(spark, data_dir, "invoice_ledger"), read_input(spark, data_dir, "po_lines")
     if not snapshot.exists():
         in_baseline = F.col("loaded_at") < moment(baseline_at)

@@ -20,7 +20,7 @@ from ledgervane.functions.numbers import clamped, or_zero
 from ledgervane.operators.joins import split_join
 from ledgervane.period import LAST_QUARTER_START
 from ledgervane.plans.catalog import job
-from ledgervane.plans.payables.orders import BILLED_STATUSES, is_short, is_unpriced, reconcile_orders
+from ledgervane.plans.payables.orders import BILLED_STATUSES, is_short, is_unpriced, of_lines, reconcile_orders
 from ledgervane.plans.payables.reconciliation import ORDER
 from ledgervane.session import checkpoint
 from ledgervane.sources.inputs import read_input
@@ -57,9 +57,9 @@ def labelled_orders(ledger: DataFrame, lines: DataFrame) -> DataFrame:
         + F.when(F.col("received_outers").isNull(), _UNRECORDED).otherwise(0)
         + F.when(is_unpriced(), _UNPRICED).otherwise(0)
     )
-    billed = reconcile_orders(ledger, lines).where(F.col("status").isin(*BILLED_STATUSES)).dropna(subset=["order_date"])
-    labelled = billed.select(*ORDER, "order_date", (F.col("status") == "over_billed").alias("over_billed"))
-    return labelled.join(lines.groupBy(*ORDER).agg(F.bit_or(signs).alias("signs")), ORDER)
+    orders = reconcile_orders(ledger, lines, signs=F.bit_or(of_lines(signs)))
+    billed = orders.where(F.col("status").isin(*BILLED_STATUSES)).dropna(subset=["order_date"])
+    return billed.select(*ORDER, "order_date", (F.col("status") == "over_billed").alias("over_billed"), "signs")
 
 
 def train(orders: DataFrame) -> RiskModel:

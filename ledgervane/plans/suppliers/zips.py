@@ -15,14 +15,15 @@ from ledgervane.sources.inputs import read_input
 POSTAL_CODE = "postalpostalcode"
 
 _ZIP_PLUS_FOUR_LENGTH = 9
+_MOST_BROADCAST_PER_ZIP = 10
 
 
-def broadcast_per_zip(rows: DataFrame) -> DataFrame:
-    """Broadcast a table that has one row, or a fixed few, per supplier ZIP.
+def broadcast_per_zip(rows: DataFrame, per_zip: int = 1) -> DataFrame:
+    """Broadcast a table of at most `per_zip` rows per supplier ZIP, if those are few. Else Spark shuffles it.
 
     A supplier ZIP is five digits, so there are at most 100,000 however large the data is.
     """
-    return F.broadcast(rows)
+    return F.broadcast(rows) if per_zip <= _MOST_BROADCAST_PER_ZIP else rows
 
 
 def distinct_zips(suppliers: DataFrame) -> DataFrame:

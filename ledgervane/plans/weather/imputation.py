@@ -26,7 +26,6 @@ from ledgervane.sources.inputs import read_input
 log = logging.getLogger(__name__)
 
 HELD_OUT_ONE_IN = 10
-FEWEST_TRAINING_DAYS = 100
 
 # A station is compared with the others in its map square, at each of these widths in degrees.
 _SQUARES = {"local": 4, "regional": 12}
@@ -109,10 +108,9 @@ def with_features(calendar: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _fitted_correction(days: DataFrame) -> Column:
-    """What to add to the baseline, learnt from the known days; nothing if they are too few."""
+    """What to add to the baseline, learnt from all known days. Without any spread there is nothing to learn."""
     examples = days.where(F.col("known").isNotNull()).withColumn("label", F.col("known") - F.col("baseline"))
-    count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
-    if count < FEWEST_TRAINING_DAYS or not spread:
+    if not examples.agg(F.stddev("label")).first()[0]:
         return F.lit(0.0)
     trainer = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
     model = trainer.fit(examples.select("label", array_to_vector("features").alias("features")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.times import moment, month_start
 from ledgervane.operators.joins import as_of_join, split_join
 from ledgervane.operators.ranking import preview, top_per_group
-from ledgervane.period import SECOND_HALF_START
+from ledgervane.period import FIRST_HALF_LAST_MONTH, SECOND_HALF_START
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
 from ledgervane.plans.payables.reconciliation import ORDER, TRANSACTION, reconciled_ledger
@@ -50,9 +50,12 @@ def read_supplier_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return supplier_stations(read_input(spark, data_dir, "supplier_master"), read_station_map(spark, data_dir))
 
 
-def read_places_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_places_and_readings(
+    spark: SparkSession, data_dir: str, map_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The `supplier_stations` rows, and the daily readings of just those stations."""
-    daily, station_map = read_input(spark, data_dir, "weather_daily", declared=False), read_station_map(spark, data_dir)
+    daily = read_input(spark, data_dir, "weather_daily", declared=False)
+    station_map = read_station_map(spark, data_dir, map_dir)
     places = supplier_stations(read_input(spark, data_dir, "supplier_master"), station_map)
     return places, of_mapped_stations(daily, station_map)
 
@@ -85,8 +88,8 @@ def final_rows(reconciled: DataFrame, places: DataFrame, highs: DataFrame, by: s
     return per_supplier_row(join_weather(reconciled, places, highs, by))
 
 
-def read_final_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    places, daily = read_places_and_readings(spark, data_dir)
+def read_final_rows(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
+    places, daily = read_places_and_readings(spark, data_dir, map_dir)
     return final_rows(reconciled_ledger(spark, data_dir), places, reported_highs(daily))
 
 
@@ -115,23 +118,27 @@ def loss_reasons(
     ledger: DataFrame, lines: DataFrame, suppliers: DataFrame, station_map: DataFrame, highs: DataFrame
 ) -> DataFrame:
     """Each distinct transaction with the first join on the way to the final table that drops it."""
-    present, supplier_day = F.lit(True), ["supplier_id", "transaction_date"]
-    served = supplier_stations(suppliers, station_map).select("supplier_id", "station_id").distinct()
-    days = split_join(ledger.select(*supplier_day).distinct(), served, ["supplier_id"])
+    supplier_day = ["supplier_id", "transaction_date"]
+    served = broadcast_per_zip(station_map.select(F.col("zip").alias("zip_code"), "station_id"))
+    places = supplier_places(suppliers).join(served, "zip_code", "left")
     highs = of_mapped_stations(highs, station_map)
     reported = highs.select("station_id", F.col("wx_date").alias("transaction_date")).distinct()
-    survivors = {
-        "no_order_lines": lines.select(*ORDER),
-        "no_postal_code": zip_per_supplier_row(suppliers).select("supplier_id"),
-        "no_station": served.select("supplier_id"),
-        "no_reading": split_join(days, reported, reported.columns, "left_semi").select(*supplier_day),
-    }
+
+    # All that depends on the supplier is settled per supplier and day, before it meets a transaction.
+    days = split_join(ledger.select(*supplier_day).distinct(), places, ["supplier_id"])
+    days = split_join(days, reported.withColumn("reported", F.lit(True)), reported.columns, "left")
+    weather = F.when(F.count("reported") > 0, "kept").when(F.count("station_id") > 0, "no_reading")
+    fates = days.groupBy(*supplier_day).agg(weather.otherwise("no_station").alias("fate"))
+
     transactions = ledger.groupBy(*TRANSACTION).agg(F.count("*").alias("ledger_rows"))
-    outcome = F.when(F.col("supplier_id").isNull() | F.col("purchase_order_id").isNull(), "missing_key")
-    for reason, keys in survivors.items():
-        transactions = split_join(transactions, keys.distinct().withColumn(reason, present), keys.columns, "left")
-        outcome = outcome.when(F.col(reason).isNull(), reason)
-    return transactions.select(*TRANSACTION, "ledger_rows", outcome.otherwise("kept").alias("outcome"))
+    orders = lines.select(*ORDER).distinct().withColumn("has_lines", F.lit(True))
+    judged = split_join(split_join(transactions, orders, ORDER, "left"), fates, supplier_day, "left", nulls_match=True)
+    outcome = (
+        F.when(F.col("supplier_id").isNull() | F.col("purchase_order_id").isNull(), "missing_key")
+        .when(F.col("has_lines").isNull(), "no_order_lines")
+        .otherwise(F.coalesce("fate", F.lit("no_postal_code")))
+    )
+    return judged.select(*TRANSACTION, "ledger_rows", outcome.alias("outcome"))
 
 
 def with_recent_high(invoices: DataFrame, places: DataFrame, highs: DataFrame, most_days: int) -> DataFrame:
@@ -145,47 +152,55 @@ def with_recent_high(invoices: DataFrame, places: DataFrame, highs: DataFrame, m
 
 
 @job
-def invoice_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def invoice_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, map_dir: str | None = None
+) -> DataFrame:
     """Store each reconciled invoice with that day's high at the station nearest its supplier."""
-    return store_final_table(read_final_rows(spark, data_dir), Warehouse(spark, output_dir))
+    return store_final_table(read_final_rows(spark, data_dir, map_dir), Warehouse(spark, output_dir))
 
 
 @job
-def invoice_weather_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_weather_preview(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Preview the ten final rows with the lowest purchase order ids, without storing anything."""
-    return preview(read_final_rows(spark, data_dir))
+    return preview(read_final_rows(spark, data_dir, map_dir))
 
 
 @job
 def backfill_invoice_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, published_at: datetime = SECOND_HALF_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = FIRST_HALF_LAST_MONTH,
+    published_at: datetime = SECOND_HALF_START,
+    map_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild, with the late weather, the month that ended before `published_at`; leave the others alone.
+    """Rebuild one `month` of the final table with the weather that came late, and leave the others alone.
 
     If `invoice_weather_by_month` is not stored yet, it is first published from the readings that
-    had been received by then.
+    had been received by `published_at`.
     """
     table = Warehouse(spark, output_dir).table("invoice_weather_by_month")
-    reconciled, (places, daily) = reconciled_ledger(spark, data_dir), read_places_and_readings(spark, data_dir)
+    reconciled, (places, daily) = reconciled_ledger(spark, data_dir), read_places_and_readings(spark, data_dir, map_dir)
     if not table.exists():
         early_highs = reported_highs(daily.where(F.col("received_at") < moment(published_at)))
         table.replace(_with_month(final_rows(reconciled, places, early_highs)), partition_by="wx_month")
-    month_end = published_at.date().replace(day=1) - timedelta(days=1)
-    rebuild_month(table, month_end, reconciled, places, reported_highs(daily))
+    rebuild_month(table, month, reconciled, places, reported_highs(daily))
     return table.read()
 
 
 @job
-def invoice_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_loss_reasons(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Explain for each transaction whether it reaches the final table, and where it drops out."""
     tables = [read_input(spark, data_dir, name) for name in ("invoice_ledger", "po_lines", "supplier_master")]
-    return loss_reasons(*tables, read_station_map(spark, data_dir), read_reported_highs(spark, data_dir))
+    return loss_reasons(*tables, read_station_map(spark, data_dir, map_dir), read_reported_highs(spark, data_dir))
 
 
 @job
-def invoice_weather_asof(spark: SparkSession, data_dir: str, most_days: int = 7) -> DataFrame:
+def invoice_weather_asof(
+    spark: SparkSession, data_dir: str, most_days: int = 7, map_dir: str | None = None
+) -> DataFrame:
     """Give every current invoice the most recent high of its supplier's station, up to a week old."""
     invoices = current_invoices(read_input(spark, data_dir, "invoice_ledger"))
-    places, daily = read_places_and_readings(spark, data_dir)
+    places, daily = read_places_and_readings(spark, data_dir, map_dir)
     dated = invoices.select(TRANSACTION_ID, "supplier_id", "transaction_date")
     return with_recent_high(dated, places, trusted_highs(daily), most_days)

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgervane.functions.geo import on_the_globe
 from ledgervane.functions.parsing import parse_double
+from ledgervane.operators.columns import first_present
 from ledgervane.operators.joins import split_join
 from ledgervane.operators.linkage import with_cluster
 from ledgervane.operators.spatial import SpatialIndex, by_distance
 from ledgervane.period import YEAR_START
 from ledgervane.plans.catalog import job
 from ledgervane.plans.suppliers.zips import broadcast_per_zip, read_centroids, read_supplier_positions, zip_positions
-from ledgervane.plans.weather.readings import is_plausible
+from ledgervane.plans.weather.readings import STATION_ID, is_plausible
 from ledgervane.session import checkpoint, side_by_side
-from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse, publish_view
 from ledgervane.sources.inputs import read_input
 
@@ -48,26 +49,61 @@ def ranked_stations(positions: DataFrame, stations: DataFrame, count: int = RANK
     return station_index(stations).nearest(positions, "zip", count).select("zip", "place", "station_id", "distance_km")
 
 
-def _station_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nearest_stations(read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations"))
+def _station_map(spark: SparkSession, data_dir: str, station_column: str) -> DataFrame:
+    stations = read_input(spark, data_dir, "weather_stations", declared=station_column == STATION_ID)
+    named = stations.withColumn(STATION_ID, first_present(stations, [station_column]))
+    return nearest_stations(read_supplier_positions(spark, data_dir), named)
 
 
-def read_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest station of each supplier ZIP, computed once for the several joins of a job."""
-    return checkpoint(_station_map(spark, data_dir))
+def read_station_map(
+    spark: SparkSession, data_dir: str, map_dir: str | None = None, station_column: str = STATION_ID
+) -> DataFrame:
+    """The nearest station of each supplier ZIP: as a batch stored it in `map_dir`, or else computed once, now."""
+    if map_dir:
+        return Warehouse(spark, map_dir).table("nearest_station").read()
+    return checkpoint(_station_map(spark, data_dir, station_column))
+
 
+def of_mapped_stations(readings: DataFrame, station_map: DataFrame, per_zip: int = 1) -> DataFrame:
+    """The readings of the stations that serve a supplier ZIP. With few of those, the others reach no shuffle."""
+    return readings.join(broadcast_per_zip(station_map.select(STATION_ID), per_zip), STATION_ID, "left_semi")
 
-def of_mapped_stations(readings: DataFrame, station_map: DataFrame) -> DataFrame:
-    """The readings of the stations that serve a supplier ZIP. The others never reach a shuffle."""
-    return readings.join(broadcast_per_zip(station_map.select("station_id")), "station_id", "left_semi")
 
+def refreshed_station_map(warehouse: Warehouse, positions: DataFrame, stations: DataFrame, is_new: Column) -> DataFrame:
+    """Bring `station_map` up to date, and return it with each ZIP's `previous_station_id`.
 
-def complete_station_map(table: StoredTable, positions: DataFrame, stations: DataFrame) -> DataFrame:
-    """Give each ZIP that the stored map lacks its nearest of `stations`, and return the map."""
-    if not table.exists():
-        return table.replace(nearest_stations(positions, stations))
-    table.merge(nearest_stations(split_join(positions, table.read(), ["zip"], "left_anti"), stations), ["zip"])
-    return table.read()
+    A stored row stands if its ZIP is still wanted and neither its centroid nor its station has changed. The
+    other ZIPs are first mapped among the stations that are not new. Then all ZIPs are offered just the new
+    stations, and those that `mapped_stations`, the copy from the last refresh, does not have in that place.
+    """
+    table, mapped = warehouse.table("station_map"), warehouse.table("mapped_stations")
+    place = F.xxhash64("lat", "lon")
+    centroids = positions.distinct().groupBy("zip").agg(F.bit_xor(place).alias("centroid_hash"))
+    located = station_positions(stations).select(STATION_ID, place.alias("place_hash"))
+
+    def mapped_among(candidates: DataFrame, zips: DataFrame) -> DataFrame:
+        return nearest_stations(zips, candidates).join(broadcast_per_zip(centroids), "zip")
+
+    # A refresh that stopped between its two tables leaves nothing to build on.
+    if table.note("refresh") is not None and table.note("refresh") == mapped.note("refresh"):
+        unmoved = split_join(located, mapped.read(), located.columns, "left_semi")
+        same_zip = split_join(table.read(), centroids, centroids.columns, "left_semi")
+        standing = split_join(same_zip, unmoved, [STATION_ID], "left_semi")
+        unmapped = split_join(positions, standing, ["zip"], "left_anti")
+        first_map = standing.unionByName(mapped_among(stations.where(~is_new), unmapped))
+        moved = split_join(stations.where(~is_new), unmoved, [STATION_ID], "left_anti")
+        offered = stations.where(is_new).union(moved)
+    else:
+        first_map, offered = mapped_among(stations.where(~is_new), positions), stations.where(is_new)
+
+    earlier, challengers = side_by_side(
+        warehouse.spark, lambda: table.replace(first_map), lambda: mapped_among(offered, positions)
+    )
+    refresh = uuid.uuid4().hex
+    table.noting(refresh=refresh).merge(reassignments(earlier, challengers), ["zip"])
+    mapped.noting(refresh=refresh).replace(located)
+    previous = earlier.select("zip", F.col(STATION_ID).alias("previous_station_id"))
+    return table.read().drop("centroid_hash").join(previous, "zip", "left")
 
 
 def reassignments(station_map: DataFrame, challengers: DataFrame) -> DataFrame:
@@ -123,9 +159,9 @@ def sites(stations: DataFrame, step_km: float = SITE_STEP_KM) -> DataFrame:
 
 
 @job
-def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_station(spark: SparkSession, data_dir: str, station_column: str = STATION_ID) -> DataFrame:
     """Publish the view of the weather station nearest to each supplier ZIP."""
-    return publish_view(_station_map(spark, data_dir), "nearest_station")
+    return publish_view(_station_map(spark, data_dir, station_column), "nearest_station")
 
 
 @job
@@ -146,22 +182,11 @@ def approx_nearest_station(spark: SparkSession, data_dir: str, tolerance: float
 def refresh_nearest_station(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, opened_since: date = YEAR_START
 ) -> DataFrame:
-    """Update the stored `station_map` by searching only the stations opened since a day.
-
-    ZIPs that are not in the map yet, at first all of them, are mapped to the other stations beforehand.
-    """
+    """Update the stored `station_map` for the stations opened since a day, and for all that has moved or gone."""
     positions, stations = read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations")
     is_new = F.coalesce(F.col("opened_on") >= opened_since, F.lit(False))
-    table = Warehouse(spark, output_dir).table("station_map")
-    earlier, challengers = side_by_side(
-        spark,
-        lambda: complete_station_map(table, positions, stations.where(~is_new)),
-        lambda: nearest_stations(positions, stations.where(is_new)),
-    )
-    table.merge(reassignments(earlier, challengers), ["zip"])
-    previous = earlier.select("zip", F.col("station_id").alias("previous_station_id"))
-    reassigned = ~F.col("station_id").eqNullSafe(F.col("previous_station_id"))
-    return table.read().join(previous, "zip", "left").withColumn("reassigned", reassigned)
+    refreshed = refreshed_station_map(Warehouse(spark, output_dir), positions, stations, is_new)
+    return refreshed.withColumn("reassigned", ~F.col(STATION_ID).eqNullSafe(F.col("previous_station_id")))
 
 
 @job

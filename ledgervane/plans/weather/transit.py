@@ -32,7 +32,11 @@ def transit_weather(lines: DataFrame, places: DataFrame, daily: DataFrame) -> Da
     orders = (
         of_known_orders(lines)
         .groupBy(*ORDER)
-        .agg(F.min("order_date").alias("order_date"), F.max("last_receipt_date").alias("receipt_date"))
+        .agg(
+            F.min("order_date").alias("order_date"),
+            F.max("last_receipt_date").alias("receipt_date"),
+            F.max("expected_delivery_date").alias("due_date"),
+        )
         .where(received >= placed)
     )
     orders = split_join(orders, home_stations(places).drop("zip_code"), ["supplier_id"], "left")
@@ -58,9 +62,8 @@ def transit_weather(lines: DataFrame, places: DataFrame, daily: DataFrame) -> Da
     )
 
 
-def lateness_by_weather(lines: DataFrame, in_transit: DataFrame) -> DataFrame:
+def lateness_by_weather(in_transit: DataFrame) -> DataFrame:
     """How many orders came after their last expected date, and how much later, per kind of transit weather."""
-    due = lines.groupBy(*ORDER).agg(F.max("expected_delivery_date").alias("due_date")).dropna()
     weather = (
         F.when(F.col("observed_days") == 0, "unknown")
         .when(F.col("freezing_days") > 0, "freezing")
@@ -69,7 +72,7 @@ def lateness_by_weather(lines: DataFrame, in_transit: DataFrame) -> DataFrame:
     )
     days_late = F.when(F.col("receipt_date") > F.col("due_date"), F.datediff("receipt_date", "due_date"))
     return (
-        in_transit.join(due, ORDER)
+        in_transit.where(F.col("due_date").isNotNull())
         .groupBy(weather.alias("weather"))
         .agg(
             F.count("*").alias("order_count"),
@@ -79,13 +82,17 @@ def lateness_by_weather(lines: DataFrame, in_transit: DataFrame) -> DataFrame:
     )
 
 
+def _read_transit_weather(spark: SparkSession, data_dir: str, map_dir: str | None) -> DataFrame:
+    return transit_weather(read_input(spark, data_dir, "po_lines"), *read_places_and_readings(spark, data_dir, map_dir))
+
+
 @job
-def order_transit_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_transit_weather(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Summarise the weather at the supplier between placing an order and receiving its goods."""
-    return transit_weather(read_input(spark, data_dir, "po_lines"), *read_places_and_readings(spark, data_dir))
+    return _read_transit_weather(spark, data_dir, map_dir).drop("due_date")
 
 
 @job
-def late_deliveries_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_deliveries_by_weather(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Compare how often orders arrive late in freezing, hot and mild weather at the supplier."""
-    return lateness_by_weather(read_input(spark, data_dir, "po_lines"), order_transit_weather(spark, data_dir))
+    return lateness_by_weather(_read_transit_weather(spark, data_dir, map_dir))

@@ -34,8 +34,8 @@ def weighted_observations(reconciled: DataFrame, places: DataFrame, highs: DataF
     return join_weather(reconciled, places, highs).withColumn("weight", F.col("supplier_rows") * F.col("readings"))
 
 
-def _read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    places, daily = read_places_and_readings(spark, data_dir)
+def _read_observations(spark: SparkSession, data_dir: str, map_dir: str | None) -> DataFrame:
+    places, daily = read_places_and_readings(spark, data_dir, map_dir)
     return weighted_observations(reconciled_ledger(spark, data_dir), places, reported_highs(daily))
 
 
@@ -89,28 +89,30 @@ def correlations(observations: DataFrame) -> DataFrame:
 
 
 @job
-def variance_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_by_temperature_band(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Compare invoice differences across five-degree bands of the day's high."""
-    return by_band(_read_observations(spark, data_dir))
+    return by_band(_read_observations(spark, data_dir, map_dir))
 
 
 @job
-def variance_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_temperature_correlation(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Measure for each supplier whether invoice differences move with the temperature."""
-    return correlations(_read_observations(spark, data_dir))
+    return correlations(_read_observations(spark, data_dir, map_dir))
 
 
 @job
-def variance_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_weather_regression(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
     """Fit how invoice differences depend on the day's high, allowing for the size of the order."""
-    with_amount = _read_observations(spark, data_dir).where(F.col("amount_excluding_tax").isNotNull())
+    with_amount = _read_observations(spark, data_dir, map_dir).where(F.col("amount_excluding_tax").isNotNull())
     return least_squares(with_amount, _VARIANCE, ["high_temp", "po_total_amount"], "weight")
 
 
 @job
-def regional_spend_weather(spark: SparkSession, data_dir: str, regions: int = REGIONS) -> DataFrame:
+def regional_spend_weather(
+    spark: SparkSession, data_dir: str, regions: int = REGIONS, map_dir: str | None = None
+) -> DataFrame:
     """Report invoiced amounts, differences and the mean high by supplier region and month."""
     region_of_zip = supplier_regions(spark, data_dir, regions).select(F.col("zip").alias("zip_code"), "region_id")
-    places, daily = read_places_and_readings(spark, data_dir)
+    places, daily = read_places_and_readings(spark, data_dir, map_dir)
     places = places.join(broadcast_per_zip(region_of_zip), "zip_code")
     return by_region_and_month(weighted_observations(reconciled_ledger(spark, data_dir), places, reported_highs(daily)))

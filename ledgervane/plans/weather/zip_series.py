@@ -11,7 +11,7 @@ from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.spatial import SpatialIndex
 from ledgervane.plans.catalog import job
 from ledgervane.plans.suppliers.zips import broadcast_per_zip, read_supplier_positions, zip_per_supplier_row
-from ledgervane.plans.weather.readings import is_plausible, metric_highs, read_reported_highs, trusted_highs
+from ledgervane.plans.weather.readings import STATION_ID, is_plausible, metric_highs, read_reported_highs, trusted_highs
 from ledgervane.plans.weather.stations import (
     RANKED_STATIONS,
     of_mapped_stations,
@@ -43,15 +43,15 @@ def store_zip_weather(station_map: DataFrame, highs: DataFrame, warehouse: Wareh
     return warehouse.table("zip_weather").replace(zip_highs(station_map, highs), report=_date_range())
 
 
-def interpolated_highs(ranked: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per ZIP and day, the mean of its ranked stations' trusted highs by inverse squared distance."""
+def interpolated_highs(ranked: DataFrame, daily: DataFrame, count: int) -> DataFrame:
+    """Per ZIP and day, the mean of its `count` ranked stations' trusted highs by inverse squared distance."""
     weight, high = F.col("weight"), F.col("high_temp").cast("double")
     weights = ranked.select("zip", "station_id", F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"))
     # Floating-point error must not carry the mean outside the highs that it was taken from.
     mean = clamped(F.sum(weight * high) / F.sum(weight), F.min(high), F.max(high))
+    highs = trusted_highs(of_mapped_stations(daily, ranked, count))
     return (
-        trusted_highs(of_mapped_stations(daily, ranked))
-        .join(broadcast_per_zip(weights), "station_id")
+        split_join(highs, broadcast_per_zip(weights, count), ["station_id"])
         .groupBy("zip", F.col("observation_date").alias("wx_date"))
         .agg(F.count("*").cast("int").alias("station_count"), mean.alias("high_temp"))
     )
@@ -74,8 +74,8 @@ def nearest_reported_highs(
         lambda: checkpoint(located.where(usable.exists())),
         lambda: checkpoint(SpatialIndex(reporters, "station_id").nearest(positions, "zip", shortlist)),
     )
-    shortlisted = asked.join(broadcast_per_zip(ranked), "zip")
-    answers = split_join(shortlisted, _reports(of_mapped_stations(daily, ranked)), ["station_id", "wx_date"])
+    shortlisted = split_join(asked, broadcast_per_zip(ranked, shortlist), ["zip"])
+    answers = split_join(shortlisted, _reports(of_mapped_stations(daily, ranked, shortlist)), ["station_id", "wx_date"])
     found = checkpoint(_answered(asked, top_per_group(answers, _ZIP_DAY, ["place"], 1)))
 
     is_answered = F.col("station_id").isNotNull()
@@ -98,10 +98,17 @@ def _answered(asked: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 @job
-def zip_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zip_weather(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    map_dir: str | None = None,
+    station_column: str = STATION_ID,
+) -> DataFrame:
     """Store the daily highs of each supplier ZIP, taken from its nearest station."""
-    highs = read_reported_highs(spark, data_dir)
-    return store_zip_weather(read_station_map(spark, data_dir), highs, Warehouse(spark, output_dir))
+    highs = read_reported_highs(spark, data_dir, station_column)
+    station_map = read_station_map(spark, data_dir, map_dir, station_column)
+    return store_zip_weather(station_map, highs, Warehouse(spark, output_dir))
 
 
 @job
@@ -134,7 +141,7 @@ def zip_high_interpolated(spark: SparkSession, data_dir: str, count: int = RANKE
     """Estimate each supplier ZIP's daily high from its nearest stations, weighted by distance."""
     positions, stations = read_supplier_positions(spark, data_dir), read_input(spark, data_dir, "weather_stations")
     ranked = checkpoint(ranked_stations(positions, stations, count))
-    return interpolated_highs(ranked, read_input(spark, data_dir, "weather_daily"))
+    return interpolated_highs(ranked, read_input(spark, data_dir, "weather_daily"), count)
 
 
 @job

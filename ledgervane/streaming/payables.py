@@ -6,13 +6,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgervane.functions.money import line_amount
 from ledgervane.functions.times import week_start
-from ledgervane.operators.joins import split_join
 from ledgervane.plans.payables.balances import is_open_item
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, VERSION_ORDER
 from ledgervane.plans.payables.reconciliation import (
@@ -21,15 +20,16 @@ from ledgervane.plans.payables.reconciliation import (
     TRANSACTION,
     compare,
     invoice_groups,
-    of_orders,
     order_totals,
 )
 from ledgervane.schemas import CENTS_TOTAL, MONEY_TOTAL, ORDER_LINE_COLUMNS, names_of
-from ledgervane.session import checkpoint
-from ledgervane.sinks.tables import replacing
+from ledgervane.session import staged
+from ledgervane.sinks.tables import CHANGE_KIND, DELETE, replacing
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.streaming.runner import append_once, start_stream
 
+_SUPPLIER_DAY = ["supplier_id", "transaction_date"]
+
 
 def _first_sightings(rows: DataFrame, key: str) -> DataFrame:
     """Each `key` once in the whole stream, where rows with one key are equal.
@@ -70,13 +70,30 @@ def follow_weekly_receipts(lines: DataFrame, warehouse: Warehouse, every: str |
     return start_stream(totals, warehouse, "weekly_receipts", store, every)
 
 
+def _as_totals(items: DataFrame, sign: int) -> DataFrame:
+    amount = (sign * F.col("outstanding_balance")).alias("open_amount")
+    return items.select(*_SUPPLIER_DAY, F.lit(sign).alias("open_items"), amount)
+
+
+def _summed_totals() -> list[Column]:
+    return [F.sum("open_items").alias("open_items"), F.sum("open_amount").cast(MONEY_TOTAL).alias("open_amount")]
+
+
+def _day_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_SUPPLIER_DAY).agg(*_summed_totals())
+
+
 def follow_open_balances(ledger: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `live_open_balances`: what is owed to each supplier by the current version of each transaction.
 
-    Spark's state holds every transaction's winning version, and `live_open_items` the few that are
-    open. A batch recomputes the suppliers that gain or lose an open item.
+    Spark's state holds every transaction's winning version, and `live_open_items` the few that are open.
+    `live_open_days` has their totals per supplier and day. A batch looks up just its own transactions, moves
+    those totals by the difference, and sums the days of the suppliers concerned. So even the largest
+    supplier costs one row per day, and its other items are not read again.
     """
-    balances, open_items = warehouse.table("live_open_balances"), warehouse.table("live_open_items")
+    balances = warehouse.table("live_open_balances")
+    open_items = warehouse.table("live_open_items", cluster_by=TRANSACTION_ID)
+    open_days = warehouse.table("live_open_days", cluster_by="supplier_id")
     version = F.struct(*VERSION_ORDER, *ledger.drop(TRANSACTION_ID, *VERSION_ORDER).columns)
     winners = (
         ledger.where(F.col(TRANSACTION_ID).isNotNull())
@@ -86,24 +103,23 @@ def follow_open_balances(ledger: DataFrame, warehouse: Warehouse, every: str | N
     )
     if not open_items.exists():
         open_items.create(winners.schema)
+    if not open_days.exists():
+        open_days.replace(_day_totals(_as_totals(open_items.read(), 1)))
 
-    def store(updated: DataFrame, _: int) -> None:
-        updated, stored = checkpoint(updated), open_items.read()
-        opened, withdrawn = updated.where(is_open_item()), split_join(stored, updated, [TRANSACTION_ID], "left_semi")
-        suppliers = opened.union(withdrawn).select("supplier_id").distinct()
-        standing = split_join(stored, updated, [TRANSACTION_ID], "left_anti")
-        owed = (
-            opened.union(split_join(standing, suppliers, ["supplier_id"], "left_semi"))
-            .groupBy("supplier_id")
-            .agg(
-                F.count("*").alias("open_items"),
-                F.sum("outstanding_balance").cast(MONEY_TOTAL).alias("open_amount"),
-                F.min("transaction_date").alias("oldest_open_date"),
-            )
-        )
-        # The balances go first: a repeated batch needs the old items to know which suppliers lost one.
-        balances.merge(replacing(suppliers, owed), ["supplier_id"])
-        open_items.merge(replacing(withdrawn.select(TRANSACTION_ID), opened), [TRANSACTION_ID])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as updated, staged(open_items.lookup(updated, [TRANSACTION_ID])) as withdrawn:
+            opened = updated.where(is_open_item())
+            moves = _as_totals(opened, 1).union(_as_totals(withdrawn, -1))
+            if open_days.note("batch_id") != batch_id:
+                moved = _day_totals(open_days.lookup(moves, _SUPPLIER_DAY).union(moves))
+                emptied = F.when(F.col("open_items") == 0, DELETE)
+                open_days.noting(batch_id=batch_id).merge(moved.withColumn(CHANGE_KIND, emptied), _SUPPLIER_DAY)
+            suppliers, oldest = moves.select("supplier_id").distinct(), F.min("transaction_date")
+            days = open_days.lookup(suppliers, ["supplier_id"]).groupBy("supplier_id")
+            owed = days.agg(*_summed_totals(), oldest.alias("oldest_open_date"))
+            balances.merge(replacing(suppliers, owed), ["supplier_id"])
+            # The items go last: a repeated batch needs the old ones to know which suppliers lost one.
+            open_items.merge(replacing(withdrawn.select(TRANSACTION_ID), opened), [TRANSACTION_ID])
 
     return start_stream(winners, warehouse, "open_balances", store, every)
 
@@ -115,23 +131,25 @@ def follow_reconciliation(
 
     A stream-to-stream join would hold every raw row for ever and pair each invoice with each line.
     Instead a batch appends its counts and sums to `live_reconciliation_parts`, and the orders that it
-    touched are reconciled again from those. The table has the extra key column `exact_amount`.
+    touched are reconciled again from just the files that can hold them. The table has the extra key
+    column `exact_amount`.
     """
-    result, parts = warehouse.table("live_reconciliation"), warehouse.table("live_reconciliation_parts")
+    result = warehouse.table("live_reconciliation")
+    parts = warehouse.table("live_reconciliation_parts", cluster_by="purchase_order_id")
     invoices = ledger.select(*TRANSACTION, "amount_excluding_tax", F.lit("invoice").alias("side"))
     receipts = lines.select(*ORDER, "received_outers", "expected_unit_price_per_outer", F.lit("line").alias("side"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_invoice = F.col("side") == "invoice"
         groups, totals = invoice_groups(batch.where(is_invoice)), order_totals(batch.where(~is_invoice))
-        new_parts = checkpoint(groups.unionByName(totals, allowMissingColumns=True))
-        append_once(parts, new_parts, batch_id)
-        touched = of_orders(parts.read(), new_parts.select(*ORDER).distinct())
+        with staged(groups.unionByName(totals, allowMissingColumns=True)) as new_parts:
+            append_once(parts, new_parts, batch_id)
+            touched = parts.lookup(new_parts, ORDER)
 
-        def summed(name: str, keys: list[str]) -> DataFrame:
-            return touched.where(F.col(name).isNotNull()).groupBy(*keys).agg(F.sum(name).alias(name))
+            def summed(name: str, keys: list[str]) -> DataFrame:
+                return touched.where(F.col(name).isNotNull()).groupBy(*keys).agg(F.sum(name).alias(name))
 
-        result.merge(compare(summed("copies", INVOICE_GROUP), summed("order_total", ORDER)), ORDER)
+            result.merge(compare(summed("copies", INVOICE_GROUP), summed("order_total", ORDER)), ORDER)
 
     arrivals = invoices.unionByName(receipts, allowMissingColumns=True)
     return start_stream(arrivals, warehouse, "reconciliation", store, every)

@@ -5,24 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgervane.operators.joins import split_join
+from ledgervane.operators.joins import in_ranges_of, split_join
 from ledgervane.plans.weather.invoices import per_supplier_row, placed_invoices
 from ledgervane.plans.weather.readings import reported_highs
+from ledgervane.sinks.tables import StoredTable
 from ledgervane.sinks.warehouse import Warehouse
 from ledgervane.streaming.runner import append_once, start_stream
 
 
+def _waiting(warehouse: Warehouse) -> StoredTable:
+    """The invoices in order of their day, so that a batch reads only those of the days that it reports on."""
+    return warehouse.table("invoices_awaiting_weather", cluster_by="wx_date")
+
+
 def store_waiting_invoices(reconciled: DataFrame, places: DataFrame, warehouse: Warehouse) -> None:
     """Store each reconciled invoice with its station, so that no batch of readings has to work that out."""
-    warehouse.table("invoices_awaiting_weather").replace(placed_invoices(reconciled, places))
+    _waiting(warehouse).replace(placed_invoices(reconciled, places))
 
 
 def follow_invoice_weather(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append to `live_invoice_weather` the waiting invoices of each arriving reading's station and day."""
-    waiting, table = warehouse.table("invoices_awaiting_weather").read(), warehouse.table("live_invoice_weather")
+    waiting, table = _waiting(warehouse).read(), warehouse.table("live_invoice_weather")
 
     def store(highs: DataFrame, batch_id: int) -> None:
         # Joining here, and not in the stream's plan, lets adaptive execution split a busy station's day.
-        append_once(table, per_supplier_row(split_join(waiting, highs, ["station_id", "wx_date"])), batch_id)
+        of_those_days = waiting.where(in_ranges_of(highs, "wx_date"))
+        append_once(table, per_supplier_row(split_join(of_those_days, highs, ["station_id", "wx_date"])), batch_id)
 
     return start_stream(reported_highs(readings), warehouse, "invoice_weather", store, every)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgervane.plans.catalog import all_jobs
 from ledgervane.plans.payables.reconciliation import refresh_reconciliation
 from ledgervane.plans.weather.stations import refresh_nearest_station
-from tests.support import Stopped, assert_same_rows, stated, stop_before_publishing
+from tests import awkward_tables
+from tests.support import Stopped, assert_same_rows, input_rows, stated, stop_before_publishing
 
 # Each job with the columns that describe the last run, and what they hold after one without news.
 UNCHANGED = {
@@ -37,3 +38,15 @@ def test_a_refreshed_map_gives_new_zips_their_nearest_among_all_stations(spark,
     refresh_nearest_station(spark, empty_dir, warehouse.path)
     refreshed = refresh_nearest_station(spark, awkward_dir, warehouse.path)
     assert_same_rows(refreshed, stated(awkward_dir, "refresh_nearest_station"))
+
+
+def test_a_refreshed_map_forgets_what_has_gone_and_follows_what_has_moved(spark, small_dir, tmp_path, warehouse):
+    refresh_nearest_station(spark, small_dir, warehouse.path)
+    tables = {name: input_rows(small_dir, name) for name in ("supplier_master", "zip_gazetteer", "weather_stations")}
+    del tables["supplier_master"][::2], tables["weather_stations"][::3]
+    for area in tables["zip_gazetteer"][::2]:
+        area["intptlong"] = -100.0
+    tables["weather_stations"][0] |= {"latitude": "40", "longitude": "-100", "opened_on": None}
+    changed_dir = awkward_tables.write(tmp_path, tables)
+    refreshed = refresh_nearest_station(spark, changed_dir, warehouse.path)
+    assert_same_rows(refreshed.select("zip", "station_id", "distance_km"), stated(changed_dir, "nearest_station"))
