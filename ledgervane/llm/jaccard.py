@@ -52,15 +52,8 @@ def jaccard_components(
     Rows without an id are left out, and of rows with the same id one counts. Other columns are ignored.
     The last four parameters size the work and do not change the result.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity must be above 0 and at most 100 percent.")
-    texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    sets = stored(shingle_sets(texts, width, bucket_bytes, crowded_documents), "shingle-sets")
-    linkable = sets.where((F.col("size") > 0) & (100 * (F.col("size") - F.col("singles")) >= percent * F.col("size")))
-    copies = stored(_copies(linkable), "equal-sets")
-    distinct = linkable.join(copies, "doc_id", "left_anti").withColumn("prefix", _prefix(percent))
-    components = _components(stored(distinct, "distinct-sets"), percent, fragments, tile)
-
+    sets, copies, distinct = _prepared(documents, width, percent, bucket_bytes, crowded_documents)
+    components = _components(distinct, percent, fragments, tile)
     members = sets.select("doc_id", "size").join(copies, "doc_id", "left")
     members = members.withColumn("original", F.coalesce("original", "doc_id"))
     return split_join(members, components.toDF("original", "component"), ["original"], "left").select(
@@ -68,6 +61,20 @@ def jaccard_components(
     )
 
 
+def jaccard_links(
+    documents: DataFrame, width: int = 5, percent: int = 75, fragments: int = 4, tile: int = 256
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join, by the rules of `jaccard_components`, for a caller that needs every link.
+
+    The first table has each linked pair of distinct sets once: `one`, the smaller id `other`, and their
+    `similarity`. A set goes by its smallest id, and the second table gives each further `doc_id` that has it
+    this `original`. A group of n different near copies can have n * (n - 1) / 2 links.
+    """
+    _, copies, distinct = _prepared(documents, width, percent, BUCKET_BYTES, CROWDED_DOCUMENTS)
+    candidates = _pairs_across(distinct.withColumn("component", F.col("doc_id")), percent, tile)
+    return _similar(candidates, _segments(distinct, fragments), percent), copies
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep one row of each group of `jaccard_components`, that with the smallest id. Rows without an id stay."""
     unique = one_row_per_id(documents, "doc_id")
@@ -78,13 +85,28 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75
     return kept.union(documents.where(F.col("doc_id").isNull()))
 
 
+def _prepared(
+    documents: DataFrame, width: int, percent: int, bucket_bytes: int, crowded_documents: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets; the copies among them; and with their `prefix`, the distinct ones that share enough to link."""
+    if not 0 < percent <= 100:
+        raise ValueError("The similarity must be above 0 and at most 100 percent.")
+    texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    sets = stored(shingle_sets(texts, width, bucket_bytes, crowded_documents), "shingle-sets")
+    linkable = sets.where((F.col("size") > 0) & (100 * (F.col("size") - F.col("singles")) >= percent * F.col("size")))
+    copies = stored(_copies(linkable), "equal-sets")
+    distinct = linkable.join(copies, "doc_id", "left_anti").withColumn("prefix", _prefix(percent))
+    return sets, copies, stored(distinct, "distinct-sets")
+
+
 def _copies(sets: DataFrame) -> DataFrame:
     """Each `doc_id` whose set equals that of a smaller one, with the smallest as its `original`."""
     signed = sets.where("singles = 0").select(
         "doc_id", F.col("tokens")[0].alias("rarest"), F.xxhash64("tokens").alias("signature")
     )
     originals = signed.groupBy("rarest", "signature").agg(F.min("doc_id").alias("original"))
-    return split_join(signed, originals, ["rarest", "signature"]).select("doc_id", "original").where("doc_id != original")
+    members = split_join(signed, originals, ["rarest", "signature"])
+    return members.select("doc_id", "original").where("doc_id != original")
 
 
 def _prefix(percent: int) -> Column:
@@ -109,7 +131,7 @@ def _prefix(percent: int) -> Column:
 def _components(sets: DataFrame, percent: int, fragments: int, tile: int) -> DataFrame:
     """The `doc_id` and the `component` of each of the distinct `sets`."""
     segments = _segments(sets, fragments)
-    near_pivots = stored(_similar(_pivot_pairs(sets, percent), segments, percent), "pivot-links")
+    near_pivots = stored(_similar(_pivot_pairs(sets, percent), segments, percent).drop("similarity"), "pivot-links")
     joined = stored(with_component(sets.drop("tokens", "weights"), "doc_id", near_pivots), "pivot-components")
     ends = ["one_component", "other_component"]
     bridges = stored(_similar(_pairs_across(joined, percent, tile), segments, percent, ends).select(*ends), "bridges")
@@ -120,7 +142,8 @@ def _components(sets: DataFrame, percent: int, fragments: int, tile: int) -> Dat
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
     """Each set's part in each `fragment` of the global order. The cuts are quantiles of all sets' tokens."""
     shares = [number / fragments for number in range(fragments)]
-    (quantiles,) = sets.select(F.explode("tokens").alias("token")).agg(F.percentile_approx("token", shares, 100)).first()
+    every_token = sets.select(F.explode("tokens").alias("token"))
+    (quantiles,) = every_token.agg(F.percentile_approx("token", shares, 100)).first()
 
     def tokens_below(cut: int) -> Column:
         return F.size(F.filter("tokens", lambda token: token < cut))
@@ -133,7 +156,7 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, percent: int, carried: Sequence[str] = ()) -> DataFrame:
-    """The distinct pairs (`one`, `other`) whose partial overlaps add up to the similarity."""
+    """The distinct pairs (`one`, `other`) whose partial overlaps add up to a sufficient `similarity`."""
     ones = segments.withColumnRenamed("doc_id", "one")
     others = segments.drop("weights").toDF("other", "fragment", "other_size", "other_tokens")
     aligned = split_join(split_join(pairs, ones, ["one"]), others, ["other", "fragment"])
@@ -143,7 +166,9 @@ def _similar(pairs: DataFrame, segments: DataFrame, percent: int, carried: Seque
         .groupBy("one", "other", "sizes", *carried)
         .agg(F.sum("partial").alias("overlap"))
     )
-    return totals.where(_suffices(F.col("overlap"), F.col("sizes"), percent)).select("one", "other", *carried)
+    overlap, sizes = F.col("overlap"), F.col("sizes")
+    similarity = (overlap / (sizes - overlap)).alias("similarity")
+    return totals.where(_suffices(overlap, sizes, percent)).select("one", "other", similarity, *carried)
 
 
 def _partial_overlaps(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
@@ -205,5 +230,6 @@ def _pairs_across(sets: DataFrame, percent: int, tile: int) -> DataFrame:
         & _suffices(F.least(a["remaining"], b["remaining"]), sizes, percent)
         & _suffices(F.shiftright(sizes - least_difference, 1), sizes, percent)
     )
-    ends = candidates.select("a.doc_id", "b.doc_id", "a.component", "b.component")
-    return ends.toDF("one", "other", "one_component", "other_component").distinct()
+    ends = [F.struct(end["doc_id"].alias("id"), end["component"].alias("component")) for end in (a, b)]
+    pairs = candidates.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).select("high.*", "low.*")
+    return pairs.toDF("one", "one_component", "other", "other_component").distinct()

@@ -4,23 +4,29 @@ import random
 import pytest
 
 from ledgervane.llm import jaccard
-from ledgervane.llm.jaccard import drop_near_duplicates, jaccard_components
+from ledgervane.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from ledgervane.llm.queries import near_duplicate_groups
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components_of, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, input_rows
 
 
-def brute_force(texts: dict, width: int = 5, percent: int = 75) -> list[tuple]:
-    sets = {}
-    for doc_id, text in texts.items():
-        words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)} - {()}
-    links = [
-        (one, other)
+def shingles_of(text: str | None, width: int = 5) -> frozenset:
+    words = (text or "").encode().lower().split()
+    return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)) - {()}
+
+
+def all_links(sets: dict, percent: int = 75) -> list[tuple]:
+    return [
+        (max(one, other), min(one, other), shared / (len(a) + len(b) - shared))
         for (one, a), (other, b) in itertools.combinations(sets.items(), 2)
         if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared)
     ]
-    return [(doc_id, len(sets[doc_id]), component) for doc_id, component in components_of(sets, links).items()]
+
+
+def brute_force(texts: dict, width: int = 5, percent: int = 75) -> list[tuple]:
+    sets = {doc_id: shingles_of(text, width) for doc_id, text in texts.items()}
+    components = components_of(sets, [link[:2] for link in all_links(sets, percent)])
+    return [(doc_id, len(sets[doc_id]), component) for doc_id, component in components.items()]
 
 
 def near_copies(seed: int) -> dict:
@@ -42,6 +48,16 @@ def test_near_copies_and_odd_texts_match_brute_force(spark):
     assert_same_rows(jaccard_components(documents(spark, texts)), brute_force(texts))
 
 
+def test_the_whole_join_has_every_link_between_distinct_sets(spark):
+    texts, originals, copies = near_copies(4), {}, []
+    for doc_id in sorted(texts):
+        if (shingles := shingles_of(texts[doc_id])) and originals.setdefault(shingles, doc_id) != doc_id:
+            copies.append((doc_id, originals[shingles]))
+    links, members = jaccard_links(documents(spark, texts), tile=16)
+    assert_same_rows(links, all_links({doc_id: shingles for shingles, doc_id in originals.items()}))
+    assert_same_rows(members, copies)
+
+
 def test_sizes_of_the_work_do_not_change_the_result(spark, as_if_large):
     texts = near_copies(2)
     found = jaccard_components(documents(spark, texts), fragments=9, tile=7, bucket_bytes=3_000, crowded_documents=32)
