@@ -41,7 +41,7 @@ _MARKER_STYLES = (
 _MARKER = re.compile(rf"(?:\[\d[\d:. -]*\] )?(?:{'|'.join(_MARKER_STYLES)}) ?")
 
 # How many values each feature of a line has. Speaker names are hashed, which bounds the model.
-_FEATURES = {"speaker": 4_096, "style": len(_MARKER_STYLES) + 1, "length": 13, "ending": 5, "setting": 43}
+_FEATURES = {"speaker": 4_096, "style": len(_MARKER_STYLES) + 1, "length": 13, "ending": 5, "setting": 22}
 _FEATURE_STARTS = np.cumsum([0, *_FEATURES.values()])
 # The first line has no setting. That is never counted, as the moves already know which roles come first.
 _NO_SETTING = _FEATURES["setting"] - 1
@@ -166,8 +166,9 @@ def observe(lines: Sequence[str]) -> tuple[list[int], np.ndarray]:
             usual_style = usual_style or style
             fit = 1 + 3 * (style == usual_style) + speakers.get(name, _NEW_SPEAKER)
             speakers.setdefault(name, _LATER_SPEAKER if numbers else _FIRST_SPEAKER)
-        # How the marker fits those before it, and whether a gap precedes the line in a text that has such gaps.
-        setting = 6 * fit + 3 * after_gap + (2 if spaced is None else spaced) if numbers else _NO_SETTING
+        # How a marker fits those before it, and whether it lacks a gap that this text puts before its turns.
+        spacing = 2 if marker and spaced and not after_gap else after_gap
+        setting = 3 * fit + spacing if numbers else _NO_SETTING
         if numbers and spaced is None and marker and style == usual_style:
             spaced = after_gap
         fenced ^= line.lstrip().startswith("```")

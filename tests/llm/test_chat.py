@@ -18,7 +18,8 @@ NAMES = [("User", "Assistant", "System"), ("Human", "Bot", "Rules"), ("Kim", "Le
 def conversation(chance: random.Random, names=None) -> list[dict]:
     style, names = chance.choice(STYLES), dict(zip(ROLES, names or chance.choice(NAMES)))
     turns = []
-    for role in ["system"] * (chance.random() < 0.3 and "system" in names) + ["user", "assistant"] * chance.randint(1, 4):
+    opening = ["system"] * (chance.random() < 0.3 and "system" in names)
+    for role in opening + ["user", "assistant"] * chance.randint(1, 4):
         lines = [" ".join(prose(chance, chance.randint(2, 20))) + "." for _ in range(chance.randint(1, 3))]
         lines += chance.choice([[], [], [], ["Note: not a speaker."], ["```", "User: quoted", "```"]])
         text = "\n".join(lines)
