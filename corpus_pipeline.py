@@ -6,6 +6,8 @@ last return documents with the columns that they were given. An empty table pass
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ledgervane.llm.quality import drop_low_quality
 from ledgervane.llm.queries import read_table, toxicity_model
 from ledgervane.llm.substrings import remove_duplicate_spans
 from ledgervane.llm.toxicity import drop_toxic
+from ledgervane.session import staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +57,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is stored in the shared folder, under its name."""
+    """Apply the stages to the folder's documents, with Parquet in the shared folder between them until the end."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as between_stages:
+        for _, stage in filters:
+            docs = between_stages.enter_context(staged(stage(spark, docs, sf_dir)))
+        return stored(last_stage(spark, docs, sf_dir), last_name)
