@@ -92,7 +92,8 @@ def packed_sequences(placed: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """One bit for each distinct value of a shard, and none for null."""
-    return [0 if code is None else 1 << code for code in values.combine_chunks().dictionary_encode().indices.to_pylist()]
+    codes = values.combine_chunks().dictionary_encode().indices
+    return [0 if code is None else 1 << code for code in codes.to_pylist()]
 
 
 class _Bins:

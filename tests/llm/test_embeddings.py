@@ -23,7 +23,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 def clustered(groups: int, size: int, noise: float) -> list[tuple]:
     chance = np.random.default_rng(size)
-    vectors = np.repeat(chance.normal(size=(groups, 33)), size, axis=0) + noise * chance.normal(size=(groups * size, 33))
+    vectors = np.repeat(chance.normal(size=(groups, 33)), size, axis=0)
+    vectors += noise * chance.normal(size=vectors.shape)
     ids = chance.permutation(len(vectors)).tolist()
     return [(ids[row], vector, row // size % 2) for row, vector in enumerate(vectors.tolist())]
 
@@ -57,12 +58,14 @@ def test_crowded_cells_and_copies_are_counted_once_across_tiles(spark, as_if_lar
 
 def test_odd_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0], None)] * 2 + [([1.0, 1.0], 2), ([1.0, 1.0, 0.0], 1)]
+    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0], None)] * 2
+    alone += [([1.0, 1.0], 2), ([1.0, 1.0, 0.0], 1)]
     rows = [(number, *row) for number, row in enumerate(alone)]
     linked = [(100, [1.0, 1.0], 1), (101, [3e38, 3e38], 1), (102, [1e-40, 1e-40], 1), (200, [2.0], 1), (201, [5.0], 1)]
     given = frame(spark, EMBEDDINGS, [*rows, *linked, linked[0], (None, [1.0, 1.0], 1)])
     expected = [(number, 0, number, True) for number in range(len(alone))]
-    expected += [(100, 2, 100, True), (101, 2, 100, False), (102, 2, 100, False), (200, 1, 200, True), (201, 1, 200, False)]
+    expected += [(100, 2, 100, True), (101, 2, 100, False), (102, 2, 100, False)]
+    expected += [(200, 1, 200, True), (201, 1, 200, False)]
     assert_same_rows(embedding_duplicates(with_clashing_columns(given, "space", "kept", "cell")), expected)
 
 

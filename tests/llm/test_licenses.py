@@ -30,7 +30,9 @@ def blocks_by_brute_force(text: str | None, templates, percent: int) -> list[tup
 def scan_by_brute_force(doc_id: int | None, text: str | None) -> tuple:
     words, matches = words_of(text), blocks_by_brute_force(text, TEMPLATES, 80)
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    found = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    found = [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
     places, base = [at for at, _ in found], {label for _, label in found}
     labels = [",".join(sorted(names)) for names in (base, base | {match[2] for match in matches})]
     score = 1.0 if found else max([match[3] for match in matches], default=0.0)
@@ -42,12 +44,10 @@ def test_the_filters_lose_no_block(spark, as_if_large, percent):
     chance = random.Random(percent)
     notices = [prose(chance, size, vocabulary=12) for size in (1, 2, 4, 6, 11, 11, 30)]
     templates = [(f"label {number % 5}", " ".join(words)) for number, words in enumerate(notices)]
-    texts = [
-        " ".join(prose(chance, chance.randrange(70), 12) + edited(chance, chance.choice(notices[2:]), chance.randrange(3)))
-        for _ in range(200)
-    ]
+    damaged = [edited(chance, chance.choice(notices[2:]), chance.randrange(3)) for _ in range(200)]
+    texts = [" ".join(prose(chance, chance.randrange(70), vocabulary=12) + notice) for notice in damaged]
     found = matching_blocks(documents(spark, texts), templates, percent).drop("text_hash")
-    expected = [(n, *match) for n, text in enumerate(texts) for match in blocks_by_brute_force(text, templates, percent)]
+    expected = [(n, *hit) for n, text in enumerate(texts) for hit in blocks_by_brute_force(text, templates, percent)]
     assert len(expected) > 50
     assert_same_rows(found, expected)
 

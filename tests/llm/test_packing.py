@@ -22,7 +22,8 @@ def checked_bins(placed, capacity: int, max_per_source: int) -> list[list]:
         bins[piece.bin_id].append(piece)
     for pieces in bins.values():
         for column, most in (("source", max_per_source), ("cluster", 1)):
-            assert all(count <= most for value, count in Counter(p[column] for p in pieces).items() if value is not None)
+            counts = Counter(piece[column] for piece in pieces if piece[column] is not None)
+            assert max(counts.values(), default=0) <= most
     return list(bins.values())
 
 

@@ -55,7 +55,8 @@ def test_outliers_are_judged_within_their_own_group(spark):
 
     usual = [(written(" "), "en", "web") for _ in range(60)] + [(written(" | "), None, None) for _ in range(60)]
     usual += [(written(" "), "de", "tiny"), (written("### "), "de", "tiny")]
-    unusual = [(written(" | "), "en", "web")] * 100 + [(written(" "), None, None), (written("!! ").upper(), "en", "web")]
+    unusual = [(written(" | "), "en", "web")] * 100
+    unusual += [(written(" "), None, None), (written("!! ").upper(), "en", "web")]
     unusual += [(text, "en", "web") for text in ODD_TEXTS]
     rows = [(number, *row) for number, row in enumerate(usual + unusual)]
     given = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, rows[0]]), "kept", "n_words", "group", "point")
