@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample tables in sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

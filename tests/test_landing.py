@@ -19,7 +19,8 @@ MARCH, APRIL = datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 1)
 
 # Files with stray quotes, made up for the tests.
 INCH_MARKS = (
-    'PurchaseOrderID,Description,ReceivedOuters\n1,9" tube,1\n2,"two\nlines",1\n3,box,x\n4,6" pipe,1\n5,box,y\n6,box,1\n'
+    'PurchaseOrderID,Description,ReceivedOuters\n'
+    '1,9" tube,1\n2,"two\nlines",1\n3,box,x\n4,6" pipe,1\n5,box,y\n6,box,1\n'
 )
 UNCLOSED = 'a,b\n9" tube,1\n2,3\n"unclosed,4\n5,6\n'
 
