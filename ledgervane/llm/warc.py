@@ -24,7 +24,6 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +34,9 @@ from ledgervane.errors import JobError
 from ledgervane.folders import Folder
 from ledgervane.llm import warc_format
 from ledgervane.llm.arrays import lookup
-from ledgervane.llm.frames import one_row_per_id, stored
+from ledgervane.llm.frames import broadcast_if_small, one_row_per_id, stored
 from ledgervane.operators.joins import split_join
+from ledgervane.sources.landed_bytes import file_system
 
 SPLIT_BYTES = 8 << 20
 
@@ -73,7 +73,7 @@ def write_archives(
         rows = (row for batch in batches for row in batch.to_pylist())
         if (first := next(rows, None)) is None:
             return
-        files, root = _file_system(uri)
+        files, root = file_system(uri)
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
         with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
             for count, page in enumerate(itertools.chain([first], rows), 1):
@@ -132,8 +132,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = pages.where(F.length("payload") >= min_revisit_bytes)
     digests = stored(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")), "digests")
     originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
-    revisits = split_join(digests, originals, ["digest"]).where("page_id != original").drop("digest")
-    return pages.join(revisits, "page_id", "left")
+    revisits = split_join(digests, originals, ["digest"]).where("page_id != original")
+    revisits = stored(revisits.drop("digest"), "revisits")
+    return pages.join(broadcast_if_small(revisits, 24 * revisits.count()), "page_id", "left")
 
 
 def _page_record(page: dict, written_at: str, compress: bool) -> bytes:
@@ -156,13 +157,9 @@ def _page_record(page: dict, written_at: str, compress: bool) -> bytes:
     return warc_format.record_bytes(fields, head.encode() + (b"" if is_revisit else payload), compress)
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _open(uri: str) -> tuple[BinaryIO, bool]:
     """An archive, and whether it is compressed."""
-    files, path = _file_system(uri)
+    files, path = file_system(uri)
     file = io.BufferedReader(files.open_input_file(path), 1 << 20)
     return file, file.read(len(warc_format.GZIP_MAGIC)) == warc_format.GZIP_MAGIC
 
