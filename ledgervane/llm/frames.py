@@ -80,6 +80,6 @@ def tiled(rows: DataFrame, member: str, own: tuple[str, Column], other: tuple[st
     `own` and `other` each name a tile coordinate and give the size of the group along it. A row takes
     one place along its own coordinate, by its `member` id, and is copied along the other.
     """
-    (own_name, own_size), (other_name, other_size) = own, other
-    placed = rows.withColumn(own_name, F.pmod(F.xxhash64(member), F.ceil(own_size / side)))
-    return placed.withColumn(other_name, F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(other_size / side) - 1)))
+    own_tiles, other_tiles = (F.greatest(F.ceil(size / side), F.lit(1)) for _, size in (own, other))
+    placed = rows.withColumn(own[0], F.pmod(F.xxhash64(member), own_tiles))
+    return placed.withColumn(other[0], F.explode(F.sequence(F.lit(0).cast("long"), other_tiles - 1)))

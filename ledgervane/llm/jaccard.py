@@ -195,36 +195,49 @@ def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return paired.where(possible).select(*ends).where("one != other").distinct()
 
 
-def _pairs_across(sets: DataFrame, percent: int, tile: int) -> DataFrame:
-    """All pairs in different components that may be similar.
+def _meetings(postings: DataFrame, percent: int, tile: int) -> DataFrame:
+    """The holders `a` and `b` of each token that need a closer look, tile by tile.
 
-    Of the holders of a token, only those outside its largest component look for partners, so the pairs
-    inside that component are never formed.
+    Two kinds of large groups cost nothing here. Only holders outside a token's `largest` component look for
+    partners, so the pairs inside that one are never formed. And the smaller set of a link is always `tight`:
+    what remains of it would suffice for a partner of its own size. So holders that are not tight, such as
+    pages with one template and enough text of their own, never meet each other.
     """
-    postings = sets.select("doc_id", "component", "size", "singles", "bitmap", F.inline("prefix"))
+    postings = postings.withColumn("tight", _suffices(F.col("remaining"), 2 * F.col("size"), percent))
+    largest = F.max(F.struct("all", "component", "tight"))
     tokens = (
         postings.groupBy("token", "component")
-        .count()
+        .agg(F.count("*").alias("all"), F.count_if("tight").alias("tight"))
         .groupBy("token")
         .agg(
-            F.sum("count").alias("holders"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            largest["component"].alias("largest"),
+            F.sum("all").alias("holders"),
+            F.sum("tight").alias("tight_holders"),
+            (F.sum("all") - largest["all"]).alias("outsiders"),
+            (F.sum("tight") - largest["tight"]).alias("tight_outsiders"),
         )
     )
-    contested = split_join(postings, tokens.where("outsiders > 0"), ["token"])
-    rows, columns = ("row", F.col("outsiders")), ("column", F.col("holders"))
-    place, holder = ["token", "row", "column"], F.struct(*postings.drop("token").columns)
-    ones = tiled(contested.where("component != largest"), "doc_id", rows, columns, tile)
-    others = tiled(contested, "doc_id", columns, rows, tile)
-    met = split_join(ones.select(*place, "largest", holder.alias("a")), others.select(*place, holder.alias("b")), place)
+    contested = split_join(postings, tokens.where("outsiders > 0 AND tight_holders > 0"), ["token"])
+
+    # In one lane the tight outsiders meet all holders, and in the other the rest of them meet the tight ones.
+    rows = "row", F.expr("if(lane, tight_outsiders, outsiders - tight_outsiders)")
+    columns = "column", F.expr("if(lane, holders, tight_holders)")
+    seeking = contested.where("component != largest").withColumn("lane", F.col("tight"))
+    sought = contested.withColumn("lane", F.explode(F.lit([True, False]))).where("lane OR tight").where(rows[1] > 0)
+    place, holder = ["token", "lane", "row", "column"], F.struct(*postings.drop("token", "tight").columns)
+    ones = tiled(seeking, "doc_id", rows, columns, tile).select(*place, "largest", holder.alias("a"))
+    return split_join(ones, tiled(sought, "doc_id", columns, rows, tile).select(*place, holder.alias("b")), place)
 
+
+def _pairs_across(sets: DataFrame, percent: int, tile: int) -> DataFrame:
+    """All pairs in different components that may be similar. The filters are conditions of the join itself."""
+    postings = sets.select("doc_id", "component", "size", "singles", "bitmap", F.inline("prefix"))
     a, b = F.col("a"), F.col("b")
     sizes = a["size"] + b["size"]
     flipped = [F.bit_count(a["bitmap"][word].bitwiseXOR(b["bitmap"][word])) for word in range(BITMAP_WORDS)]
     least_difference = functools.reduce(operator.add, flipped, a["singles"] + b["singles"])
     met_at_previous_token = F.coalesce(a["previous"] == b["previous"], F.lit(False))
-    candidates = met.where(
+    candidates = _meetings(postings, percent, tile).where(
         ((b["component"] == F.col("largest")) | (b["component"] < a["component"]))
         & ~met_at_previous_token
         & _suffices(F.least(a["remaining"], b["remaining"]), sizes, percent)

@@ -86,6 +86,21 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     assert sum(counted) < 20 * len(texts)
 
 
+def test_many_unlike_pages_with_one_template_never_meet(spark, monkeypatch):
+    chance, counted, meetings = random.Random(5), [], jaccard._meetings
+    template = prose(chance, 84)
+    texts = [" ".join(template + [f"own{number}-{place}" for place in range(20)]) for number in range(1_000)]
+    texts.append(" ".join(template + prose(chance, 10)))
+
+    def counting(*arguments):
+        counted.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    assert jaccard_components(documents(spark, texts)).where("component_id != doc_id").isEmpty()
+    assert 0 < sum(counted) < 3 * len(texts)
+
+
 def test_dropping_keeps_columns_and_rows_without_id(spark):
     rows = [(2, "a b", None, None)] * 2 + [(3, "A  b", "en", "web"), (None, "a b", "en", "web")]
     rows += [(4, None, None, None), (5, None, None, None)]
