@@ -25,6 +25,7 @@ CAPACITY = 2_048
 MAX_PER_SOURCE = 4
 
 _BINS_PER_SHARD = 1 << 32
+_COPIES_PER_RUN = 100_000
 
 
 def word_lengths(documents: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def pack_documents(
         raise ValueError("The capacity, the pieces per source and the pieces per shard must be positive.")
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(total - 1, F.lit(0)), F.lit(capacity).cast("long"))
-    cut = lengths.select("doc_id", "source", "cluster", F.explode(starts).alias("start"), "n_tokens")
+    numbered = _with_copy_numbers(lengths.select("doc_id", "source", "cluster", "n_tokens"))
+    cut = numbered.select("doc_id", "source", "cluster", F.explode(starts).alias("start"), "n_tokens", "copy")
     pieces = stored(cut.withColumn("n_tokens", F.least(total - F.col("start"), F.lit(capacity))), "pieces")
     shards = max(math.ceil(pieces.count() / shard_pieces), 1)
 
@@ -69,8 +71,9 @@ def pack_documents(
             shard = shard.append_column(name, pa.array(values, pa.int64()))
         return shard
 
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, bin_id long, bin_offset long")
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards))).drop("copy")
+    schema = f"{sharded.drop('shard').schema.toDDL()}, bin_id bigint, bin_offset bigint"
+    return sharded.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def packed_sequences(placed: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -90,6 +93,15 @@ def packed_sequences(placed: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number equal rows, so that even those hash to different shards. No array is longer than `_COPIES_PER_RUN`."""
+    last, first = F.col("count") - 1, F.col("first")
+    runs = rows.groupBy(*rows.columns).count()
+    runs = runs.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+    copy = F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN - 1, last)))
+    return runs.select(*rows.columns, copy.alias("copy"))
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """One bit for each distinct value of a shard, and none for null."""
     codes = values.combine_chunks().dictionary_encode().indices

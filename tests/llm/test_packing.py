@@ -67,6 +67,12 @@ def test_odd_and_repeated_rows(spark):
     assert_same_rows(unknown.select("n_tokens", "bin_id"), [(0, None), (3, 0)])
 
 
+def test_a_flood_of_equal_rows_is_spread_over_the_shards(spark):
+    placed = pack_documents(frame(spark, LENGTHS, [(None, 5, "hot", 1)] * 1_000), shard_pieces=100)
+    sizes = Counter(row.bin_id >> 32 for row in placed.collect())
+    assert sum(sizes.values()) == 1_000 and max(sizes.values()) < 150
+
+
 def test_empty_table(spark):
     assert pack_documents(word_lengths(documents(spark, []))).isEmpty()
 
