@@ -91,12 +91,12 @@ def embedding_duplicates(
 
 
 def _visits(distinct: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """One row for each vector and each `cell` that it visits. It `resides` in the first."""
+    """One row for each vector and each `cell` of the `cells` that it visits. It resides in the first, its `home`."""
     drawn = distinct.orderBy(F.xxhash64("original"), "original").limit(settings.sample_rows)
     sample = drawn.withColumn("draw", F.xxhash64("original")).toArrow().sort_by("draw").combine_chunks()
     (largest,) = distinct.groupBy("space").count().agg(F.max("count")).first()
     if not largest:
-        return distinct.withColumns({"cell": F.lit(0).cast("long"), "resides": F.lit(True)})
+        return distinct.selectExpr("*", "array(0L) AS cells", "0L AS home", "0L AS cell")
     codewords = min(math.sqrt(largest / settings.cell_rows), len(sample) / _SAMPLE_ROWS_PER_CODEWORD)
     vectors = _unit_vectors(sample["embedding"].chunk(0))
     index = MultiIndex.fit(vectors, max(math.ceil(codewords), 2))
@@ -116,8 +116,7 @@ def _visits(distinct: DataFrame, threshold: float, settings: IndexSettings) -> D
         return pa.concat_arrays(lists)
 
     indexed = stored(distinct.withColumn("cells", F.arrow_udf(cells, "array<bigint>")("embedding")), "indexed-vectors")
-    visits = indexed.select(*distinct.columns, F.posexplode("cells").alias("step", "cell"))
-    return visits.withColumn("resides", F.col("step") == 0).drop("step")
+    return indexed.select("*", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell"))
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
@@ -166,19 +165,23 @@ def _margins_of_true_pairs(
 def _compare(visits: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     """Per tile and linked vector: the number of its `neighbours` there, and the `root` of their tree.
 
-    A pair counts where the vector with the smaller id visits the other, and so only once.
+    A pair meets where one visits the other's home. If both do, only the visit of the smaller id counts.
     """
-    cell = ["space", "cell"]
-    sizes = visits.groupBy(*cell).agg(F.count("*").alias("visitors"), F.count_if("resides").alias("residents"))
+    cell, resides = ["space", "cell"], F.col("cell") == F.col("home")
+    sizes = visits.groupBy(*cell).agg(F.count("*").alias("visitors"), F.count_if(resides).alias("residents"))
     sized = split_join(visits, sizes.where("residents > 0 AND visitors > 1"), cell)
     rows, columns = ("row", F.col("visitors")), ("column", F.col("residents"))
-    visitors = tiled(sized, "original", rows, columns, settings.tile).withColumn("resides", F.lit(False))
-    residents = tiled(sized.where("resides"), "original", columns, rows, settings.tile)
+    visitors = tiled(sized.drop("cells"), "original", rows, columns, settings.tile)
+    residents = tiled(sized.where(resides), "original", columns, rows, settings.tile)
 
     def compare_tile(tile: pa.Table) -> pa.Table:
-        ids, copies, resides = (tile[name].to_numpy() for name in ("original", "copies", "resides"))
+        ids, copies, homes = (tile[name].to_numpy() for name in ("original", "copies", "home"))
+        resides, itineraries = tile["cells"].is_valid().to_numpy(), tile["cells"].combine_chunks().drop_null()
+        visitor, stop = np.nonzero(homes[~resides, None] == itineraries.flatten().to_numpy())
+        resident = owners_of(list_lengths(itineraries))[stop]
         vectors = _unit_vectors(tile["embedding"].combine_chunks())
-        links = (vectors[~resides] @ vectors[resides].T >= threshold) & (ids[~resides, None] < ids[resides])
+        links = vectors[~resides] @ vectors[resides].T >= threshold
+        links[visitor, resident] &= ids[~resides][visitor] < ids[resides][resident]
         neighbours, roots = np.zeros_like(ids), ids.copy()
         neighbours[~resides], neighbours[resides] = links @ copies[resides], copies[~resides] @ links
         highest = np.iinfo(np.int64).max
@@ -187,5 +190,6 @@ def _compare(visits: DataFrame, threshold: float, settings: IndexSettings) -> Da
             roots[~resides] = np.minimum(roots[~resides], np.where(links, roots[resides], highest).min(axis=1))
         return pa.table({"original": ids, "neighbours": neighbours, "root": roots}).filter(neighbours > 0)
 
-    tiles = visitors.unionByName(residents).drop("visitors", "residents").groupBy(*cell, "row", "column")
+    members = visitors.unionByName(residents, allowMissingColumns=True).drop("visitors", "residents")
+    tiles = members.groupBy(*cell, "row", "column")
     return tiles.applyInArrow(compare_tile, "original bigint, neighbours bigint, root bigint")

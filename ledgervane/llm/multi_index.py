@@ -33,10 +33,12 @@ class MultiIndex:
         distances = map(_distances, np.array_split(fitted, 2, axis=1), self.codebooks)
         return [half - half.min(axis=1, keepdims=True) for half in distances]
 
-    def margins(self, visitors: np.ndarray, residents: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """For pairs of row numbers, the least margin with which the visitor reaches the resident's cell."""
-        halves = zip(self.excess(visitors), self.excess(residents))
-        return sum(excess[pairs[0], home.argmin(axis=1)[pairs[1]]] for excess, home in halves)
+    def margins(self, ones: np.ndarray, others: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """For pairs of row numbers, the least margin with which either vector reaches the other's own cell."""
+        (one, other), halves = pairs, list(zip(self.excess(ones), self.excess(others)))
+        there = sum(own[one, theirs.argmin(axis=1)[other]] for own, theirs in halves)
+        back = sum(theirs[other, own.argmin(axis=1)[one]] for own, theirs in halves)
+        return np.minimum(there, back)
 
     def traverse(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
         """The row and the number of every cell that is at most `margin` further than a vector's own, nearest first.
