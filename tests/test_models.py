@@ -4,7 +4,7 @@ import itertools
 import math
 import statistics
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -165,6 +165,15 @@ def test_estimates_ignore_the_held_out_highs(spark, small_dir, tmp_path):
     assert_same_rows(*[impute_missing_highs(spark, folder).drop("actual_high") for folder in folders])
 
 
+def test_even_a_short_series_trains_the_model(spark, tmp_path):
+    days = [day for day in range(60) if day % 7 not in (2, 3, 4)]
+    first, arrival = date(2024, 1, 1), datetime(2024, 4, 1)
+    rising = [("a", first + timedelta(day), None, day - 20.0, None, None, arrival) for day in days]
+    estimated = impute_missing_highs(spark, awkward_tables.write(tmp_path, {"weather_daily": rising}))
+    inner = estimated.where("observation_date BETWEEN '2024-01-08' AND '2024-02-20'").collect()
+    assert inner and all(abs(row.estimated_high + 20 - (row.observation_date - first).days) < 0.1 for row in inner)
+
+
 def assert_settled_regions(result, points):
     members, centres = defaultdict(list), {}
     for zip_code, region, *centre in rows_of(result):
