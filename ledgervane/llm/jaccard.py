@@ -5,7 +5,7 @@ overlap of a pair is counted in each fragment separately, from two segments alon
 overlaps are summed per pair.
 
 Only pairs that share a token in their prefixes, the rarest part of each set, can be similar. A large
-group of near copies still has quadratically many of those, so they are taken in two rounds:
+group of near copies still has quadratically many of those, so they are taken in two passes:
 
 1. The holders of each prefix token are paired with two pivots among them. That is linear work, and
    joins most of every group.

@@ -71,10 +71,10 @@ def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     return (codebook**2).sum(axis=1) - 2 * points @ codebook.T
 
 
-def _k_means(points: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
+def _k_means(points: np.ndarray, count: int, iterations: int = 10) -> np.ndarray:
     codebook = points[:count].copy()
     blocks = np.array_split(points, len(points) // BLOCK_ROWS + 1)
-    for _ in range(rounds):
+    for _ in range(iterations):
         nearest = np.concatenate([_distances(block, codebook).argmin(axis=1) for block in blocks])
         sums, sizes = np.zeros_like(codebook), np.bincount(nearest, minlength=count)
         np.add.at(sums, nearest, points)

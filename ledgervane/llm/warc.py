@@ -3,7 +3,7 @@
 A task that starts in the middle of an archive cannot tell a record from a payload that quotes one. So
 every task only proposes candidates: offsets at which a record parses, each with the offset of its
 successor. The true records are those that can be reached from the start of their file. Pointer jumping
-finds them, first inside each split and then across the splits, in logarithmically many rounds.
+finds them, first inside each split and then across the splits, in logarithmically many steps.
 
 Tasks open the archives themselves, through PyArrow's file systems.
 """
@@ -200,7 +200,7 @@ def _candidates(path: str, length: int, offset: int, split_bytes: int) -> pa.Rec
 def _reachable(candidates: DataFrame, most_splits: int) -> DataFrame:
     """The first true record of every split that has one.
 
-    After k rounds each pointer spans 2^k splits, and the first 2^k entries of each true chain are `reached`.
+    After k steps each pointer spans 2^k splits, and the first 2^k entries of each true chain are `reached`.
     """
     place = ["path", "offset"]
     targets = candidates.select("path", F.explode(F.array(F.lit(0), "jump")).alias("offset")).distinct()
