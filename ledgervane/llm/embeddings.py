@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgervane.llm.arrays import as_lists, list_lengths, owners_of, places_of
-from ledgervane.llm.frames import one_row_per_id, stored, tiled
+from ledgervane.llm.frames import broadcast_if_small, one_row_per_id, stored, tiled
 from ledgervane.llm.multi_index import BLOCK_ROWS, MultiIndex
 from ledgervane.operators.components import with_component
 from ledgervane.operators.joins import split_join
@@ -169,7 +169,8 @@ def _compare(visits: DataFrame, threshold: float, settings: IndexSettings) -> Da
     """
     cell, resides = ["space", "cell"], F.col("cell") == F.col("home")
     sizes = visits.groupBy(*cell).agg(F.count("*").alias("visitors"), F.count_if(resides).alias("residents"))
-    sized = split_join(visits, sizes.where("residents > 0 AND visitors > 1"), cell)
+    crowded = stored(sizes.where(F.col("visitors") > settings.tile), "crowded-cells")
+    sized = split_join(visits, broadcast_if_small(crowded, 64 * crowded.count()), cell, "left")
     rows, columns = ("row", F.col("visitors")), ("column", F.col("residents"))
     visitors = tiled(sized.drop("cells"), "original", rows, columns, settings.tile)
     residents = tiled(sized.where(resides), "original", columns, rows, settings.tile)

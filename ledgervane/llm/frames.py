@@ -78,7 +78,8 @@ def tiled(rows: DataFrame, member: str, own: tuple[str, Column], other: tuple[st
     """One side of a comparison between two large groups, cut into tiles of about `side` by `side` rows.
 
     `own` and `other` each name a tile coordinate and give the size of the group along it. A row takes
-    one place along its own coordinate, by its `member` id, and is copied along the other.
+    one place along its own coordinate, by its `member` id, and is copied along the other. A null size
+    stands for a single tile.
     """
     own_tiles, other_tiles = (F.greatest(F.ceil(size / side), F.lit(1)) for _, size in (own, other))
     placed = rows.withColumn(own[0], F.pmod(F.xxhash64(member), own_tiles))
