@@ -77,3 +77,10 @@ def test_stream_follows_a_real_folder_in_which_a_file_is_corrected(folders, ware
         os.utime(f"{landing}/po_monthly/a.csv", (0, second))
         assert main(["stream", "order_files", *folders, "--landing", landing]) == 0
         assert_same_rows(warehouse.table("live_order_lines").read().select("purchase_order_id"), zip(orders))
+
+
+def test_loading_a_folder_counts_what_became_of_it(spark, warehouse, tmp_path, capsys):
+    files = {"po_monthly/a.csv": "PurchaseOrderID\n1\nx\n", "gazetteer/zcta_2021.txt": "GEOID\n00501\n"}
+    assert main(["load", "--landing", land(tmp_path / "landing", files), "--output", warehouse.path]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(line in shown for line in ("|read|2|", "|loaded|2|", "|skipped|1|"))
