@@ -43,8 +43,10 @@ _MARKER = re.compile(rf"(?:\[\d[\d:. -]*\] )?(?:{'|'.join(_MARKER_STYLES)}) ?")
 # How many values each feature of a line has. Speaker names are hashed, which bounds the model.
 _FEATURES = {"speaker": 4_096, "style": len(_MARKER_STYLES) + 1, "length": 13, "ending": 5, "setting": 22}
 _FEATURE_STARTS = np.cumsum([0, *_FEATURES.values()])
-# The first line has no setting. That is never counted, as the moves already know which roles come first.
 _NO_SETTING = _FEATURES["setting"] - 1
+# Values that would repeat other evidence, and are never counted. The setting already tells that a line has no
+# speaker and no style, and the moves know which roles come in the first line, which has no setting.
+_UNCOUNTED = {int(row) for row in (_FEATURE_STARTS[0], _FEATURE_STARTS[1], _FEATURE_STARTS[-2] + _NO_SETTING)}
 _NEW_SPEAKER, _FIRST_SPEAKER, _LATER_SPEAKER = range(3)
 
 _PARSED = (
@@ -192,7 +194,7 @@ def _events(turns: Sequence[dict | None], roles: Sequence[str]) -> Iterator[tupl
         role, _ = written[owners[number]]
         state = 2 * roles.index(role) + (owners[number] == opened) if role in roles else None
         if state is not None:
-            yield from ((feature, state) for feature in features if feature != _FEATURE_STARTS[-2] + _NO_SETTING)
+            yield from ((feature, state) for feature in features if feature not in _UNCOUNTED)
             if previous is not None:
                 yield int(_FEATURE_STARTS[-1]) + previous, state
         previous, opened = state, owners[number]
