@@ -44,9 +44,9 @@ _MARKER = re.compile(rf"(?:\[\d[\d:. -]*\] )?(?:{'|'.join(_MARKER_STYLES)}) ?")
 _FEATURES = {"speaker": 4_096, "style": len(_MARKER_STYLES) + 1, "length": 13, "ending": 5, "setting": 22}
 _FEATURE_STARTS = np.cumsum([0, *_FEATURES.values()])
 _NO_SETTING = _FEATURES["setting"] - 1
-# Values that would repeat other evidence, and are never counted. The setting already tells that a line has no
-# speaker and no style, and the moves know which roles come in the first line, which has no setting.
-_UNCOUNTED = {int(row) for row in (_FEATURE_STARTS[0], _FEATURE_STARTS[1], _FEATURE_STARTS[-2] + _NO_SETTING)}
+# Values that would repeat other evidence, and are never counted. The style already tells that a line has no
+# speaker, and the moves know which roles come in the first line, which has no setting.
+_UNCOUNTED = {int(_FEATURE_STARTS[0]), int(_FEATURE_STARTS[-2]) + _NO_SETTING}
 _NEW_SPEAKER, _FIRST_SPEAKER, _LATER_SPEAKER = range(3)
 
 _PARSED = (
