@@ -4,8 +4,8 @@ A text is cut into pre-tokens by a pattern. A minimal perfect hash over the voca
 pre-token that is a token already, with one probe and one comparison. Any other pre-token becomes a linked
 list of bytes, whose adjacent pairs are merged in order of rank from a heap, in O(n log n) for n bytes.
 
-Both directions are column functions, so they need no shuffle. What counts as a letter or a digit follows the
-Unicode version of the `regex` package; a tokenizer with older tables cuts the newest characters differently.
+Both directions are column functions, so they need no shuffle. Letters and digits are those of Unicode 16, as in
+`tiktoken`, although the `regex` package knows later ones.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import heapq
 import itertools
 import pickle
 import struct
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,22 @@ from ledgervane.llm.words import text_function
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters, and then those that became numbers, after Unicode 16.
+LATER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+
 # The bound on a vocabulary, which is broadcast.
 MOST_TOKENS = 1 << 20
 
+_LATER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", LATER_CHARACTERS) + "]"
+_NEVER_ASSIGNED = "\uffff"
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_LENGTH = 32
 
@@ -139,10 +152,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         recent, look_up = self._recent.get, self._look_up
-        packed = [
-            b"".join([recent(piece) or look_up(piece) for piece in self._pattern.findall(text or "")])
-            for text in texts.to_pylist()
-        ]
+        packed = [b"".join([recent(piece) or look_up(piece) for piece in pieces]) for pieces in self._split(texts)]
         return as_lists(np.frombuffer(b"".join(packed), "<i4"), np.array([len(ids) // 4 for ids in packed]))
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -151,6 +161,16 @@ class Encoder:
         joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's pre-tokens. The pattern sees an unassigned character in place of the `LATER_CHARACTERS`."""
+        texts = texts.cast(pa.string()).fill_null("")
+        for text, has_later in zip(texts.to_pylist(), pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist()):
+            if has_later:
+                masked = pc.replace_substring_regex(text, _LATER_CHARACTER, _NEVER_ASSIGNED).as_py()
+                yield [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+            else:
+                yield self._pattern.findall(text)
+
     def _look_up(self, piece: str) -> bytes:
         """The packed ids of one pre-token. A bounded number of short ones is remembered."""
         data = piece.encode()

@@ -2,7 +2,7 @@ import hashlib
 import os
 import random
 import struct
-import unicodedata
+import sys
 
 import pyarrow as pa
 import pytest
@@ -40,15 +40,15 @@ def test_random_texts_match_the_public_tokenizer(ranks, expected_ids):
     assert Encoder(ranks).encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
-def test_every_established_character_splits_as_in_the_public_tokenizer(ranks, expected_ids):
-    characters = [chr(code) for code in range(0x34000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
-    texts = [f"{character}'s" for character in characters]
+def test_every_code_point_splits_as_in_the_public_tokenizer(ranks, expected_ids):
+    codes = [code for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    texts = ["".join(f"{chr(code)}'s" for code in codes[at : at + 64]) for at in range(0, len(codes), 64)]
     found = Encoder(ranks).encode(pa.array(texts)).to_pylist()
     assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
 
 
 def test_odd_texts_survive_a_round_trip(spark, ranks, expected_ids):
-    codec, texts = BytePairCodec(spark, ranks), ODD_TEXTS * 2
+    codec, texts = BytePairCodec(spark, ranks), [*ODD_TEXTS * 2, "a\u088f's 1\U00011de0's"]
     coded = documents(spark, texts).select("doc_id", codec.encode("text").alias("ids"))
     found = {row.doc_id: (row.ids, row.back) for row in coded.withColumn("back", codec.decode("ids")).collect()}
     assert found == {number: (expected_ids(text or ""), (text or "").encode()) for number, text in enumerate(texts)}
