@@ -15,20 +15,27 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    row: np.ndarray, feature: np.ndarray, scales: np.ndarray, dense: np.ndarray, labels: np.ndarray, penalty: float
+    row: np.ndarray,
+    feature: np.ndarray,
+    value: np.ndarray,
+    scales: np.ndarray,
+    dense: np.ndarray,
+    labels: np.ndarray,
+    penalty: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights of the sparse features, and those of the columns of `dense`, whose last is the intercept's.
 
-    Example `row[i]` has the sparse feature `feature[i]`, with that feature's value in `scales`.
+    Example `row[i]` has the sparse feature `feature[i]`, with `value[i]` times that feature's entry in `scales`.
     """
     size = len(scales)
     penalties = np.append(np.full(size + dense.shape[1] - 1, penalty), _INTERCEPT_PENALTY)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = np.bincount(row, (weights[:size] * scales)[feature], len(labels)) + dense @ weights[size:]
+        margins = np.bincount(row, (weights[:size] * scales)[feature] * value, len(labels)) + dense @ weights[size:]
         errors = sigmoid(margins) - labels
         loss = np.logaddexp(0, margins).sum() - margins @ labels + penalties @ weights**2 / 2
-        return loss, np.append(np.bincount(feature, errors[row], size) * scales, errors @ dense) + penalties * weights
+        sparse_slopes = np.bincount(feature, errors[row] * value, size) * scales
+        return loss, np.append(sparse_slopes, errors @ dense) + penalties * weights
 
     weights = _minimum(objective, np.zeros(len(penalties)))
     return weights[:size], weights[size:]

@@ -1,9 +1,11 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A text's features are the distinct n-grams of its lower-cased words, word boundaries included. Spark counts
-in how many toxic and clean examples each occurs. The n-grams that tell the classes apart best are scaled by
-the logarithm of the ratio of those counts, and a logistic regression is fitted on the scaled features. Its
-penalty thereby trusts an n-gram as far as naive Bayes does, unless the examples say otherwise.
+A text's features are the n-grams of its lower-cased words, word boundaries included. A feature's strength is 1,
+and 1 more for each doubling of its count, so that recurring abuse outweighs one chance resemblance.
+
+Spark counts in how many toxic and clean examples each n-gram occurs. Those that tell the classes apart best are
+scaled by the logarithm of the ratio of those counts, and a logistic regression is fitted on the scaled features.
+Its penalty thereby trusts an n-gram as far as naive Bayes does, unless the examples say otherwise.
 """
 
 from __future__ import annotations
@@ -44,8 +46,8 @@ class ToxicityModel:
         """The probability that a whole text is toxic. Null counts as empty."""
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            row, feature = _features(texts, self.grams)
-            evidence = np.bincount(row, self.weights[feature], len(texts))
+            row, feature, strength = _features(texts, self.grams)
+            evidence = np.bincount(row, self.weights[feature] * strength, len(texts))
             return pa.array(sigmoid(evidence + self.length_weight * _lengths(texts) + self.bias))
 
         return text_function(score_texts, "double")(text)
@@ -63,13 +65,13 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int =
 
 
 def fit_toxicity(
-    examples: DataFrame, max_features: int = 2_000, least_significance: float = 15.0, penalty: float = 2.0
+    examples: DataFrame, max_features: int = 2_000, least_significance: float = 10.83, penalty: float = 2.0
 ) -> ToxicityModel:
     """Fit the classifier on what `labelled_texts` returns. Copies of an example count once.
 
     The model has the `max_features` n-grams with the highest G-statistic, if that reaches
-    `least_significance`. Only the numbers of those n-grams leave the executors, two bytes each. Without
-    examples every score is 0.5; with only one class, every score is near that class.
+    `least_significance`, by default the 0.1% level. Only the numbers and strengths of those n-grams leave the
+    executors, six bytes each. Without examples every score is 0.5; with only one class, every score is near that class.
     """
     examples = stored(examples.select("text", "toxic").distinct(), "examples")
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -80,15 +82,17 @@ def fit_toxicity(
     ratios = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
 
     def describe(texts: pa.Array) -> pa.Array:
-        row, feature = _features(texts, grams)
-        return as_structs(features=as_lists(feature, np.bincount(row, minlength=len(texts))), length=_lengths(texts))
+        row, feature, strength = _features(texts, grams)
+        sizes = np.bincount(row, minlength=len(texts))
+        return as_structs(features=as_lists(feature, sizes), strength=as_lists(strength, sizes), length=_lengths(texts))
 
-    described = text_function(describe, "features array<smallint>, length double")("text").alias("example")
-    rows = examples.select(described, "toxic").select("example.*", "toxic").toArrow()
+    described = text_function(describe, "features array<smallint>, strength array<float>, length double")("text")
+    rows = examples.select(described.alias("example"), "toxic").select("example.*", "toxic").toArrow()
     features, lengths = rows["features"].combine_chunks(), rows["length"].to_numpy()
     weights, (length_weight, bias) = fit_logistic(
         owners_of(list_lengths(features)),
         features.flatten().to_numpy(),
+        pc.list_flatten(rows["strength"]).to_numpy(),
         ratios,
         np.stack([lengths, np.ones(len(rows))], axis=1),
         rows["toxic"].to_numpy(),
@@ -174,19 +178,19 @@ def _distinct(windows: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndar
     return pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
 
 
-def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the place in `grams` of each of those n-grams that a text has."""
+def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place in `grams` and the strength of each of those n-grams that a text has."""
     numbers = np.zeros(1 << HASH_BITS, np.int16)
     numbers[grams] = np.arange(1, len(grams) + 1)
-
-    def known() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for row, gram in _grams(texts):
-            number = numbers[gram]
-            found = np.flatnonzero(number)
-            yield row[found], number[found] - 1
-
-    row, feature = _distinct(known())
-    return row, feature.astype(np.int16)
+    windows = [np.empty((2, 0), np.int64)]
+    for row, gram in _grams(texts):
+        number = numbers[gram]
+        found = np.flatnonzero(number)
+        windows.append(np.unique(row[found] << HASH_BITS | number[found] - 1, return_counts=True))
+    pairs, counts = np.concatenate(windows, axis=1)
+    pairs, which = np.unique(pairs, return_inverse=True)
+    row, feature = np.divmod(pairs, 1 << HASH_BITS)
+    return row, feature.astype(np.int16), 1 + np.log2(np.bincount(which, counts), dtype=np.float32)
 
 
 def _lengths(texts: pa.Array) -> np.ndarray:

@@ -46,11 +46,20 @@ def test_grams_match_brute_force_wherever_the_windows_fall(monkeypatch):
     assert np.bincount(row, minlength=len(texts)).tolist() == expected
 
 
+@pytest.mark.parametrize("window", [5, 1_000])
+def test_strength_grows_by_one_with_each_doubling(monkeypatch, window):
+    monkeypatch.setattr(toxicity, "_WINDOW_CHARACTERS", window)
+    _, grams = toxicity._distinct(toxicity._grams(pa.array(["a"])))
+    found = toxicity._features(pa.array(["a", None, "b", "A b a", "a " * 16]), grams)
+    assert [column.tolist() for column in found] == [[0, 3, 4], [0, 0, 0], [1, 2, 5]]
+    assert [len(column) for column in toxicity._features(pa.array([], pa.string()), grams)] == [0, 0, 0]
+
+
 def test_the_regression_recovers_known_weights():
     chance = np.random.default_rng(1)
-    present, scales = chance.random((20_000, 3)) < 0.4, np.array([1.0, 2.0, -0.5])
-    labels = chance.random(20_000) < sigmoid(present @ (scales * [1.0, -1.0, 2.0]) + 0.5)
-    weights, (bias,) = fit_logistic(*np.nonzero(present), scales, np.ones((20_000, 1)), labels, penalty=0.1)
+    values, scales = chance.integers(3, size=(20_000, 3)), np.array([1.0, 2.0, -0.5])
+    labels = chance.random(20_000) < sigmoid(values @ (scales * [1.0, -1.0, 2.0]) + 0.5)
+    weights, (bias,) = fit_logistic(*np.nonzero(values), values[values > 0], scales, np.ones((20_000, 1)), labels, 0.1)
     assert np.allclose([*weights, bias], [1.0, -1.0, 2.0, 0.5], atol=0.15)
 
 
