@@ -32,6 +32,8 @@ ADDRESS = [*LISTING, "location"]
 
 _ENTRY = "file_path string, modified_at timestamp_ntz, size_bytes bigint, location string, is_folder boolean"
 _BATCH_ROWS, _BATCH_BYTES = 2_000, 8 << 20
+# The matches of this add up to the whole text, and only the last of them is empty.
+_TEXT_PART = r"(?s).{0,1024}+"
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,15 +96,25 @@ def spread(addresses: DataFrame) -> DataFrame:
 
 
 def expand(
-    rows: DataFrame, rows_of: Callable[..., Iterable[tuple]], columns: str, kept: Sequence[str] = tuple(LISTING)
+    rows: DataFrame,
+    rows_of: Callable[..., Iterable[tuple]],
+    columns: str,
+    kept: Sequence[str] = tuple(LISTING),
+    long_text: str | None = None,
 ) -> DataFrame:
-    """The `kept` columns of each row, with every row of `columns` that `rows_of` makes from its values."""
+    """The `kept` columns of each row, with every row of `columns` that `rows_of` makes from its values.
+
+    Spark hands Python thousands of rows at once. So a column that holds whole files, the `long_text`, travels
+    in short parts, and a task puts together only the text that it is working on. That column cannot be kept.
+    """
     made, kept = StructType.fromDDL(columns), list(kept)
     made_schema = to_arrow_schema(made)
+    if long_text:
+        rows = rows.withColumn(long_text, F.explode_outer(F.regexp_extract_all(long_text, F.lit(_TEXT_PART), 0)))
 
-    def batched(batch: pa.RecordBatch) -> Iterator[list[tuple]]:
+    def batched(given: Iterable[tuple[int, dict]]) -> Iterator[list[tuple]]:
         held, size = [], 0
-        for place, values in enumerate(batch.to_pylist()):
+        for place, values in given:
             for row in rows_of(**values):
                 held.append((place, *row))
                 size += sum([len(value) for value in row if isinstance(value, (str, bytes))])
@@ -113,8 +125,10 @@ def expand(
             yield held
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for batch in batches:
-            for held in batched(batch):
+            given = _whole_rows(batch, long_text, parts) if long_text else enumerate(batch.to_pylist())
+            for held in batched(given):
                 places, *values = zip(*held)
                 arrays = [batch[name].take(list(places)) for name in kept]
                 yield pa.record_batch([*arrays, *map(pa.array, values, made_schema.types)], kept + made_schema.names)
@@ -122,6 +136,17 @@ def expand(
     return rows.mapInArrow(read_files, StructType([*[rows.schema[name] for name in kept], *made]).toNullable())
 
 
+def _whole_rows(batch: pa.RecordBatch, long_text: str, parts: list[str]) -> Iterator[tuple[int, dict]]:
+    """The place and values of each row whose text ends in `batch`. `parts` carries an unfinished text to the next."""
+    for place, part in enumerate(batch[long_text].to_pylist()):
+        if part:
+            parts.append(part)
+        else:
+            text = None if part is None else "".join(parts)
+            parts.clear()
+            yield place, batch.slice(place, 1).to_pylist()[0] | {long_text: text}
+
+
 def file_system(location: str) -> tuple[FileSystem, str]:
     """PyArrow's file system for a URI as Spark writes it, and the path there."""
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="%/:@"))

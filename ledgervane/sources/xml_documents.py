@@ -50,7 +50,7 @@ def read_records(documents: DataFrame, record_tag: str, block_bytes: int = BLOCK
     whole gives no record if it is ill-formed. For one that came in pieces, `settled` sees to that.
     """
     is_large = (F.col("size_bytes") > block_bytes) & (F.col("piece_no") == 0) & (F.col("closing") == "")
-    large = expand(documents.where(is_large), partial(_pieces, block_bytes=block_bytes), PIECE)
+    large = expand(documents.where(is_large), partial(_pieces, block_bytes=block_bytes), PIECE, long_text="file_text")
     spread_out = large.hint("rebalance", "file_path", "piece_no")
     return _parsed(documents.where(~is_large).unionByName(spread_out, allowMissingColumns=True), record_tag)
 
@@ -63,7 +63,7 @@ def read_file_records(files: DataFrame, record_tag: str, block_bytes: int = BLOC
 
 def _parsed(pieces: DataFrame, record_tag: str) -> DataFrame:
     texts = pieces.select(*LISTING, "piece_no", "error", F.concat("opening", "file_text", "closing").alias("text"))
-    return expand(texts, partial(_records, record_tag=record_tag), _RECORD, [*LISTING, "piece_no"])
+    return expand(texts, partial(_records, record_tag=record_tag), _RECORD, [*LISTING, "piece_no"], long_text="text")
 
 
 def settled(records: DataFrame, latest_only: bool) -> ParsedFiles:
