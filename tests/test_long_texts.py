@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgervane.plans.loads.invoices import load_supplier_invoices, supplier_transactions_view
 from ledgervane.plans.loads.staging import INVOICE_SUFFIX
 from ledgervane.plans.payables.ledger import upsert_landed_invoices
 from ledgervane.sources.landed_bytes import BLOCK_BYTES, expand
@@ -56,3 +57,9 @@ def test_upsert_parses_exports_in_small_batches(spark, exports_dir, warehouse, o
     expected = [(number, "inserted") for number in NUMBERS]
     assert_same_rows(merged.select("supplier_transaction_id", "merge_action"), expected)
     assert oversized_batches.value == 0
+
+
+@pytest.mark.parametrize("job", [load_supplier_invoices, supplier_transactions_view])
+def test_typed_table_and_view_parse_exports_in_small_batches(spark, exports_dir, oversized_batches, job):
+    assert_same_rows(job(spark, exports_dir).select("supplier_transaction_id"), [(number,) for number in NUMBERS])
+    assert oversized_batches.value == 0
