@@ -3,8 +3,9 @@
 import pytest
 
 from ledgervane.plans.loads.invoices import load_supplier_invoices, supplier_transactions_view
-from ledgervane.plans.loads.staging import INVOICE_SUFFIX
+from ledgervane.plans.loads.staging import INVOICE_SUFFIX, ORDER_WILDCARD
 from ledgervane.plans.payables.ledger import upsert_landed_invoices
+from ledgervane.plans.payables.reconciliation import reconcile_from_files
 from ledgervane.sources.landed_bytes import BLOCK_BYTES, expand
 from tests import awkward_tables
 from tests.support import assert_same_rows, frame, listing, settings
@@ -63,3 +64,12 @@ def test_upsert_parses_exports_in_small_batches(spark, exports_dir, warehouse, o
 def test_typed_table_and_view_parse_exports_in_small_batches(spark, exports_dir, oversized_batches, job):
     assert_same_rows(job(spark, exports_dir).select("supplier_transaction_id"), [(number,) for number in NUMBERS])
     assert oversized_batches.value == 0
+
+
+def test_reconciliation_parses_exports_in_small_batches(spark, tmp_path, warehouse, oversized_batches):
+    header = "PurchaseOrderID,SupplierID,ReceivedOuters,ExpectedUnitPricePerOuter\n"
+    orders = listing(ORDER_WILDCARD.replace("*", "1"), header + "".join(f"{number},7,3,4\n" for number in NUMBERS))
+    tables = {"invoice_files": [export(number) for number in NUMBERS], "po_files": [orders]}
+    reconciled = reconcile_from_files(spark, awkward_tables.write(tmp_path, tables), warehouse.path)
+    assert_same_rows(reconciled.select("purchase_order_id", "invoiced_vs_quoted"), [(number, 2) for number in NUMBERS])
+    assert oversized_batches.value == 0
