@@ -7,6 +7,8 @@ from ledgervane.plans.loads.staging import INVOICE_SUFFIX, ORDER_WILDCARD
 from ledgervane.plans.payables.ledger import upsert_landed_invoices
 from ledgervane.plans.payables.reconciliation import reconcile_from_files
 from ledgervane.sources.landed_bytes import BLOCK_BYTES, expand
+from ledgervane.streaming.files import follow_invoice_files
+from ledgervane.streaming.runner import read_arrivals
 from tests import awkward_tables
 from tests.support import assert_same_rows, frame, listing, settings
 
@@ -73,3 +75,10 @@ def test_reconciliation_parses_exports_in_small_batches(spark, tmp_path, warehou
     reconciled = reconcile_from_files(spark, awkward_tables.write(tmp_path, tables), warehouse.path)
     assert_same_rows(reconciled.select("purchase_order_id", "invoiced_vs_quoted"), [(number, 2) for number in NUMBERS])
     assert oversized_batches.value == 0
+
+
+def test_stream_parses_exports_in_small_batches(spark, exports_dir, warehouse, oversized_batches):
+    follow_invoice_files(read_arrivals(spark, exports_dir, "invoice_files"), warehouse).awaitTermination()
+    stored = warehouse.table("live_invoices").read()
+    assert_same_rows(stored.select("supplier_transaction_id"), [(number,) for number in NUMBERS])
+    assert oversized_batches.value == 0
