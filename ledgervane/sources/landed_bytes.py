@@ -10,6 +10,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC
+from tempfile import SpooledTemporaryFile
+from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -34,6 +36,8 @@ _ENTRY = "file_path string, modified_at timestamp_ntz, size_bytes bigint, locati
 _BATCH_ROWS, _BATCH_BYTES = 2_000, 8 << 20
 # The matches of this add up to the whole text, and only the last of them is empty.
 _TEXT_PART = r"(?s).{0,1024}+"
+# A longer text is put together on the task's own disk.
+_SPOOL_BYTES = 2 * BLOCK_BYTES
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +105,14 @@ def expand(
     columns: str,
     kept: Sequence[str] = tuple(LISTING),
     long_text: str | None = None,
+    as_file: bool = False,
 ) -> DataFrame:
     """The `kept` columns of each row, with every row of `columns` that `rows_of` makes from its values.
 
     Spark hands Python thousands of rows at once. So a column that holds whole files, the `long_text`, travels
     in short parts, and a task puts together only the text that it is working on. That column cannot be kept.
+    With `as_file`, not even that one has to fit in memory: `rows_of` gets it as an open file of UTF-8 bytes,
+    which it may read until it has made its last row.
     """
     made, kept = StructType.fromDDL(columns), list(kept)
     made_schema = to_arrow_schema(made)
@@ -125,26 +132,31 @@ def expand(
             yield held
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            given = _whole_rows(batch, long_text, parts) if long_text else enumerate(batch.to_pylist())
-            for held in batched(given):
-                places, *values = zip(*held)
-                arrays = [batch[name].take(list(places)) for name in kept]
-                yield pa.record_batch([*arrays, *map(pa.array, values, made_schema.types)], kept + made_schema.names)
+        with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
+            for batch in batches:
+                given = _whole_rows(batch, long_text, spool, as_file) if long_text else enumerate(batch.to_pylist())
+                for held in batched(given):
+                    places, *values = zip(*held)
+                    arrays = [batch[name].take(list(places)) for name in kept]
+                    arrays += map(pa.array, values, made_schema.types)
+                    yield pa.record_batch(arrays, kept + made_schema.names)
 
     return rows.mapInArrow(read_files, StructType([*[rows.schema[name] for name in kept], *made]).toNullable())
 
 
-def _whole_rows(batch: pa.RecordBatch, long_text: str, parts: list[str]) -> Iterator[tuple[int, dict]]:
-    """The place and values of each row whose text ends in `batch`. `parts` carries an unfinished text to the next."""
-    for place, part in enumerate(batch[long_text].to_pylist()):
-        if part:
-            parts.append(part)
-        else:
-            text = None if part is None else "".join(parts)
-            parts.clear()
-            yield place, batch.slice(place, 1).to_pylist()[0] | {long_text: text}
+def _whole_rows(batch: pa.RecordBatch, long_text: str, spool: IO[bytes], as_file: bool) -> Iterator[tuple[int, dict]]:
+    """The place and values of each row whose text ends in `batch`. `spool` carries an unfinished text to the next."""
+    for place, part in enumerate(batch[long_text]):
+        if data := part.as_buffer():
+            spool.write(data)
+            continue
+        (values,) = batch.slice(place, 1).to_pylist()
+        if part.is_valid:
+            spool.seek(0)
+            values[long_text] = spool if as_file else spool.read().decode()
+        yield place, values
+        spool.seek(0)
+        spool.truncate(0)
 
 
 def file_system(location: str) -> tuple[FileSystem, str]:

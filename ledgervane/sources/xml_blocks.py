@@ -15,6 +15,7 @@ import codecs
 import itertools
 import re
 from collections.abc import Iterator
+from typing import IO
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -79,10 +80,11 @@ def read_pieces(files: DataFrame, block_bytes: int) -> DataFrame:
     return expand(spread(cut.unionByName(whole, allowMissingColumns=True)), read, PIECE)
 
 
-def cut_text(text: bytes, block_bytes: int) -> Iterator[tuple]:
-    """The `PIECE`s of a well-formed document that is at hand in UTF-8."""
-    document, state = _Document(pa.BufferReader(text), "utf-8", block_bytes), _START
-    for block in range((len(text) - 1) // block_bytes + 1):
+def cut_text(text: IO[bytes], block_bytes: int) -> Iterator[tuple]:
+    """The `PIECE`s of a well-formed document that is at hand as an open file in UTF-8."""
+    file = pa.PythonFile(text, "r")
+    document, state = _Document(file, "utf-8", block_bytes), _START
+    for block in range((file.size() - 1) // block_bytes + 1):
         before, state = state, _after(state, document.block(block))
         yield from document.pieces_from(block, before, state)
 

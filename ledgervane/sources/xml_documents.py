@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import IO
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -50,7 +51,8 @@ def read_records(documents: DataFrame, record_tag: str, block_bytes: int = BLOCK
     whole gives no record if it is ill-formed. For one that came in pieces, `settled` sees to that.
     """
     is_large = (F.col("size_bytes") > block_bytes) & (F.col("piece_no") == 0) & (F.col("closing") == "")
-    large = expand(documents.where(is_large), partial(_pieces, block_bytes=block_bytes), PIECE, long_text="file_text")
+    cut = partial(_pieces, block_bytes=block_bytes)
+    large = expand(documents.where(is_large), cut, PIECE, long_text="file_text", as_file=True)
     spread_out = large.hint("rebalance", "file_path", "piece_no")
     return _parsed(documents.where(~is_large).unionByName(spread_out, allowMissingColumns=True), record_tag)
 
@@ -63,7 +65,8 @@ def read_file_records(files: DataFrame, record_tag: str, block_bytes: int = BLOC
 
 def _parsed(pieces: DataFrame, record_tag: str) -> DataFrame:
     texts = pieces.select(*LISTING, "piece_no", "error", F.concat("opening", "file_text", "closing").alias("text"))
-    return expand(texts, partial(_records, record_tag=record_tag), _RECORD, [*LISTING, "piece_no"], long_text="text")
+    parse = partial(_records, record_tag=record_tag)
+    return expand(texts, parse, _RECORD, [*LISTING, "piece_no"], long_text="text", as_file=True)
 
 
 def settled(records: DataFrame, latest_only: bool) -> ParsedFiles:
@@ -89,26 +92,27 @@ def settled(records: DataFrame, latest_only: bool) -> ParsedFiles:
     )
 
 
-def _parse_error(parser: expat.XMLParserType, document: bytes) -> str | None:
+def _parse_error(parser: expat.XMLParserType, document: IO[bytes]) -> str | None:
     try:
-        parser.Parse(document, True)
+        while len(block := document.read(BLOCK_BYTES)) == BLOCK_BYTES:
+            parser.Parse(block)
+        parser.Parse(block, True)
     except expat.ExpatError as error:
         return str(error)
     return None
 
 
-def _pieces(file_text: str, block_bytes: int, error: str | None = None, **_: object) -> Iterable[tuple]:
-    document = file_text.encode()
-    error = error or _parse_error(expat.ParserCreate(_ENCODING), document)
-    return [(0, "", "", "", error)] if error else cut_text(document, block_bytes)
+def _pieces(file_text: IO[bytes], block_bytes: int, error: str | None = None, **_: object) -> Iterable[tuple]:
+    error = error or _parse_error(expat.ParserCreate(_ENCODING), file_text)
+    return [(0, "", "", "", error)] if error else cut_text(file_text, block_bytes)
 
 
-def _records(text: str, error: str | None, record_tag: str, **_: object) -> Iterator[tuple]:
+def _records(text: IO[bytes], error: str | None, record_tag: str, **_: object) -> Iterator[tuple]:
     # ElementTree's own parser would rewrite prefixed names, and refuse undeclared prefixes.
     builder, parser = TreeBuilder(), expat.ParserCreate(_ENCODING)
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler, parser.buffer_text = builder.data, True
-    error = error or _parse_error(parser, text.encode())
+    error = error or _parse_error(parser, text)
     records = [] if error else [child for child in builder.close() if child.tag == record_tag]
     yield 0, [], [], len(records), error
     for record_no, record in enumerate(records, 1):

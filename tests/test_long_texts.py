@@ -1,5 +1,9 @@
 """Whole files reach Python unchanged, in batches that stay small however long the files are."""
 
+import tracemalloc
+from datetime import datetime
+
+import pyarrow as pa
 import pytest
 
 from ledgervane.plans.loads.invoices import load_supplier_invoices, supplier_transactions_view
@@ -14,6 +18,7 @@ from tests.support import assert_same_rows, frame, listing, settings
 
 BATCH_ROWS, MOST_BATCH_BYTES = 50, 64 << 10
 NUMBERS = range(1, 21)
+LONG_NUMBERS, LONG_BYTES = range(1, 161), 40 << 20
 
 
 def export(number: int) -> dict:
@@ -24,6 +29,15 @@ def export(number: int) -> dict:
     return listing(f"{number} {INVOICE_SUFFIX}", f"<root><!--{padding}--><row>{record}</row></root>")
 
 
+def long_exports() -> list[dict]:
+    """A made-up export that bills the orders `LONG_NUMBERS`, padded to `LONG_BYTES`, and a later edit cut short."""
+    fields = {"SupplierTransactionID": "{0}", "SupplierID": 7, "PurchaseOrderID": "{0}", "AmountExcludingTax": 10}
+    record = "".join(f"<{name}>{value}</{name}>" for name, value in fields.items())
+    padding = "x" * (LONG_BYTES // len(LONG_NUMBERS))
+    unclosed = "<root>" + "".join(f"<!--{padding}--><row>{record.format(number)}</row>" for number in LONG_NUMBERS)
+    return [listing(INVOICE_SUFFIX, f"{unclosed}</root>"), listing(INVOICE_SUFFIX, unclosed, datetime(2024, 4, 1))]
+
+
 @pytest.fixture
 def exports_dir(tmp_path):
     return awkward_tables.write(tmp_path, {"invoice_files": [export(number) for number in NUMBERS]})
@@ -47,6 +61,29 @@ def oversized_batches(spark, monkeypatch):
         yield count
 
 
+@pytest.fixture
+def oversized_tasks(spark, monkeypatch):
+    """Counts the tasks whose Python objects at any time take as much memory as one of the `long_exports`."""
+    count, frames = spark.sparkContext.accumulator(0), type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def watched(rows, function, schema):
+        def traced(batches):
+            # A worker's first array loads pandas, which is no part of the data.
+            pa.array([])
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                count.add(tracemalloc.get_traced_memory()[1] >= LONG_BYTES)
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, traced, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    return count
+
+
 def test_long_texts_arrive_whole_and_with_their_own_rows(spark, as_if_large):
     texts = [None, "", "", *[("a🙂\r\n\0ü " * 9_000)[:length] for length in (1, 1_023, 1_024, 1_025, 7_168, 50_000)]]
     given = [*enumerate(texts)] * 2
@@ -82,3 +119,19 @@ def test_stream_parses_exports_in_small_batches(spark, exports_dir, warehouse, o
     stored = warehouse.table("live_invoices").read()
     assert_same_rows(stored.select("supplier_transaction_id"), [(number,) for number in NUMBERS])
     assert oversized_batches.value == 0
+
+
+def test_a_text_given_as_a_file_has_nothing_left_of_the_one_before(spark):
+    texts = ["short", "a🙂\r\n\0ü " * BLOCK_BYTES, "ü", None, "", "last"]
+    rows = frame(spark, "number int, text string", enumerate(texts)).coalesce(1)
+    read = expand(rows, lambda text, **_: [(text and text.read().decode(),)], "text string", ["number"], "text", True)
+    assert_same_rows(read, enumerate(texts))
+
+
+def test_typed_table_is_loaded_without_holding_a_long_export_in_memory(spark, tmp_path, warehouse, oversized_tasks):
+    tables = {"invoice_files": long_exports()}
+    loaded = load_supplier_invoices(spark, awkward_tables.write(tmp_path, tables), warehouse.path)
+    assert_same_rows(loaded.select("supplier_transaction_id"), zip(LONG_NUMBERS))
+    error = f"no element found: line 1, column {tables['invoice_files'][1]['size_bytes']}"
+    assert_same_rows(warehouse.table("refused_documents").read().select("error"), [(error,)])
+    assert oversized_tasks.value == 0
