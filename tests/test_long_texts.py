@@ -135,3 +135,13 @@ def test_typed_table_is_loaded_without_holding_a_long_export_in_memory(spark, tm
     error = f"no element found: line 1, column {tables['invoice_files'][1]['size_bytes']}"
     assert_same_rows(warehouse.table("refused_documents").read().select("error"), [(error,)])
     assert oversized_tasks.value == 0
+
+
+def test_reconciliation_holds_no_long_export_in_memory(spark, tmp_path, warehouse, oversized_tasks):
+    header = "PurchaseOrderID,SupplierID,ReceivedOuters,ExpectedUnitPricePerOuter\n"
+    orders = listing(ORDER_WILDCARD.replace("*", "1"), header + "".join(f"{number},7,3,4\n" for number in LONG_NUMBERS))
+    tables = {"invoice_files": long_exports(), "po_files": [orders]}
+    reconciled = reconcile_from_files(spark, awkward_tables.write(tmp_path, tables), warehouse.path)
+    expected = [(number, 2) for number in LONG_NUMBERS]
+    assert_same_rows(reconciled.select("purchase_order_id", "invoiced_vs_quoted"), expected)
+    assert oversized_tasks.value == 0
