@@ -145,3 +145,11 @@ def test_reconciliation_holds_no_long_export_in_memory(spark, tmp_path, warehous
     expected = [(number, 2) for number in LONG_NUMBERS]
     assert_same_rows(reconciled.select("purchase_order_id", "invoiced_vs_quoted"), expected)
     assert oversized_tasks.value == 0
+
+
+def test_stream_holds_no_long_export_in_memory(spark, tmp_path, warehouse, oversized_tasks):
+    arrivals = read_arrivals(spark, awkward_tables.write(tmp_path, {"invoice_files": long_exports()}), "invoice_files")
+    follow_invoice_files(arrivals, warehouse).awaitTermination()
+    assert_same_rows(warehouse.table("live_invoices").read().select("supplier_transaction_id"), zip(LONG_NUMBERS))
+    assert warehouse.table("live_refused_documents").read().count() == 1
+    assert oversized_tasks.value == 0
