@@ -80,6 +80,20 @@ def read_pieces(files: DataFrame, block_bytes: int) -> DataFrame:
     return expand(spread(cut.unionByName(whole, allowMissingColumns=True)), read, PIECE)
 
 
+def cuts_evenly(text: IO[bytes], block_bytes: int) -> bool:
+    """Whether `cut_text` finds a place to cut in every block but the last, so that none of its pieces is long."""
+    file = pa.PythonFile(text, "r")
+    blocks = range((file.size() - 1) // block_bytes)
+    if not all(b"<" in read_range(file, block * block_bytes, (block + 1) * block_bytes) for block in blocks):
+        return False
+    document, state = _Document(file, "utf-8", block_bytes), _START
+    for markup in map(document.block, blocks):
+        if _first_cut(state, markup) is None:
+            return False
+        state = _after(state, markup)
+    return True
+
+
 def cut_text(text: IO[bytes], block_bytes: int) -> Iterator[tuple]:
     """The `PIECE`s of a well-formed document that is at hand as an open file in UTF-8."""
     file = pa.PythonFile(text, "r")

@@ -7,11 +7,13 @@ parser only splits documents into names and texts; Spark does all the rest.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import IO
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
+from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +22,13 @@ from ledgervane.operators.joins import split_join
 from ledgervane.sources.landed_bytes import BLOCK_BYTES, expand, is_real
 from ledgervane.sources.landing import LISTING, VERSION, distinct_versions
 from ledgervane.sources.records import ParsedFiles, is_record
-from ledgervane.sources.xml_blocks import PIECE, cut_text, read_pieces
+from ledgervane.sources.xml_blocks import PIECE, cut_text, cuts_evenly, read_pieces
 
 _RECORD = "record_no bigint, names array<string>, texts array<string>, record_count bigint, error string"
 # The text has been decoded already, so an encoding that a document declares no longer applies.
 _ENCODING = "utf-8"
 _WHITESPACE = " \t\r\n"
+_RECORD_DEPTH, _FIELD_DEPTH = 2, 3
 
 
 def read_documents(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -51,7 +54,7 @@ def read_records(documents: DataFrame, record_tag: str, block_bytes: int = BLOCK
     whole gives no record if it is ill-formed. For one that came in pieces, `settled` sees to that.
     """
     is_large = (F.col("size_bytes") > block_bytes) & (F.col("piece_no") == 0) & (F.col("closing") == "")
-    cut = partial(_pieces, block_bytes=block_bytes)
+    cut = partial(_pieces, record_tag=record_tag, block_bytes=block_bytes)
     large = expand(documents.where(is_large), cut, PIECE, long_text="file_text", as_file=True)
     spread_out = large.hint("rebalance", "file_path", "piece_no")
     return _parsed(documents.where(~is_large).unionByName(spread_out, allowMissingColumns=True), record_tag)
@@ -102,9 +105,54 @@ def _parse_error(parser: expat.XMLParserType, document: IO[bytes]) -> str | None
     return None
 
 
-def _pieces(file_text: IO[bytes], block_bytes: int, error: str | None = None, **_: object) -> Iterable[tuple]:
-    error = error or _parse_error(expat.ParserCreate(_ENCODING), file_text)
-    return [(0, "", "", "", error)] if error else cut_text(file_text, block_bytes)
+def _pieces(
+    file_text: IO[bytes], record_tag: str, block_bytes: int, error: str | None = None, **_: object
+) -> Iterable[tuple]:
+    if error := error or _parse_error(expat.ParserCreate(_ENCODING), file_text):
+        return [(0, "", "", "", error)]
+    if cuts_evenly(file_text, block_bytes):
+        return cut_text(file_text, block_bytes)
+    return _bare_pieces(file_text, record_tag, block_bytes)
+
+
+def _bare_pieces(document: IO[bytes], record_tag: str, block_bytes: int) -> Iterator[tuple]:
+    """`PIECE`s of a well-formed document with just its records, their fields, and those fields' own texts.
+
+    This is slower than cutting, but passes over other elements without holding them, however long they are.
+    """
+    path, unfinished, records = [], [], []
+
+    def is_kept() -> bool:
+        return _RECORD_DEPTH <= len(path) <= _FIELD_DEPTH and path[_RECORD_DEPTH - 1] == record_tag
+
+    def start(name: str, _: dict) -> None:
+        path.append(name)
+        if is_kept():
+            unfinished.append(f"<{name}>")
+
+    def data(text: str) -> None:
+        if len(path) == _FIELD_DEPTH and is_kept():
+            # Written as it is, a carriage return would be read back as a line feed.
+            unfinished.append(escape(text, {"\r": "&#13;"}))
+
+    def end(name: str) -> None:
+        if is_kept():
+            unfinished.append(f"</{name}>")
+            if len(path) == _RECORD_DEPTH:
+                records.append("".join(unfinished))
+                unfinished.clear()
+        path.pop()
+
+    parser = expat.ParserCreate(_ENCODING)
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.CharacterDataHandler, parser.buffer_text = data, True
+    document.seek(0)
+    for piece_no, block in enumerate(itertools.chain(iter(partial(document.read, block_bytes), b""), [b""])):
+        parser.Parse(block, not block)
+        # Piece 0 stands for the document, even if that has no records.
+        if records or not piece_no:
+            yield piece_no, "<records>", "".join(records), "</records>", None
+            records.clear()
 
 
 def _records(text: IO[bytes], error: str | None, record_tag: str, **_: object) -> Iterator[tuple]:

@@ -153,6 +153,14 @@ def test_records_and_refusals_do_not_depend_on_how_a_document_is_cut(spark, tmp_
     assert_read_like(files, frame(spark, "invoice_files", [listing(*file) for file in files.items()]), block_bytes)
 
 
+def test_a_long_section_changes_no_record_of_its_document(spark):
+    fields = "<a>1&#13;\r\n&amp;lt;<![CDATA[<b>]]]]>&gt;🙂</a><x:b c='d'> own<n>nested</n> tail </x:b>stray<a/>"
+    records, section = f"<row>{fields}</row><row/>" * 9, "<other>" + "<row><a>decoy</a></row>" * 90 + "</other>"
+    contents = [records, section, section + records, records + section + records, records + section]
+    files = {f"{number}.xml": f"<root>{content}</root>" for number, content in enumerate(contents)}
+    assert_read_like(files, frame(spark, "invoice_files", [listing(*file) for file in files.items()]), 300)
+
+
 @pytest.mark.parametrize("block_bytes", [33, 1 << 20])
 def test_real_documents_are_read_in_their_own_encoding_or_refused(spark, tmp_path, block_bytes):
     def declared(name: str, text: str = "Süd-1") -> str:

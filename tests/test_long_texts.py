@@ -153,3 +153,26 @@ def test_stream_holds_no_long_export_in_memory(spark, tmp_path, warehouse, overs
     assert_same_rows(warehouse.table("live_invoices").read().select("supplier_transaction_id"), zip(LONG_NUMBERS))
     assert warehouse.table("live_refused_documents").read().count() == 1
     assert oversized_tasks.value == 0
+
+
+@pytest.mark.parametrize(
+    "section, entry",
+    [
+        ("<History>{}</History>", "<row>{}</row>"),
+        ("<Scan>{}</Scan>", "{}"),
+        ("<row><Attachment>{}</Attachment></row>", "<Page>{}</Page>"),
+    ],
+)
+def test_reconciliation_holds_no_long_section_in_memory(spark, tmp_path, warehouse, oversized_tasks, section, entry):
+    # The export and its padding are made up for the test.
+    fields = {"SupplierTransactionID": "{0}", "SupplierID": 7, "PurchaseOrderID": "{0}", "AmountExcludingTax": 10}
+    record = "<row>" + "".join(f"<{name}>{value}</{name}>" for name, value in fields.items()) + "</row>"
+    padding = section.format(entry.format("x" * 4_096) * (LONG_BYTES // 4_096))
+    header = "PurchaseOrderID,SupplierID,ReceivedOuters,ExpectedUnitPricePerOuter\n"
+    tables = {
+        "invoice_files": [listing(INVOICE_SUFFIX, f"<root>{record.format(1)}{padding}{record.format(2)}</root>")],
+        "po_files": [listing(ORDER_WILDCARD.replace("*", "1"), header + "1,7,3,4\n2,7,3,5\n")],
+    }
+    reconciled = reconcile_from_files(spark, awkward_tables.write(tmp_path, tables), warehouse.path)
+    assert_same_rows(reconciled.select("purchase_order_id", "invoiced_vs_quoted"), [(1, 2), (2, 5)])
+    assert oversized_tasks.value == 0
