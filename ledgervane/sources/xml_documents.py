@@ -53,7 +53,9 @@ def read_records(documents: DataFrame, record_tag: str, block_bytes: int = BLOCK
     are numbered within their piece, whose row 0 has their `record_count` or an `error`. A document that came
     whole gives no record if it is ill-formed. For one that came in pieces, `settled` sees to that.
     """
-    is_large = (F.col("size_bytes") > block_bytes) & (F.col("piece_no") == 0) & (F.col("closing") == "")
+    # A file may have grown since its size was listed.
+    size = F.greatest("size_bytes", F.octet_length("file_text"))
+    is_large = (size > block_bytes) & (F.col("piece_no") == 0) & (F.col("closing") == "")
     cut = partial(_pieces, record_tag=record_tag, block_bytes=block_bytes)
     large = expand(documents.where(is_large), cut, PIECE, long_text="file_text", as_file=True)
     spread_out = large.hint("rebalance", "file_path", "piece_no")

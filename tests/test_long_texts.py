@@ -176,3 +176,12 @@ def test_reconciliation_holds_no_long_section_in_memory(spark, tmp_path, warehou
     reconciled = reconcile_from_files(spark, awkward_tables.write(tmp_path, tables), warehouse.path)
     assert_same_rows(reconciled.select("purchase_order_id", "invoiced_vs_quoted"), [(1, 2), (2, 5)])
     assert oversized_tasks.value == 0
+
+
+def test_stream_holds_no_long_export_in_memory_that_is_listed_as_short(spark, tmp_path, warehouse, oversized_tasks):
+    file = long_exports()[0]
+    file |= {"size_bytes": 0, "file_text": file["file_text"].replace("<!--", "<Note>").replace("-->", "</Note>")}
+    arrivals = read_arrivals(spark, awkward_tables.write(tmp_path, {"invoice_files": [file]}), "invoice_files")
+    follow_invoice_files(arrivals, warehouse).awaitTermination()
+    assert_same_rows(warehouse.table("live_invoices").read().select("supplier_transaction_id"), zip(LONG_NUMBERS))
+    assert oversized_tasks.value == 0
