@@ -108,11 +108,26 @@ class StoredTable:
         """
         return self._rows(self._manifest(), F.lit(True), with_change_kind)
 
-    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows with the `keys` of a `wanted` row. The keys, and those of any merge, include `cluster_by`."""
-        nearby = self._rows(self._manifest(), in_ranges_of(wanted, self._cluster_by), with_change_kind=False)
+    def lookup(self, wanted: DataFrame, keys: Sequence[str], skip_last_append: bool = False) -> DataFrame:
+        """The rows with the `keys` of a `wanted` row. The keys, and those of any merge, include `cluster_by`.
+
+        `skip_last_append` leaves the rows of `last_appended` unread, for a caller that has them already.
+        """
+        manifest = self._manifest()
+        if skip_last_append:
+            manifest = manifest._replace(folders=manifest.folders[:-1])
+        nearby = self._rows(manifest, in_ranges_of(wanted, self._cluster_by), with_change_kind=False)
         return split_join(nearby, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
+    def last_appended(self) -> DataFrame:
+        """The newest rows of a table that is only appended to: its last append, or all if it was compacted since."""
+        manifest = self._manifest()
+        return self._scan(manifest.schema, manifest.folders[-1:])
+
+    def has_earlier_appends(self) -> bool:
+        """Whether the table has files besides those of `last_appended`."""
+        return len(self._manifest().folders) > 1
+
     def as_sql(self) -> str:
         """A query for the table as it is now that needs nothing but Spark SQL."""
         manifest = self._manifest()

@@ -131,25 +131,30 @@ def follow_reconciliation(
 
     A stream-to-stream join would hold every raw row for ever and pair each invoice with each line.
     Instead a batch appends its counts and sums to `live_reconciliation_parts`, and the orders that it
-    touched are reconciled again from just the files that can hold them. The table has the extra key
-    column `exact_amount`.
+    touched are reconciled again from those and their earlier parts, which are looked up once in just
+    the files that can hold them. The table has the extra key column `exact_amount`.
     """
     result = warehouse.table("live_reconciliation")
     parts = warehouse.table("live_reconciliation_parts", cluster_by="purchase_order_id")
     invoices = ledger.select(*TRANSACTION, "amount_excluding_tax", F.lit("invoice").alias("side"))
     receipts = lines.select(*ORDER, "received_outers", "expected_unit_price_per_outer", F.lit("line").alias("side"))
 
+    def reconcile_again(touched: DataFrame) -> None:
+        def summed(name: str, keys: list[str]) -> DataFrame:
+            return touched.where(F.col(name).isNotNull()).groupBy(*keys).agg(F.sum(name).alias(name))
+
+        result.merge(compare(summed("copies", INVOICE_GROUP), summed("order_total", ORDER)), ORDER)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         is_invoice = F.col("side") == "invoice"
         groups, totals = invoice_groups(batch.where(is_invoice)), order_totals(batch.where(~is_invoice))
-        with staged(groups.unionByName(totals, allowMissingColumns=True)) as new_parts:
-            append_once(parts, new_parts, batch_id)
-            touched = parts.lookup(new_parts, ORDER)
-
-            def summed(name: str, keys: list[str]) -> DataFrame:
-                return touched.where(F.col(name).isNotNull()).groupBy(*keys).agg(F.sum(name).alias(name))
-
-            result.merge(compare(summed("copies", INVOICE_GROUP), summed("order_total", ORDER)), ORDER)
+        append_once(parts, groups.unionByName(totals, allowMissingColumns=True), batch_id)
+        new_parts = parts.last_appended()
+        if parts.has_earlier_appends():
+            with staged(parts.lookup(new_parts, ORDER, skip_last_append=True)) as earlier_parts:
+                reconcile_again(new_parts.unionByName(earlier_parts))
+        else:
+            reconcile_again(new_parts)
 
     arrivals = invoices.unionByName(receipts, allowMissingColumns=True)
     return start_stream(arrivals, warehouse, "reconciliation", store, every)

@@ -87,6 +87,21 @@ def test_streams(spark, as_if_large, deliver, tmp_path, warehouse, follow, table
     assert_reads_little_of(history, found, len(tables))
 
 
+def test_the_reconciliation_stream_reads_earlier_parts_once(spark, deliver, tmp_path, warehouse):
+    def catch_up():
+        streams = [read_arrivals(spark, str(tmp_path), table) for table in ("invoice_ledger", "po_lines")]
+        payables.follow_reconciliation(*streams, warehouse).awaitTermination()
+
+    deliver("invoice_ledger", HISTORY, 1)
+    deliver("po_lines", HISTORY, 1)
+    catch_up()
+    earlier_parts = warehouse.table("live_reconciliation_parts").location()
+    deliver("po_lines", NEWS, 2)
+    with scans(spark) as found:
+        catch_up()
+    assert sum(earlier_parts in scan for scan, _ in found) == 1
+
+
 @pytest.mark.parametrize("name", ["late_deliveries_by_weather", "overbilling_risk_model", "overbilling_causes"])
 def test_lines_and_ledger_are_scanned_once(spark, small_dir, name):
     with scans(spark) as found:

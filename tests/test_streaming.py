@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -92,6 +93,28 @@ def test_reconciliation(replay, awkward_dir, warehouse):
     assert_same_rows(stored, stated(awkward_dir, "reconcile_invoices"))
 
 
+def test_reconciliation_with_nulls_repeats_and_a_compaction_before_a_restart(spark, warehouse, tmp_path):
+    tables = ["invoice_ledger", "po_lines"]
+
+    def deliver(*rows_per_table):
+        for table, rows in zip(tables, rows_per_table):
+            frame(spark, table, rows).coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"), mode="append")
+        streams = [read_arrivals(spark, str(tmp_path), table) for table in tables]
+        payables.follow_reconciliation(*streams, warehouse).awaitTermination()
+
+    order, no_supplier = {"purchase_order_id": 1, "supplier_id": 1}, {"purchase_order_id": 1}
+    line = order | {"received_outers": 1, "expected_unit_price_per_outer": Decimal(5)}
+    deliver([no_supplier], [])
+    deliver([order, order], [line, order, no_supplier])
+    with stop_before_publishing("live_reconciliation"), pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver([order], [line])
+    warehouse.table("live_reconciliation_parts").compact()
+    deliver()
+    deliver([], [no_supplier])
+    stored = warehouse.table("live_reconciliation").read().drop("exact_amount")
+    assert_same_rows(stored, [(None, 1, 1, None, 30, None, 30)])
+
+
 def test_invoice_weather(spark, replay, awkward_dir, warehouse):
     places = read_supplier_stations(spark, awkward_dir)
     weather.store_waiting_invoices(reconciled_ledger(spark, awkward_dir), places, warehouse)
