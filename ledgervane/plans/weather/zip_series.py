Try the nearest station first in nearest_reporting_station

Symptom: Every ZIP and day was shuffled once for each of ten stations, although the nearest one answers most days.
Evidence: On 0.04 GB, 549,748 days became 5.5 million shuffled rows (155 MB), and their answers took another 83 MB, of 338 MB in all.
Fix: Join each day to its nearest station, and offer the other nine only the days that it misses. Readings are no longer shuffled just to be joined: they stay where their highs were chosen, and the distinct open dates, which the calendar bounds, are broadcast.
Effect: at 1 GB of input CPU 547 -> 441 s, shuffle 2.43 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.28 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 260 MB; at 6 GB of input CPU 1381 -> 1089 s, shuffle 9.48 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.80 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 735 -> 645 s, shuffle 3.84 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 319 MB.

@@ -26,6 +26,7 @@ from ledgervane.sources.inputs import read_input
 SHORTLIST = 10
 
 _ZIP_DAY = ["zip", "wx_date"]
+_ANSWER = [*_ZIP_DAY, "station_id", "distance_km", "high_temp"]
 
 
 def zip_highs(station_map: DataFrame, highs: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def nearest_reported_highs(
 ) -> DataFrame:
     """For each distinct `zip` and `wx_date`, the trusted high of the nearest station that has one.
 
-    Nearly every day is answered by one of the `shortlist` nearest stations that ever report. Only
-    the days left over are searched for among all of that day's stations. ZIPs without a position
-    give no row, and none does if no station is usable.
+    Most days are answered by the nearest station that ever reports. Those that it misses are offered
+    the rest of the `shortlist` nearest, and only the days left over are searched for among all of that
+    day's stations. ZIPs without a position give no row, and none does if no station is usable.
     """
     usable, daily = station_positions(stations), daily.where(is_plausible("tmax"))
     reporters = split_join(usable, daily.select("station_id").distinct(), ["station_id"], "left_semi")
@@ -74,14 +75,17 @@ def nearest_reported_highs(
         lambda: checkpoint(located.where(usable.exists())),
         lambda: checkpoint(SpatialIndex(reporters, "station_id").nearest(positions, "zip", shortlist)),
     )
-    shortlisted = split_join(asked, broadcast_per_zip(ranked, shortlist), ["zip"])
-    answers = split_join(shortlisted, _reports(of_mapped_stations(daily, ranked, shortlist)), ["station_id", "wx_date"])
-    found = checkpoint(_answered(asked, top_per_group(answers, _ZIP_DAY, ["place"], 1)))
-
-    is_answered = F.col("station_id").isNotNull()
-    left_over = found.where(~is_answered).select(*_ZIP_DAY)
+    is_nearest, is_answered = F.col("place") == 1, F.col("high_temp").isNotNull()
+    first_try = checkpoint(_with_reports(asked, ranked.where(is_nearest), 1, daily, "left").select(*_ANSWER))
+    missed = first_try.where(~is_answered).select(*_ZIP_DAY)
+    answers = _with_reports(missed, ranked.where(~is_nearest), shortlist - 1, daily, "inner")
+    second_try = checkpoint(_answered(missed, top_per_group(answers, _ZIP_DAY, ["place"], 1)))
+    found = first_try.where(is_answered).union(second_try)
+
+    left_over = second_try.where(~is_answered).select(*_ZIP_DAY)
     open_days = left_over.select(F.col("wx_date").alias("observation_date")).distinct()
-    others = split_join(daily, open_days, open_days.columns, "left_semi")
+    # The calendar bounds the number of open days.
+    others = split_join(daily, F.broadcast(open_days), open_days.columns, "left_semi")
     if others.isEmpty():
         return found
     by_day = SpatialIndex(split_join(_reports(others), usable, ["station_id"]), "station_id", within=["wx_date"])
@@ -93,8 +97,16 @@ def _reports(daily: DataFrame) -> DataFrame:
     return trusted_highs(daily).select("station_id", F.col("observation_date").alias("wx_date"), "high_temp")
 
 
+def _with_reports(asked: DataFrame, ranked: DataFrame, per_zip: int, daily: DataFrame, how: str) -> DataFrame:
+    """Each distinct ZIP and day once for every `ranked` station of the ZIP, joined to its high of that day."""
+    offered = split_join(asked, broadcast_per_zip(ranked, per_zip), ["zip"], how)
+    # A station's day meets each ZIP at most once, so no key needs splitting. A plain join leaves the
+    # reports in the partitions in which they were chosen.
+    return offered.join(_reports(of_mapped_stations(daily, ranked, per_zip)), ["station_id", "wx_date"], how)
+
+
 def _answered(asked: DataFrame, answers: DataFrame) -> DataFrame:
-    return asked.join(answers, _ZIP_DAY, "left").select(*_ZIP_DAY, "station_id", "distance_km", "high_temp")
+    return asked.join(answers, _ZIP_DAY, "left").select(*_ANSWER)
 
 
 @job

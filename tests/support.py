@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -105,9 +105,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+def scans(spark: SparkSession) -> AbstractContextManager[list[tuple[str, int]]]:
     """After the block, the list holds the description and the rows read of every file scan that ran in it."""
+    return _plan_nodes(spark, "Scan parquet", "number of output rows")
+
+
+def shuffles(spark: SparkSession) -> AbstractContextManager[list[tuple[str, int]]]:
+    """After the block, the list holds the description and the rows written of every shuffle that ran in it."""
+    return _plan_nodes(spark, "Exchange", "shuffle records written")
+
+
+@contextmanager
+def _plan_nodes(spark: SparkSession, kind: str, counter: str) -> Iterator[list[tuple[str, int]]]:
     store, found = spark._jsparkSession.sharedState().statusStore(), []
     started = spark._jvm.System.currentTimeMillis()
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -118,8 +127,8 @@ def scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
         values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution.executionId()).mkString("\n")))
         nodes = store.planGraph(execution.executionId()).allNodes()
         for node in map(nodes.apply, range(nodes.size())):
-            if node.name().startswith("Scan parquet"):
-                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+            if node.name().startswith(kind):
+                metric = re.search(rf"{counter},(\d+)", node.metrics().toString())[1]
                 found.append((node.desc(), int(values.get(metric, "0").replace(",", ""))))
 
 
