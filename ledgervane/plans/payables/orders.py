Set billed orders aside early in match_orphan_invoices

Symptom: All order lines were deduplicated and summed, in two shuffles, although only orders without a bill can be suggested. The ledger's current versions were worked out twice.
Evidence: On 0.07 GB the lines' shuffles wrote 178 and 86 MB and the ledger's 40 MB twice, of 394 MB in all.
Fix: order_reconciliation takes an optional status, and for not_invoiced drops the lines of billed orders before comparing them. Orphans and open orders share one shuffle of the ledger, and orders enter only the date blocks that some invoice searches.
Effect: at 1 GB of input CPU 653 -> 397 s, shuffle 4.22 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 201 MB; at 6 GB of input CPU 2452 -> 1200 s, shuffle 25.68 -> 15.24 GB, spill 8.47 -> 0.00 GB, read 4.49 -> 3.43 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 1057 -> 638 MB; with hot keys, at 1 GB of input CPU 767 -> 454 s, shuffle 5.39 -> 4.04 GB, spill 0.04 -> 0.00 GB, read 0.76 -> 0.58 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 1078 -> 302 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgervane.functions.money import line_amount
 from ledgervane.functions.numbers import or_zero
 from ledgervane.functions.times import month_start
+from ledgervane.operators.joins import split_join
 from ledgervane.operators.ranking import top_per_group
 from ledgervane.operators.running import lower_median, with_rank
 from ledgervane.period import FISCAL_YEAR
@@ -22,6 +23,7 @@ from ledgervane.sources.inputs import read_input
 
 # The statuses of orders that have both lines and bills.
 BILLED_STATUSES = ("matched", "over_billed", "under_billed")
+NOT_INVOICED = "not_invoiced"
 
 _DIGEST_LENGTH = 64
 _MONTHS = 12
@@ -32,10 +34,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     A long description takes part in the comparison by its SHA-256 digest, so it is never shuffled.
     """
+    return _comparable(lines).dropDuplicates().drop("description")
+
+
+def _comparable(lines: DataFrame) -> DataFrame:
     text = F.col("description")
     stand_in = F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
-    compared = lines.select(*names_of(ORDER_LINE_COLUMNS)).withColumn("description", stand_in)
-    return compared.dropDuplicates().drop("description")
+    return lines.select(*names_of(ORDER_LINE_COLUMNS)).withColumn("description", stand_in)
 
 
 def is_short() -> Column:
@@ -68,12 +73,27 @@ def _in_cents(total: Column) -> Column:
     return or_zero(total).cast("decimal(37,2)")
 
 
-def reconcile_orders(ledger: DataFrame, lines: DataFrame, **figures: Column) -> DataFrame:
+def _of_unbilled_orders(lines: DataFrame, bills: DataFrame) -> DataFrame:
+    """The lines of the orders that no bill names, with digests for their long descriptions."""
+    # Each task holds its even share of the distinct keys, which is far less than its lines in a sort.
+    billed = of_known_orders(bills).select(*ORDER).distinct().withColumn("is_billed", F.lit(True)).hint("shuffle_hash")
+    # Spark would run an anti-join before the digests are taken, and so shuffle the long descriptions.
+    marked = split_join(_comparable(of_known_orders(lines)), billed, ORDER, "left")
+    return marked.where(F.col("is_billed").isNull()).drop("is_billed")
+
+
+def reconcile_orders(ledger: DataFrame, lines: DataFrame, status: str | None = None, **figures: Column) -> DataFrame:
     """One row per order and supplier with lines or bills: what was received, billed, and its `status`.
 
     `figures` are further aggregates over the `order_entries`, taken in the same pass.
+    With `status`, only the orders that have it are returned. Whether an order is `not_invoiced` depends on
+    the bills alone, so in that case the other orders' lines are neither compared nor summed.
     """
-    return reconcile_bills(current_bills(ledger), lines, **figures)
+    bills = current_bills(ledger)
+    if status == NOT_INVOICED:
+        bills, lines = bills.limit(0), _of_unbilled_orders(lines, bills)
+    orders = reconcile_bills(bills, lines, **figures)
+    return orders.where(F.col("status") == status) if status else orders
 
 
 def reconcile_bills(bills: DataFrame, lines: DataFrame, **figures: Column) -> DataFrame:
@@ -93,7 +113,7 @@ def reconcile_bills(bills: DataFrame, lines: DataFrame, **figures: Column) -> Da
     )
     variance = F.col("received") - F.col("billed")
     status = (
-        F.when(F.col("bill_count") == 0, "not_invoiced")
+        F.when(F.col("bill_count") == 0, NOT_INVOICED)
         .when(F.col("line_count") == 0, "no_order")
         .when(variance < 0, "over_billed")
         .when(variance > 0, "under_billed")
@@ -160,9 +180,11 @@ def scorecard(orders: DataFrame) -> DataFrame:
 
 
 @job
-def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_reconciliation(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
     """Reconcile whole orders, including those never invoiced and bills for unknown orders."""
-    return reconcile_orders(read_input(spark, data_dir, "invoice_ledger"), read_input(spark, data_dir, "po_lines"))
+    return reconcile_orders(
+        read_input(spark, data_dir, "invoice_ledger"), read_input(spark, data_dir, "po_lines"), status
+    )
 
 
 @job

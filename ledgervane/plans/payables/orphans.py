@@ -20,7 +20,7 @@ from ledgervane.operators.joins import split_join
 from ledgervane.operators.running import running_max, running_sum, with_running
 from ledgervane.plans.catalog import job
 from ledgervane.plans.payables.ledger import TRANSACTION_ID, current_invoices
-from ledgervane.plans.payables.orders import order_reconciliation
+from ledgervane.plans.payables.orders import NOT_INVOICED, order_reconciliation
 from ledgervane.schemas import MONEY
 from ledgervane.session import checkpoint, side_by_side
 from ledgervane.sources.inputs import read_input
@@ -48,10 +48,15 @@ def suggest_orders(
     A candidate was placed at most `most_days` before the invoice, which differs from the amount
     received by at most the tolerance. The best is closest in amount, then latest, then lowest by id.
     """
+    orphans, open_orders = _computed_together(
+        orphans.select(TRANSACTION_ID, "supplier_id", "transaction_date", _INVOICED),
+        open_orders.select("supplier_id", "purchase_order_id", "order_date", _RECEIVED),
+    )
+    searched = _invoice_blocks(orphans, most_days).select(*_BLOCK).distinct()
     orphans, order_blocks = side_by_side(
         orphans.sparkSession,
-        lambda: checkpoint(orphans.select(TRANSACTION_ID, "supplier_id", "transaction_date", _INVOICED)),
-        lambda: checkpoint(_order_blocks(open_orders)),
+        lambda: checkpoint(orphans),
+        lambda: checkpoint(split_join(_order_blocks(open_orders), searched, _BLOCK, "left_semi")),
     )
     entries = _entries(_invoice_blocks(orphans, most_days), order_blocks, tolerance_percent)
     return orphans.join(_best_candidates(entries, tolerance_percent), TRANSACTION_ID, "left").select(
@@ -63,6 +68,13 @@ def suggest_orders(
     )
 
 
+def _computed_together(orphans: DataFrame, open_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compute both in one plan, in which they share the scan and the shuffle of the ledger that they come from."""
+    marked, is_orphan = orphans.withColumn("is_orphan", F.lit(True)), F.col("is_orphan").isNotNull()
+    both = checkpoint(marked.unionByName(open_orders, allowMissingColumns=True))
+    return both.where(is_orphan).select(*orphans.columns), both.where(~is_orphan).select(*open_orders.columns)
+
+
 def _order_blocks(open_orders: DataFrame) -> DataFrame:
     """Each order that can be a candidate, once for every block that holds its date."""
     day = F.unix_date("order_date")
@@ -148,4 +160,4 @@ def _best_candidates(entries: DataFrame, tolerance_percent: int) -> DataFrame:
 def match_orphan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest an uninvoiced purchase order for each current invoice that names none."""
     orphans = current_invoices(read_input(spark, data_dir, "invoice_ledger")).where(F.col("purchase_order_id").isNull())
-    return suggest_orders(orphans, order_reconciliation(spark, data_dir).where(F.col("status") == "not_invoiced"))
+    return suggest_orders(orphans, order_reconciliation(spark, data_dir, status=NOT_INVOICED))
